@@ -1,0 +1,181 @@
+"""The command line: ``python -m skyledger <command> ...``, directly or through spark-submit."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date
+from zoneinfo import ZoneInfo
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skyledger.functions.times import on_utc_day
+from skyledger.jobs import end_to_end, exports, loading, maintenance, recovery
+from skyledger.operators.views import register_views
+from skyledger.plans.catalog import named_queries
+from skyledger.schemas import EXPORT_LINES, OFFSET_COMMITS
+from skyledger.session import build_session
+from skyledger.sources.folders import Folder
+from skyledger.sources.landing import LandingZone, create_raw_table
+from skyledger.sources.response_files import scan_responses
+from skyledger.sources.topics import open_topic
+from skyledger.streaming import ingest, publish
+from skyledger.streaming.runner import Progress, finish
+
+_OPTIONS = {
+    "--responses": {"required": True, "help": "folder of API responses, as JSON lines"},
+    "--topic": {"required": True, "help": "kafka://host:port/name, or a folder that stands for a topic"},
+    "--zone": {"required": True, "help": "folder of the landing table and its side tables"},
+    "--progress": {"required": True, "help": "folder in which the stream saves its position"},
+    "--target": {"required": True, "help": "folder to write to"},
+    "--failures": {"required": True, "help": "folder of the table of failed polls"},
+    "--lines": {"required": True, "help": "Parquet table of an export's lines"},
+    "--quarantine": {"required": True, "help": "folder for the damaged lines"},
+    "--data": {"required": True, "help": "folder that holds the tables as <name>.parquet"},
+    "--output": {"help": "new folder for the whole result as Parquet; without it, the first rows are shown"},
+    "--drain": {"action": "store_true", "help": "stop once the backlog is worked off"},
+    "--interval": {"type": float, "default": Progress.interval_seconds, "help": "seconds between batches"},
+    "--batch-size": {"type": int, "help": "about how many messages make a batch"},
+    "--group": {"default": loading.DEFAULT_GROUP, "help": "reader group; each has a position of its own"},
+    "--commits": {"help": "Parquet table of offset commits to take the group's first positions from"},
+    "--partitions": {"type": int, "help": "the Kafka topic's number of partitions, needed with --commits"},
+    "--producer-zone": {"type": ZoneInfo, "default": "UTC", "help": "time zone of message times without an offset"},
+    "--load-id": {"help": "name of the load; one that is already stored is skipped"},
+    "--max-rows": {"type": int, "help": "row cap for each export"},
+    "--day": {"type": date.fromisoformat, "help": "only this UTC day"},
+    "table": {"help": "name in the catalog"},
+    "statement": {"help": "SQL over raw_weather and the five views"},
+    "name": {"choices": list(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+}
+
+Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
+
+
+def _progress(args: argparse.Namespace) -> Progress:
+    return Progress(args.progress, args.drain, args.interval)
+
+
+def _landed_rows(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The landing table, which must exist: a mistyped path would otherwise replace good exports by empty ones."""
+    table = LandingZone.at(spark, args.zone).raw
+    if not Folder(spark, table.path).exists():
+        raise SystemExit(f"there is no landing table at {table.path}")
+    return table.read()
+
+
+def _create_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Enter the landing table in the catalog."""
+    create_raw_table(spark, args.table, LandingZone.at(spark, args.zone).raw.path)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn landed API responses into messages on the topic."""
+    responses = scan_responses(spark, args.responses, streaming=True)
+    failures = publish.failure_table(spark, args.failures)
+    finish(publish.stream_publish(responses, open_topic(spark, args.topic), failures, _progress(args)))
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Validate the topic's messages and append them to the landing table."""
+    topic, zone = open_topic(spark, args.topic, args.partitions), LandingZone.at(spark, args.zone)
+    commits = spark.read.schema(OFFSET_COMMITS).parquet(args.commits) if args.commits else None
+    pacing = (_progress(args), args.batch_size)
+    finish(ingest.stream_from_saved_offsets(topic, commits, args.group, zone, *pacing, args.producer_zone.key))
+
+
+def _append(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load everything the topic holds in one batch."""
+    messages, zone = open_topic(spark, args.topic).read_messages(), LandingZone.at(spark, args.zone)
+    loading.append_raw(messages, zone, args.load_id, naive_tz=args.producer_zone.key)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Insert the topic's observations that the landing table lacks."""
+    messages, table = open_topic(spark, args.topic).read_messages(), LandingZone.at(spark, args.zone).raw
+    return recovery.backfill_merge(messages, table, naive_tz=args.producer_zone.key).agg(F.count("*").alias("inserted"))
+
+
+def _redrive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Recover the dead letters that have a usable temperature."""
+    recovery.redrive_rejects(LandingZone.at(spark, args.zone), naive_tz=args.producer_zone.key)
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Insert the rows of an earlier export that the landing table lacks."""
+    lines, table = spark.read.schema(EXPORT_LINES).parquet(args.lines), LandingZone.at(spark, args.zone).raw
+    return recovery.restore_from_export(lines, table, args.quarantine).agg(F.count("*").alias("inserted"))
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy the landing table into one laid out by measuring day."""
+    raw = _landed_rows(spark, args)
+    chosen = raw.where(on_utc_day(F.col("api_timestamp"), args.day)) if args.day else raw
+    return maintenance.compact_raw_by_day(chosen, args.target)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Export the landing table and its five views as CSV."""
+    return exports.export_all(_landed_rows(spark, args), args.target, args.max_rows)
+
+
+def _run_all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish, load and export whatever responses are new."""
+    responses = scan_responses(spark, args.responses, streaming=True)
+    return end_to_end.responses_to_exports(responses, args.zone, args.target, batch_size=args.batch_size)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run SQL over the landing table and its views."""
+    register_views(_landed_rows(spark, args))
+    return spark.sql(args.statement)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a ready-made query on a data folder."""
+    return named_queries()[args.name](spark, args.data)
+
+
+_COMMANDS: dict[str, tuple[Command, str]] = {
+    "create-table": (_create_table, "table --zone"),
+    "publish": (_publish, "--responses --topic --failures --progress --drain --interval"),
+    "ingest": (
+        _ingest,
+        "--topic --zone --progress --drain --interval --batch-size --group --commits --partitions --producer-zone",
+    ),
+    "append": (_append, "--topic --zone --load-id --producer-zone"),
+    "backfill": (_backfill, "--topic --zone --producer-zone"),
+    "redrive": (_redrive, "--zone --producer-zone"),
+    "restore": (_restore, "--lines --zone --quarantine"),
+    "compact": (_compact, "--zone --target --day"),
+    "export": (_export, "--zone --target --max-rows"),
+    "run-all": (_run_all, "--responses --zone --target --batch-size"),
+    "sql": (_sql, "statement --zone --output"),
+    "query": (_query, "name --data --output"),
+}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="skyledger", description="Weather-feed ingestion and analytics on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (command, options) in _COMMANDS.items():
+        summary = inspect.getdoc(command)
+        subparser = commands.add_parser(name, help=summary, description=summary)
+        subparser.set_defaults(command=command, output=None)
+        for option in options.split():
+            subparser.add_argument(option, **_OPTIONS[option])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, in the active session if there is one."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    result = args.command(SparkSession.getActiveSession() or build_session(), args)
+    if result is None:
+        return
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)

@@ -1,6 +1,6 @@
 """Time arithmetic, parsing and formatting that never depend on the session's time zone."""
 
-from datetime import datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +44,12 @@ def utc_day(time: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY).cast("int"))
 
 
+def on_utc_day(time: Column, day: date) -> Column:
+    """Whether ``time`` falls on a UTC date, as a range that can be pushed into a scan."""
+    start = datetime(day.year, day.month, day.day, tzinfo=UTC)
+    return (time >= instant(start)) & (time < instant(start + timedelta(days=1)))
+
+
 def epoch_hour(time: Column) -> Column:
     """Whole hours since the epoch, for window frames that count clock hours."""
     return F.floor(F.unix_seconds(time) / HOUR)

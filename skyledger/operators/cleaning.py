@@ -1,12 +1,12 @@
 """Comparing, collapsing and correcting stored observations."""
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import HOUR, add_seconds, instant, seconds_between
+from skyledger.functions.times import HOUR, add_seconds, on_utc_day, seconds_between
 from skyledger.operators.series import placed_readings
 from skyledger.schemas import OBSERVATION
 
@@ -47,9 +47,7 @@ def topic_table_reconciliation(accepted: DataFrame, raw: DataFrame, day: date) -
 
     One is 'unexpected' if the topic never held it, 'lost' if the table holds fewer, and else 'doubled'.
     """
-    start = datetime.combine(day, time(), UTC)
-    fetched = F.col("ingestion_timestamp")
-    on_day = (fetched >= instant(start)) & (fetched < instant(start + timedelta(days=1)))
+    on_day = on_utc_day(F.col("ingestion_timestamp"), day)
     counted = count_on_both_sides(accepted.where(on_day), raw.where(on_day), OBSERVATION.names)
     in_topic, in_table = F.col("left_count"), F.col("right_count")
     status = F.when(in_topic == 0, "unexpected").when(in_table < in_topic, "lost").otherwise("doubled")

@@ -17,10 +17,10 @@ def find_runs(
     max_gap_seconds: float | None = None,
     slice_seconds: float = HOUR,
 ) -> DataFrame:
-    """The maximal stretches of consecutive rows of a ``key`` that have the same ``value``.
+    """The maximal stretches of consecutive rows of a ``key`` that have the same non-null ``value``.
 
-    Rows are ordered by ``time`` and then by ``then_by``; together these must tell a key's rows
-    apart. A pause of more than ``max_gap_seconds`` also ends a run. Each run has the columns
+    Rows are ordered by ``time``, nulls first, and then by ``then_by``; together these must tell a key's
+    rows apart. A pause of more than ``max_gap_seconds`` also ends a run. Each run has the columns
 
     * ``key`` and ``value``, under their own names;
     * ``first``: the ``time`` and ``then_by`` of its first row;
@@ -37,9 +37,9 @@ def find_runs(
     def merged(pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy(key, "_slice").orderBy("first")
         started_at = F.col("first")[time]
-        continues = F.lag(value).over(in_order).eqNullSafe(F.col(value)) & F.lag("next").over(in_order).isNull()
-        pause = seconds_between(F.lag("ended_at").over(in_order), started_at)
-        continues &= pause.isNotNull() if max_gap_seconds is None else pause <= max_gap_seconds
+        continues = (F.lag(value).over(in_order) == F.col(value)) & F.lag("next").over(in_order).isNull()
+        if max_gap_seconds is not None:
+            continues &= seconds_between(F.lag("ended_at").over(in_order), started_at) <= max_gap_seconds
         following = F.lead(F.struct(started_at.alias(time), F.col(value))).over(in_order)
         return (
             pieces.withColumn("_starts", F.when(continues, 0).otherwise(1))

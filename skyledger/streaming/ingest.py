@@ -55,7 +55,7 @@ def saved_positions(commits: DataFrame, group_id: str) -> Positions:
 
 def stream_from_saved_offsets(
     topic: Topic,
-    commits: DataFrame,
+    commits: DataFrame | None,
     group_id: str,
     zone: LandingZone,
     progress: Progress,
@@ -66,6 +66,6 @@ def stream_from_saved_offsets(
 
     Each group's progress is kept in a folder of its own, and the ledger lists its new positions.
     """
-    messages = topic.subscribe_messages(batch_size, saved_positions(commits, group_id))
+    messages = topic.subscribe_messages(batch_size, None if commits is None else saved_positions(commits, group_id))
     own_progress = progress.below(f"group-{quote(group_id, safe='').replace('%', '+')}")
     return stream_ingest(messages, zone, own_progress, naive_tz=naive_tz, group_id=group_id)
