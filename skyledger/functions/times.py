@@ -74,11 +74,6 @@ def _utc_wall_clock(time: Column) -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz") + F.unix_micros(time) * F.expr("INTERVAL '0.000001' SECOND")
 
 
-def wall_clock(time: Column, zone: Column) -> Column:
-    """What clocks in ``zone`` show at ``time``, as a timestamp without zone."""
-    return F.convert_timezone(F.lit("UTC"), zone, _utc_wall_clock(time))
-
-
 def is_known_zone(zone: Column) -> Column:
     """Whether Spark can convert times to ``zone``."""
     return F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 0, 0, 0)), zone).isNotNull()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.views import RAW_VIEW, VIEWS
 from skyledger.sources.csv_files import export_csv, read_csv, read_header
+from skyledger.workspace import side_by_side
 
 
 def export_all(raw: DataFrame, root: str, max_rows: int | None = None) -> DataFrame:
@@ -16,9 +17,11 @@ def export_all(raw: DataFrame, root: str, max_rows: int | None = None) -> DataFr
     even while it is being loaded. Returns each ``relation`` with the ``header``, ``row_count`` and
     ``file_count`` of its files, read back.
     """
-    relations = {RAW_VIEW: raw} | {name: view(raw) for name, view in VIEWS.items()}
-    entries = [_export_relation(rows, name, f"{root}/{name}", max_rows) for name, rows in relations.items()]
-    return reduce(DataFrame.unionByName, entries)
+
+    def export(name: str) -> DataFrame:
+        return _export_relation(VIEWS[name](raw) if name in VIEWS else raw, name, f"{root}/{name}", max_rows)
+
+    return reduce(DataFrame.unionByName, side_by_side(raw.sparkSession, export, [RAW_VIEW, *VIEWS]))
 
 
 def _export_relation(rows: DataFrame, name: str, path: str, max_rows: int | None) -> DataFrame:

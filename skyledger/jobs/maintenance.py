@@ -8,6 +8,7 @@ from skyledger.functions.times import utc_day
 from skyledger.operators.scaling.joins import join_null_safe, rows_matching
 from skyledger.operators.views import city_and_hour, temperature_totals
 from skyledger.schemas import DATE, DOUBLE, INT, LONG, RAW_WEATHER, TEXT, TIMESTAMP, record
+from skyledger.sources.folders import Folder
 from skyledger.sources.tables import KeyedTable
 from skyledger.workspace import cached
 
@@ -70,7 +71,11 @@ def compact_raw_by_day(raw: DataFrame, path: str) -> DataFrame:
     """
     dated = raw.select(*RAW_WEATHER.names, utc_day(F.col("api_timestamp")).alias("day"))
     arranged = dated.distinct().hint("rebalance", "day").sortWithinPartitions("day", "city", "api_timestamp")
-    arranged.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy="day")
+    table = Folder(raw.sparkSession, path)
+    staged = table.new_staging_folder()
+    arranged.write.parquet(staged.path, partitionBy="day")
+    for day in staged.names():
+        (table / day).replace_with(staged / day)
 
     stored = read_raw_by_day(raw.sparkSession, path).select("day", "city", "_metadata.file_name")
     after = (

@@ -10,6 +10,7 @@ from skyledger.operators.cleaning import missing_rows
 from skyledger.operators.export_lines import damaged_lines, good_lines, parse_export_lines
 from skyledger.operators.messages import TYPE_ERROR, accepted_messages, decode_messages, stamp_processing
 from skyledger.schemas import OBSERVATION, POSITION, RAW_WEATHER, TRACED_RAW_WEATHER
+from skyledger.sources.folders import replacing
 from skyledger.sources.landing import LandingZone
 from skyledger.sources.tables import AppendTable
 from skyledger.workspace import materialize
@@ -48,14 +49,15 @@ def backfill_merge(
 
 def read_exported_csv(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """The typed rows of an export's good lines. The damaged ones become the table at ``quarantine_path``."""
-    parsed = parse_export_lines(lines)
-    damaged_lines(parsed).hint("rebalance").write.parquet(quarantine_path, mode="overwrite")
+    parsed = materialize(parse_export_lines(lines))
+    with replacing(lines.sparkSession, quarantine_path) as staged:
+        damaged_lines(parsed).hint("rebalance").write.parquet(staged)
     return good_lines(parsed)
 
 
 def restore_from_export(lines: DataFrame, table: AppendTable, quarantine_path: str) -> DataFrame:
     """Insert once each good exported row that the table lacks, and return the inserted rows, read back."""
-    exported = materialize(read_exported_csv(lines, quarantine_path).select(*RAW_WEATHER.names))
+    exported = read_exported_csv(lines, quarantine_path)
     return _insert(missing_rows(exported, table.read(), RAW_WEATHER.names, "processing_timestamp"), table, "restore")
 
 

@@ -25,11 +25,11 @@ def condition_spells(raw: DataFrame, max_gap_hours: int = 2) -> DataFrame:
     spells = find_runs(conditions, "city", "api_timestamp", "weather_main", max_gap_seconds=max_gap_hours * HOUR)
     return spells.select(
         "city",
-        F.col("first.api_timestamp").alias("started_at"),
+        F.col("api_timestamp").alias("started_at"),
         "ended_at",
         "weather_main",
         F.col("length").alias("measurements"),
-        F.col("next.weather_main").alias("next_main"),
+        F.col("next_value").alias("next_main"),
     )
 
 

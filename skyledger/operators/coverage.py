@@ -4,6 +4,8 @@ An hourly mean is taken as the city's level plus an effect of that hour in its r
 from effects of zero, levels and effects are each set in turn to the mean of what the other leaves.
 """
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -12,32 +14,25 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import epoch_hour
 from skyledger.operators.regions import regional_cities
 from skyledger.operators.scaling.joins import join_lookup
+from skyledger.operators.scaling.partitioning import by_group_size
 from skyledger.operators.series import hourly_means
 from skyledger.workspace import materialize
 
 _RESULT = "city string, region string, hours bigint, plain_temp double, adjusted_temp double"
 
 
-def coverage_adjusted_temperature(
-    raw: DataFrame, cities: DataFrame, passes: int = 10, max_task_rows: int = 200_000
-) -> DataFrame:
+def coverage_adjusted_temperature(raw: DataFrame, cities: DataFrame, passes: int = 10) -> DataFrame:
     """Each listed city's plain mean of its hourly means, and its level after ``passes`` alternations.
 
-    Regions are independent. One of up to ``max_task_rows`` hourly means is solved inside a task, at
-    the cost of one shuffle. Larger ones are solved across the cluster, pass by pass, with the same result.
+    Regions are independent. One whose hourly means fit into a task is solved there, at the cost of
+    one shuffle. Larger ones are solved across the cluster, pass by pass, with the same result.
     """
     if passes < 1:
         raise ValueError("passes must be at least 1")
     in_regions = hourly_means(raw).join(regional_cities(cities), "city")
     hourly = materialize(in_regions.withColumn("hour", epoch_hour(F.col("hour"))))
-    sizes = hourly.groupBy("region").agg(F.count("*").alias("large"))
-    large = materialize(sizes.where(F.col("large") > max_task_rows))
-    if large.isEmpty():
-        return _solve_in_tasks(hourly, passes)
-    marked = join_lookup(hourly, large, ["region"])
-    return _solve_in_tasks(marked.where(F.col("large").isNull()).drop("large"), passes).unionByName(
-        _solve_across_tasks(marked.where(F.col("large").isNotNull()).drop("large"), passes)
-    )
+    solvers = (partial(solve, passes=passes) for solve in (_solve_in_tasks, _solve_across_tasks))
+    return by_group_size(hourly, ["region"], *solvers)
 
 
 def _solve_in_tasks(hourly: DataFrame, passes: int) -> DataFrame:
@@ -56,6 +51,7 @@ def _solve_in_tasks(hourly: DataFrame, passes: int) -> DataFrame:
 
 def _solve_across_tasks(hourly: DataFrame, passes: int) -> DataFrame:
     level = F.avg(F.col("avg_temp") - F.col("effect"))
+    hourly = materialize(hourly)
     with_effects = hourly.withColumn("effect", F.lit(0.0))
     for _ in range(passes - 1):
         with_levels = with_effects.withColumn("level", level.over(Window.partitionBy("city")))

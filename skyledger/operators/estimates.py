@@ -1,9 +1,8 @@
 """Cheap answers with a bounded error, from sketches that are merged across tasks."""
 
-from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import hour_bucket, seconds_between, utc_day
@@ -12,26 +11,32 @@ from skyledger.operators.series import placed_readings
 # 2 ** 14 registers make a sketch of 8 kB with a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
-
-def _quantiles(groups: GroupedData, value: Column, fractions: Mapping[str, float], rank_error: float) -> DataFrame:
-    estimates = F.percentile_approx(value, list(fractions.values()), round(1 / rank_error))
-    sketched = groups.agg(F.count("*").alias("readings"), estimates.alias("estimates"))
-    named = {name: F.col("estimates")[index] for index, name in enumerate(fractions)}
-    return sketched.withColumns(named).drop("estimates")
+# A KLL sketch of this size is off by under 0.07 percent of the rank in 99 cases of 100, and takes 100 kB at most.
+_KLL_SIZE = 4_096
 
 
 def approx_temperature_quantiles(raw: DataFrame, rank_error: float = 0.0025) -> DataFrame:
     """Each city's cold, typical and warm temperature: actual readings, within ``rank_error`` of the true rank."""
-    return _quantiles(raw.groupBy("city"), F.col("temperature"), {"p05": 0.05, "p50": 0.5, "p95": 0.95}, rank_error)
-
-
-def approx_latency_quantiles(raw: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """The tail of the delay from measuring to validation, per processing hour and, under a null hour, overall."""
-    delays = raw.where(F.col("api_timestamp").isNotNull()).select(
-        hour_bucket(F.col("processing_timestamp")).alias("hour"),
-        seconds_between(F.col("api_timestamp"), F.col("processing_timestamp")).alias("seconds"),
-    )
-    return _quantiles(delays.rollup("hour"), F.col("seconds"), {"p50": 0.5, "p95": 0.95, "p99": 0.99}, rank_error)
+    fractions = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+    estimates = F.percentile_approx("temperature", list(fractions.values()), round(1 / rank_error))
+    named = [estimates[index].alias(name) for index, name in enumerate(fractions)]
+    return raw.groupBy("city").agg(F.count("*").alias("readings"), *named)
+
+
+def approx_latency_quantiles(raw: DataFrame) -> DataFrame:
+    """The tail of the delay from measuring to validation, per processing hour and, under a null hour, overall.
+
+    The overall figures come from merging the hourly sketches, so no task receives a sketch from every other.
+    """
+    seconds = seconds_between(F.col("api_timestamp"), F.col("processing_timestamp"))
+    hours = raw.where(seconds.isNotNull()).groupBy(hour_bucket(F.col("processing_timestamp")).alias("hour"))
+    hourly = hours.agg(F.count("*").alias("readings"), F.kll_sketch_agg_double(seconds, _KLL_SIZE).alias("sketch"))
+    merged = F.kll_merge_agg_double("sketch", _KLL_SIZE)
+    named = [
+        F.kll_sketch_get_quantile_double(merged, F.lit(fraction)).alias(name)
+        for name, fraction in {"p50": 0.5, "p95": 0.95, "p99": 0.99}.items()
+    ]
+    return hourly.rollup("hour").agg(F.sum("readings").alias("readings"), *named)
 
 
 def daily_sketches(raw: DataFrame) -> DataFrame:

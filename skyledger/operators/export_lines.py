@@ -26,7 +26,7 @@ def _unquoted(field: Column) -> Column:
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
-    """Add the nine typed columns and a ``verdict`` to every line.
+    """Add the nine typed columns and a ``verdict`` to every line, and empty the text of the good ones.
 
     The verdict is 'good', 'skipped' for headers and blank lines, or what is wrong: 'bad_quoting',
     'wrong_field_count', 'missing_temperature' or 'type_error'.
@@ -48,7 +48,8 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         .when(F.greatest(*(text.isNotNull() & F.col(name).isNull() for name, text in written.items())), "type_error")
         .otherwise(GOOD)
     )
-    return typed.withColumn("verdict", verdict).drop("fields", "written")
+    judged = typed.withColumn("verdict", verdict).drop("fields", "written")
+    return judged.withColumn("line", F.when(F.col("verdict") != GOOD, line))
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:

@@ -1,34 +1,24 @@
-"""Strict reading of JSON objects from a text column, in batches and streams alike."""
+"""Strict reading of JSON objects from a text column, in batches and streams alike.
+
+Spark's parser stops at the end of the first value and ignores what follows, so it would take two
+messages that ran together for one. The text is therefore parsed as the first item of a list whose
+second item is a seal. The seal arrives in second place only if the text is exactly one value.
+"""
+
+import secrets
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from skyledger.operators.scaling.reuse import evaluate_once
-from skyledger.schemas import TEXT, record
+from skyledger.schemas import BOOLEAN, TEXT, record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
-
-def is_json_object(text: Column) -> Column:
-    """Whether ``text`` is one complete JSON object and nothing else.
-
-    Spark's parser stops at the end of the first value and ignores what follows. So the text is
-    parsed inside a list, between two seals that hold its own hash. The list arrives with three
-    items and both seals only if the text is exactly one value.
-    """
-    digest = F.xxhash64(text).cast("string")
-    seal = F.concat(F.lit('{"seal":"'), digest, F.lit('"}'))
-    framed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
-
-    def is_intact(parsed: Column) -> Column:
-        opening, middle, closing = (F.get(parsed["items"], index) for index in range(3))
-        sealed = (F.size(parsed["items"]) == 3) & (opening["seal"] == digest) & (closing["seal"] == digest)
-        return F.coalesce(parsed["_error"].isNull() & sealed & middle.isNotNull(), F.lit(False))
-
-    parsed = F.from_json(framed, "items array<struct<seal: string>>, _error string", _STRICT)
-    return F.exists(F.array(parsed), is_intact)
+# Drawn anew in each process and never stored, so no text can bring a seal of its own.
+_SEAL = f"s{secrets.token_hex(8)}"
 
 
 def with_json_object(rows: DataFrame, text: str, fields: StructType, name: str) -> DataFrame:
@@ -38,12 +28,25 @@ def with_json_object(rows: DataFrame, text: str, fields: StructType, name: str)
     fit is null and spoils no other.
     """
     source = F.col(text)
-    parsed = evaluate_once(rows, _parsed=F.from_json(source, record(fields, _error=TEXT), _STRICT))
-    # Text that parsed cleanly and ends at its only closing brace has nothing trailing, and needs no second look.
-    before_brace = F.substring_index(source, "}", 1)
-    plainly_whole = F.col("_parsed._error").isNull() & (F.octet_length(before_brace) + 1 == F.octet_length(source))
-    whole = F.when(plainly_whole | is_json_object(source), F.col("_parsed"))
-    return evaluate_once(parsed, **{name: whole}).drop("_parsed")
+    # An error may mean broken text or just a mistyped field. Parsing those few again without fields tells which.
+    is_whole = F.exists(F.array(_parse_sealed(source, record())), _is_intact)
+
+    def content(parsed: Column) -> Column:
+        return F.when(_is_intact(parsed) | is_whole, F.get(parsed[_SEAL], 0))
+
+    # Passing a value through a list of one lets it be used several times but computed once.
+    return evaluate_once(rows, **{name: F.transform(F.array(_parse_sealed(source, fields)), content)[0]})
+
+
+def _parse_sealed(text: Column, fields: StructType) -> Column:
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    items = ArrayType(record(fields, **{_SEAL: BOOLEAN}))
+    return F.from_json(framed, record(**{_SEAL: items}, _error=TEXT), _STRICT)
+
+
+def _is_intact(parsed: Column) -> Column:
+    content, seal = (F.get(parsed[_SEAL], place) for place in range(2))
+    return parsed["_error"].isNull() & content.isNotNull() & seal[_SEAL]
 
 
 def json_member_types(json_object: Column) -> Column:
@@ -54,8 +57,8 @@ def json_member_types(json_object: Column) -> Column:
     def describe(member: Column) -> Column:
         initial = F.substring(member["value"], 1, 1)
         json_type = (
-            F.when(initial.isNull(), "null")
-            .when(initial == "s", "string")
+            F.when(initial == "s", "string")
+            .when(initial.isNull(), "null")
             .when(initial == "{", "object")
             .when(initial == "[", "array")
             .when(initial.isin("t", "f"), "boolean")

@@ -4,17 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.exact import snap_to_zero
-from skyledger.functions.times import DAY, HOUR, MICROS_PER_SECOND, is_known_zone, wall_clock
+from skyledger.functions.times import DAY, HOUR, MICROS_PER_SECOND, is_known_zone, utc_day, utc_hour_of_day
 from skyledger.operators.scaling.joins import join_lookup
+from skyledger.operators.scaling.reuse import evaluate_once
 from skyledger.operators.series import measurements, placed_readings
 
 
 def with_local_time(readings: DataFrame, cities: DataFrame) -> DataFrame:
     """Add the ``local_day`` and ``local_hour`` of each measuring time. Cities without a known zone keep UTC."""
     zones = cities.where(is_known_zone(F.col("time_zone"))).select("city", "time_zone")
-    clock = wall_clock(F.col("api_timestamp"), F.coalesce("time_zone", F.lit("UTC")))
-    local = {"local_day": clock.cast("date"), "local_hour": F.hour(clock)}
-    return join_lookup(readings, zones, ["city"]).withColumns(local).drop("time_zone")
+    shifted = F.from_utc_timestamp("api_timestamp", F.coalesce("time_zone", F.lit("UTC")))
+    local = {"local_day": utc_day(F.col("clock")), "local_hour": utc_hour_of_day(F.col("clock"))}
+    clocked = evaluate_once(join_lookup(readings, zones, ["city"]), clock=shifted)
+    return clocked.withColumns(local).drop("time_zone", "clock")
 
 
 def _subtotals(*further: str) -> list[Column]:

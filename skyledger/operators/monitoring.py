@@ -1,16 +1,16 @@
-"""The health of the feed: its polls, its producers, its readers and its delays."""
+"""The health of the feed: its polls, its producers and its delays."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import MINUTE, seconds_between
+from skyledger.functions.times import seconds_between
 from skyledger.functions.values import utf8_text
-from skyledger.operators.json_objects import is_json_object, json_member_types
+from skyledger.operators.json_objects import json_member_types, with_json_object
 from skyledger.operators.responses import BAD_PAYLOAD, HTTP_ERROR, NO_RESPONSE, judge_responses
-from skyledger.operators.scaling.order_statistics import exact_percentiles, tally
+from skyledger.operators.scaling.order_statistics import exact_percentiles
 from skyledger.operators.scaling.reuse import evaluate_once
 from skyledger.operators.scaling.runs import find_runs
-from skyledger.schemas import OBSERVATION
+from skyledger.schemas import OBSERVATION, record
 from skyledger.workspace import materialize
 
 
@@ -33,17 +33,18 @@ def poll_health(responses: DataFrame) -> DataFrame:
     )
 
 
-def poll_outages(responses: DataFrame, min_failures: int = 3, slice_seconds: float = MINUTE) -> DataFrame:
+def poll_outages(responses: DataFrame, min_failures: int = 3) -> DataFrame:
     """Runs of at least ``min_failures`` failed polls of one city, and the success that ended each."""
-    polls = judge_responses(responses).withColumn("failed", F.col("reason").isNotNull())
-    runs = find_runs(polls, "city", "fetched_at", "failed", then_by=["response_id"], slice_seconds=slice_seconds)
-    return runs.where(F.col("failed") & (F.col("length") >= min_failures)).select(
+    failed = F.col("reason").isNotNull().alias("failed")
+    polls = materialize(judge_responses(responses).select("city", "fetched_at", "response_id", failed))
+    is_outage = F.col("failed") & (F.col("length") >= min_failures)
+    return find_runs(polls, "city", "fetched_at", "failed", then_by=["response_id"], keep=is_outage).select(
         "city",
-        F.col("first.response_id").alias("first_response_id"),
-        F.col("first.fetched_at").alias("started_at"),
+        F.col("response_id").alias("first_response_id"),
+        F.col("fetched_at").alias("started_at"),
         "ended_at",
         F.col("length").alias("failed_polls"),
-        F.col("next.fetched_at").alias("recovered_at"),
+        F.col("next_at").alias("recovered_at"),
     )
 
 
@@ -56,7 +57,8 @@ def schema_drift_report(messages: DataFrame) -> DataFrame:
     def seen(count: Column, first: str, last: str) -> list[Column]:
         return [count.alias("messages"), F.min(first).alias("first_seen"), F.max(last).alias("last_seen")]
 
-    objects = evaluate_once(messages, text=utf8_text(F.col("value"))).where(is_json_object(F.col("text")))
+    texts = evaluate_once(messages, text=utf8_text(F.col("value")))
+    objects = with_json_object(texts, "text", record(), "object").where(F.col("object").isNotNull())
     shapes = objects.groupBy(json_member_types(F.col("text")).alias("members")).agg(
         *seen(F.count("*"), "broker_timestamp", "broker_timestamp")
     )
@@ -84,49 +86,11 @@ def ingest_latency(raw: DataFrame) -> DataFrame:
     measured, fetched, validated = map(F.col, ("api_timestamp", "ingestion_timestamp", "processing_timestamp"))
     stages = {"fetch": (measured, fetched), "transit": (fetched, validated), "total": (measured, validated)}
     delays = raw.select("city", *(seconds_between(*ends).alias(stage) for stage, ends in stages.items()))
-    tallies = tally(delays.unpivot("city", list(stages), "stage", "seconds"), ["city", "stage"], F.col("seconds"))
-    counts = {"readings": F.lit(True), "negative_count": F.col("value") < 0}
-    fractions = {"p50_seconds": 0.5, "p95_seconds": 0.95, "max_seconds": 1.0}
-    return exact_percentiles(tallies, ["city", "stage"], fractions, counts)
-
-
-def committed_positions(commits: DataFrame) -> DataFrame:
-    """Each reader group's ``next_offset`` per partition: that of its latest commit, even one that wound back."""
-    latest = F.max(F.struct("committed_at", "next_offset"))["next_offset"]
-    return commits.groupBy("group_id", "topic_partition").agg(latest.alias("next_offset"))
-
-
-def consumer_backlog(messages: DataFrame, commits: DataFrame, block_bits: int = 16) -> DataFrame:
-    """How many messages each reader group has yet to load from each partition, and the oldest one's arrival.
-
-    A topic has few partitions, so joining messages to groups by partition would multiply them and
-    crowd them into a few tasks. Instead, offsets are counted in blocks of ``2 ** block_bits``. Blocks
-    beyond a position count whole, and only the block that holds it is looked at message by message.
-    """
-    pair = ["group_id", "topic_partition"]
-    offsets = messages.withColumn("block", F.shiftright("topic_offset", block_bits))
-    blocks = materialize(
-        offsets.groupBy("topic_partition", "block").agg(
-            F.count("*").alias("pending"), F.min("broker_timestamp").alias("broker_timestamp")
-        )
-    )
-    partitions = blocks.agg(F.collect_set("topic_partition")).scalar()
-    groups = commits.select("group_id").distinct().withColumn("partitions", partitions)
-    positions = materialize(
-        groups.select("group_id", F.explode("partitions").alias("topic_partition")).join(
-            committed_positions(commits), pair, "left"
-        )
-    )
-    own_block = F.shiftright("next_offset", block_bits)
-    in_later_blocks = blocks.join(positions, "topic_partition").where(own_block.isNull() | (F.col("block") > own_block))
-    in_own_block = offsets.join(positions.withColumn("block", own_block), ["topic_partition", "block"]).where(
-        F.col("topic_offset") >= F.col("next_offset")
-    )
-    columns = [*pair, "next_offset", "pending", "broker_timestamp"]
-    return (
-        in_later_blocks.select(*columns)
-        .unionByName(in_own_block.withColumn("pending", F.lit(1)).select(*columns))
-        .unionByName(positions.withColumn("pending", F.lit(0)), allowMissingColumns=True)
-        .groupBy(*pair, "next_offset")
-        .agg(F.sum("pending").alias("pending_messages"), F.min("broker_timestamp").alias("oldest_pending_at"))
+    return exact_percentiles(
+        delays.unpivot("city", list(stages), "stage", "seconds"),
+        ["city", "stage"],
+        "seconds",
+        {"p50_seconds": 0.5, "p95_seconds": 0.95, "max_seconds": 1.0},
+        F.count("*").alias("readings"),
+        F.count_if(F.col("seconds") < 0).alias("negative_count"),
     )

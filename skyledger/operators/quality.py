@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import HOUR, seconds_between, utc_day
 from skyledger.operators.scaling.joins import join_lookup
-from skyledger.operators.scaling.order_statistics import exact_percentiles, tally
+from skyledger.operators.scaling.order_statistics import exact_percentiles
 from skyledger.operators.scaling.runs import find_runs
 from skyledger.operators.series import measurements
 from skyledger.schemas import RAW_WEATHER
@@ -79,24 +79,24 @@ def temperature_outliers(raw: DataFrame, threshold: float = 3.5) -> DataFrame:
     temperatures, so the table is scanned twice: once to count and once to flag.
     """
     named = raw.where(F.col("city").isNotNull()).select("city", "api_timestamp", "temperature")
-    temperatures = materialize(tally(named, ["city"], F.col("temperature")))
-    medians = materialize(exact_percentiles(temperatures, ["city"], {"median_temp": 0.5}))
-    centred = join_lookup(temperatures, medians, ["city"], "inner")
-    distances = centred.withColumn("value", F.abs(F.col("value") - F.col("median_temp")))
-    spreads = exact_percentiles(distances, ["city", "median_temp"], {"mad": 0.5}).where(F.col("mad") >= _MIN_MAD)
+    tally = materialize(named.groupBy("city", "temperature").count())
+    medians = materialize(exact_percentiles(tally, ["city"], "temperature", {"median_temp": 0.5}, occurrences="count"))
+    distance = F.abs(F.col("temperature") - F.col("median_temp"))
+    distances = join_lookup(tally, medians, ["city"], "inner").withColumn("distance", distance)
+    spreads = exact_percentiles(distances, ["city", "median_temp"], "distance", {"mad": 0.5}, occurrences="count")
+    varying = materialize(spreads.where(F.col("mad") >= _MIN_MAD))
     score = MAD_PER_SIGMA * (F.col("temperature") - F.col("median_temp")) / F.col("mad")
-    scored = join_lookup(named, materialize(spreads), ["city"], "inner").withColumn("score", score)
-    return scored.where(F.abs("score") > threshold)
+    return join_lookup(named, varying, ["city"], "inner").withColumn("score", score).where(F.abs("score") > threshold)
 
 
 def stuck_sensor_runs(raw: DataFrame, min_measurements: int = 3, min_hours: int = 3) -> DataFrame:
     """Stretches in which a station kept reporting the very same temperature while its clock moved on."""
-    runs = find_runs(measurements(raw), "city", "api_timestamp", "temperature").select(
+    duration = seconds_between(F.col("api_timestamp"), F.col("ended_at"))
+    is_long = (F.col("length") >= min_measurements) & (duration >= min_hours * HOUR)
+    return find_runs(measurements(raw), "city", "api_timestamp", "temperature", keep=is_long).select(
         "city",
-        F.col("first.api_timestamp").alias("started_at"),
+        F.col("api_timestamp").alias("started_at"),
         "ended_at",
         "temperature",
         F.col("length").alias("measurements"),
     )
-    duration = seconds_between(F.col("started_at"), F.col("ended_at"))
-    return runs.where((F.col("measurements") >= min_measurements) & (duration >= min_hours * HOUR))

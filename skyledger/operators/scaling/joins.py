@@ -1,65 +1,82 @@
-"""Joins on keys that may be null or very unevenly used."""
+"""Joins on keys that may be null or very unevenly used. In all of them, null equals null."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from skyledger.workspace import materialize
 
-BROADCAST_BYTES = 64 * 2**20
-_ROW_OVERHEAD_BYTES = 32
+# The session setting for the measured size up to which a side of a join is broadcast, and its default.
+BROADCAST_SETTING = "spark.skyledger.broadcastBytes"
+_BROADCAST_BYTES = 64 * 2**20
 
-# A key is hot if it holds more than one part in this many of the rows, so there are fewer hot keys than this.
-_HOT_KEY_PARTS = 10_000
+_ROW_BYTES = 32
+_FIELD_BYTES = 8
+
+# Keys are counted in this many hash buckets, which is also the most rows that the table of salts can have.
+_BUCKETS = 2**16
+_MIN_ROWS_PER_SALT = 50_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join in which null equals null. The keys come from ``left``."""
+    """An inner, left, semi or anti join. The keys come from ``left``."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def rows_matching(rows: DataFrame, probe: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose keys occur in ``probe``, null equalling null.
+    """The ``rows`` whose keys occur in ``probe``, which is measured first and so should be cached or stored.
 
-    The probe's keys are measured, and broadcast if they are small, so that looking up a small
-    batch in a large table doesn't shuffle the table. The probe should be cached or materialized.
+    A small probe is broadcast, so that looking up a batch in a large table doesn't shuffle the table.
     """
     wanted = probe.select(*keys)
-    is_small = _measured_bytes(wanted) <= BROADCAST_BYTES
-    return join_null_safe(rows, F.broadcast(wanted) if is_small else wanted.distinct(), keys, "semi")
+    return join_null_safe(rows, F.broadcast(wanted) if _is_small(wanted) else wanted.distinct(), keys, "semi")
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", max_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Give each of ``rows`` the columns of ``lookup``, which has at most one row per key.
 
-    The lookup is measured first, so it should be a stored or materialized table. Up to
-    ``max_bytes`` it is broadcast and ``rows`` don't move. Beyond that, only the entries of the few
-    hot keys are broadcast, and the other rows go through a shuffle that no key can overload.
+    The lookup is measured first, so it should be stored or materialized. A small one is broadcast
+    and ``rows`` don't move. Otherwise both are shuffled, and a busy key's rows are salted over as
+    many tasks as their number calls for.
     """
-    keys = list(keys)
-    if _measured_bytes(lookup) <= max_bytes:
-        return rows.join(F.broadcast(lookup), keys, how)
-    hot = F.broadcast(_hot_keys(rows, keys))
-    in_place = rows.join(hot, keys, "semi").join(F.broadcast(lookup.join(hot, keys, "semi")), keys, how)
-    shuffled = rows.dropna(subset=keys).join(hot, keys, "anti").join(lookup.hint("merge"), keys, how)
-    joined = in_place.unionByName(shuffled)
-    if how == "inner":
-        return joined
-    keyless = rows.where(F.array_contains(F.array(*map(F.isnull, keys)), True))
-    return joined.unionByName(keyless, allowMissingColumns=True)
-
-
-def _measured_bytes(table: DataFrame) -> int:
-    """A generous measure of a table's size in memory: its rows written out as JSON."""
-    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-
-
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    total = counts.agg(F.sum("_rows")).scalar()
-    return materialize(counts.where(F.col("_rows") > total / _HOT_KEY_PARTS).select(*keys))
+    if _is_small(lookup):
+        return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    bucket = F.pmod(F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)), F.lit(_BUCKETS))
+    busy = F.broadcast(_busy_buckets(rows.select(bucket.alias("_bucket"))))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        with_salts = side.withColumn("_bucket", bucket).join(busy, "_bucket", "left")
+        return with_salts.select(*side.columns, salt.alias("_salt"))
+
+    # The task's number also parts equal rows, and unlike a random salt it is the same when the task is run again.
+    dealt = salted(rows, F.spark_partition_id() % salts)
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(dealt, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _busy_buckets(buckets: DataFrame) -> DataFrame:
+    """The buckets that hold more than twice their share of the rows, with the number of ``_salts`` for each."""
+    counts = materialize(buckets.groupBy("_bucket").count())
+    rows_per_salt = F.greatest(counts.agg(2 * F.sum("count") / _BUCKETS).scalar(), F.lit(_MIN_ROWS_PER_SALT))
+    return counts.select("_bucket", F.ceil(F.col("count") / rows_per_salt).alias("_salts")).where(F.col("_salts") > 1)
+
+
+def _is_small(table: DataFrame) -> bool:
+    row_bytes = sum((_bytes_of(F.col(field.name), field.dataType) for field in table.schema), F.lit(_ROW_BYTES))
+    measured = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return measured <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), _FIELD_BYTES)
+    if isinstance(kind, ArrayType | MapType):
+        return _bytes_of(F.to_json(value), StringType())
+    if isinstance(kind, StringType | BinaryType):
+        return F.zeroifnull(F.octet_length(value)) + _FIELD_BYTES
+    return _FIELD_BYTES

@@ -3,7 +3,7 @@
 Equal values are first counted together. The distinct values are then dealt into bands on a
 logarithmic scale, each band is sorted on its own, and a running total over the bands says how many
 rows precede each. Only that total sees a whole group, and the range of a double limits it to
-1,420 bands per unit of resolution, however many rows there are.
+727,000 bands, however many rows there are.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,16 +11,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.operators.scaling.joins import join_null_safe
+from skyledger.operators.scaling.joins import join_lookup, join_null_safe
+from skyledger.operators.scaling.partitioning import by_group_size
 from skyledger.operators.scaling.reuse import unpruned
+from skyledger.workspace import materialize
 
-# Bands per factor of e. A ranking sorts every band, so it needs many; a percentile sorts one or two.
-_RANK_RESOLUTION = 1_024
-_PERCENTILE_RESOLUTION = 16
+_BANDS_PER_FACTOR_OF_E = 512
 
 
-def _band(value: Column, resolution: int) -> Column:
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * resolution)
+def _band(value: Column) -> Column:
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_FACTOR_OF_E)
 
 
 def _rows_before(order: WindowSpec) -> Column:
@@ -36,7 +36,7 @@ def rank_descending(rows: DataFrame, measures: Sequence[str], name: str, by: Seq
         unpruned(rows)
         .groupBy(*by, *measures)
         .agg(F.count("*").alias("_rows"))
-        .withColumn("_band", _band(F.col(measures[0]), _RANK_RESOLUTION))
+        .withColumn("_band", _band(F.col(measures[0])))
     )
     bands = (
         values.groupBy(*by, "_band")
@@ -50,50 +50,60 @@ def rank_descending(rows: DataFrame, measures: Sequence[str], name: str, by: Seq
     return join_null_safe(rows, ranks, [*by, *measures])
 
 
-def tally(rows: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
-    """How often each group holds each non-null value: ``by``, ``value`` and ``occurrences``."""
-    counted = rows.where(value.isNotNull()).groupBy(*by, value.alias("value"))
-    return counted.agg(F.count("*").alias("occurrences"))
-
-
 def exact_percentiles(
-    tallies: DataFrame, by: Sequence[str], fractions: Mapping[str, float], counts: Mapping[str, Column] | None = None
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    *further: Column,
+    occurrences: str | None = None,
 ) -> DataFrame:
-    """One row per group of a ``tally``, with one column for each named fraction.
+    """One row per group with a non-null ``value``: the ``further`` aggregates, and each named percentile.
 
-    A percentile lies at position ``fraction * (rows - 1)`` of the sorted values, counted from 0,
-    and is interpolated linearly between the two values around that position. ``counts`` names
-    conditions on ``value``, and the rows that meet each are counted on the way.
+    A percentile lies at position ``fraction * (rows - 1)`` of the sorted values, counted from 0, and is
+    interpolated linearly. The column ``occurrences`` says how many rows each row stands for. Groups
+    that fit into a task go to Spark's ``percentile``. Of larger ones, only the bands that hold one of the
+    positions are shuffled.
     """
-    counts = counts or {}
-    values = tallies.select(
-        F.struct(*by).alias("_group"),
-        _band(F.col("value"), _PERCENTILE_RESOLUTION).alias("_band"),
-        "value",
-        F.col("occurrences").alias("_rows"),
-    )
+    weight = F.col(occurrences) if occurrences else F.lit(1)
+
+    def in_tasks(small: DataFrame) -> DataFrame:
+        found = F.percentile(value, list(fractions.values()), weight).alias("_found")
+        named = {name: F.col("_found")[index] for index, name in enumerate(fractions)}
+        # A partial percentile holds every value, so aggregating before the shuffle would only add work.
+        return small.repartition(*by).groupBy(*by).agg(*further, found).withColumns(named).drop("_found")
+
+    def across_tasks(large: DataFrame) -> DataFrame:
+        found = _banded_percentiles(large.select(*by, F.col(value).alias("_value"), weight.alias("_rows")), by, fractions)
+        return join_null_safe(large.groupBy(*by).agg(*further), found, by) if further else found
+
+    return by_group_size(rows.where(F.col(value).isNotNull()), by, in_tasks, across_tasks)
+
+
+def _banded_percentiles(values: DataFrame, by: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    banded = values.withColumn("_band", _band(F.col("_value")))
     positions = {name: (F.col("_total") - 1) * float(fraction) for name, fraction in fractions.items()}
 
     def holds(index: Column) -> Column:
         return (F.col("_before") <= index) & (index < F.col("_before") + F.col("_rows"))
 
-    group = Window.partitionBy("_group")
-    needed = [holds(side(position)) for position in positions.values() for side in (F.floor, F.ceil)]
-    meeting = [F.sum(F.when(met, F.col("_rows")).otherwise(0)).alias(name) for name, met in counts.items()]
-    bands = (
-        values.groupBy("_group", "_band")
-        .agg(F.sum("_rows").alias("_rows"), *meeting)
-        .withColumns({"_before": _rows_before(group.orderBy("_band")), "_total": F.sum("_rows").over(group)})
-        .withColumns({name: F.sum(name).over(group) for name in counts})
-        .where(F.greatest(*needed))
-        .drop("_rows")
-    )
-    in_band = Window.partitionBy("_group", "_band").orderBy("value")
-    placed = values.join(bands, ["_group", "_band"]).withColumn("_before", F.col("_before") + _rows_before(in_band))
-
     def interpolated(position: Column) -> Column:
-        below, above = (F.max(F.when(holds(side(position)), F.col("value"))) for side in (F.floor, F.ceil))
+        below, above = (F.max(F.when(holds(side(position)), F.col("_value"))) for side in (F.floor, F.ceil))
         return below + (above - below) * F.max(position - F.floor(position))
 
-    answers = [interpolated(position).alias(name) for name, position in positions.items()]
-    return placed.groupBy("_group", *counts).agg(*answers).select("_group.*", *counts, *fractions)
+    group = Window.partitionBy(*by)
+    needed_bands = (
+        banded.groupBy(*by, "_band")
+        .agg(F.sum("_rows").alias("_rows"))
+        .withColumns({"_before": _rows_before(group.orderBy("_band")), "_total": F.sum("_rows").over(group)})
+        .where(F.greatest(*(holds(side(position)) for position in positions.values() for side in (F.floor, F.ceil))))
+        .drop("_rows")
+    )
+    return (
+        join_lookup(banded, materialize(needed_bands), [*by, "_band"], "inner")
+        .groupBy(*by, "_band", "_before", "_total", "_value")
+        .agg(F.sum("_rows").alias("_rows"))
+        .withColumn("_before", F.col("_before") + _rows_before(Window.partitionBy(*by, "_band").orderBy("_value")))
+        .groupBy(*by)
+        .agg(*(interpolated(position).alias(name) for name, position in positions.items()))
+    )

@@ -1,11 +1,12 @@
 """Runs of equal values in a time series that may be too long for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import HOUR, floor_time, seconds_between
+from skyledger.functions.times import seconds_between
+from skyledger.operators.scaling.partitioning import with_even_slices
 
 
 def find_runs(
@@ -15,55 +16,68 @@ def find_runs(
     value: str,
     then_by: Sequence[str] = (),
     max_gap_seconds: float | None = None,
-    slice_seconds: float = HOUR,
+    keep: Column | None = None,
 ) -> DataFrame:
     """The maximal stretches of consecutive rows of a ``key`` that have the same non-null ``value``.
 
     Rows are ordered by ``time``, nulls first, and then by ``then_by``; together these must tell a key's
-    rows apart. A pause of more than ``max_gap_seconds`` also ends a run. Each run has the columns
+    rows apart. A pause of more than ``max_gap_seconds`` also ends a run. Returns each run's first row with
 
-    * ``key`` and ``value``, under their own names;
-    * ``first``: the ``time`` and ``then_by`` of its first row;
-    * ``ended_at`` and ``length``: the time of its last row and the number of its rows;
-    * ``next``: the ``time`` and ``value`` of the row that follows it, null for a key's last run.
+    * ``ended_at`` and ``length``: the time of the run's last row and the number of its rows;
+    * ``next_at`` and ``next_value``: the time and value of the row that follows, null after a key's last run.
 
-    Runs are found inside slices of time, in parallel. Only the first and last run of each slice
-    can continue in another, so a key's task stitches two rows per slice at most, however busy the
-    key is. ``slice_seconds`` tunes that split and has no effect on the result.
+    Runs are found inside even slices of the rows, in parallel, so ``rows`` should be cheap to read
+    twice. Only the first and last run of a slice can continue in another, and a key's task stitches two
+    rows per slice at most. ``keep`` is a condition on finished runs, which is applied as early as possible.
     """
-    if slice_seconds <= 0:
-        raise ValueError("slice_seconds must be positive")
+    in_order = Window.partitionBy(key, "slice").orderBy(time, *then_by)
 
-    def merged(pieces: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(key, "_slice").orderBy("first")
-        started_at = F.col("first")[time]
-        continues = (F.lag(value).over(in_order) == F.col(value)) & F.lag("next").over(in_order).isNull()
+    def previous(name: str) -> Column:
+        return F.lag(name).over(in_order)
+
+    def following(name: str) -> Column:
+        return F.lead(name).over(in_order)
+
+    def breaks(earlier: Callable[[str], Column], later: Callable[[str], Column]) -> Column:
+        continues = (earlier(value) == later(value)) & earlier("next_value").isNull()
         if max_gap_seconds is not None:
-            continues &= seconds_between(F.lag("ended_at").over(in_order), started_at) <= max_gap_seconds
-        following = F.lead(F.struct(started_at.alias(time), F.col(value))).over(in_order)
+            continues &= seconds_between(earlier("ended_at"), later(time)) <= max_gap_seconds
+        return ~continues.eqNullSafe(True)
+
+    def merged(pieces: DataFrame) -> DataFrame:
+        end = F.struct(
+            "ended_at",
+            F.sum("length").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("rows_so_far"),
+            F.coalesce("next_at", following(time)).alias("next_at"),
+            F.coalesce("next_value", following(value)).alias("next_value"),
+        )
+        marks = {"_opens": breaks(previous, F.col), "_closes": breaks(F.col, following), "_end": end}
+        rows_before = F.col("_end.rows_so_far") - F.col("length")
         return (
-            pieces.withColumn("_starts", F.when(continues, 0).otherwise(1))
-            .withColumn("_run", F.sum("_starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy(key, "_slice", "_run", value)
-            .agg(
-                F.min("first").alias("first"),
-                F.max("ended_at").alias("ended_at"),
-                F.sum("length").alias("length"),
-                F.max("next").alias("next"),
+            pieces.withColumns(marks)
+            .where(F.col("_opens") | F.col("_closes"))
+            .withColumn("_last", F.when(F.col("_closes"), F.col("_end")).otherwise(following("_end")))
+            .where("_opens")
+            .select(
+                *rows.columns,
+                "slice",
+                "_last.ended_at",
+                (F.col("_last.rows_so_far") - rows_before).alias("length"),
+                "_last.next_at",
+                "_last.next_value",
+                ((rows_before > 0) & F.col("_last.next_value").isNotNull()).alias("_inner"),
             )
-            .withColumn("next", F.coalesce("next", following))
         )
 
-    single_rows = rows.select(
-        key,
-        value,
-        floor_time(F.col(time), slice_seconds).alias("_slice"),
-        F.struct(time, *then_by).alias("first"),
-        F.col(time).alias("ended_at"),
-        F.lit(1).alias("length"),
-        F.lit(None).cast(rows.select(time, value).schema.toNullable()).alias("next"),
+    single_rows = with_even_slices(rows, key, time, *then_by).withColumns(
+        {
+            "ended_at": F.col(time),
+            "length": F.lit(1),
+            "next_at": F.lit(None).cast("timestamp"),
+            "next_value": F.lit(None).cast(rows.schema[value].dataType),
+        }
     )
+    wanted, is_inner = F.lit(True) if keep is None else keep, F.col("_inner")
     # Runs at the edge of a slice move to the null slice, where they meet; the others stay apart.
-    is_inner = (F.col("_run") > 1) & F.col("next").isNotNull()
-    regrouped = merged(single_rows).withColumn("_slice", F.when(is_inner, F.col("_slice")))
-    return merged(regrouped).drop("_slice", "_run")
+    regrouped = merged(single_rows).where(~is_inner | wanted).withColumn("slice", F.when(is_inner, F.col("slice")))
+    return merged(regrouped).where(wanted).drop("slice", "_inner")

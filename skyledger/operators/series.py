@@ -4,21 +4,23 @@ A *measurement* is one city and measuring time, however often it was polled. An
 averages all polls of one city and UTC hour. Rows without a city or a measuring time are in neither.
 
 A city has at most one hourly mean per clock hour, so a window over a city's hours is small however
-many rows it has. Its measurements have no such limit, and are only ever ordered within slices of time.
+many rows it has. Its measurements have no such limit, and are only ever ordered within slices.
 """
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.exact import exact_mean, snap_to_zero
 from skyledger.functions.times import HOUR, MICROS_PER_SECOND, add_seconds, epoch_hour, floor_time, seconds_between
+from skyledger.operators.scaling.partitioning import with_even_slices
 from skyledger.operators.views import city_and_hour
 
-# Weights within a slice are scaled up by at most 2 to this power, far from the range of a double.
-_HALF_LIVES_PER_SLICE = 64
+# Within an era, weights are scaled up by at most 2 to this power, which a double holds with room to spare.
+# Whatever is more than an era old has faded by that factor, and so is sixty digits below a double's precision.
+_HALF_LIVES_PER_ERA = 256
+_SLICES_PER_ERA = 128
 
 
 def placed_readings(raw: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def trend_chart_points(raw: DataFrame, bucket_hours: int = 6) -> DataFrame:
     return buckets.agg(F.array_distinct(kept).alias("kept")).select("city", "bucket_start", F.inline("kept"))
 
 
-def time_weighted_temperature(raw: DataFrame, max_hold_seconds: int = HOUR, slice_seconds: int = HOUR) -> DataFrame:
+def time_weighted_temperature(raw: DataFrame, max_hold_seconds: int = HOUR) -> DataFrame:
     """Each city's mean temperature weighted per poll, per measurement and by time.
 
     A measurement holds until the next one, but for ``max_hold_seconds`` at most; the last holds for no time.
@@ -106,7 +108,7 @@ def time_weighted_temperature(raw: DataFrame, max_hold_seconds: int = HOUR, slic
     time = F.col("api_timestamp")
     polled = measurements(raw, F.count("*").alias("polls"), F.sum("temperature").alias("poll_sum"))
     slices = (
-        polled.withColumn("slice", floor_time(time, slice_seconds))
+        with_even_slices(polled, "city", "api_timestamp")
         .withColumn("held", held(time, F.lead(time).over(Window.partitionBy("city", "slice").orderBy(time))))
         .groupBy("city", "slice")
         .agg(
@@ -138,60 +140,56 @@ def time_weighted_temperature(raw: DataFrame, max_hold_seconds: int = HOUR, slic
     )
 
 
-def smoothed_temperature(raw: DataFrame, half_life_hours: float = 1.0, slice_seconds: int = HOUR) -> DataFrame:
+def smoothed_temperature(raw: DataFrame, half_life_hours: float = 1.0) -> DataFrame:
     """Smooth each city's measurements with a memory that halves every ``half_life_hours``.
 
     Each value is ``w * previous + (1 - w) * temperature``, where ``w`` is what the time since the
-    previous measurement leaves of the memory. The recurrence is linear, so every slice of time is
-    first smoothed as if the series began there, by a running sum. What it inherits from earlier
-    slices is one fading term, found in a pass over one row per slice.
+    previous measurement leaves of the memory. Unrolled, that is a sum of the shares ``(1 - w) *
+    temperature``, each faded by its age. So every slice of two half-lives is summed on its own, and
+    what it inherits from earlier ones is found in a pass over one row per slice.
     """
     if half_life_hours <= 0:
         raise ValueError("half_life_hours must be positive")
     half_life = half_life_hours * HOUR * MICROS_PER_SECOND
-    width = min(slice_seconds, _HALF_LIVES_PER_SLICE * half_life_hours * HOUR)
-
-    def left_since(start: Column) -> Column:
-        return F.pow(0.5, (F.col("at") - start) / half_life)
-
-    in_slice = Window.partitionBy("city", "slice").orderBy("at")
-    entering = (1 - F.coalesce(left_since(F.lag("at").over(in_slice)), F.lit(0))) * F.col("temperature")
-    scale = left_since(F.unix_micros("slice"))
-    running = F.sum(F.col("entering") / scale).over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
-    alone = (
+    slice_length = math.ceil(half_life * _HALF_LIVES_PER_ERA / _SLICES_PER_ERA)
+    era_length = slice_length * _SLICES_PER_ERA
+
+    def left_after(micros: Column) -> Column:
+        return F.pow(0.5, micros / half_life)
+
+    def share(temperature: str, at: str, previous_at: Column) -> Column:
+        """A measurement's share, scaled to the start of its era."""
+        memory = F.zeroifnull(left_after(F.col(at) - previous_at))
+        return (1 - memory) * F.col(temperature) / left_after(F.col(at) - F.col("era"))
+
+    at = F.unix_micros("api_timestamp")
+    starts = {"slice": at - F.pmod(at, F.lit(slice_length)), "era": at - F.pmod(at, F.lit(era_length))}
+    in_slice = Window.partitionBy("city", "era", "slice").orderBy("at")
+    before = F.lag("at").over(in_slice)
+    shares = (
         measurements(raw)
-        .withColumns({"slice": floor_time(F.col("api_timestamp"), width), "at": F.unix_micros("api_timestamp")})
-        .withColumn("entering", entering)
-        .withColumn("alone", running * scale)
-    )
-    slices = alone.groupBy("city", "slice").agg(
-        F.min_by("temperature", "at").alias("first_temp"),
-        F.max_by("alone", "at").alias("last_alone"),
-        F.max("at").alias("last_at"),
+        .withColumns({"at": at, **starts})
+        .withColumn("share", F.when(before.isNotNull(), share("temperature", "at", before)).otherwise(0.0))
     )
-
-    def inherit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, smoothed, smoothed_at = None, 0.0, 0
-        for batch in batches:
-            jumps, since = [], []
-            for city, first_temp, last_alone, last_at in zip(
-                batch["city"], batch["first_temp"], batch["last_alone"], batch["last_at"]
-            ):
-                if city != current:
-                    current, smoothed, smoothed_at = city, first_temp, last_at
-                jumps.append(smoothed - first_temp)
-                since.append(smoothed_at)
-                smoothed = last_alone + jumps[-1] * 0.5 ** ((last_at - smoothed_at) / half_life)
-                smoothed_at = last_at
-            yield batch[["city", "slice"]].assign(jump=jumps, since=since)
-
+    # The first measurement of a slice gets its share here, where the slice before it is in sight.
+    by_slice, by_era = Window.partitionBy("city").orderBy("slice"), Window.partitionBy("city").orderBy("era")
+    earlier_in_era = Window.partitionBy("city", "era").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    whole_slices = F.sum(F.col("opening") + F.col("rest"))
+    last_era = F.zeroifnull(whole_slices.over(by_era.rangeBetween(-era_length, -1))) * left_after(F.lit(era_length))
     inherited = (
-        slices.withColumn("slice", F.unix_micros("slice"))
-        .repartition("city")
-        .sortWithinPartitions("city", "slice")
-        .mapInPandas(inherit, "city string, slice bigint, jump double, since bigint")
-        .withColumn("slice", F.timestamp_micros("slice"))
+        shares.groupBy("city", "era", "slice")
+        .agg(
+            F.min_by("temperature", "at").alias("first_temp"),
+            F.min("at").alias("first_at"),
+            F.max("at").alias("last_at"),
+            F.sum("share").alias("rest"),
+        )
+        .withColumn("opening", share("first_temp", "first_at", F.lag("last_at").over(by_slice)))
+        .withColumn("inherited", F.col("opening") + F.zeroifnull(whole_slices.over(earlier_in_era)) + last_era)
+    )
+    smoothed = (F.col("inherited") + F.col("own")) * left_after(F.col("at") - F.col("era"))
+    return (
+        shares.withColumn("own", F.sum("share").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+        .join(inherited, ["city", "era", "slice"])
+        .select("city", "api_timestamp", "temperature", smoothed.alias("smoothed"))
     )
-    smoothed = F.col("alone") + F.col("jump") * left_since(F.col("since"))
-    joined = alone.join(inherited, ["city", "slice"], "left")
-    return joined.select("city", "api_timestamp", "temperature", smoothed.alias("smoothed"))

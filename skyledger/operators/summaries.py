@@ -7,7 +7,7 @@ from skyledger.functions.categories import wind_category
 from skyledger.functions.exact import exact_mean
 from skyledger.functions.times import DAY, add_seconds, utc_day
 from skyledger.operators.series import placed_readings
-from skyledger.operators.views import city_and_hour, rank_by_mean, share_of_group, temperature_totals
+from skyledger.operators.views import city_and_hour, rank_by_mean, temperature_totals
 from skyledger.schemas import RAW_WEATHER
 
 # A measuring time this far beyond a row's arrival comes from a broken clock and would stay the newest for years.
@@ -43,7 +43,7 @@ def wind_category_shares(raw: DataFrame) -> DataFrame:
     categories = hours.groupBy("city", wind_category(F.col("mean")).alias("wind_category")).agg(
         F.count("*").alias("hours"), F.max("peak").alias("max_wind_speed")
     )
-    percentage = share_of_group("hours", ["city"]).alias("percentage")
+    percentage = (F.col("hours") * 100.0 / F.sum("hours").over(Window.partitionBy("city"))).alias("percentage")
     return categories.select("city", "wind_category", "hours", percentage, "max_wind_speed")
 
 

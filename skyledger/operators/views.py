@@ -7,13 +7,15 @@ null city or time is a group of its own. Ranks and categories follow the unround
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.categories import humidity_category, wind_category
 from skyledger.functions.exact import decimal_mean_of, exact_mean, exact_sum, mean_of, round2, value_range
 from skyledger.functions.times import hour_bucket, instant
+from skyledger.operators.scaling.joins import join_null_safe
 from skyledger.operators.scaling.order_statistics import rank_descending
+from skyledger.operators.scaling.reuse import unpruned
 
 RAW_VIEW = "raw_weather"
 RANKING_COLUMNS = ("avg_temp", "min_temp", "max_temp", "temp_range")
@@ -33,9 +35,14 @@ def temperature_figures() -> list[Column]:
     ]
 
 
-def share_of_group(count: str, by: Sequence[str]) -> Column:
-    """An aggregated count as an unrounded percentage of its group's total."""
-    return F.col(count) * 100.0 / F.sum(count).over(Window.partitionBy(*by))
+def share_of_group(counted: DataFrame, count: str, by: Sequence[str]) -> DataFrame:
+    """Add ``percentage``: an aggregated count as an unrounded share of its group's total.
+
+    The totals are joined back, because a window would hold all of a group's rows in one task.
+    """
+    totals = unpruned(counted).groupBy(*by).agg(F.sum(count).alias("_total"))
+    percentage = F.col(count) * 100.0 / F.col("_total")
+    return join_null_safe(counted, totals, by).select(*counted.columns, percentage.alias("percentage"))
 
 
 def sort_series(hourly: DataFrame) -> DataFrame:
@@ -51,7 +58,7 @@ def hourly_temp_trend(raw: DataFrame) -> DataFrame:
 def weather_condition_summary(raw: DataFrame) -> DataFrame:
     """How often each city saw each condition, as a count and as a share of the city's rows."""
     counted = raw.groupBy("city", "weather_main", "weather_description").agg(F.count("*").alias("occurrence_count"))
-    return counted.withColumn("percentage", round2(share_of_group("occurrence_count", ["city"])))
+    return share_of_group(counted, "occurrence_count", ["city"]).withColumn("percentage", round2(F.col("percentage")))
 
 
 def temperature_totals() -> list[Column]:

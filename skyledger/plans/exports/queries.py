@@ -11,7 +11,7 @@ from skyledger.jobs import end_to_end, exports, recovery
 from skyledger.operators.cleaning import count_on_both_sides
 from skyledger.schemas import API_RESPONSES, RAW_WEATHER
 from skyledger.sources import csv_files
-from skyledger.sources.dataset import read_table, table_path
+from skyledger.sources.dataset import read_spread, read_table, table_path
 from skyledger.sources.file_streams import stream_files
 from skyledger.sources.landing import LandingZone
 from skyledger.workspace import new_folder
@@ -20,7 +20,7 @@ from skyledger.workspace import new_folder
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the landing table as CSV and read it back."""
     folder = new_folder(spark, "export")
-    csv_files.export_csv(read_table(spark, data_dir, "raw_weather"), folder)
+    csv_files.export_csv(read_spread(spark, data_dir, "raw_weather"), folder)
     return csv_files.read_csv(spark, folder, RAW_WEATHER)
 
 
@@ -38,7 +38,7 @@ def cap_rows(spark: SparkSession, data_dir: str, caps: Sequence[int] = (1_000_00
 
 def read_exported_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read an earlier export's lines into typed rows, and quarantine the damaged ones."""
-    return recovery.read_exported_csv(read_table(spark, data_dir, "export_lines"), new_folder(spark, "quarantine"))
+    return recovery.read_exported_csv(read_spread(spark, data_dir, "export_lines"), new_folder(spark, "quarantine"))
 
 
 def restore_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def restore_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_folder(spark, "restore")
     table = LandingZone.at(spark, root).raw
     table.append(read_table(spark, data_dir, "raw_weather"), "history")
-    inserted = recovery.restore_from_export(read_table(spark, data_dir, "export_lines"), table, f"{root}/quarantine")
+    inserted = recovery.restore_from_export(read_spread(spark, data_dir, "export_lines"), table, f"{root}/quarantine")
     day = utc_day(F.col("processing_timestamp")).alias("day")
     return count_on_both_sides(table.read().select(day), inserted.select(day), ["day"]).select(
         "day",

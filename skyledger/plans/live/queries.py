@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import READING
-from skyledger.sources.dataset import read_table
+from skyledger.sources.dataset import read_spread
 from skyledger.sources.file_streams import replay_in_two, stream_files
 from skyledger.streaming import aggregates, alerts, delivery, sessions
 from skyledger.streaming.runner import Progress, finish
@@ -20,7 +20,7 @@ _ARRIVAL_TIME = {
 
 def _replay(spark: SparkSession, data_dir: str, table: str) -> Iterator[DataFrame]:
     """Yield a table's stream twice: when its earlier half has arrived, and when all of it has."""
-    rows, folder = read_table(spark, data_dir, table), new_folder(spark, "replay")
+    rows, folder = read_spread(spark, data_dir, table), new_folder(spark, "replay")
     for _ in replay_in_two(rows, _ARRIVAL_TIME[table], folder):
         yield stream_files(spark, folder, rows.schema)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import format_iso
 from skyledger.operators import messages, responses
 from skyledger.schemas import OBSERVATION, POSITION
-from skyledger.sources.dataset import read_table
+from skyledger.sources.dataset import read_spread
 from skyledger.sources.landing import LandingZone
 from skyledger.sources.response_files import land_responses, scan_responses
 from skyledger.sources.topics import FolderTopic
@@ -14,25 +14,25 @@ from skyledger.workspace import new_folder
 
 
 def _decoded(spark: SparkSession, data_dir: str, naive_tz: str = "UTC") -> DataFrame:
-    return messages.decode_messages(read_table(spark, data_dir, "topic_messages"), naive_tz)
+    return messages.decode_messages(read_spread(spark, data_dir, "topic_messages"), naive_tz)
 
 
 def flatten_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the responses as JSON lines, and flatten the successful ones from those files."""
     landing = new_folder(spark, "responses")
-    land_responses(read_table(spark, data_dir, "api_responses"), landing)
+    land_responses(read_spread(spark, data_dir, "api_responses"), landing)
     return responses.flatten_responses(scan_responses(spark, landing))
 
 
 def failed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every poll that gave no observation, and why."""
-    return responses.failed_responses(read_table(spark, data_dir, "api_responses"))
+    return responses.failed_responses(read_spread(spark, data_dir, "api_responses"))
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the landing table onto a topic, and show each message beside what it decodes to."""
     topic = FolderTopic(spark, new_folder(spark, "topic"))
-    topic.publish_messages(messages.encode_messages(read_table(spark, data_dir, "raw_weather")))
+    topic.publish_messages(messages.encode_messages(read_spread(spark, data_dir, "raw_weather")))
     decoded = messages.decode_messages(topic.read_messages())
     return decoded.select(F.col("raw_text").alias("value"), *OBSERVATION.names)
 

@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import cleaning, estimates, monitoring, quality
+from skyledger.operators import cleaning, estimates, monitoring, offsets, quality
 from skyledger.operators.messages import accepted_messages, decode_messages
-from skyledger.sources.dataset import read_table
+from skyledger.sources.dataset import read_spread, read_table
 from skyledger.workspace import new_folder, write_table
 
 AUDIT_DAY = date(2025, 10, 26)
@@ -14,17 +14,17 @@ AUDIT_DAY = date(2025, 10, 26)
 
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The success rate and kinds of failure of each city's polls."""
-    return monitoring.poll_health(read_table(spark, data_dir, "api_responses"))
+    return monitoring.poll_health(read_spread(spark, data_dir, "api_responses"))
 
 
 def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a city's polls kept failing."""
-    return monitoring.poll_outages(read_table(spark, data_dir, "api_responses"))
+    return monitoring.poll_outages(read_spread(spark, data_dir, "api_responses"))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and types that producers send or leave out, and since when."""
-    return monitoring.schema_drift_report(read_table(spark, data_dir, "topic_messages"))
+    return monitoring.schema_drift_report(read_spread(spark, data_dir, "topic_messages"))
 
 
 def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +35,12 @@ def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each reader group would still have to load after a restart."""
     messages, commits = read_table(spark, data_dir, "topic_messages"), read_table(spark, data_dir, "offset_commits")
-    return monitoring.consumer_backlog(messages, commits)
+    return offsets.consumer_backlog(messages, commits)
 
 
 def topic_table_reconciliation(spark: SparkSession, data_dir: str, day: date = AUDIT_DAY) -> DataFrame:
     """A day's observations that were lost or doubled between the topic and the table."""
-    accepted = accepted_messages(decode_messages(read_table(spark, data_dir, "topic_messages")))
+    accepted = accepted_messages(decode_messages(read_spread(spark, data_dir, "topic_messages")))
     return cleaning.topic_table_reconciliation(accepted, read_table(spark, data_dir, "raw_weather"), day)
 
 

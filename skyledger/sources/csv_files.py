@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.operators.scaling.limits import cap_rows
+from skyledger.sources.folders import replacing
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8", "timeZone": "UTC"}
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS 'UTC'"
@@ -20,15 +21,11 @@ ROWS_PER_FILE = 2_000_000
 
 
 def export_csv(rows: DataFrame, path: str, max_rows: int | None = None, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write ``rows`` as sharded CSV with a header in every file, in place of an earlier export at ``path``."""
+    """Write ``rows`` as sharded CSV with a header in every file. Once complete, it replaces an earlier export."""
     kept = rows if max_rows is None else cap_rows(rows, max_rows)
-    kept.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(
-        path,
-        mode="overwrite",
-        timestampFormat=_TIME_FORMAT,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    writer = kept.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file)
+    with replacing(rows.sparkSession, path) as staged:
+        writer.csv(staged, timestampFormat=_TIME_FORMAT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

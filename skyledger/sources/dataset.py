@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
+from skyledger.operators.scaling.partitioning import spread
 
 TABLES = {
     "api_responses": schemas.API_RESPONSES,
@@ -22,3 +23,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of ``TABLES`` with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name), recursiveFileLookup=True)
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows are about to be parsed or printed, using every core even if it is one small file."""
+    return spread(read_table(spark, data_dir, name))

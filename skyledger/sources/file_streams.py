@@ -5,20 +5,32 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from skyledger.functions.times import instant
 from skyledger.sources.folders import Folder
 from skyledger.sources.tables import AppendTable
 
+_BATCH_BYTES_PER_CORE = 256 * 2**20
 
-def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files at or below ``path``, oldest first, and follow new ones as they land."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+
+def file_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader that takes the files below a folder oldest first, and follows new ones as they land."""
     # By default a file is ignored if it is a week older than the newest one seen, as a restored file may be.
-    reader = reader.option("maxFileAge", "36500d")
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+
+
+def batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
+    """Reader options that cut a backlog into batches: of so many files, or else of what the cores can hold."""
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return {"maxFilesPerTrigger": files_per_batch}
+    return {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE}
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType, **options: int) -> DataFrame:
+    """Stream the Parquet files at or below ``path``. Without a ``batch_limit``, a batch takes all that are waiting."""
+    reader = file_reader(spark, schema).options(**options)
     source = Folder(spark, path)
     if source.is_file():
         # A stream wants a folder or a pattern, so a single file is named by a pattern with one choice.

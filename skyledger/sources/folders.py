@@ -1,4 +1,13 @@
-"""Folder operations on whatever file system a path names, through Hadoop's client."""
+"""Folders on whatever file system a path names, through Hadoop's client.
+
+Output is written to a staging folder and renamed into place when it is complete, so readers never
+see half a write. Spark's readers ignore the ``_staged-*`` folders of unfinished writes and the
+``_replaced-*`` folders of earlier output. Nothing is deleted here; that is left to a retention rule.
+"""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -7,13 +16,17 @@ class Folder:
     """A folder that may or may not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/") or "/"
         self._spark = spark
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._file_system = self._hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._file_system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._hadoop_path = self._file_system.makeQualified(given)
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self._spark, f"{self.path}/{name}")
+        return Folder(self._spark, f"{self.path.rstrip('/')}/{name}")
+
+    def parent(self) -> "Folder":
+        return Folder(self._spark, self._hadoop_path.getParent().toString())
 
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
@@ -26,14 +39,48 @@ class Folder:
             self._file_system.mkdirs(self._hadoop_path)
 
     def names(self) -> list[str]:
-        """The names of the folder's entries, sorted."""
+        """The names of the entries that Spark's readers would see, sorted."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
+        # The paths come back as one text, like {a/x,a/y}, because asking the JVM for each name in turn is slow.
+        apache = self._spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._file_system.listStatus(self._hadoop_path))
+        if not paths:
+            return []
+        entries = apache.commons.lang3.ArrayUtils.toString(paths).split(f"{paths[0].getParent().toString()}/")[1:]
+        names = (entry[:-1] for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size_in_bytes(self) -> int:
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
+    def new_staging_folder(self) -> "Folder":
+        """An unused place inside this folder that readers ignore."""
+        return self / f"_staged-{uuid.uuid4().hex}"
+
     def rename_to(self, target: "Folder") -> None:
-        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+        # Hadoop would move the folder into an existing target, and so double what a second writer stored there.
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def replace_with(self, staged: "Folder") -> None:
+        """Put ``staged`` in this folder's place, and keep what was here in a ``_replaced-*`` folder beside it."""
+        if self.exists():
+            shelf = self.parent() / f"_replaced-{uuid.uuid4().hex}"
+            shelf.create()
+            self.rename_to(shelf / self._hadoop_path.getName())
+        staged.rename_to(self)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a path to write to, which takes the place of ``path`` unless the write fails.
+
+    A folder with subfolders was not made by such a write. It is refused as a mistyped target.
+    """
+    target = Folder(spark, path)
+    if target.is_file() or any(not name.startswith("part-") and not (target / name).is_file() for name in target.names()):
+        raise FileExistsError(f"{path} holds something other than earlier output")
+    staged = target.parent().new_staging_folder()
+    yield staged.path
+    target.replace_with(staged)

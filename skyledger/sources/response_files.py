@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import API_RESPONSES
+from skyledger.sources.file_streams import batch_limit, file_reader
 from skyledger.sources.folders import Folder
 
 # Spark's default format would cut times to milliseconds.
@@ -25,7 +26,4 @@ def scan_responses(
     if not streaming:
         return spark.read.schema(API_RESPONSES).option("timeZone", "UTC").json(path, recursiveFileLookup=True)
     Folder(spark, path).create()
-    reader = spark.readStream.schema(API_RESPONSES).option("timeZone", "UTC")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.json(path, recursiveFileLookup=True)
+    return file_reader(spark, API_RESPONSES).options(timeZone="UTC", **batch_limit(spark, files_per_batch)).json(path)

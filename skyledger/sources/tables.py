@@ -36,7 +36,7 @@ def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _publish(rows: DataFrame, table: Folder, name: str, audit: Audit | None = None) -> None:
-    staged = table / f"_staged-{uuid.uuid4().hex}"
+    staged = table.new_staging_folder()
     rows.write.parquet(staged.path)
     if audit:
         audit(rows.sparkSession.read.schema(rows.schema).parquet(f"{staged.path}/*.parquet"))
@@ -61,7 +61,7 @@ class AppendTable:
 
     def loads(self) -> list[str]:
         """The ids of the finished loads."""
-        return [name for name in self._folder.names() if re.fullmatch(_LOAD_ID, name)]
+        return self._folder.names()
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Append ``rows`` by column name. Returns False, writing nothing, if the load is already there."""
@@ -94,8 +94,8 @@ class KeyedTable:
 
     An upsert writes only the rows that changed, and reading takes the newest row of each key. After
     every ``compact_every`` upserts the changes are folded into a new snapshot if they have outgrown
-    the last one, which keeps both reading and writing proportional to the data. A table that
-    compacts takes one writer at a time.
+    the last one, which keeps both reading and writing proportional to the data. Folders older than
+    the newest snapshot are no longer read. A table that compacts takes one writer at a time.
     """
 
     spark: SparkSession
@@ -150,11 +150,6 @@ class KeyedTable:
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
         return rows.where(~F.col("_removed")).select(*self.schema.names)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that new readers no longer need. Archiving one also forgets its load id."""
-        live = self._live_versions()
-        return [f"{self.path}/{version.name}" for version in self._versions() if version.number < live[0].number]
-
     def _write(self, rows: DataFrame, kind: str, load_id: str, remove_where: Column | None = None) -> bool:
         versions = self._versions()
         if any(version.load_id == load_id for version in versions):

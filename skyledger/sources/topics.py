@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import TOPIC_MESSAGES
-from skyledger.sources.file_streams import stream_files
+from skyledger.sources.file_streams import batch_limit, stream_files
 from skyledger.sources.tables import AppendTable
 
 # The first offset to read, by partition. Partitions that are not named are read from their start.
@@ -25,6 +25,8 @@ RELIABLE_DELIVERY = {
     "kafka.metadata.max.age.ms": "300000",
 }
 
+MESSAGES_PER_TASK = 500_000
+
 _EARLIEST_OFFSET = -2
 
 # monotonically_increasing_id() keeps a row's number within its task in this many low bits.
@@ -55,7 +57,7 @@ class FolderTopic:
 
     spark: SparkSession
     path: str
-    messages_per_file: int = 500_000
+    messages_per_file: int = MESSAGES_PER_TASK
 
     @property
     def _table(self) -> AppendTable:
@@ -72,7 +74,7 @@ class FolderTopic:
 
     def subscribe_messages(self, batch_size: int | None = None, start: Positions | None = None) -> DataFrame:
         files_per_batch = batch_size and math.ceil(batch_size / self.messages_per_file)
-        messages = stream_files(self.spark, self.path, TOPIC_MESSAGES, files_per_batch)
+        messages = stream_files(self.spark, self.path, TOPIC_MESSAGES, **batch_limit(self.spark, files_per_batch))
         if not start:
             return messages
         first_offsets = F.create_map(*(F.lit(number).cast("long") for pair in start.items() for number in pair))
@@ -102,11 +104,15 @@ class KafkaTopic:
         return {**address, **RELIABLE_DELIVERY, **self.options}
 
     def reader_options(self, batch_size: int | None = None, start: Positions | None = None) -> dict[str, str]:
-        chosen = {"kafka.bootstrap.servers": self.bootstrap_servers, "subscribe": self.name}
-        chosen["startingOffsets"] = self._starting_offsets(start) if start else "earliest"
-        if batch_size:
-            chosen["maxOffsetsPerTrigger"] = str(batch_size)
-        return {**chosen, **self.options}
+        return {
+            "kafka.bootstrap.servers": self.bootstrap_servers,
+            "subscribe": self.name,
+            "startingOffsets": self._starting_offsets(start) if start else "earliest",
+            "maxOffsetsPerTrigger": str(batch_size or self.spark.sparkContext.defaultParallelism * MESSAGES_PER_TASK),
+            # Without this, each partition is one task, however few partitions there are or however busy one is.
+            "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
+            **self.options,
+        }
 
     def publish_messages(self, messages: DataFrame, load_id: str | None = None) -> None:
         messages.select("value").write.format("kafka").options(**self.writer_options()).save()

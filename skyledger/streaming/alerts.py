@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.categories import MODERATE_WIND_FROM, STRONG_WIND_FROM
-from skyledger.functions.times import MINUTE
 from skyledger.operators.messages import accepted_messages, decode_messages
 from skyledger.operators.scaling.runs import find_runs
 from skyledger.schemas import DOUBLE, POSITION, TEXT, TIMESTAMP, record
@@ -65,6 +64,5 @@ def _changes(signals: DataFrame, open_alerts: DataFrame) -> DataFrame:
     """
     standing = signals.select("city").distinct().join(open_alerts.select("city", "event"), "city", "left")
     history = signals.unionByName(standing.fillna({"event": CLEARED}), allowMissingColumns=True)
-    order = [*POSITION.names, "wind_speed"]
-    runs = find_runs(history, "city", "broker_timestamp", "event", then_by=order, slice_seconds=MINUTE)
-    return runs.select("city", "event", "first.*").where(F.col("broker_timestamp").isNotNull())
+    is_news = F.col("broker_timestamp").isNotNull()
+    return find_runs(history, "city", "broker_timestamp", "event", then_by=POSITION.names, keep=is_news)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.jobs.loading import DEFAULT_GROUP, check_messages, store_checked
-from skyledger.operators.monitoring import committed_positions
+from skyledger.operators.offsets import committed_positions
 from skyledger.operators.views import refresh_views, register_views
 from skyledger.sources.landing import LandingZone
 from skyledger.sources.topics import Positions, Topic

@@ -9,8 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from skyledger.sources.tables import KeyedTable
 
 _QUERY_ID = "sql.streaming.queryId"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# State is kept in RocksDB, so that it may outgrow memory, and a batch saves only what it changed.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -24,7 +30,7 @@ class Progress:
 
     folder: str
     drain: bool = False
-    interval_seconds: float = 10
+    interval_seconds: float = 60
 
     def below(self, name: str) -> "Progress":
         """The same pace with a position of its own."""
@@ -32,16 +38,18 @@ class Progress:
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, progress: Progress) -> StreamingQuery:
-    """Start a query. Unless the session names a state store, state is kept in RocksDB and so may outgrow memory."""
+    """Start a query. Settings that the session doesn't name get defaults, for this query only."""
     pace = {"availableNow": True} if progress.drain else {"processingTime": f"{progress.interval_seconds} seconds"}
-    writer = writer.option("checkpointLocation", progress.folder).trigger(**pace)
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    # The number of state partitions is fixed at the first start, and adaptive execution can't correct it.
+    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(2 * spark.sparkContext.defaultParallelism)}
+    unnamed = [key for key in defaults if spark.conf.get(key, None) is None]
     try:
-        return writer.start()
+        for key in unnamed:
+            spark.conf.set(key, defaults[key])
+        return writer.option("checkpointLocation", progress.folder).trigger(**pace).start()
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unnamed:
+            spark.conf.unset(key)
 
 
 def write_loads(
@@ -51,6 +59,8 @@ def write_loads(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
+        if query_id is None:
+            raise RuntimeError("the batch doesn't know its query; leave PYSPARK_PIN_THREAD on")
         write(batch, f"{query_id}-{batch_id}")
 
     return _start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(write_batch), progress)
