@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.exact import exact_mean
 from skyledger.operators.scaling.joins import join_lookup
-from skyledger.workspace import cached, materialize, write_table
+from skyledger.workspace import materialize, side_by_side, write_table
 
 FEATURES = ("avg_temp", "avg_humidity", "avg_wind_speed")
 
@@ -56,9 +56,9 @@ def _cluster(points: DataFrame, clusters: int, starts: int) -> DataFrame:
     if len(few) <= clusters:
         own = F.array_position(F.lit(few).cast("array<array<double>>"), F.col("point")) - 1
         return points.withColumn("cluster", own.cast("int"))
-    with cached(points.withColumn("features", array_to_vector(F.col("point")))) as vectors:
-        estimator = KMeans(k=clusters, predictionCol="cluster", maxIter=100)
-        fits = [estimator.setSeed(seed).fit(vectors) for seed in range(starts)]
+    vectors = points.withColumn("features", array_to_vector(F.col("point")))
+    estimators = [KMeans(k=clusters, predictionCol="cluster", maxIter=100, seed=seed) for seed in range(starts)]
+    fits = side_by_side(points.sparkSession, lambda estimator: estimator.fit(vectors), estimators)
     return min(fits, key=lambda fit: (-len(fit.clusterCenters()), fit.summary.trainingCost)).transform(vectors)
 
 

@@ -9,13 +9,13 @@ sees a condition's name, so its size is the same for ten conditions as for ten t
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import HOUR, epoch_hour, seconds_between
+from skyledger.functions.times import HOUR, add_seconds, epoch_hour, seconds_between
 from skyledger.functions.values import clamp
 from skyledger.models.evaluation import TEST, report, split_for_imputation
 from skyledger.models.linear import LinearModel, fit_logistic
 from skyledger.operators.scaling.joins import join_lookup
-from skyledger.operators.series import placed_readings
-from skyledger.workspace import materialize
+from skyledger.operators.views import share_of_group
+from skyledger.workspace import materialize, side_by_side
 
 _NEARBY_HOURS = [-2, -1, 1, 2]
 
@@ -25,35 +25,41 @@ _LEAST_SHARE = 0.01
 _PROPOSALS = ("before.label", "after.label", "of_city.commonest", "of_cell.commonest", "commonest")
 
 
-def _cell() -> Column:
-    """A name shared by readings with similar numbers."""
+def _with_keys(rows: DataFrame) -> DataFrame:
+    """Add the ``clock`` hour, and the ``cell``: a name shared by readings with similar numbers."""
     steps = (
         F.floor(clamp(F.col("temperature"), -2.0, 4.0)),
         F.floor(clamp(F.col("humidity"), 0.0, 100.0) / 10),
         F.floor(clamp(F.col("wind_speed"), 0.0, 16.0) / 4),
     )
-    return F.concat_ws("/", *(F.coalesce(step.cast("string"), F.lit("")) for step in steps))
+    cell = F.concat_ws("/", *(F.coalesce(step.cast("string"), F.lit("")) for step in steps))
+    return rows.withColumns({"cell": cell, "clock": epoch_hour(F.col("api_timestamp"))})
+
+
+def _label_counts(sightings: DataFrame, *keys: str) -> DataFrame:
+    return sightings.groupBy(*keys, "weather_main").agg(F.sum("count").alias("count"))
 
 
 def _commonest() -> Column:
     return F.min(F.struct(-F.col("count"), "weather_main"))["weather_main"].alias("commonest")
 
 
-def _profiles(known: DataFrame, key: str, name: str) -> DataFrame:
-    share = F.col("count") / F.sum("count").over(Window.partitionBy(key))
+def _profiles(sightings: DataFrame, key: str, name: str) -> DataFrame:
+    shares = share_of_group(_label_counts(sightings, key), "count", [key]).withColumn("share", F.col("percentage") / 100)
     entry = F.when(F.col("share") > _LEAST_SHARE, F.struct("weather_main", "share"))
     profile = F.struct(_commonest(), F.map_from_entries(F.collect_list(entry)).alias("shares"))
-    return known.groupBy(key, "weather_main").count().withColumn("share", share).groupBy(key).agg(profile.alias(name))
+    return shares.groupBy(key).agg(profile.alias(name))
 
 
-def _neighbours(known: DataFrame) -> DataFrame:
+def _neighbours(sightings: DataFrame) -> DataFrame:
     """For each city and hour, the last condition of the hours before it and the first of the hours after."""
-    sighting = F.struct(F.col("api_timestamp").alias("at"), F.col("weather_main").alias("label"))
+    first, last = (F.struct(F.col(end).alias("at"), F.col("weather_main").alias("label")) for end in ("first", "last"))
     distance = F.col("distance")
     return (
-        placed_readings(known)
-        .groupBy("city", epoch_hour(F.col("api_timestamp")).alias("clock"))
-        .agg(F.min(sighting).alias("first"), F.max(sighting).alias("last"))
+        sightings.dropna(subset=["city", "clock"])
+        .groupBy("city", "clock")
+        .agg(F.min(first).alias("first"), F.max(last).alias("last"))
+        .repartition("city")
         .withColumn("distance", F.explode(F.lit(_NEARBY_HOURS)))
         .groupBy("city", (F.col("clock") + distance).alias("clock"))
         .agg(
@@ -63,9 +69,9 @@ def _neighbours(known: DataFrame) -> DataFrame:
     )
 
 
-def _with_proposals(rows: DataFrame, folder: str) -> DataFrame:
-    read = rows.sparkSession.read.parquet
-    joined = rows.withColumns({"cell": _cell(), "clock": epoch_hour(F.col("api_timestamp"))})
+def _with_proposals(keyed: DataFrame, folder: str) -> DataFrame:
+    read = keyed.sparkSession.read.parquet
+    joined = keyed
     for table, keys in {"cells": ["cell"], "cities": ["city"], "hours": ["city", "clock"]}.items():
         joined = join_lookup(joined, read(f"{folder}/{table}"), keys)
     return joined.withColumn("commonest", F.lit(read(f"{folder}/overall").first().commonest).cast("string"))
@@ -93,27 +99,44 @@ def _evidence(proposal: Column) -> dict[str, Column]:
 
 def train(rows: DataFrame, folder: str) -> None:
     """Learn from the rows that have a condition, and save the sources of proposals and the weights."""
-    known = rows.where(F.col("weather_main").isNotNull())
-    known.groupBy("weather_main").count().agg(_commonest()).write.parquet(f"{folder}/overall")
-    _profiles(known.withColumn("cell", _cell()), "cell", "of_cell").write.parquet(f"{folder}/cells")
-    _profiles(known.dropna(subset="city"), "city", "of_city").write.parquet(f"{folder}/cities")
-    _neighbours(known).write.parquet(f"{folder}/hours")
+    sightings = materialize(
+        _with_keys(rows.where(F.col("weather_main").isNotNull()))
+        .groupBy("city", "clock", "cell", "weather_main")
+        .agg(F.count("*").alias("count"), F.min("api_timestamp").alias("first"), F.max("api_timestamp").alias("last"))
+    )
+    sources = {
+        "overall": _label_counts(sightings).agg(_commonest()),
+        "cells": _profiles(sightings, "cell", "of_cell"),
+        "cities": _profiles(sightings.dropna(subset="city"), "city", "of_city"),
+        "hours": _neighbours(sightings),
+    }
+    side_by_side(rows.sparkSession, lambda name: sources[name].write.parquet(f"{folder}/{name}"), sources)
 
+    halfway = add_seconds(F.col("first"), seconds_between(F.col("first"), F.col("last")) / 2)
     evidence = _evidence(F.col("proposal"))
-    proposals = _with_proposals(known, folder).withColumn("proposal", F.explode(F.array_distinct(F.array(*_PROPOSALS))))
-    examples = proposals.dropna(subset="proposal").withColumns(evidence)
-    model = fit_logistic(examples, list(evidence), F.col("proposal") == F.col("weather_main"))
+    examples = (
+        _with_proposals(sightings.withColumn("api_timestamp", halfway), folder)
+        .withColumn("proposal", F.explode(F.array_distinct(F.array(*_PROPOSALS))))
+        .dropna(subset="proposal")
+        .withColumns(evidence)
+    )
+    model = fit_logistic(examples, list(evidence), F.col("proposal") == F.col("weather_main"), F.col("count"))
     model.save(rows.sparkSession, f"{folder}/weights")
 
 
 def predict(rows: DataFrame, folder: str) -> DataFrame:
     """Add the saved model's ``predicted_main``. The rows' own condition and description are not looked at."""
     model = LinearModel.load(rows.sparkSession, f"{folder}/weights")
-    rated = [
-        F.when(proposal.isNotNull(), F.struct(model.value(_evidence(proposal)).alias("odds"), proposal.alias("label")))
-        for proposal in map(F.col, _PROPOSALS)
-    ]
-    return _with_proposals(rows, folder).select(*rows.columns, F.greatest(*rated)["label"].alias("predicted_main"))
+
+    def rated(proposal: Column) -> Column:
+        return F.struct(model.value(_evidence(proposal)).alias("odds"), proposal.alias("label"))
+
+    # Most of the time all sources agree, and there is nothing to rate.
+    proposals = F.col("proposals")
+    best = F.when(F.size(proposals) == 1, proposals[0]).otherwise(F.array_max(F.transform(proposals, rated))["label"])
+    distinct = F.array_except(F.array(*_PROPOSALS), F.array(F.lit(None).cast("string")))
+    proposed = _with_proposals(_with_keys(rows), folder).withColumn("proposals", distinct)
+    return proposed.select(*rows.columns, best.alias("predicted_main"))
 
 
 def classify_condition(raw: DataFrame, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from skyledger.functions.values import clamp
 from skyledger.models.evaluation import TEST, report, split_for_imputation
 from skyledger.models.linear import LinearModel, fit_least_squares
 from skyledger.operators.scaling.joins import join_lookup
-from skyledger.workspace import materialize, write_table
+from skyledger.workspace import materialize, side_by_side, write_table
 
 _NEARBY_HOURS = [-3, -2, -1, 1, 2, 3]
 _WEIGHT_PER_HOUR = 0.25
@@ -32,34 +32,34 @@ def has_valid_humidity() -> Column:
 
 def train(rows: DataFrame, folder: str) -> None:
     """Learn from the rows with a valid humidity, and save the anchors and weights."""
-    known = rows.where(has_valid_humidity())
     cells = materialize(
-        known.groupBy("city", epoch_hour(F.col("api_timestamp")).alias("clock"), "weather_main").agg(
-            F.count("*").cast("double").alias("weight"),
-            F.avg("humidity").alias("humidity"),
-            F.avg("temperature").alias("temperature"),
-        )
+        _with_clock(rows.where(has_valid_humidity()))
+        .groupBy("city", "clock", "weather_main")
+        .agg(F.count("*").alias("weight"), F.avg("humidity").alias("humidity"), F.avg("temperature").alias("temperature"))
     )
 
     def mean(name: str) -> Column:
         return F.try_divide(F.sum(F.col(name) * F.col("weight")), F.sum(F.when(F.isnotnull(name), F.col("weight"))))
 
-    profile = F.struct(*(mean(name).alias(name) for name in _PROFILE))
+    means = [mean(name).alias(name) for name in _PROFILE]
     by_condition = cells.dropna(subset="weather_main").groupBy("weather_main")
     conditions = write_table(by_condition.agg(mean("humidity").alias("condition_humidity")), f"{folder}/conditions")
     described = join_lookup(cells, conditions, ["weather_main"])
-    described.agg(profile.alias("overall")).write.parquet(f"{folder}/overall")
-    named = described.dropna(subset="city")
-    named.groupBy("city").agg(profile.alias("usual")).write.parquet(f"{folder}/cities")
-    (
-        named.dropna(subset="clock")
+    anchors = {
+        "overall": described.agg(F.struct(*means).alias("overall")),
+        "cities": described.dropna(subset="city").groupBy("city").agg(F.struct(*means).alias("usual")),
+        "hours": described.dropna(subset=["city", "clock"])
+        .groupBy("city", "clock")
+        .agg(*means, F.sum("weight").alias("weight"))
+        .repartition("city")
         .withColumn("distance", F.explode(F.lit(_NEARBY_HOURS)))
         .withColumn("weight", F.col("weight") * F.pow(_WEIGHT_PER_HOUR, F.abs("distance")))
         .groupBy("city", (F.col("clock") + F.col("distance")).alias("clock"))
-        .agg(profile.alias("near"))
-        .write.parquet(f"{folder}/hours")
-    )
-    model = fit_least_squares(_with_features(known, folder), _FEATURES, F.col("humidity") - F.col("anchor"))
+        .agg(F.struct(*means).alias("near")),
+    }
+    side_by_side(rows.sparkSession, lambda name: anchors[name].write.parquet(f"{folder}/{name}"), anchors)
+    above_anchor = F.col("humidity") - F.col("anchor")
+    model = fit_least_squares(_with_features(cells, folder), _FEATURES, above_anchor, F.col("weight"))
     model.save(rows.sparkSession, f"{folder}/weights")
 
 
@@ -67,12 +67,16 @@ def predict(rows: DataFrame, folder: str) -> DataFrame:
     """Add the saved model's ``predicted_humidity``, from 0 to 100. The rows' own humidity is not looked at."""
     model = LinearModel.load(rows.sparkSession, f"{folder}/weights")
     predicted = clamp(F.col("anchor") + model.value(), 0.0, 100.0)
-    return _with_features(rows, folder).select(*rows.columns, predicted.alias("predicted_humidity"))
+    return _with_features(_with_clock(rows), folder).select(*rows.columns, predicted.alias("predicted_humidity"))
+
+
+def _with_clock(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("clock", epoch_hour(F.col("api_timestamp")))
 
 
 def _with_features(rows: DataFrame, folder: str) -> DataFrame:
     read = rows.sparkSession.read.parquet
-    joined = rows.withColumn("clock", epoch_hour(F.col("api_timestamp")))
+    joined = rows
     for table, keys in {"conditions": ["weather_main"], "cities": ["city"], "hours": ["city", "clock"]}.items():
         joined = join_lookup(joined, read(f"{folder}/{table}"), keys)
 

@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.workspace import cached
+from skyledger.workspace import materialize
 
 # Enough of a penalty to keep constant or duplicate features solvable, and too little to bias the fit.
 _RIDGE = 1e-4
@@ -45,26 +45,28 @@ class LinearModel:
         return cls(intercept, dict(sorted(weights.items())))
 
 
-def fit_least_squares(examples: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
-    """Fit ``label`` by the normal equations, which take one pass over the examples."""
-    estimator = LinearRegression(solver="normal", regParam=_RIDGE)
-    return _fit(estimator, examples.select(*features, label.cast("double").alias("label")), features)
+def fit_least_squares(
+    examples: DataFrame, features: Sequence[str], label: Column, weight: Column | int = 1
+) -> LinearModel:
+    """Fit ``label`` by the normal equations. ``weight`` says how many rows an example stands for."""
+    labelled = examples.select(*features, label.cast("double").alias("label"), F.lit(weight).alias("weight"))
+    return _fit(LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight"), labelled, features)
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
+def fit_logistic(examples: DataFrame, features: Sequence[str], label: Column, weight: Column | int = 1) -> LinearModel:
     """Fit the probability of the boolean ``label``.
 
-    Equal examples are merged into one with a weight, so the optimiser's passes are over few rows
-    when the features take few values.
+    Equal examples are merged into one, so the optimiser's passes are over few rows when the features
+    take few values.
     """
-    merged = examples.groupBy(*features, label.cast("double").alias("label")).agg(F.count("*").alias("weight"))
+    merged = examples.groupBy(*features, label.cast("double").alias("label")).agg(F.sum(F.lit(weight)).alias("weight"))
     model = _fit(LogisticRegression(regParam=_RIDGE, weightCol="weight", tol=1e-4), merged, features)
     return LinearModel(max(-_MAX_LOG_ODDS, min(_MAX_LOG_ODDS, model.intercept)), model.weights)
 
 
 def _fit(estimator: LinearRegression | LogisticRegression, examples: DataFrame, features: Sequence[str]) -> LinearModel:
-    with cached(examples):
-        if examples.count() == 0:
-            return LinearModel(0.0, dict.fromkeys(features, 0.0))
-        fitted = estimator.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(examples))
+    stored = materialize(examples)
+    if stored.isEmpty():
+        return LinearModel(0.0, dict.fromkeys(features, 0.0))
+    fitted = estimator.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(stored))
     return LinearModel(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))

@@ -29,7 +29,6 @@ _FEATURES = ("daily_wave", "usual_move", "last_step", "last_move", "above_recent
 def forecast_features(raw: DataFrame) -> DataFrame:
     """One row per hourly mean: what is known then, the ``hour`` to forecast and, if it came, its ``actual`` mean."""
     by_clock = Window.partitionBy("city").orderBy("clock")
-    history = by_clock.rangeBetween(-_HISTORY_HOURS + 1, 0)
 
     def shifted(column: str, hours: int) -> Column:
         return F.max(column).over(by_clock.rangeBetween(hours, hours))
@@ -40,18 +39,22 @@ def forecast_features(raw: DataFrame) -> DataFrame:
     def angle(hours_later: int) -> Column:
         return (F.col("clock") + hours_later) * (2 * math.pi / 24)
 
+    def past_week(total: Column) -> Column:
+        # Two running totals are cheaper than a sliding one, which Spark sums afresh for every row.
+        until_now, until_then = (by_clock.rangeBetween(Window.unboundedPreceding, end) for end in (0, -_HISTORY_HOURS))
+        return total.over(until_now) - F.zeroifnull(total.over(until_then))
+
     # The first Fourier term of the past week's moves, read off at the hour to be forecast.
-    daily_wave = sum(
-        2 * F.avg(F.col("last_move") * wave(angle(0))).over(history) * wave(angle(HOURS_AHEAD))
-        for wave in (F.cos, F.sin)
-    )
+    waves = (past_week(F.sum(F.col("last_move") * wave(angle(0)))) * wave(angle(HOURS_AHEAD)) for wave in (F.cos, F.sin))
+    daily_wave = F.try_divide(2 * sum(waves), past_week(F.count("last_move")))
+    last_three = F.sort_array(F.array("avg_temp", shifted("avg_temp", -1), shifted("avg_temp", -2)), asc=False)
     same_time = [shifted("last_move", HOURS_AHEAD - back) for back in range(24, _HISTORY_HOURS + 1, 24)]
     usual_move = F.try_divide(sum(map(F.zeroifnull, same_time)), sum(day.isNotNull().cast("int") for day in same_time))
     is_spike = F.abs(F.col("avg_temp") - F.col("recent")) > _LARGEST_MOVE
     return (
         hourly_means(raw)
         .withColumn("clock", epoch_hour(F.col("hour")))
-        .withColumn("recent", F.percentile("avg_temp", 0.5).over(by_clock.rangeBetween(-2, 0)))
+        .withColumn("recent", F.coalesce(last_three[1], "avg_temp"))
         .withColumn("base", F.when(is_spike, F.col("recent")).otherwise(F.col("avg_temp")))
         .withColumns({"last_step": move(shifted("base", -1)), "last_move": move(shifted("base", -HOURS_AHEAD))})
         .withColumns({"daily_wave": daily_wave, "usual_move": usual_move, "above_recent": move(F.col("recent"))})
