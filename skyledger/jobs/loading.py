@@ -62,5 +62,15 @@ def append_raw(
 
 def load_totals(zone: LandingZone) -> DataFrame:
     """The ledger summed per partition: messages read, rows written, rejects, and the next offset to read."""
-    sums = [F.sum(name).alias(name) for name in ("messages", "rows_written", "rejected")]
-    return zone.ledger.read().groupBy("topic_partition").agg(*sums, F.max("next_offset").alias("next_offset"))
+    partitions = zone.ledger.read().groupBy("topic_partition")
+    return partitions.agg(*_summed_counts(), F.max("next_offset").alias("next_offset"))
+
+
+def load_history(zone: LandingZone) -> DataFrame:
+    """The ledger summed per load: when it finished, how many partitions it read, and its counts."""
+    loads = zone.ledger.read().groupBy("group_id", "load_id", "committed_at")
+    return loads.agg(F.count("*").alias("partitions"), *_summed_counts())
+
+
+def _summed_counts() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("messages", "rows_written", "rejected")]

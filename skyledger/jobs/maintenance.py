@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.exact import EXACT_SUM, mean_of, merge_sums
+from skyledger.functions.exact import EXACT_SUM, mean_of
 from skyledger.functions.times import utc_day
+from skyledger.operators.cleaning import distinct_measurements
+from skyledger.operators.curation import repair_readings
 from skyledger.operators.scaling.joins import join_null_safe, rows_matching
-from skyledger.operators.views import city_and_hour, temperature_totals
+from skyledger.operators.views import city_and_hour, merged_temperature_totals, temperature_totals
 from skyledger.schemas import DATE, DOUBLE, INT, LONG, RAW_WEATHER, TEXT, TIMESTAMP, record
-from skyledger.sources.folders import Folder
+from skyledger.sources.folders import Folder, replace_table
 from skyledger.sources.tables import KeyedTable
 from skyledger.workspace import cached
 
@@ -42,18 +44,8 @@ def upsert_hourly_trend(rows: DataFrame, load_number: int, trend: KeyedTable) ->
     numbered = {"first_load": F.lit(load_number), "last_load": F.lit(load_number)}
     with cached(rows.groupBy(*city_and_hour()).agg(*temperature_totals()).withColumns(numbered)) as added:
         earlier = rows_matching(trend.read(), added, trend.keys).drop("avg_temp")
-        merged = (
-            added.unionByName(earlier)
-            .groupBy(*trend.keys)
-            .agg(
-                F.sum("readings").alias("readings"),
-                merge_sums(F.col("total")).alias("total"),
-                F.min("min_temp").alias("min_temp"),
-                F.max("max_temp").alias("max_temp"),
-                F.min("first_load").alias("first_load"),
-                F.max("last_load").alias("last_load"),
-            )
-        )
+        loads = (F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load"))
+        merged = added.unionByName(earlier).groupBy(*trend.keys).agg(*merged_temperature_totals(), *loads)
         return trend.upsert(merged.withColumn("avg_temp", mean_of(F.col("total"), F.col("readings"))), load_id)
 
 
@@ -89,3 +81,15 @@ def compact_raw_by_day(raw: DataFrame, path: str) -> DataFrame:
         )
     )
     return join_null_safe(dated.groupBy("day").agg(F.count("*").alias("rows_in")), after, ["day"])
+
+
+def curate_measurements(raw: DataFrame, cities: DataFrame, root: str) -> DataFrame:
+    """Rebuild the table that analysts can use without knowing the feed's faults, and return it.
+
+    ``<root>/measurements`` gets one repaired row per station measurement, with the number of its
+    ``repaired_polls``. The rows that can't be used go to ``<root>/set_aside`` with the reason.
+    """
+    repaired, is_usable = repair_readings(raw, cities), F.col("unusable").isNull()
+    replace_table(repaired.where(~is_usable).hint("rebalance"), f"{root}/set_aside")
+    measurements = distinct_measurements(repaired.where(is_usable), repaired_polls=F.count_if("repaired"))
+    return replace_table(measurements, f"{root}/measurements")

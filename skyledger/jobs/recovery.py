@@ -10,7 +10,7 @@ from skyledger.operators.cleaning import missing_rows
 from skyledger.operators.export_lines import damaged_lines, good_lines, parse_export_lines
 from skyledger.operators.messages import TYPE_ERROR, accepted_messages, decode_messages, stamp_processing
 from skyledger.schemas import OBSERVATION, POSITION, RAW_WEATHER, TRACED_RAW_WEATHER
-from skyledger.sources.folders import replacing
+from skyledger.sources.folders import replace_table
 from skyledger.sources.landing import LandingZone
 from skyledger.sources.tables import AppendTable
 from skyledger.workspace import materialize
@@ -50,8 +50,7 @@ def backfill_merge(
 def read_exported_csv(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """The typed rows of an export's good lines. The damaged ones become the table at ``quarantine_path``."""
     parsed = materialize(parse_export_lines(lines))
-    with replacing(lines.sparkSession, quarantine_path) as staged:
-        damaged_lines(parsed).hint("rebalance").write.parquet(staged)
+    replace_table(damaged_lines(parsed).hint("rebalance"), quarantine_path)
     return good_lines(parsed)
 
 

@@ -9,6 +9,7 @@ sees the same gaps that prediction does.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.meteorology import is_possible
 from skyledger.functions.times import epoch_hour
 from skyledger.functions.values import clamp
 from skyledger.models.evaluation import TEST, report, split_for_imputation
@@ -25,15 +26,10 @@ _PROFILE = ("humidity", "temperature", "condition_humidity")
 _FEATURES = ("warmer_than_near", "damper_than_near", "city_above_near", "warmer_than_city", "damper_than_city")
 
 
-def has_valid_humidity() -> Column:
-    """Whether a row's humidity is a percentage."""
-    return F.col("humidity").between(0, 100)
-
-
 def train(rows: DataFrame, folder: str) -> None:
     """Learn from the rows with a valid humidity, and save the anchors and weights."""
     cells = materialize(
-        _with_clock(rows.where(has_valid_humidity()))
+        _with_clock(rows.where(is_possible("humidity")))
         .groupBy("city", "clock", "weather_main")
         .agg(F.count("*").alias("weight"), F.avg("humidity").alias("humidity"), F.avg("temperature").alias("temperature"))
     )
@@ -101,7 +97,7 @@ def _with_features(rows: DataFrame, folder: str) -> DataFrame:
 
 def impute_humidity(raw: DataFrame, folder: str) -> DataFrame:
     """Train without the held-out hours, then estimate their humidity and every missing or impossible one."""
-    training, others = split_for_imputation(raw, has_valid_humidity())
+    training, others = split_for_imputation(raw, is_possible("humidity"))
     train(training, folder)
     columns = ("city", "api_timestamp", "processing_timestamp", "temperature", "humidity", "row_kind")
     predicted = materialize(predict(others, folder).select(*columns, "predicted_humidity"))

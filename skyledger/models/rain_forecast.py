@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.meteorology import if_possible
 from skyledger.functions.times import HOUR, add_seconds, epoch_hour, instant
 from skyledger.models.evaluation import report
 from skyledger.models.linear import LinearModel, fit_logistic
@@ -21,7 +22,6 @@ _FEATURES = ("any_wet", "wet_share", "ends_wet", "ends_clear", "wet_before", "da
 def rain_features(raw: DataFrame) -> DataFrame:
     """One row per observed hour: its features, the next ``hour`` and, if that was observed, whether it was ``wet``."""
     is_wet = F.col("weather_main").isin(*WET_CONDITIONS)
-    humidity = F.when(F.col("humidity").between(0, 100), F.col("humidity"))
 
     def ends_with(condition: Column) -> Column:
         return F.max(F.when(condition, F.col("api_timestamp"))).eqNullSafe(F.max("api_timestamp"))
@@ -38,7 +38,7 @@ def rain_features(raw: DataFrame) -> DataFrame:
             F.round(F.avg(is_wet.cast("int")), 1).alias("wet_share"),
             ends_with(is_wet).alias("ends_wet"),
             ends_with(F.col("weather_main") == "Clear").alias("ends_clear"),
-            F.round((F.avg(humidity) - 75) / 25, 1).alias("dampness"),
+            F.round((F.avg(if_possible("humidity")) - 75) / 25, 1).alias("dampness"),
         )
         .withColumns({"wet_before": wet_after(-1), "wet": wet_after(1)})
     )

@@ -12,6 +12,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.meteorology import if_possible, is_possible
 from skyledger.functions.times import hour_bucket
 from skyledger.functions.values import clamp
 from skyledger.operators.regions import regional_cities
@@ -19,11 +20,10 @@ from skyledger.operators.scaling.joins import join_lookup
 from skyledger.operators.series import placed_readings
 from skyledger.workspace import materialize
 
-# For each sensor, the least spread that is assumed of it and the range of what is physically possible.
+# The least spread that is assumed of each sensor.
 _LEAST_SPREAD = {"temperature": 1.0, "humidity": 5.0, "wind_speed": 1.5}
-_POSSIBLE = {"temperature": (-90, 60), "humidity": (0, 100), "wind_speed": (0, 115)}
 
-SENSORS = tuple(_POSSIBLE)
+SENSORS = tuple(_LEAST_SPREAD)
 _PAIRS = {f"{first}_with_{second}": (first, second) for first, second in combinations(SENSORS, 2)}
 
 # A median of fewer stations could follow a single faulty one.
@@ -43,7 +43,7 @@ def regional_residuals(raw: DataFrame, cities: DataFrame) -> DataFrame:
     swings = (
         readings.dropna(subset="region")
         .groupBy("region", "city", "hour")
-        .agg(*(F.avg(F.when(_is_possible(sensor), F.col(sensor))).alias(sensor) for sensor in SENSORS))
+        .agg(*(F.avg(if_possible(sensor)).alias(sensor) for sensor in SENSORS))
         .withColumns({sensor: F.col(sensor) - F.median(sensor).over(Window.partitionBy("city")) for sensor in SENSORS})
         .groupBy("region", "hour")
         .agg(
@@ -58,10 +58,6 @@ def regional_residuals(raw: DataFrame, cities: DataFrame) -> DataFrame:
     return joined.select("city", "region", "api_timestamp", *SENSORS, "polls", *residuals)
 
 
-def _is_possible(sensor: str) -> Column:
-    return F.col(sensor).between(*_POSSIBLE[sensor])
-
-
 def _z(sensor: str) -> Column:
     z = (F.col(f"{sensor}_residual") - F.col(f"{sensor}_centre")) / F.col(f"{sensor}_spread")
     return clamp(z, -_LARGEST_Z, _LARGEST_Z)
@@ -71,7 +67,7 @@ def train(residuals: DataFrame, folder: str) -> None:
     """Learn each station's centres, spreads and correlations from ``regional_residuals``, and save them."""
     figures = []
     for sensor in SENSORS:
-        quartiles = F.percentile_approx(F.when(_is_possible(sensor), F.col(f"{sensor}_residual")), [0.25, 0.5, 0.75])
+        quartiles = F.percentile_approx(F.when(is_possible(sensor), F.col(f"{sensor}_residual")), [0.25, 0.5, 0.75])
         spread = F.greatest((quartiles[2] - quartiles[0]) / _IQR_PER_SIGMA, F.lit(_LEAST_SPREAD[sensor]))
         figures += [quartiles[1].alias(f"{sensor}_centre"), spread.alias(f"{sensor}_spread")]
     scales = materialize(residuals.groupBy("city").agg(*figures))
@@ -105,7 +101,7 @@ def score(residuals: DataFrame, folder: str, threshold: float = 6.0) -> DataFram
     worst = F.greatest(
         *(
             F.struct(
-                (~_is_possible(sensor)).eqNullSafe(True).alias("impossible"),
+                (~is_possible(sensor)).eqNullSafe(True).alias("impossible"),
                 F.abs(name).alias("deviation"),
                 F.lit(sensor).alias("sensor"),
             )

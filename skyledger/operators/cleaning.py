@@ -56,8 +56,8 @@ def topic_table_reconciliation(accepted: DataFrame, raw: DataFrame, day: date) -
     )
 
 
-def distinct_measurements(raw: DataFrame) -> DataFrame:
-    """Collapse repeated polls into one row per measurement, with the values of the last one processed."""
+def distinct_measurements(raw: DataFrame, **further: Column) -> DataFrame:
+    """One row per measurement, with the values of its last poll to be processed and ``further`` aggregates."""
     values = ["temperature", "humidity", "weather_main", "weather_description", "wind_speed"]
     collapsed = (
         placed_readings(raw)
@@ -67,10 +67,11 @@ def distinct_measurements(raw: DataFrame) -> DataFrame:
             F.count("*").alias("polls"),
             F.min("ingestion_timestamp").alias("first_ingested"),
             (F.min("temperature") != F.max("temperature")).alias("revised"),
+            *(aggregate.alias(name) for name, aggregate in further.items()),
         )
     )
     latest = [f"latest.{name}" for name in values]
-    return collapsed.select("city", "api_timestamp", *latest, "polls", "first_ingested", "revised")
+    return collapsed.select("city", "api_timestamp", *latest, "polls", "first_ingested", "revised", *further)
 
 
 def repair_clock_shift(raw: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def condition_spells(raw: DataFrame, max_gap_hours: int = 2) -> DataFrame:
     """
     measured = readings_with_condition(raw).groupBy("city", "api_timestamp")
     conditions = measured.agg(F.min("weather_main").alias("weather_main"))
-    spells = find_runs(conditions, "city", "api_timestamp", "weather_main", max_gap_seconds=max_gap_hours * HOUR)
+    spells = find_runs(conditions, ["city"], "api_timestamp", "weather_main", max_gap_seconds=max_gap_hours * HOUR)
     return spells.select(
         "city",
         F.col("api_timestamp").alias("started_at"),

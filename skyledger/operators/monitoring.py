@@ -38,7 +38,7 @@ def poll_outages(responses: DataFrame, min_failures: int = 3) -> DataFrame:
     failed = F.col("reason").isNotNull().alias("failed")
     polls = materialize(judge_responses(responses).select("city", "fetched_at", "response_id", failed))
     is_outage = F.col("failed") & (F.col("length") >= min_failures)
-    return find_runs(polls, "city", "fetched_at", "failed", then_by=["response_id"], keep=is_outage).select(
+    return find_runs(polls, ["city"], "fetched_at", "failed", then_by=["response_id"], keep=is_outage).select(
         "city",
         F.col("response_id").alias("first_response_id"),
         F.col("fetched_at").alias("started_at"),

@@ -1,19 +1,83 @@
-"""Where the topic's reader groups stand, from the log of the positions that they saved."""
+"""What the topic's partitions hold, and where its reader groups stand by the positions that they saved."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.times import MINUTE, floor_time, hour_bucket
 from skyledger.operators.scaling.joins import rows_matching
+from skyledger.operators.scaling.runs import find_runs
+from skyledger.operators.views import share_of_group
 from skyledger.workspace import materialize
 
 _READER = ["group_id", "topic_partition"]
 _BLOCK = ["topic_partition", "block"]
 
 
+def partition_balance(messages: DataFrame) -> DataFrame:
+    """Each partition's messages, bytes and busiest minute, the offsets missing from its range, and its share."""
+    minutes = messages.groupBy("topic_partition", floor_time(F.col("broker_timestamp"), MINUTE)).agg(
+        F.count("*").alias("messages"),
+        F.sum(F.zeroifnull(F.octet_length("value"))).alias("bytes"),
+        F.min("topic_offset").alias("first_offset"),
+        F.max("topic_offset").alias("last_offset"),
+    )
+    partitions = minutes.groupBy("topic_partition").agg(
+        F.sum("messages").alias("messages"),
+        F.sum("bytes").alias("bytes"),
+        F.max("messages").alias("peak_per_minute"),
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        (F.max("last_offset") - F.min("first_offset") + 1 - F.sum("messages")).alias("missing_offsets"),
+    )
+    return share_of_group(partitions, "messages", [])
+
+
+def _latest_position() -> Column:
+    return F.max(F.struct("committed_at", "next_offset"))["next_offset"].alias("next_offset")
+
+
 def committed_positions(commits: DataFrame) -> DataFrame:
     """Each reader group's ``next_offset`` per partition: that of its latest commit, even one that wound back."""
-    latest = F.max(F.struct("committed_at", "next_offset"))["next_offset"]
-    return commits.groupBy(*_READER).agg(latest.alias("next_offset"))
+    return commits.groupBy(*_READER).agg(_latest_position())
+
+
+def commit_rewinds(commits: DataFrame) -> DataFrame:
+    """The commits that moved a reader's position back, after which it reads ``replayed_offsets`` again."""
+    positions = commits.groupBy(*_READER, "committed_at").agg(F.max("next_offset").alias("next_offset"))
+    step_back = F.col("next_offset") - F.col("next_value")
+    return find_runs(positions, _READER, "committed_at", "next_offset", keep=step_back > 0).select(
+        *_READER,
+        F.col("next_at").alias("rewound_at"),
+        F.col("next_offset").alias("from_offset"),
+        F.col("next_value").alias("to_offset"),
+        step_back.alias("replayed_offsets"),
+    )
+
+
+def consumer_lag_history(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """How far each reader was behind at the end of every hour in which it committed or its partition grew.
+
+    A reader is a group with a partition that it has ever committed to. ``end_offset`` follows the last
+    message that had arrived, and ``lag`` counts the offsets up to it that were held but not yet committed.
+    """
+    arrivals = messages.groupBy("topic_partition", hour_bucket(F.col("broker_timestamp")).alias("hour")).agg(
+        F.min("topic_offset").alias("first_offset"), (F.max("topic_offset") + 1).alias("end_offset")
+    )
+    positions = commits.groupBy(*_READER, hour_bucket(F.col("committed_at")).alias("hour")).agg(_latest_position())
+    so_far = Window.partitionBy(*_READER).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    standing = {
+        "first_offset": F.min("first_offset").over(so_far),
+        "end_offset": F.max("end_offset").over(so_far),
+        "next_offset": F.last("next_offset", ignorenulls=True).over(so_far),
+    }
+    lag = F.greatest(F.col("end_offset") - F.greatest("next_offset", "first_offset"), F.lit(0))
+    return (
+        arrivals.join(commits.select(*_READER).distinct(), "topic_partition")
+        .join(positions, [*_READER, "hour"], "full")
+        .withColumns(standing)
+        .where(F.col("end_offset").isNotNull())
+        .select(*_READER, "hour", "end_offset", "next_offset", lag.alias("lag"))
+    )
 
 
 def consumer_backlog(messages: DataFrame, commits: DataFrame, block_bits: int = 16) -> DataFrame:

@@ -93,7 +93,7 @@ def stuck_sensor_runs(raw: DataFrame, min_measurements: int = 3, min_hours: int
     """Stretches in which a station kept reporting the very same temperature while its clock moved on."""
     duration = seconds_between(F.col("api_timestamp"), F.col("ended_at"))
     is_long = (F.col("length") >= min_measurements) & (duration >= min_hours * HOUR)
-    return find_runs(measurements(raw), "city", "api_timestamp", "temperature", keep=is_long).select(
+    return find_runs(measurements(raw), ["city"], "api_timestamp", "temperature", keep=is_long).select(
         "city",
         F.col("api_timestamp").alias("started_at"),
         "ended_at",

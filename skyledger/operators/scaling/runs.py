@@ -1,4 +1,4 @@
-"""Runs of equal values in a time series that may be too long for one task."""
+"""Runs and pauses in time series that may be too long for one task."""
 
 from collections.abc import Callable, Sequence
 
@@ -7,30 +7,31 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import seconds_between
 from skyledger.operators.scaling.partitioning import with_even_slices
+from skyledger.workspace import materialize
 
 
 def find_runs(
     rows: DataFrame,
-    key: str,
+    by: Sequence[str],
     time: str,
     value: str,
     then_by: Sequence[str] = (),
     max_gap_seconds: float | None = None,
     keep: Column | None = None,
 ) -> DataFrame:
-    """The maximal stretches of consecutive rows of a ``key`` that have the same non-null ``value``.
+    """The maximal stretches of consecutive rows of a ``by`` group that have the same non-null ``value``.
 
-    Rows are ordered by ``time``, nulls first, and then by ``then_by``; together these must tell a key's
+    Rows are ordered by ``time``, nulls first, and then by ``then_by``; together these must tell a group's
     rows apart. A pause of more than ``max_gap_seconds`` also ends a run. Returns each run's first row with
 
     * ``ended_at`` and ``length``: the time of the run's last row and the number of its rows;
     * ``next_at`` and ``next_value``: the time and value of the row that follows, null after a key's last run.
 
     Runs are found inside even slices of the rows, in parallel, so ``rows`` should be cheap to read
-    twice. Only the first and last run of a slice can continue in another, and a key's task stitches two
+    twice. Only the first and last run of a slice can continue in another, and a group's task stitches two
     rows per slice at most. ``keep`` is a condition on finished runs, which is applied as early as possible.
     """
-    in_order = Window.partitionBy(key, "slice").orderBy(time, *then_by)
+    in_order = Window.partitionBy(*by, "slice").orderBy(time, *then_by)
 
     def previous(name: str) -> Column:
         return F.lag(name).over(in_order)
@@ -69,7 +70,7 @@ def find_runs(
             )
         )
 
-    single_rows = with_even_slices(rows, key, time, *then_by).withColumns(
+    single_rows = with_even_slices(rows, *by, time, *then_by).withColumns(
         {
             "ended_at": F.col(time),
             "length": F.lit(1),
@@ -81,3 +82,19 @@ def find_runs(
     # Runs at the edge of a slice move to the null slice, where they meet; the others stay apart.
     regrouped = merged(single_rows).where(~is_inner | wanted).withColumn("slice", F.when(is_inner, F.col("slice")))
     return merged(regrouped).where(wanted).drop("slice", "_inner")
+
+
+def find_pauses(rows: DataFrame, by: Sequence[str], time: str) -> DataFrame:
+    """Each distinct non-null ``time`` of a group but the first, with the ``seconds`` since the one before.
+
+    A group's task sees only the first and last time of each slice, to bridge the cuts between them.
+    """
+    in_slice = Window.partitionBy(*by, "slice").orderBy(time)
+    neighbours = {"_previous": F.lag(time).over(in_slice), "_is_last": F.lead(time).over(in_slice).isNull()}
+    times = rows.select(*by, time).dropna(subset=time).distinct()
+    linked = materialize(with_even_slices(times, *by, time).withColumns(neighbours))
+    is_first = F.col("_previous").isNull()
+    across_cut = F.when(is_first, F.lag(time).over(Window.partitionBy(*by).orderBy(time)))
+    bridges = linked.where(is_first | F.col("_is_last")).withColumn("_previous", across_cut)
+    seconds = seconds_between(F.col("_previous"), F.col(time))
+    return linked.unionByName(bridges).where(~is_first).select(*by, time, seconds.alias("seconds"))

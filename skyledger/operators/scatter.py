@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.scaling.reuse import unpruned
 from skyledger.operators.series import hourly_means
-from skyledger.operators.views import humidity_temp_correlation
+from skyledger.operators.views import humidity_temp_correlation, share_of_group
 
 # A series whose population variance is below this is constant, and correlates with nothing.
 MIN_VARIANCE = 1e-9
@@ -50,8 +50,7 @@ def temp_humidity_grid(raw: DataFrame, temp_step: int = 2, humidity_step: int =
         (F.floor(F.col("avg_humidity") / humidity_step) * float(humidity_step)).try_cast("long").alias("humidity_from"),
     ]
     cells = _points(raw).groupBy(*cell).agg(F.count("*").alias("points"), F.count_distinct("city").alias("cities"))
-    all_points = unpruned(cells).agg(F.sum("points")).scalar()
-    return cells.withColumn("percentage", F.col("points") * 100.0 / all_points)
+    return share_of_group(cells, "points", [])
 
 
 def scatter_sample(raw: DataFrame, size: int = 500, seed: int = 0) -> DataFrame:

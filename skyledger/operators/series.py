@@ -190,6 +190,6 @@ def smoothed_temperature(raw: DataFrame, half_life_hours: float = 1.0) -> DataFr
     smoothed = (F.col("inherited") + F.col("own")) * left_after(F.col("at") - F.col("era"))
     return (
         shares.withColumn("own", F.sum("share").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
-        .join(inherited, ["city", "era", "slice"])
+        .join(inherited, ["city", "era", "slice"], "left")
         .select("city", "api_timestamp", "temperature", smoothed.alias("smoothed"))
     )

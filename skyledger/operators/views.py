@@ -7,17 +7,18 @@ null city or time is a group of its own. Ranks and categories follow the unround
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.categories import humidity_category, wind_category
-from skyledger.functions.exact import decimal_mean_of, exact_mean, exact_sum, mean_of, round2, value_range
+from skyledger.functions.exact import decimal_mean_of, exact_mean, exact_sum, mean_of, merge_sums, round2, value_range
 from skyledger.functions.times import hour_bucket, instant
 from skyledger.operators.scaling.joins import join_null_safe
 from skyledger.operators.scaling.order_statistics import rank_descending
 from skyledger.operators.scaling.reuse import unpruned
 
 RAW_VIEW = "raw_weather"
+CITY_AND_CONDITION = ("city", "weather_main", "weather_description")
 RANKING_COLUMNS = ("avg_temp", "min_temp", "max_temp", "temp_range")
 
 
@@ -41,8 +42,8 @@ def share_of_group(counted: DataFrame, count: str, by: Sequence[str]) -> DataFra
     The totals are joined back, because a window would hold all of a group's rows in one task.
     """
     totals = unpruned(counted).groupBy(*by).agg(F.sum(count).alias("_total"))
-    percentage = F.col(count) * 100.0 / F.col("_total")
-    return join_null_safe(counted, totals, by).select(*counted.columns, percentage.alias("percentage"))
+    with_totals = join_null_safe(counted, totals, by) if by else counted.withColumn("_total", totals.scalar())
+    return with_totals.select(*counted.columns, (F.col(count) * 100.0 / F.col("_total")).alias("percentage"))
 
 
 def sort_series(hourly: DataFrame) -> DataFrame:
@@ -55,10 +56,19 @@ def hourly_temp_trend(raw: DataFrame) -> DataFrame:
     return sort_series(raw.groupBy(*city_and_hour()).agg(*temperature_figures()))
 
 
+def count_conditions(rows: DataFrame, count: Column | None = None) -> DataFrame:
+    """The ``occurrence_count`` of each city and condition: its number of rows, or the aggregate ``count``."""
+    return rows.groupBy(*CITY_AND_CONDITION).agg((F.count("*") if count is None else count).alias("occurrence_count"))
+
+
+def condition_shares_from(counted: DataFrame) -> DataFrame:
+    """Add to the result of ``count_conditions`` each condition's rounded ``percentage`` of its city's rows."""
+    return share_of_group(counted, "occurrence_count", ["city"]).withColumn("percentage", round2(F.col("percentage")))
+
+
 def weather_condition_summary(raw: DataFrame) -> DataFrame:
     """How often each city saw each condition, as a count and as a share of the city's rows."""
-    counted = raw.groupBy("city", "weather_main", "weather_description").agg(F.count("*").alias("occurrence_count"))
-    return share_of_group(counted, "occurrence_count", ["city"]).withColumn("percentage", round2(F.col("percentage")))
+    return condition_shares_from(count_conditions(raw))
 
 
 def temperature_totals() -> list[Column]:
@@ -71,6 +81,16 @@ def temperature_totals() -> list[Column]:
     ]
 
 
+def merged_temperature_totals() -> list[Column]:
+    """Aggregates: the ``temperature_totals`` of a group, from those of its parts."""
+    return [
+        F.sum("readings").alias("readings"),
+        merge_sums(F.col("total")).alias("total"),
+        F.min("min_temp").alias("min_temp"),
+        F.max("max_temp").alias("max_temp"),
+    ]
+
+
 def rank_by_mean(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Turn ``temperature_totals`` into the unrounded ``avg_temp`` and ``rank_hottest`` within ``by``."""
     total, readings = F.col("total"), F.col("readings")
@@ -85,16 +105,19 @@ def leaderboard(totals: DataFrame) -> DataFrame:
     return rank_by_mean(totals).withColumns({**rounded, "temp_range": spread})
 
 
+def ranking_from(totals: DataFrame) -> DataFrame:
+    """The ranking view's columns of the ``leaderboard``."""
+    return leaderboard(totals).select("city", *RANKING_COLUMNS, "rank_hottest")
+
+
 def city_temperature_ranking(raw: DataFrame) -> DataFrame:
     """The cities from hottest to coldest by mean temperature, with their extremes and range."""
-    ranked = leaderboard(raw.groupBy("city").agg(*temperature_totals()))
-    return ranked.select("city", *RANKING_COLUMNS, "rank_hottest")
+    return ranking_from(raw.groupBy("city").agg(*temperature_totals()))
 
 
-def wind_analysis(raw: DataFrame) -> DataFrame:
-    """Each city's mean and peak wind speed and its category. A city without wind readings is 'Strong Wind'."""
-    winds = raw.groupBy("city").agg(exact_mean("wind_speed").alias("mean"), F.max("wind_speed").alias("peak"))
-    return winds.select(
+def wind_figures_from(cities: GroupedData, mean: Column, peak: Column) -> DataFrame:
+    """The wind view's columns, given the aggregates for a city's mean and peak speed."""
+    return cities.agg(mean.alias("mean"), peak.alias("peak")).select(
         "city",
         round2(F.col("mean")).alias("avg_wind_speed"),
         round2(F.col("peak")).alias("max_wind_speed"),
@@ -102,15 +125,14 @@ def wind_analysis(raw: DataFrame) -> DataFrame:
     )
 
 
-def humidity_temp_correlation(raw: DataFrame) -> DataFrame:
-    """The scatter plot's points: each city's hourly mean temperature and humidity, and the humidity's category.
+def wind_analysis(raw: DataFrame) -> DataFrame:
+    """Each city's mean and peak wind speed and its category. A city without wind readings is 'Strong Wind'."""
+    return wind_figures_from(raw.groupBy("city"), exact_mean("wind_speed"), F.max("wind_speed"))
 
-    An hour without humidity readings is 'Low Humidity'. No coefficient is computed here.
-    """
-    means = raw.groupBy(*city_and_hour()).agg(
-        exact_mean("temperature").alias("temperature"), F.avg("humidity").alias("humidity")
-    )
-    return means.select(
+
+def humidity_points_from(city_hours: GroupedData, temperature: Column, humidity: Column) -> DataFrame:
+    """The humidity view's columns, given the aggregates for an hour's two means."""
+    return city_hours.agg(temperature.alias("temperature"), humidity.alias("humidity")).select(
         "city",
         "hour",
         round2(F.col("temperature")).alias("avg_temp"),
@@ -119,6 +141,14 @@ def humidity_temp_correlation(raw: DataFrame) -> DataFrame:
     )
 
 
+def humidity_temp_correlation(raw: DataFrame) -> DataFrame:
+    """The scatter plot's points: each city's hourly mean temperature and humidity, and the humidity's category.
+
+    An hour without humidity readings is 'Low Humidity'. No coefficient is computed here.
+    """
+    return humidity_points_from(raw.groupBy(*city_and_hour()), exact_mean("temperature"), F.avg("humidity"))
+
+
 VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "city_temperature_ranking": city_temperature_ranking,
     "hourly_temp_trend": hourly_temp_trend,

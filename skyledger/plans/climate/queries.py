@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import conditions, coverage, daily_cycle, local_time, regions, series
+from skyledger.operators import conditions, coverage, daily_cycle, exposure, local_time, regions, series
 from skyledger.sources.dataset import read_table
 
 
@@ -78,3 +78,13 @@ def weather_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_adjusted_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's temperature level, freed of the hours at which it happened to be polled."""
     return coverage.coverage_adjusted_temperature(*_raw_and_cities(spark, data_dir))
+
+
+def comfort_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's hourly dew point, and how warm it felt."""
+    return exposure.comfort_conditions(read_table(spark, data_dir, "raw_weather"))
+
+
+def frost_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's unbroken hours of frost, and how hard they were."""
+    return exposure.frost_episodes(read_table(spark, data_dir, "raw_weather"))

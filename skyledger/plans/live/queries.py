@@ -4,10 +4,11 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators.views import city_scorecard
 from skyledger.schemas import READING
 from skyledger.sources.dataset import read_spread
 from skyledger.sources.file_streams import replay_in_two, stream_files
-from skyledger.streaming import aggregates, alerts, delivery, sessions
+from skyledger.streaming import aggregates, alerts, delivery, rollups, sessions
 from skyledger.streaming.runner import Progress, finish
 from skyledger.workspace import new_folder
 
@@ -108,3 +109,13 @@ def stream_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     for responses, messages in both:
         finish(delivery.stream_delivery_check(responses, messages, tables, progress))
     return tables.verdicts.read()
+
+
+def stream_rollup_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city scorecard, drawn from five views over running subtotals instead of the landing table."""
+    output, progress = _new_run(spark, "rollups")
+    subtotals = rollups.Rollups.at(spark, output)
+    for raw in _replay(spark, data_dir, "raw_weather"):
+        finish(rollups.stream_rollups(raw, subtotals, progress))
+    subtotals.register_views()
+    return city_scorecard(spark)

@@ -76,6 +76,13 @@ def stream_drain(spark: SparkSession, data_dir: str, batch_size: int | None = No
     return loading.load_totals(zone)
 
 
+def stream_micro_batch(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
+    """Load the backlog in bounded batches, by default a third at a time, and list what each batch wrote."""
+    zone, progress = _new_zone(spark, "batches")
+    finish(ingest.stream_ingest(_backlog_in_batches(spark, data_dir, batch_size, 1 / 3), zone, progress))
+    return loading.load_history(zone)
+
+
 def stream_resume(
     spark: SparkSession, data_dir: str, first_stop: datetime = FIRST_STOP, first_clock: datetime = LOAD_CLOCK
 ) -> DataFrame:
@@ -195,3 +202,9 @@ def repair_clock_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of the landing table in which local times that were taken for UTC are corrected."""
     repaired = cleaning.repair_clock_shift(read_table(spark, data_dir, "raw_weather"))
     return write_table(repaired, new_folder(spark, "repaired"))
+
+
+def curate_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a table of measurements in which names, clocks, units and impossible values are repaired."""
+    raw, cities = read_table(spark, data_dir, "raw_weather"), read_table(spark, data_dir, "cities")
+    return maintenance.curate_measurements(raw, cities, new_folder(spark, "curated"))

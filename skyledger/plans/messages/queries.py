@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import format_iso
 from skyledger.operators import messages, responses
-from skyledger.schemas import OBSERVATION, POSITION
+from skyledger.schemas import API_RESPONSES, OBSERVATION, POSITION
+from skyledger.sources import response_files
 from skyledger.sources.dataset import read_spread
 from skyledger.sources.landing import LandingZone
-from skyledger.sources.response_files import land_responses, scan_responses
 from skyledger.sources.topics import FolderTopic
 from skyledger.workspace import new_folder
 
@@ -17,11 +17,21 @@ def _decoded(spark: SparkSession, data_dir: str, naive_tz: str = "UTC") -> DataF
     return messages.decode_messages(read_spread(spark, data_dir, "topic_messages"), naive_tz)
 
 
-def flatten_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the responses as JSON lines, and flatten the successful ones from those files."""
+def scan_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the responses as JSON lines, as pollers would, and read those files back."""
     landing = new_folder(spark, "responses")
-    land_responses(read_spread(spark, data_dir, "api_responses"), landing)
-    return responses.flatten_responses(scan_responses(spark, landing))
+    response_files.land_responses(read_spread(spark, data_dir, "api_responses"), landing)
+    return response_files.scan_responses(spark, landing)
+
+
+def flatten_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the successful responses from their landed files."""
+    return responses.flatten_responses(scan_responses(spark, data_dir))
+
+
+def successful_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every poll that gave an observation, with its whole body."""
+    return responses.successful_responses(read_spread(spark, data_dir, "api_responses")).select(*API_RESPONSES.names)
 
 
 def failed_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import cleaning, estimates, monitoring, offsets, quality
+from skyledger.operators import cleaning, curation, estimates, monitoring, offsets, quality, timeliness
 from skyledger.operators.messages import accepted_messages, decode_messages
 from skyledger.sources.dataset import read_spread, read_table
 from skyledger.workspace import new_folder, write_table
@@ -73,3 +73,35 @@ def approx_distinct_measurements(spark: SparkSession, data_dir: str) -> DataFram
     """Store a sketch per day, and estimate from those the measurements and cities behind the polls."""
     sketches = estimates.daily_sketches(read_table(spark, data_dir, "raw_weather"))
     return estimates.distinct_by_day(write_table(sketches, new_folder(spark, "daily-sketches")))
+
+
+def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly the topic's partitions are loaded, and whether offsets are missing."""
+    return offsets.partition_balance(read_table(spark, data_dir, "topic_messages"))
+
+
+def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commits that moved a reader back, which is where doubled rows come from."""
+    return offsets.commit_rewinds(read_table(spark, data_dir, "offset_commits"))
+
+
+def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each reader was behind, hour by hour."""
+    messages, commits = read_table(spark, data_dir, "topic_messages"), read_table(spark, data_dir, "offset_commits")
+    return offsets.consumer_lag_history(messages, commits)
+
+
+def poll_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each city is polled against how often its station measures."""
+    return timeliness.poll_cadence(read_table(spark, data_dir, "raw_weather"))
+
+
+def late_data_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What closing each hour after a given wait would lose, for choosing a watermark."""
+    return timeliness.late_data_impact(read_table(spark, data_dir, "raw_weather"))
+
+
+def resolve_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which listed city each polled spelling means."""
+    raw, cities = read_table(spark, data_dir, "raw_weather"), read_table(spark, data_dir, "cities")
+    return curation.resolve_city_names(raw, cities)

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -84,3 +84,10 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     staged = target.parent().new_staging_folder()
     yield staged.path
     target.replace_with(staged)
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the Parquet table at ``path``, and return it, read back."""
+    with replacing(rows.sparkSession, path) as staged:
+        rows.write.parquet(staged)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -65,4 +65,4 @@ def _changes(signals: DataFrame, open_alerts: DataFrame) -> DataFrame:
     standing = signals.select("city").distinct().join(open_alerts.select("city", "event"), "city", "left")
     history = signals.unionByName(standing.fillna({"event": CLEARED}), allowMissingColumns=True)
     is_news = F.col("broker_timestamp").isNotNull()
-    return find_runs(history, "city", "broker_timestamp", "event", then_by=POSITION.names, keep=is_news)
+    return find_runs(history, ["city"], "broker_timestamp", "event", then_by=POSITION.names, keep=is_news)
