@@ -1,6 +1,7 @@
 """Time arithmetic, parsing and formatting that never depend on the session's time zone."""
 
 from datetime import UTC, date, datetime, timedelta
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -96,15 +97,22 @@ def format_iso(time: Column) -> Column:
     )
 
 
+def time_zone(name: str) -> str:
+    """``name`` if it is an IANA zone. With a mistyped one, every time without an offset would be refused."""
+    try:
+        return ZoneInfo(name).key
+    except ZoneInfoNotFoundError as error:
+        raise ValueError(f"{name!r} is not a known time zone") from error
+
+
 def parse_iso(text: Column, naive_tz: str = "UTC") -> Column:
     """The instant that an ISO-8601 date-time names; null for any other text.
 
     Fraction and offset are optional. Text without an offset is local time in ``naive_tz``: a time
     that occurs twice takes the earlier instant, and a skipped one moves forward by the gap.
     """
-    with_zone = F.when(text.rlike(rf"{_ISO_LOCAL}\z"), F.concat(text, F.lit(f" {naive_tz}"))).when(
-        text.rlike(rf"{_ISO_LOCAL}{_ISO_OFFSET}\z"), text
-    )
+    is_local, has_offset = text.rlike(rf"{_ISO_LOCAL}\z"), text.rlike(rf"{_ISO_LOCAL}{_ISO_OFFSET}\z")
+    with_zone = F.when(is_local, F.concat(text, F.lit(f" {time_zone(naive_tz)}"))).when(has_offset, text)
     return with_zone.try_cast("timestamp")
 
 

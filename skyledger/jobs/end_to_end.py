@@ -20,7 +20,7 @@ def responses_to_exports(
     continues where the last one stopped. Returns the manifest of ``export_all``.
     """
     spark = responses.sparkSession
-    topic = topic or FolderTopic(spark, f"{root}/topic")
+    topic = topic or FolderTopic.create(spark, f"{root}/topic")
     zone = LandingZone.at(spark, root)
     failures = failure_table(spark, f"{root}/failed_responses")
     finish(stream_publish(responses, topic, failures, Progress(f"{root}/progress/publish", drain=True)))

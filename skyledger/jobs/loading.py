@@ -1,4 +1,4 @@
-"""Loading messages into the landing zone. The streaming loader runs the same two steps."""
+"""Loading messages into the landing zone. The streaming loader calls ``append_raw`` once per batch."""
 
 import uuid
 
@@ -12,6 +12,7 @@ from skyledger.operators.messages import (
     rejected_messages,
     stamp_processing,
 )
+from skyledger.operators.scaling.partitioning import spread
 from skyledger.schemas import TRACED_RAW_WEATHER
 from skyledger.sources.landing import LandingZone
 from skyledger.workspace import cached
@@ -19,45 +20,43 @@ from skyledger.workspace import cached
 DEFAULT_GROUP = "table_loader"
 
 
-def check_messages(messages: DataFrame, clock: Column | None = None, naive_tz: str = "UTC") -> DataFrame:
-    """Decode, judge and stamp messages, keeping the original bytes only of those that are refused."""
-    stamped = stamp_processing(decode_messages(messages, naive_tz), clock)
-    refused_bytes = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
-    return stamped.select(*TRACED_RAW_WEATHER.names, "reason", "missing", refused_bytes)
-
-
-def store_checked(checked: DataFrame, zone: LandingZone, load_id: str, group_id: str = DEFAULT_GROUP) -> None:
-    """Write one load of checked messages to the zone's four tables, parsing them once.
-
-    Each table takes a load id once, so after a failure at any point the same call completes the
-    load. The ledger comes last: it has one row per partition and lists finished loads only.
-    """
-    with cached(checked):
-        zone.dead_letters.upsert(rejected_messages(checked).hint("rebalance"), load_id)
-        zone.raw.append(accepted_messages(checked), load_id)
-        zone.incomplete.append(missing_fields(checked).hint("rebalance"), load_id)
-        accounts = checked.groupBy("topic_partition").agg(
-            F.count("*").alias("messages"),
-            F.count_if(F.col("reason").isNull()).alias("rows_written"),
-            F.count("reason").alias("rejected"),
-            (F.max("topic_offset") + 1).alias("next_offset"),
-        )
-        origin = {"group_id": F.lit(group_id), "load_id": F.lit(load_id), "committed_at": F.current_timestamp()}
-        zone.ledger.append(accounts.withColumns(origin), load_id)
-
-
 def append_raw(
     messages: DataFrame,
     zone: LandingZone,
     load_id: str | None = None,
+    *,
     clock: Column | None = None,
     naive_tz: str = "UTC",
+    group_id: str = DEFAULT_GROUP,
 ) -> None:
-    """Load a dump of messages in one batch. Nothing is updated or deduplicated.
+    """Validate messages and write them to the zone's four tables. Nothing is updated or deduplicated.
 
-    With a ``load_id``, running it again is harmless; without one, every call appends.
+    Each table takes a ``load_id`` once, so after a failure at any point the same call completes the
+    load; without one, every call appends. The ledger comes last, and so lists finished loads only.
     """
-    store_checked(check_messages(messages, clock, naive_tz), zone, load_id or f"dump-{uuid.uuid4().hex}")
+    load_id = load_id or f"dump-{uuid.uuid4().hex}"
+    origin = {"group_id": F.lit(group_id), "load_id": F.lit(load_id), "committed_at": F.current_timestamp()}
+    with cached(_checked(spread(messages), clock, naive_tz)) as checked:
+        zone.dead_letters.upsert(rejected_messages(checked).hint("rebalance"), load_id)
+        zone.raw.append(accepted_messages(checked), load_id)
+        zone.incomplete.append(missing_fields(checked).hint("rebalance"), load_id)
+        zone.ledger.append(_accounts(checked).withColumns(origin), load_id)
+
+
+def _checked(messages: DataFrame, clock: Column | None, naive_tz: str) -> DataFrame:
+    """Decode, judge and stamp messages, keeping the original bytes only of those that are refused."""
+    stamped = stamp_processing(decode_messages(messages, naive_tz), clock)
+    refused_bytes = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    return stamped.select(*TRACED_RAW_WEATHER.names, "reason", "missing", refused_bytes)
+
+
+def _accounts(checked: DataFrame) -> DataFrame:
+    return checked.groupBy("topic_partition").agg(
+        F.count("*").alias("messages"),
+        F.count_if(F.col("reason").isNull()).alias("rows_written"),
+        F.count("reason").alias("rejected"),
+        (F.max("topic_offset") + 1).alias("next_offset"),
+    )
 
 
 def load_totals(zone: LandingZone) -> DataFrame:

@@ -36,12 +36,16 @@ def _distance(centre: Column) -> Column:
     return F.sqrt(sum((F.col("point")[axis] - centre[axis]) ** 2 for axis in range(len(FEATURES))))
 
 
-def city_climate_clusters(raw: DataFrame, folder: str, clusters: int = 5, starts: int = 3) -> DataFrame:
-    """Each city's features, its ``cluster`` and its ``distance`` from the cluster's mean in standard units.
+def city_climate_clusters(raw: DataFrame, folder: str, clusters: int = 5) -> DataFrame:
+    """Each city's features, its ``cluster`` and its ``distance`` from the cluster's mean in standard units."""
+    return train(materialize(climate_features(raw)), folder, clusters)
 
-    The tightest of ``starts`` seeded runs is kept. The scaling and the centres are saved in ``folder``.
+
+def train(features: DataFrame, folder: str, clusters: int = 5, starts: int = 3) -> DataFrame:
+    """Cluster rows of ``climate_features``, save the scaling and the centres, and return the rows as placed.
+
+    The tightest of ``starts`` seeded runs is kept. The features are read several times, so should be materialized.
     """
-    features = materialize(climate_features(raw))
     scales = [F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("spread")).alias(name) for name in FEATURES]
     features.agg(*scales).write.parquet(f"{folder}/scaling")
     assigned = _cluster(_with_point(features, folder), clusters, starts)
@@ -62,7 +66,7 @@ def _cluster(points: DataFrame, clusters: int, starts: int) -> DataFrame:
     return min(fits, key=lambda fit: (-len(fit.clusterCenters()), fit.summary.trainingCost)).transform(vectors)
 
 
-def assign_clusters(features: DataFrame, folder: str) -> DataFrame:
+def predict(features: DataFrame, folder: str) -> DataFrame:
     """Give rows of ``climate_features`` the nearest saved ``cluster``, and their ``distance`` from it."""
     centres = features.sparkSession.read.parquet(f"{folder}/centres").collect()
     options = [

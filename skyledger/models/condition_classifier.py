@@ -45,8 +45,8 @@ def _commonest() -> Column:
 
 
 def _profiles(sightings: DataFrame, key: str, name: str) -> DataFrame:
-    shares = share_of_group(_label_counts(sightings, key), "count", [key]).withColumn("share", F.col("percentage") / 100)
-    entry = F.when(F.col("share") > _LEAST_SHARE, F.struct("weather_main", "share"))
+    shares, share = share_of_group(_label_counts(sightings, key), "count", [key]), F.col("percentage") / 100
+    entry = F.when(share > _LEAST_SHARE, F.struct("weather_main", share))
     profile = F.struct(_commonest(), F.map_from_entries(F.collect_list(entry)).alias("shares"))
     return shares.groupBy(key).agg(profile.alias(name))
 

@@ -31,7 +31,7 @@ def train(rows: DataFrame, folder: str) -> None:
     cells = materialize(
         _with_clock(rows.where(is_possible("humidity")))
         .groupBy("city", "clock", "weather_main")
-        .agg(F.count("*").alias("weight"), F.avg("humidity").alias("humidity"), F.avg("temperature").alias("temperature"))
+        .agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in ("humidity", "temperature")))
     )
 
     def mean(name: str) -> Column:

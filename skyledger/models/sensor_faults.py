@@ -80,7 +80,7 @@ def train(residuals: DataFrame, folder: str) -> None:
     stations.agg(*(correlation(*pair).alias(name) for name, pair in _PAIRS.items())).write.parquet(f"{folder}/stations")
 
 
-def score(residuals: DataFrame, folder: str, threshold: float = 6.0) -> DataFrame:
+def predict(residuals: DataFrame, folder: str, threshold: float = 6.0) -> DataFrame:
     """Score ``regional_residuals`` against the saved stations.
 
     Adds each sensor's z-score, the joint ``fault_score``, the most deviant sensor as ``suspect``, and
@@ -130,4 +130,4 @@ def sensor_fault_scores(raw: DataFrame, cities: DataFrame, folder: str, threshol
     """Learn every station from ``raw`` and score its distinct readings. Rows without city or time have no score."""
     residuals = regional_residuals(raw, cities)
     train(residuals, folder)
-    return score(residuals, folder, threshold)
+    return predict(residuals, folder, threshold)

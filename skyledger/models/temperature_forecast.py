@@ -45,7 +45,8 @@ def forecast_features(raw: DataFrame) -> DataFrame:
         return total.over(until_now) - F.zeroifnull(total.over(until_then))
 
     # The first Fourier term of the past week's moves, read off at the hour to be forecast.
-    waves = (past_week(F.sum(F.col("last_move") * wave(angle(0)))) * wave(angle(HOURS_AHEAD)) for wave in (F.cos, F.sin))
+    now, then = angle(0), angle(HOURS_AHEAD)
+    waves = (past_week(F.sum(F.col("last_move") * wave(now))) * wave(then) for wave in (F.cos, F.sin))
     daily_wave = F.try_divide(2 * sum(waves), past_week(F.count("last_move")))
     last_three = F.sort_array(F.array("avg_temp", shifted("avg_temp", -1), shifted("avg_temp", -2)), asc=False)
     same_time = [shifted("last_move", HOURS_AHEAD - back) for back in range(24, _HISTORY_HOURS + 1, 24)]

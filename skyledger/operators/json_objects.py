@@ -1,24 +1,25 @@
 """Strict reading of JSON objects from a text column, in batches and streams alike.
 
 Spark's parser stops at the end of the first value and ignores what follows, so it would take two
-messages that ran together for one. The text is therefore parsed as the first item of a list whose
-second item is a seal. The seal arrives in second place only if the text is exactly one value.
+messages that ran together for one. An end marker is therefore added as a member before the text's
+last brace. The parser gets as far as that marker only if the text is exactly one object.
 """
 
 import secrets
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from skyledger.operators.scaling.reuse import evaluate_once
 from skyledger.schemas import BOOLEAN, TEXT, record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
+_WHITE_SPACE = " \t\n\r"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
-# Drawn anew in each process and never stored, so no text can bring a seal of its own.
-_SEAL = f"s{secrets.token_hex(8)}"
+# Drawn anew in each process and never stored, so no text can bring a marker of its own.
+_END_MARKER = f"e{secrets.token_hex(6)}"
 
 
 def with_json_object(rows: DataFrame, text: str, fields: StructType, name: str) -> DataFrame:
@@ -27,26 +28,23 @@ def with_json_object(rows: DataFrame, text: str, fields: StructType, name: str)
     Keys are case-sensitive and a repeated key takes its last value. A field whose JSON type doesn't
     fit is null and spoils no other.
     """
-    source = F.col(text)
+    source, parsed = F.col(text), F.col("_parsed")
     # An error may mean broken text or just a mistyped field. Parsing those few again without fields tells which.
-    is_whole = F.exists(F.array(_parse_sealed(source, record())), _is_intact)
-
-    def content(parsed: Column) -> Column:
-        return F.when(_is_intact(parsed) | is_whole, F.get(parsed[_SEAL], 0))
-
-    # Passing a value through a list of one lets it be used several times but computed once.
-    return evaluate_once(rows, **{name: F.transform(F.array(_parse_sealed(source, fields)), content)[0]})
-
-
-def _parse_sealed(text: Column, fields: StructType) -> Column:
-    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
-    items = ArrayType(record(fields, **{_SEAL: BOOLEAN}))
-    return F.from_json(framed, record(**{_SEAL: items}, _error=TEXT), _STRICT)
-
-
-def _is_intact(parsed: Column) -> Column:
-    content, seal = (F.get(parsed[_SEAL], place) for place in range(2))
-    return parsed["_error"].isNull() & content.isNotNull() & seal[_SEAL]
+    is_only_mistyped = _parse_to_end(source, record()) == F.struct(F.lit(True), F.lit(None).cast(TEXT))
+    is_empty = F.translate(source, _WHITE_SPACE, "") == "{}"
+    is_object = F.when(parsed["_error"].isNull(), parsed[_END_MARKER]).otherwise(is_empty | is_only_mistyped)
+    attempts = evaluate_once(rows, _parsed=_parse_to_end(source, fields))
+    return evaluate_once(attempts, **{name: F.when(is_object, parsed)}).drop("_parsed")
+
+
+def _parse_to_end(text: Column, fields: StructType) -> Column:
+    """The ``fields``, whether the end marker was reached, and an ``_error`` that is null if all went well."""
+    trimmed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(_WHITE_SPACE)))
+    # Cutting bytes is a plain copy, while cutting text would count its characters twice.
+    unclosed = F.substring(trimmed.cast("binary"), F.lit(1), F.octet_length(trimmed) - 1).cast("string")
+    marked = F.concat(unclosed, F.lit(f',"{_END_MARKER}":true}}'))
+    schema = record(fields, **{_END_MARKER: BOOLEAN}, _error=TEXT)
+    return F.from_json(F.when(trimmed.endswith("}"), marked), schema, _STRICT)
 
 
 def json_member_types(json_object: Column) -> Column:

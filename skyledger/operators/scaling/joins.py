@@ -6,18 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from skyledger.operators.scaling.thresholds import max_broadcast_bytes, max_group_rows
 from skyledger.workspace import materialize
 
-# The session setting for the measured size up to which a side of a join is broadcast, and its default.
-BROADCAST_SETTING = "spark.skyledger.broadcastBytes"
-_BROADCAST_BYTES = 64 * 2**20
-
 _ROW_BYTES = 32
 _FIELD_BYTES = 8
 
 # Keys are counted in this many hash buckets, which is also the most rows that the table of salts can have.
 _BUCKETS = 2**16
-_MIN_ROWS_PER_SALT = 50_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -62,14 +58,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def _busy_buckets(buckets: DataFrame) -> DataFrame:
     """The buckets that hold more than twice their share of the rows, with the number of ``_salts`` for each."""
     counts = materialize(buckets.groupBy("_bucket").count())
-    rows_per_salt = F.greatest(counts.agg(2 * F.sum("count") / _BUCKETS).scalar(), F.lit(_MIN_ROWS_PER_SALT))
+    double_share = counts.agg(2 * F.sum("count") / _BUCKETS).scalar()
+    rows_per_salt = F.greatest(double_share, F.lit(max_group_rows(buckets.sparkSession)))
     return counts.select("_bucket", F.ceil(F.col("count") / rows_per_salt).alias("_salts")).where(F.col("_salts") > 1)
 
 
 def _is_small(table: DataFrame) -> bool:
     row_bytes = sum((_bytes_of(F.col(field.name), field.dataType) for field in table.schema), F.lit(_ROW_BYTES))
     measured = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return measured <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+    return measured <= max_broadcast_bytes(table.sparkSession)
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column | int:

@@ -32,12 +32,8 @@ def rank_descending(rows: DataFrame, measures: Sequence[str], name: str, by: Seq
 
     Ties share a rank and leave a gap, and nulls rank last. The first measure must be a number.
     """
-    values = (
-        unpruned(rows)
-        .groupBy(*by, *measures)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_band", _band(F.col(measures[0])))
-    )
+    rows = unpruned(rows)
+    values = rows.groupBy(*by, *measures, _band(F.col(measures[0])).alias("_band")).agg(F.count("*").alias("_rows"))
     bands = (
         values.groupBy(*by, "_band")
         .agg(F.sum("_rows").alias("_rows"))
@@ -61,25 +57,36 @@ def exact_percentiles(
     """One row per group with a non-null ``value``: the ``further`` aggregates, and each named percentile.
 
     A percentile lies at position ``fraction * (rows - 1)`` of the sorted values, counted from 0, and is
-    interpolated linearly. The column ``occurrences`` says how many rows each row stands for. Groups
-    that fit into a task go to Spark's ``percentile``. Of larger ones, only the bands that hold one of the
+    interpolated linearly. The column ``occurrences`` says how many rows each row stands for. A group that
+    was counted and fits into a task is sorted there. Of larger ones, only the bands that hold one of the
     positions are shuffled.
     """
     weight = F.col(occurrences) if occurrences else F.lit(1)
 
     def in_tasks(small: DataFrame) -> DataFrame:
-        found = F.percentile(value, list(fractions.values()), weight).alias("_found")
-        named = {name: F.col("_found")[index] for index, name in enumerate(fractions)}
-        # A partial percentile holds every value, so aggregating before the shuffle would only add work.
-        return small.repartition(*by).groupBy(*by).agg(*further, found).withColumns(named).drop("_found")
+        if occurrences:
+            held = F.percentile(value, list(fractions.values()), weight)
+            found = {name: F.col("_held")[index] for index, name in enumerate(fractions)}
+        else:
+            # Without counts to honour, sorting a list is several times faster than Spark's percentile.
+            held = F.sort_array(F.collect_list(value))
+            found = {name: _percentile_of(F.col("_held"), fraction) for name, fraction in fractions.items()}
+        return small.groupBy(*by).agg(*further, held.alias("_held")).withColumns(found).drop("_held")
 
     def across_tasks(large: DataFrame) -> DataFrame:
-        found = _banded_percentiles(large.select(*by, F.col(value).alias("_value"), weight.alias("_rows")), by, fractions)
+        values = large.select(*by, F.col(value).alias("_value"), weight.alias("_rows"))
+        found = _banded_percentiles(values, by, fractions)
         return join_null_safe(large.groupBy(*by).agg(*further), found, by) if further else found
 
     return by_group_size(rows.where(F.col(value).isNotNull()), by, in_tasks, across_tasks)
 
 
+def _percentile_of(ordered: Column, fraction: float) -> Column:
+    position = (F.size(ordered) - 1) * float(fraction)
+    below, above = (ordered[side(position)] for side in (F.floor, F.ceil))
+    return below + (above - below) * (position - F.floor(position))
+
+
 def _banded_percentiles(values: DataFrame, by: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
     banded = values.withColumn("_band", _band(F.col("_value")))
     positions = {name: (F.col("_total") - 1) * float(fraction) for name, fraction in fractions.items()}

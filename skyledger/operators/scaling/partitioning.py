@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.scaling.joins import join_lookup
+from skyledger.operators.scaling.thresholds import max_group_rows
 from skyledger.workspace import materialize
 
 Step = Callable[[DataFrame], DataFrame]
 
-# The session setting for the most rows of one group that a single task may hold, and its default.
-GROUP_ROWS_SETTING = "spark.skyledger.maxGroupRows"
-_GROUP_ROWS = 200_000
-
 
 def spread(scanned: DataFrame) -> DataFrame:
-    """Deal a small scan out over all cores before costly work on each row. A large scan is not shuffled."""
+    """Deal a scan of few splits out over idle cores before costly work on each row.
+
+    Adaptive execution picks the number of tasks by size, so a trickle stays one task and one file. A scan
+    that already keeps the cores busy is not shuffled.
+    """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
+    return scanned.hint("rebalance") if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
 
 
 def with_even_slices(rows: DataFrame, *order: str) -> DataFrame:
@@ -32,7 +33,7 @@ def with_even_slices(rows: DataFrame, *order: str) -> DataFrame:
 
 def by_group_size(rows: DataFrame, by: Sequence[str], small: Step, large: Step) -> DataFrame:
     """Apply ``small`` to the groups that fit into a task and ``large`` to the others, and unite the results."""
-    limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(_GROUP_ROWS)))
+    limit = max_group_rows(rows.sparkSession)
     oversized = materialize(rows.groupBy(*by).agg(F.count("*").alias("_size")).where(F.col("_size") > limit))
     if oversized.isEmpty():
         return small(rows)

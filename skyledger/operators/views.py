@@ -203,9 +203,16 @@ def city_scorecard(spark: SparkSession) -> DataFrame:
 
 
 def latest_ingested(raw: DataFrame, count: int = 10) -> DataFrame:
-    """The most recently fetched rows of the whole table. The other columns break ties, so the answer is stable."""
+    """The most recently fetched rows of the whole table. The other columns break ties, so the answer is stable.
+
+    The fetch time that makes the cut is found from that column alone, so whole rows are read only near it.
+    """
+    fetched, newest_first = F.col("ingestion_timestamp"), F.desc_nulls_last("ingestion_timestamp")
+    newest = raw.select(fetched).orderBy(newest_first).limit(count)
+    found, cut = newest.agg(F.count(fetched), F.unix_micros(F.min(fetched))).first()
+    candidates = raw.where(fetched >= F.timestamp_micros(F.lit(cut).cast("long"))) if found == count else raw
     others = [name for name in raw.columns if name != "ingestion_timestamp"]
-    return raw.orderBy(F.desc_nulls_last("ingestion_timestamp"), *others).limit(count)
+    return candidates.orderBy(newest_first, *others).limit(count)
 
 
 def ranking_for_period(raw: DataFrame, start: datetime, end: datetime) -> DataFrame:

@@ -4,37 +4,30 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.views import city_scorecard
-from skyledger.schemas import READING
-from skyledger.sources.dataset import read_spread
+from skyledger.operators.scaling.partitioning import spread
+from skyledger.sources.dataset import ARRIVAL_TIME, read_table
 from skyledger.sources.file_streams import replay_in_two, stream_files
-from skyledger.streaming import aggregates, alerts, delivery, rollups, sessions
+from skyledger.streaming import aggregates, alerts, closed_hours, delivery, rollups, sessions
 from skyledger.streaming.runner import Progress, finish
 from skyledger.workspace import new_folder
 
-_ARRIVAL_TIME = {
-    "api_responses": "fetched_at",
-    "topic_messages": "broker_timestamp",
-    "raw_weather": "processing_timestamp",
-}
 
-
-def _replay(spark: SparkSession, data_dir: str, table: str) -> Iterator[DataFrame]:
-    """Yield a table's stream twice: when its earlier half has arrived, and when all of it has."""
-    rows, folder = read_spread(spark, data_dir, table), new_folder(spark, "replay")
-    for _ in replay_in_two(rows, _ARRIVAL_TIME[table], folder):
+def _replay(spark: SparkSession, data_dir: str, table: str, *columns: str) -> Iterator[DataFrame]:
+    """Yield a stream of a table, or of some ``columns``, twice: when its earlier half has arrived, and when all has."""
+    arrival, folder = ARRIVAL_TIME[table], new_folder(spark, "replay")
+    rows = read_table(spark, data_dir, table)
+    rows = rows.select(*columns, arrival) if columns else spread(rows)
+    for _ in replay_in_two(rows, arrival, folder):
         yield stream_files(spark, folder, rows.schema)
 
 
-def _new_run(spark: SparkSession, label: str) -> tuple[str, Progress]:
-    root = new_folder(spark, label)
-    return f"{root}/output", Progress(f"{root}/progress", drain=True)
+def _new_progress(spark: SparkSession) -> Progress:
+    return Progress(new_folder(spark, "progress"), drain=True)
 
 
 def stream_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's hourly figures, maintained straight from the topic."""
-    output, progress = _new_run(spark, "hourly-figures")
-    table = aggregates.hourly_table(spark, output)
+    table, progress = aggregates.hourly_table(spark, new_folder(spark, "hourly-figures")), _new_progress(spark)
     for messages in _replay(spark, data_dir, "topic_messages"):
         finish(aggregates.stream_hourly_trend(messages, table, progress))
     return table.read()
@@ -42,24 +35,23 @@ def stream_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's hours, written once they are final."""
-    output, progress = _new_run(spark, "closed-hours")
+    tables, progress = closed_hours.ClosedHourTables.at(spark, new_folder(spark, "closed-hours")), _new_progress(spark)
     for raw in _replay(spark, data_dir, "raw_weather"):
-        finish(*aggregates.stream_closed_hours(raw, f"{output}/hours", f"{output}/set_aside", progress))
-    return spark.read.schema(aggregates.CLOSED_HOURS).parquet(f"{output}/hours")
+        finish(*closed_hours.stream_closed_hours(raw, tables, progress))
+    return tables.read()
 
 
 def stream_new_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station reading on the topic, passed on once."""
-    output, progress = _new_run(spark, "new-measurements")
+    table, progress = aggregates.readings_table(spark, new_folder(spark, "new-measurements")), _new_progress(spark)
     for messages in _replay(spark, data_dir, "topic_messages"):
-        finish(aggregates.stream_new_measurements(messages, output, progress))
-    return spark.read.schema(READING).parquet(output)
+        finish(aggregates.stream_new_measurements(messages, table, progress))
+    return table.read()
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's newest reading, maintained from the topic."""
-    output, progress = _new_run(spark, "current-conditions")
-    table = aggregates.conditions_table(spark, output)
+    table, progress = aggregates.conditions_table(spark, new_folder(spark, "current-conditions")), _new_progress(spark)
     for messages in _replay(spark, data_dir, "topic_messages"):
         finish(aggregates.stream_current_conditions(messages, table, progress))
     return table.read()
@@ -67,17 +59,15 @@ def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_city_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hottest-city leaderboard, maintained as rows land."""
-    output, progress = _new_run(spark, "leaderboard")
-    table = aggregates.leaderboard_table(spark, output)
-    for raw in _replay(spark, data_dir, "raw_weather"):
+    table, progress = aggregates.leaderboard_table(spark, new_folder(spark, "leaderboard")), _new_progress(spark)
+    for raw in _replay(spark, data_dir, "raw_weather", "city", "temperature"):
         finish(aggregates.stream_city_ranking(raw, table, progress))
     return table.read()
 
 
 def stream_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of refused messages, by reason, over a sliding hour."""
-    output, progress = _new_run(spark, "reject-rates")
-    table = aggregates.reject_rate_table(spark, output)
+    table, progress = aggregates.reject_rate_table(spark, new_folder(spark, "reject-rates")), _new_progress(spark)
     for messages in _replay(spark, data_dir, "topic_messages"):
         finish(aggregates.stream_reject_rates(messages, table, progress))
     return table.read()
@@ -85,37 +75,32 @@ def stream_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_wind_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that raised or cleared a city's wind alert."""
-    output, progress = _new_run(spark, "wind-alerts")
-    events, open_alerts = alerts.alert_tables(spark, output)
+    tables, progress = alerts.AlertTables.at(spark, new_folder(spark, "wind-alerts")), _new_progress(spark)
     for messages in _replay(spark, data_dir, "topic_messages"):
-        finish(alerts.stream_wind_alerts(messages, events, open_alerts, progress))
-    return events.read()
+        finish(alerts.stream_wind_alerts(messages, tables, progress))
+    return tables.read()
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which each city's feed was alive."""
-    output, progress = _new_run(spark, "feed-sessions")
-    table = sessions.session_table(spark, output)
-    for raw in _replay(spark, data_dir, "raw_weather"):
+    table, progress = sessions.session_table(spark, new_folder(spark, "feed-sessions")), _new_progress(spark)
+    for raw in _replay(spark, data_dir, "raw_weather", "city", "ingestion_timestamp"):
         finish(sessions.stream_feed_sessions(raw, table, progress))
     return table.read()
 
 
 def stream_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and when each successful poll reached the topic."""
-    output, progress = _new_run(spark, "delivery-check")
-    tables = delivery.DeliveryTables.at(spark, output)
+    tables, progress = delivery.DeliveryTables.at(spark, new_folder(spark, "delivery-check")), _new_progress(spark)
     both = zip(_replay(spark, data_dir, "api_responses"), _replay(spark, data_dir, "topic_messages"))
     for responses, messages in both:
         finish(delivery.stream_delivery_check(responses, messages, tables, progress))
-    return tables.verdicts.read()
+    return tables.read()
 
 
 def stream_rollup_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city scorecard, drawn from five views over running subtotals instead of the landing table."""
-    output, progress = _new_run(spark, "rollups")
-    subtotals = rollups.Rollups.at(spark, output)
+    subtotals, progress = rollups.Rollups.at(spark, new_folder(spark, "rollups")), _new_progress(spark)
     for raw in _replay(spark, data_dir, "raw_weather"):
         finish(rollups.stream_rollups(raw, subtotals, progress))
-    subtotals.register_views()
-    return city_scorecard(spark)
+    return subtotals.read()

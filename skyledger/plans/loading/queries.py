@@ -55,8 +55,9 @@ def _backlog_in_batches(spark: SparkSession, data_dir: str, batch_size: int | No
 def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the producer over the responses, restarting it halfway, and decode what the topic then holds."""
     root = new_folder(spark, "publish")
-    topic, failures = FolderTopic(spark, f"{root}/topic"), publish.failure_table(spark, f"{root}/failed_responses")
-    for _ in replay_in_two(read_spread(spark, data_dir, "api_responses"), "fetched_at", f"{root}/responses"):
+    topic = FolderTopic.create(spark, f"{root}/topic")
+    failures = publish.failure_table(spark, f"{root}/failed_responses")
+    for _ in replay_in_two(read_table(spark, data_dir, "api_responses"), "fetched_at", f"{root}/responses"):
         responses = stream_files(spark, f"{root}/responses", API_RESPONSES)
         finish(publish.stream_publish(responses, topic, failures, Progress(f"{root}/progress", drain=True)))
     return decode_messages(topic.read_messages()).select(*OBSERVATION.names)
@@ -94,7 +95,7 @@ def stream_resume(
         clock = instant(first_clock + timedelta(hours=number - 1))
         finish(ingest.stream_ingest(topic.subscribe_messages(), zone, progress, clock=clock))
 
-    messages = read_spread(spark, data_dir, "topic_messages")
+    messages = read_table(spark, data_dir, "topic_messages")
     for part in replay_in_two(messages, "broker_timestamp", topic.path, first_stop):
         run(part)
     run(3)
@@ -137,7 +138,7 @@ def stream_live_views(spark: SparkSession, data_dir: str, first_stop: datetime =
     """The hourly trend view while the topic is loaded: snapshot 1 at ``first_stop``, and 2 at the end."""
     zone, progress = _new_zone(spark, "live-views")
     topic = FolderTopic(spark, new_folder(spark, "topic"))
-    messages = read_spread(spark, data_dir, "topic_messages")
+    messages = read_table(spark, data_dir, "topic_messages")
     snapshots = []
     for part in replay_in_two(messages, "broker_timestamp", topic.path, first_stop):
         finish(ingest.stream_live_views(topic.subscribe_messages(), zone, progress))
@@ -156,7 +157,7 @@ def create_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_raw(spark: SparkSession, data_dir: str, clock: datetime = LOAD_CLOCK) -> DataFrame:
     """Append the topic in one batch to a table that holds the history, and return the whole table."""
     zone = _zone_with_history(spark, data_dir, "append")
-    loading.append_raw(read_spread(spark, data_dir, "topic_messages"), zone, clock=instant(clock))
+    loading.append_raw(read_table(spark, data_dir, "topic_messages"), zone, clock=instant(clock))
     return zone.raw.read()
 
 
@@ -169,7 +170,8 @@ def backfill_merge(spark: SparkSession, data_dir: str, clock: datetime = LOAD_CL
 def redrive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover what can be saved of the topic's dead letters, and show where each of them ended up."""
     zone = LandingZone.at(spark, new_folder(spark, "redrive"))
-    zone.dead_letters.upsert(rejected_messages(decode_messages(read_spread(spark, data_dir, "topic_messages"))), "topic")
+    decoded = decode_messages(read_spread(spark, data_dir, "topic_messages"))
+    zone.dead_letters.upsert(rejected_messages(decoded), "topic")
     recovery.redrive_rejects(zone)
     stored = recovery.redriven_rows(zone).select(*POSITION.names, F.lit(True).alias("recovered"), *OBSERVATION.names)
     left_over = zone.dead_letters.read().select(*POSITION.names, F.lit(False).alias("recovered"))

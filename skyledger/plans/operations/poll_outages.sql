@@ -4,7 +4,9 @@ SELECT city, first(response_id ORDER BY fetched_at, response_id) AS first_respon
        max(fetched_at) FILTER (reason IS NOT NULL) AS ended_at, count(reason) AS failed_polls,
        max(fetched_at) FILTER (reason IS NULL) AS recovered_at
 FROM (
-    SELECT *, count(*) FILTER (reason IS NULL) OVER (PARTITION BY city ORDER BY fetched_at DESC, response_id DESC) AS run
+    SELECT *,
+           count(*) FILTER (reason IS NULL)
+               OVER (PARTITION BY city ORDER BY fetched_at DESC, response_id DESC) AS run
     FROM judged_responses
 )
 GROUP BY city, run

@@ -1,5 +1,6 @@
 SELECT polled.city, readings,
-       CASE WHEN bool_or(cities.city = polled.city) THEN polled.city WHEN count(cities.city) = 1 THEN min(cities.city) END
+       CASE WHEN bool_or(cities.city = polled.city) THEN polled.city
+            WHEN count(cities.city) = 1 THEN min(cities.city) END
            AS listed_city,
        CASE
            WHEN bool_or(cities.city = polled.city) THEN 'exact'

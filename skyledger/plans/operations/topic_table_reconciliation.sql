@@ -2,7 +2,8 @@
 SELECT *, CASE WHEN topic_count = 0 THEN 'unexpected' WHEN table_count < topic_count THEN 'lost' ELSE 'doubled' END
           AS status
 FROM (
-    SELECT * EXCLUDE (in_topic), count(*) FILTER (in_topic) AS topic_count, count(*) FILTER (NOT in_topic) AS table_count
+    SELECT * EXCLUDE (in_topic), count(*) FILTER (in_topic) AS topic_count,
+           count(*) FILTER (NOT in_topic) AS table_count
     FROM (
         SELECT * EXCLUDE (topic_partition, topic_offset, broker_timestamp), true AS in_topic FROM accepted_messages
         UNION ALL

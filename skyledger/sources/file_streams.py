@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.times import instant
 from skyledger.sources.folders import Folder
-from skyledger.sources.tables import AppendTable
 
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
@@ -29,14 +28,16 @@ def batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, i
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, **options: int) -> DataFrame:
-    """Stream the Parquet files at or below ``path``. Without a ``batch_limit``, a batch takes all that are waiting."""
+    """Stream the Parquet files at or below ``path``, which must exist, so that a mistyped one is not taken for idle.
+
+    Without the ``options`` of a ``batch_limit``, a batch takes all files that are waiting.
+    """
     reader = file_reader(spark, schema).options(**options)
     source = Folder(spark, path)
     if source.is_file():
         # A stream wants a folder or a pattern, so a single file is named by a pattern with one choice.
         parent, slash, name = source.path.rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{name}}}")
-    source.create()
     return reader.parquet(source.path)
 
 
@@ -51,8 +52,10 @@ def replay_in_two(rows: DataFrame, time: str, path: str, cut: datetime | None =
         border = F.lit(rows.agg(F.percentile_approx(micros, 0.5, 100)).first()[0])
     else:
         border = F.unix_micros(instant(cut))
-    is_early = F.coalesce(micros < border, F.lit(False))
-    target = AppendTable(rows.sparkSession, path, rows.schema)
-    for part, belongs in enumerate((is_early, ~is_early), start=1):
-        target.append(rows.where(belongs), f"replay-{part}")
+    target = Folder(rows.sparkSession, path)
+    staged = target.new_staging_folder()
+    rows.withColumn("part", F.when(micros < border, 1).otherwise(2)).write.parquet(staged.path, partitionBy="part")
+    for part in (1, 2):
+        if (staged / f"part={part}").exists():
+            (staged / f"part={part}").rename_to(target / f"replay-{part}")
         yield part

@@ -42,13 +42,13 @@ class Folder:
         """The names of the entries that Spark's readers would see, sorted."""
         if not self.exists():
             return []
-        # The paths come back as one text, like {a/x,a/y}, because asking the JVM for each name in turn is slow.
+        # The paths are fetched as one text, like {a/x,a/y}, because asking the JVM for each name in turn is slow.
         apache = self._spark._jvm.org.apache
         paths = apache.hadoop.fs.FileUtil.stat2Paths(self._file_system.listStatus(self._hadoop_path))
         if not paths:
             return []
-        entries = apache.commons.lang3.ArrayUtils.toString(paths).split(f"{paths[0].getParent().toString()}/")[1:]
-        names = (entry[:-1] for entry in entries)
+        prefix, listing = f"{paths[0].getParent().toString()}/", apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        names = listing.removeprefix(prefix).split(f",{prefix}")
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size_in_bytes(self) -> int:
@@ -79,7 +79,8 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     A folder with subfolders was not made by such a write. It is refused as a mistyped target.
     """
     target = Folder(spark, path)
-    if target.is_file() or any(not name.startswith("part-") and not (target / name).is_file() for name in target.names()):
+    others = (target / name for name in target.names() if not name.startswith("part-"))
+    if target.is_file() or not all(entry.is_file() for entry in others):
         raise FileExistsError(f"{path} holds something other than earlier output")
     staged = target.parent().new_staging_folder()
     yield staged.path

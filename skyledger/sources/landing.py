@@ -53,7 +53,9 @@ def create_raw_table(spark: SparkSession, name: str, path: str) -> AppendTable:
     spark.catalog.createTable(
         name, path, "parquet", StructType(columns), description=TABLE_DESCRIPTION, recursiveFileLookup="true"
     )
-    return AppendTable(spark, path, RAW_WEATHER)
+    # Creating the table also cached its empty list of files.
+    spark.catalog.refreshTable(name)
+    return AppendTable(spark, path, RAW_WEATHER, catalog_name=name)
 
 
 def scan_raw(spark: SparkSession, name: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import API_RESPONSES
 from skyledger.sources.file_streams import batch_limit, file_reader
-from skyledger.sources.folders import Folder
 
 # Spark's default format would cut times to milliseconds.
 _WRITTEN_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -25,5 +24,4 @@ def scan_responses(
     """
     if not streaming:
         return spark.read.schema(API_RESPONSES).option("timeZone", "UTC").json(path, recursiveFileLookup=True)
-    Folder(spark, path).create()
     return file_reader(spark, API_RESPONSES).options(timeZone="UTC", **batch_limit(spark, files_per_batch)).json(path)

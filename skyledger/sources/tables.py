@@ -47,13 +47,15 @@ def _publish(rows: DataFrame, table: Folder, name: str, audit: Audit | None = No
 class AppendTable:
     """A table that only grows.
 
-    ``audit`` sees the written rows of each load before any reader can, and refuses them by raising.
+    ``audit`` sees the written rows of each load before any reader can, and refuses them by raising. If the
+    table has a ``catalog_name``, SQL in this session sees each load as soon as it is finished.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     audit: Audit | None = None
+    catalog_name: str | None = None
 
     @property
     def _folder(self) -> Folder:
@@ -69,6 +71,8 @@ class AppendTable:
         if (self._folder / name).exists():
             return False
         _publish(_conformed(rows, self.schema), self._folder, name, self.audit)
+        if self.catalog_name:
+            self.spark.catalog.refreshTable(self.catalog_name)
         return True
 
     def read(self) -> DataFrame:
@@ -81,6 +85,19 @@ class AppendTable:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{load_id}")
 
 
+@dataclass(frozen=True)
+class StreamedTable:
+    """A table that one streaming query fills through Spark's file sink, and that nothing else writes to."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        """The rows of the batches that have finished."""
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+
 class _Version(NamedTuple):
     number: int
     is_snapshot: bool

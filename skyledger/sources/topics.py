@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.schemas import TOPIC_MESSAGES
 from skyledger.sources.file_streams import batch_limit, stream_files
+from skyledger.sources.folders import Folder
 from skyledger.sources.tables import AppendTable
 
 # The first offset to read, by partition. Partitions that are not named are read from their start.
@@ -59,18 +60,21 @@ class FolderTopic:
     path: str
     messages_per_file: int = MESSAGES_PER_TASK
 
-    @property
-    def _table(self) -> AppendTable:
-        return AppendTable(self.spark, self.path, TOPIC_MESSAGES)
+    @classmethod
+    def create(cls, spark: SparkSession, path: str) -> "FolderTopic":
+        """The topic at ``path``, which starts empty if it is not there yet."""
+        Folder(spark, path).create()
+        return cls(spark, path)
 
     def publish_messages(self, messages: DataFrame, load_id: str | None = None) -> None:
-        first_offset = len(self._table.loads()) << _ROW_NUMBER_BITS
+        table = AppendTable(self.spark, self.path, TOPIC_MESSAGES)
+        first_offset = len(table.loads()) << _ROW_NUMBER_BITS
         envelope = {
             "topic_partition": F.spark_partition_id(),
             "topic_offset": F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS) + first_offset,
             "broker_timestamp": F.current_timestamp(),
         }
-        self._table.append(messages.withColumns(envelope), load_id)
+        table.append(messages.withColumns(envelope), load_id)
 
     def subscribe_messages(self, batch_size: int | None = None, start: Positions | None = None) -> DataFrame:
         files_per_batch = batch_size and math.ceil(batch_size / self.messages_per_file)
@@ -82,7 +86,7 @@ class FolderTopic:
         return messages.where(first_offset.isNull() | (F.col("topic_offset") >= first_offset))
 
     def read_messages(self) -> DataFrame:
-        return self._table.read()
+        return self.spark.read.schema(TOPIC_MESSAGES).parquet(self.path, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

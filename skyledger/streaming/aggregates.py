@@ -1,27 +1,25 @@
 """Result tables that Spark's own stateful operators keep current.
 
-Only ``stream_closed_hours`` has a watermark. In the others no row is ever too late, so their state
-has one entry per result row for as long as the query lives.
+No row is ever too late for these, so their state has one entry per result row for as long as the query lives.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.times import HOUR, add_seconds
+from skyledger.functions.times import add_seconds
 from skyledger.operators.messages import REJECT_REASONS, accepted_messages, decode_messages
 from skyledger.operators.series import placed_readings
 from skyledger.operators.summaries import MAX_CLOCK_LEAD_SECONDS
 from skyledger.operators.views import city_and_hour, leaderboard, temperature_figures, temperature_totals
 from skyledger.schemas import DOUBLE, LONG, OBSERVATION, POSITION, READING, TEXT, TIMESTAMP, record
-from skyledger.sources.tables import KeyedTable
+from skyledger.sources.tables import KeyedTable, StreamedTable
 from skyledger.streaming.runner import Progress, advance_state, write_files, write_loads, write_upserts
 from skyledger.workspace import cached
 
 _TEMPERATURES = record(readings=LONG, avg_temp=DOUBLE, min_temp=DOUBLE, max_temp=DOUBLE)
 
-CLOSED_HOURS = record(record(city=TEXT, hour=TIMESTAMP), _TEMPERATURES)
-HOURLY_FIGURES = record(CLOSED_HOURS, avg_humidity=DOUBLE)
+HOURLY_FIGURES = record(record(city=TEXT, hour=TIMESTAMP), _TEMPERATURES, avg_humidity=DOUBLE)
 LEADERBOARD = record(record(city=TEXT), _TEMPERATURES, temp_range=DOUBLE, rank_hottest=LONG)
 REJECT_RATES = record(
     window_start=TIMESTAMP, messages=LONG, accepted=LONG, **dict.fromkeys(REJECT_REASONS, LONG), reject_pct=DOUBLE
@@ -40,39 +38,17 @@ def stream_hourly_trend(messages: DataFrame, table: KeyedTable, progress: Progre
     return write_upserts(figures, table, progress)
 
 
-def stream_closed_hours(
-    raw: DataFrame, hours_path: str, set_aside_path: str, progress: Progress, lateness_hours: int = 2
-) -> list[StreamingQuery]:
-    """Append each city's hour once, when it is final, and forget it. Returns the two queries that do so.
-
-    ``raw`` must arrive in processing order. A row is on time if it has a city and was measured within
-    ``lateness_hours`` before it was processed. All others are set aside before they reach the
-    watermark, so a clock that says 2036 closes nothing, and the watermark never drops a row.
-    """
-    processed = F.col("processing_timestamp")
-    in_span = F.col("api_timestamp").between(add_seconds(processed, -lateness_hours * HOUR), processed)
-    on_time = F.coalesce(F.col("city").isNotNull() & in_span, F.lit(False))
-    closed = (
-        raw.where(on_time)
-        .select("city", "api_timestamp", "temperature")
-        .withWatermark("api_timestamp", f"{lateness_hours} hours")
-        .groupBy("city", F.window("api_timestamp", "1 hour"))
-        .agg(F.count("*").alias("readings"), *temperature_figures())
-        .withColumn("hour", F.col("window.start"))
-        .select(*CLOSED_HOURS.names)
-    )
-    return [
-        write_files(closed, hours_path, progress.below("hours")),
-        write_files(raw.where(~on_time), set_aside_path, progress.below("set_aside")),
-    ]
+def readings_table(spark: SparkSession, path: str) -> StreamedTable:
+    """The table that ``stream_new_measurements`` fills."""
+    return StreamedTable(spark, path, READING)
 
 
-def stream_new_measurements(messages: DataFrame, path: str, progress: Progress) -> StreamingQuery:
+def stream_new_measurements(messages: DataFrame, table: StreamedTable, progress: Progress) -> StreamingQuery:
     """Append each station reading when it is first seen, and drop its repeats however late they come."""
     # State compares bytes, to which -0.0 and 0.0 differ. Adding zero makes them one value.
     columns = [(F.col(f.name) + 0.0).alias(f.name) if f.dataType == DOUBLE else f.name for f in READING]
     readings = placed_readings(accepted_messages(decode_messages(messages))).select(*columns)
-    return write_files(readings.dropDuplicates(), path, progress)
+    return write_files(readings.dropDuplicates(), table, progress)
 
 
 def conditions_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -5,6 +5,8 @@ the first message of each run of strong or light winds can matter, and runs are
 The state is a table of the open alerts, which a dashboard can read as well.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,18 +24,28 @@ CLEARED = "cleared"
 ALERT_EVENTS = record(POSITION, city=TEXT, broker_timestamp=TIMESTAMP, wind_speed=DOUBLE, event=TEXT)
 
 
-def alert_tables(spark: SparkSession, root: str) -> tuple[AppendTable, KeyedTable]:
+@dataclass(frozen=True)
+class AlertTables:
     """The log of all events, and the event that raised each alert that is still open."""
-    return (
-        AppendTable(spark, f"{root}/events", ALERT_EVENTS),
-        KeyedTable(spark, f"{root}/open_alerts", ALERT_EVENTS, ["city"]),
-    )
+
+    events: AppendTable
+    open_alerts: KeyedTable
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str) -> "AlertTables":
+        return cls(
+            events=AppendTable(spark, f"{root}/events", ALERT_EVENTS),
+            open_alerts=KeyedTable(spark, f"{root}/open_alerts", ALERT_EVENTS, ["city"]),
+        )
+
+    def read(self) -> DataFrame:
+        """The log of all events."""
+        return self.events.read()
 
 
 def stream_wind_alerts(
     messages: DataFrame,
-    events: AppendTable,
-    open_alerts: KeyedTable,
+    tables: AlertTables,
     progress: Progress,
     raise_from: float = STRONG_WIND_FROM,
     clear_below: float = MODERATE_WIND_FROM,
@@ -49,10 +61,10 @@ def stream_wind_alerts(
 
     def advance(batch: DataFrame, load_id: str) -> None:
         with cached(batch):
-            events.append(_changes(batch, open_alerts.read()), load_id)
+            tables.events.append(_changes(batch, tables.open_alerts.read()), load_id)
         last = F.max_by(F.struct(*ALERT_EVENTS.names), F.struct("broker_timestamp", *POSITION.names))
-        outcomes = events.read_load(load_id).groupBy("city").agg(last.alias("last")).select("last.*")
-        open_alerts.upsert(outcomes, load_id, remove_where=F.col("event") == CLEARED)
+        outcomes = tables.events.read_load(load_id).groupBy("city").agg(last.alias("last")).select("last.*")
+        tables.open_alerts.upsert(outcomes, load_id, remove_where=F.col("event") == CLEARED)
 
     return write_loads(signals, advance, progress)
 

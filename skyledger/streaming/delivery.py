@@ -44,6 +44,10 @@ class DeliveryTables:
             sightings=AppendTable(spark, f"{root}/sightings", SIGHTINGS),
         )
 
+    def read(self) -> DataFrame:
+        """The present verdicts."""
+        return self.verdicts.read()
+
 
 def stream_delivery_check(
     responses: DataFrame,

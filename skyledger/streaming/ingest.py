@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.jobs.loading import DEFAULT_GROUP, check_messages, store_checked
+from skyledger.jobs.loading import DEFAULT_GROUP, append_raw
+from skyledger.operators.messages import stamp_processing
 from skyledger.operators.offsets import committed_positions
 from skyledger.operators.views import refresh_views, register_views
 from skyledger.sources.landing import LandingZone
@@ -31,12 +32,12 @@ def stream_ingest(
     others become dead letters. If a write fails the query stops, and a restart sends that batch again.
     """
 
-    def store(checked: DataFrame, load_id: str) -> None:
-        store_checked(checked, zone, load_id, group_id)
+    def store(batch: DataFrame, load_id: str) -> None:
+        append_raw(batch, zone, load_id, clock=F.col("processing_timestamp"), naive_tz=naive_tz, group_id=group_id)
         if after_load:
             after_load()
 
-    return write_loads(check_messages(messages, clock, naive_tz), store, progress)
+    return write_loads(stamp_processing(messages, clock), store, progress)
 
 
 def stream_live_views(

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.messages import encode_messages
 from skyledger.operators.responses import failed_responses, flatten_responses, judge_responses
+from skyledger.operators.scaling.partitioning import spread
 from skyledger.schemas import FAILED_RESPONSES
 from skyledger.sources.tables import AppendTable
 from skyledger.sources.topics import Topic
@@ -20,9 +21,9 @@ def failure_table(spark: SparkSession, path: str) -> AppendTable:
 def stream_publish(responses: DataFrame, topic: Topic, failures: AppendTable, progress: Progress) -> StreamingQuery:
     """Publish one message per successful response, and record every other response with its reason."""
 
-    def publish(judged: DataFrame, load_id: str) -> None:
-        with cached(judged):
+    def publish(batch: DataFrame, load_id: str) -> None:
+        with cached(judge_responses(spread(batch)).drop("body")) as judged:
             failures.append(failed_responses(judged).hint("rebalance"), load_id)
             topic.publish_messages(encode_messages(flatten_responses(judged)), load_id)
 
-    return write_loads(judge_responses(responses).drop("body"), publish, progress)
+    return write_loads(responses, publish, progress)

@@ -72,6 +72,11 @@ class Rollups:
         for name, view in by_name.items():
             view.createOrReplaceTempView(name)
 
+    def read(self) -> DataFrame:
+        """Register the five views, and draw the city scorecard from them."""
+        self.register_views()
+        return views.city_scorecard(self.hours.spark)
+
 
 def stream_rollups(raw: DataFrame, rollups: Rollups, progress: Progress) -> StreamingQuery:
     """Keep ``rollups`` current from a stream of landed rows."""

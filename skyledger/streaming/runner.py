@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skyledger.sources.tables import KeyedTable
+from skyledger.sources.tables import KeyedTable, StreamedTable
 
 _QUERY_ID = "sql.streaming.queryId"
 
@@ -76,9 +76,10 @@ def write_upserts(aggregated: DataFrame, table: KeyedTable, progress: Progress)
     return write_loads(aggregated, upsert, progress, "update")
 
 
-def write_files(stream: DataFrame, path: str, progress: Progress) -> StreamingQuery:
-    """Append a stream exactly once to a Parquet table that nothing else writes to."""
-    return _start(stream.sparkSession, stream.writeStream.format("parquet").option("path", path), progress)
+def write_files(stream: DataFrame, table: StreamedTable, progress: Progress) -> StreamingQuery:
+    """Append each row of a stream to ``table`` exactly once."""
+    writer = stream.select(*table.schema.names).writeStream.format("parquet").option("path", table.path)
+    return _start(stream.sparkSession, writer, progress)
 
 
 def advance_state(batch: DataFrame) -> None:
