@@ -7,12 +7,15 @@ import math
 import random
 from datetime import UTC, datetime, timedelta
 
-from skyledger.schemas import RAW_WEATHER
+from skyledger.schemas import OFFSET_COMMITS, RAW_WEATHER
 from tests.support import ABSENT, at, body, message, reading, response, wire
 
 BUSY_CITY = "Aldmere"
 ODD_NAMES = [None, "", " ", "aldmere", " Aldmere ", "Zoë", "Zoë", 'Port "Old", Upper', "#1", "￮", "\U0001f30d"]
-ODD_TEXTS = [None, "", " padded ", "a,b", 'say "hail"', "back\\slash\\", "two\nlines", "crlf\r\nend", "cr\rend", "小雪 ❄"]
+ODD_TEXTS = [
+    *(None, "", " padded ", "a,b", 'say "hail"', "back\\slash\\"),
+    *("two\nlines", "crlf\r\nend", "cr\rend", "小雪 ❄"),
+]
 
 CITIES = [
     (BUSY_CITY, "XA", "Coast", "Europe/Berlin"),
@@ -98,6 +101,10 @@ BROKEN_ANSWERS = [
     *((200, body(dt=dt)) for dt in (ABSENT, None, 0, -1, "5", 253402300799, 253402300800, 10**18, 10**30)),
 ]
 
+# Seconds between two measurements of the busy city, and of the others.
+_BUSY_PAUSES = [1e-6, 0.5, 600, 1200]
+_PAUSES = [*[1800] * 20, 3600, 7200, 7200.000001, 25200, 28800]
+
 
 def _landing_table(rng):
     rows = []
@@ -105,10 +112,9 @@ def _landing_table(rng):
         time = at(-20)
         while time < at(56):
             swing = 5 * math.sin((time.timestamp() / 3600 + 7 * (number == 3)) * math.pi / 12)
-            temperature = 4.0 if city == "Stillwell" else round(number + swing + rng.gauss(0, 0.3), rng.choice([0, 2, 3]))
             measured = reading(
                 city,
-                temperature,
+                4.0 if city == "Stillwell" else round(number + swing + rng.gauss(0, 0.3), rng.choice([0, 2, 3])),
                 time,
                 humidity=rng.choice([None, -1, 140, 50, 80, *[round(70 - 4 * swing)] * 12]),
                 weather_main=rng.choice(["Clouds", "Clouds", "Clouds", "Rain", "Rain ", "clouds", "", None]),
@@ -116,8 +122,7 @@ def _landing_table(rng):
                 wind_speed=rng.choice([None, -1.0, 2.9, 3.0, 3.1, 7.99, 8.0, 13.99, 14.0, 20.5]),
             )
             rows += [_polled(measured, rng) for _ in range(rng.choice([1, 1, 2]))]
-            pauses = [1e-6, 0.5, 600, 1200] if city == BUSY_CITY else [*[1800] * 20, 3600, 7200, 7200.000001, 25200, 28800]
-            time += timedelta(seconds=rng.choice(pauses))
+            time += timedelta(seconds=rng.choice(_BUSY_PAUSES if city == BUSY_CITY else _PAUSES))
     rows += [reading(name, rng.choice([10, 10.004, 10.001]), at(3)) for name in ODD_NAMES]
     rows += [reading("Half", value, at(2), wind_speed=value + 1.991) for value in (1.0, 1.01)]
     rows += [reading("Minus", -0.125, at(10, seconds=-1e-6), humidity=None, wind_speed=None)]
@@ -172,7 +177,8 @@ def _csv_line(row):
 def _export_lines(raw, rng):
     good = _csv_line(reading("Restored"))
     lines = [",".join(RAW_WEATHER.names), "", " ", good, good, good + ",", good[:-12], good.rpartition(",")[0]]
-    lines += [good.replace("Restored", city) for city in ('Re"stored', '"Restored', '"Re"stored"', '"Restored" ', '""""')]
+    oddly_quoted = ('Re"stored', '"Restored', '"Re"stored"', '"Restored" ', '""""')
+    lines += [good.replace("Restored", city) for city in oddly_quoted]
     lines += [good.replace("7.25", number) for number in ("", '""', '"7.25"', '"7,25"', "NaN", " 7.25")]
     lines += [good.replace(",64,", ',"",'), good.replace(" UTC", ""), good.replace("10-24", "02-30")]
     lines += [_csv_line(reading(processing_timestamp=None)), _csv_line(reading(time=at(-100)))]
@@ -199,6 +205,6 @@ def awkward_tables():
         "topic_messages": _topic(recent, rng),
         "api_responses": _responses(recent, rng),
         "export_lines": _export_lines(raw, rng),
-        "offset_commits": [dict(zip(("group_id", "topic_partition", "next_offset", "committed_at"), c)) for c in commits],
+        "offset_commits": [dict(zip(OFFSET_COMMITS.names, commit)) for commit in commits],
         "cities": [dict(zip(("city", "country_code", "region", "time_zone"), city)) for city in CITIES],
     }

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from skyledger.operators.scaling.thresholds import BROADCAST_SETTING, GROUP_ROWS_SETTING
 from skyledger.session import build_session
 from skyledger.sources.dataset import TABLES
 from tests.awkward_feed import awkward_tables
@@ -29,6 +30,8 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # Hundreds of short, different queries gain nothing from the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -40,6 +43,28 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def crowded_spark(spark):
+    """A session in which small inputs take the paths of huge ones: no broadcasts, tiny groups and many slices."""
+    session = spark.newSession()
+    settings = {
+        BROADCAST_SETTING: "0",
+        GROUP_ROWS_SETTING: "20",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "7",
+    }
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+@pytest.fixture(params=["spark", "crowded_spark"])
+def either_spark(request):
+    """Both sessions in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A data folder of realistic content."""

@@ -1,8 +1,13 @@
 """Building small inputs, and comparing results."""
 
+import io
 import json
 import math
+import uuid
+from collections import defaultdict
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -84,6 +89,14 @@ def write_data_folder(folder, tables):
     return str(folder)
 
 
+def deliver(folder, rows, schema):
+    """Add one file to a folder that a stream follows. It is hidden until it is complete."""
+    Path(folder).mkdir(exist_ok=True)
+    hidden = Path(folder, f"_{uuid.uuid4().hex}.parquet")
+    pq.write_table(_arrow_table(rows, schema), hidden)
+    hidden.rename(hidden.with_name(hidden.name[1:]))
+
+
 def _in_utc(table):
     fields = [f.with_type(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(f.type) else f for f in table.schema]
     return table.cast(pa.schema(fields))
@@ -100,6 +113,30 @@ def values_of(result, *columns):
     return tuples if len(columns) > 1 else [value for (value,) in tuples]
 
 
+def stored_rows(data_dir, table):
+    """A table of a data folder as dictionaries, read without Spark."""
+    return _in_utc(pq.read_table(table_path(data_dir, table))).to_pylist()
+
+
+def grouped(rows, key):
+    """The rows as lists, by the value of the function ``key``."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return dict(groups)
+
+
+def hour_of(time):
+    return time and time.replace(minute=0, second=0, microsecond=0)
+
+
+def plan_of(result):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(data_dir, statement):
     """The Arrow table that DuckDB gives for a statement over a data folder."""
     with duckdb.connect() as connection:

@@ -7,7 +7,32 @@ from tests.support import assert_matches_sql
 
 STATEMENTS = check_statements()
 
+# The queries that slice a series, salt a join or split a group once their input is large.
+WITH_A_LARGE_PATH = [
+    "commit_rewinds",
+    "condition_spells",
+    "consumer_backlog",
+    "coverage_adjusted_temperature",
+    "daily_city_summary",
+    "daily_rank_movement",
+    "hourly_trend_upsert",
+    "ingest_latency",
+    "poll_cadence",
+    "poll_outages",
+    "stream_delivery_check",
+    "stream_wind_alerts",
+    "stuck_sensor_runs",
+    "temperature_outliers",
+    "time_weighted_temperature",
+    "weather_zones",
+]
+
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_statement(spark, data_dir, name):
     assert_matches_sql(named_queries()[name](spark, data_dir), data_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", WITH_A_LARGE_PATH)
+def test_the_plan_for_large_data_gives_the_same(crowded_spark, awkward_dir, name):
+    assert_matches_sql(named_queries()[name](crowded_spark, awkward_dir), awkward_dir, STATEMENTS[name])
