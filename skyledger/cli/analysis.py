@@ -10,6 +10,8 @@ from skyledger.functions.times import on_utc_day
 from skyledger.jobs import exports, maintenance
 from skyledger.operators.views import register_views
 from skyledger.plans.catalog import named_queries
+from skyledger.session import size_shuffles
+from skyledger.sources.folders import Folder
 
 
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -25,6 +27,7 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a data folder."""
+    size_shuffles(spark, Folder(spark, args.data).size_in_bytes())
     return named_queries()[args.name](spark, args.data)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.functions.times import time_zone
 from skyledger.jobs.loading import DEFAULT_GROUP
 from skyledger.schemas import CITIES
+from skyledger.session import size_shuffles
 from skyledger.sources.folders import Folder
 from skyledger.sources.landing import LandingZone
 from skyledger.streaming.runner import Progress
@@ -67,10 +68,15 @@ def progress_of(args: Namespace) -> Progress:
 
 
 def existing_zone(spark: SparkSession, args: Namespace) -> LandingZone:
-    """The zone, which must have a landing table: a mistyped path would otherwise replace good output by empty."""
+    """The zone of a batch job, for whose landing table the shuffles are sized.
+
+    The table must exist: a mistyped path would otherwise replace good output by empty output.
+    """
     zone = LandingZone.at(spark, args.zone)
-    if not Folder(spark, zone.raw.path).exists():
-        raise SystemExit(f"there is no landing table at {zone.raw.path}")
+    table = Folder(spark, zone.raw.path)
+    if not table.exists():
+        raise SystemExit(f"there is no landing table at {table.path}")
+    size_shuffles(spark, table.size_in_bytes())
     return zone
 
 

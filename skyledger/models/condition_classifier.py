@@ -13,7 +13,7 @@ from skyledger.functions.times import HOUR, add_seconds, epoch_hour, seconds_bet
 from skyledger.functions.values import clamp
 from skyledger.models.evaluation import TEST, report, split_for_imputation
 from skyledger.models.linear import LinearModel, fit_logistic
-from skyledger.operators.scaling.joins import join_lookup
+from skyledger.operators.scaling.joins import join_lookups
 from skyledger.operators.views import share_of_group
 from skyledger.workspace import materialize, side_by_side
 
@@ -22,6 +22,9 @@ _NEARBY_HOURS = [-2, -1, 1, 2]
 # Smaller shares count as this one and are not stored, which keeps a profile to a hundred entries at most.
 _LEAST_SHARE = 0.01
 
+# The largest table comes first, so that rows are still narrow if they have to be shuffled.
+_LOOKUP_KEYS = {"hours": ["city", "clock"], "cities": ["city"], "cells": ["cell"]}
+
 _PROPOSALS = ("before.label", "after.label", "of_city.commonest", "of_cell.commonest", "commonest")
 
 
@@ -71,9 +74,7 @@ def _neighbours(sightings: DataFrame) -> DataFrame:
 
 def _with_proposals(keyed: DataFrame, folder: str) -> DataFrame:
     read = keyed.sparkSession.read.parquet
-    joined = keyed
-    for table, keys in {"cells": ["cell"], "cities": ["city"], "hours": ["city", "clock"]}.items():
-        joined = join_lookup(joined, read(f"{folder}/{table}"), keys)
+    joined = join_lookups(keyed, *((read(f"{folder}/{table}"), keys) for table, keys in _LOOKUP_KEYS.items()))
     return joined.withColumn("commonest", F.lit(read(f"{folder}/overall").first().commonest).cast("string"))
 
 

@@ -14,7 +14,7 @@ from skyledger.functions.times import epoch_hour
 from skyledger.functions.values import clamp
 from skyledger.models.evaluation import TEST, report, split_for_imputation
 from skyledger.models.linear import LinearModel, fit_least_squares
-from skyledger.operators.scaling.joins import join_lookup
+from skyledger.operators.scaling.joins import join_lookup, join_lookups
 from skyledger.workspace import materialize, side_by_side, write_table
 
 _NEARBY_HOURS = [-3, -2, -1, 1, 2, 3]
@@ -22,6 +22,7 @@ _WEIGHT_PER_HOUR = 0.25
 _WITHOUT_TRAINING = 50.0
 _LARGEST_DIFFERENCE = 10.0
 
+_LOOKUP_KEYS = {"hours": ["city", "clock"], "cities": ["city"], "conditions": ["weather_main"]}
 _PROFILE = ("humidity", "temperature", "condition_humidity")
 _FEATURES = ("warmer_than_near", "damper_than_near", "city_above_near", "warmer_than_city", "damper_than_city")
 
@@ -72,9 +73,7 @@ def _with_clock(rows: DataFrame) -> DataFrame:
 
 def _with_features(rows: DataFrame, folder: str) -> DataFrame:
     read = rows.sparkSession.read.parquet
-    joined = rows
-    for table, keys in {"conditions": ["weather_main"], "cities": ["city"], "hours": ["city", "clock"]}.items():
-        joined = join_lookup(joined, read(f"{folder}/{table}"), keys)
+    joined = join_lookups(rows, *((read(f"{folder}/{table}"), keys) for table, keys in _LOOKUP_KEYS.items()))
 
     def warmer_than(profile: str) -> Column:
         return clamp(F.col("temperature") - F.col(profile)["temperature"], -_LARGEST_DIFFERENCE, _LARGEST_DIFFERENCE)

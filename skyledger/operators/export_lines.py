@@ -61,3 +61,18 @@ def damaged_lines(parsed: DataFrame) -> DataFrame:
     """The lines that are neither good nor skipped, unchanged, with the reason."""
     damaged = parsed.where(~F.col("verdict").isin(GOOD, SKIPPED))
     return damaged.withColumnRenamed("verdict", "reason").select(*QUARANTINED_LINES.names)
+
+
+def export_file_audit(parsed: DataFrame) -> DataFrame:
+    """Each file's lines by outcome, the processing times it spans, and whether it ``ends_damaged``, as if cut off."""
+    verdict = F.col("verdict")
+    is_damaged, processed = ~verdict.isin(GOOD, SKIPPED), F.when(verdict == GOOD, F.col("processing_timestamp"))
+    return parsed.groupBy("file_name").agg(
+        F.count("*").alias("lines"),
+        F.count_if(verdict == GOOD).alias("good"),
+        F.count_if(verdict == SKIPPED).alias("skipped"),
+        F.count_if(is_damaged).alias("damaged"),
+        F.min(processed).alias("first_processed"),
+        F.max(processed).alias("last_processed"),
+        F.max_by(is_damaged, "line_no").alias("ends_damaged"),
+    )

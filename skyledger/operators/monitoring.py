@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import seconds_between
+from skyledger.functions.times import MINUTE, floor_time, hour_bucket, seconds_between
 from skyledger.functions.values import utf8_text
 from skyledger.operators.json_objects import json_member_types, with_json_object
+from skyledger.operators.messages import decode_messages
 from skyledger.operators.responses import BAD_PAYLOAD, HTTP_ERROR, NO_RESPONSE, judge_responses
 from skyledger.operators.scaling.order_statistics import exact_percentiles
 from skyledger.operators.scaling.reuse import evaluate_once
@@ -13,6 +14,10 @@ from skyledger.operators.scaling.runs import find_runs
 from skyledger.schemas import OBSERVATION, record
 from skyledger.workspace import materialize
 
+# What one key of the API's free plan may ask, and the HTTP status with which it refuses more.
+REQUESTS_PER_MINUTE = 60
+_TOO_MANY_REQUESTS = 429
+
 
 def poll_health(responses: DataFrame) -> DataFrame:
     """The success rate of each city's polls, and how the others failed."""
@@ -48,6 +53,38 @@ def poll_outages(responses: DataFrame, min_failures: int = 3) -> DataFrame:
     )
 
 
+def api_quota_usage(responses: DataFrame, per_minute: int = REQUESTS_PER_MINUTE) -> DataFrame:
+    """Each hour's requests, how many the API ``throttled``, and the ``keys_needed`` for its busiest minute."""
+    minutes = responses.groupBy(floor_time(F.col("fetched_at"), MINUTE).alias("minute")).agg(
+        F.count("*").alias("requests"), F.count_if(F.col("status_code") == _TOO_MANY_REQUESTS).alias("throttled")
+    )
+    return minutes.groupBy(hour_bucket(F.col("minute")).alias("hour")).agg(
+        F.sum("requests").alias("requests"),
+        F.sum("throttled").alias("throttled"),
+        F.max("requests").alias("peak_per_minute"),
+        F.ceil(F.max("requests") / per_minute).alias("keys_needed"),
+    )
+
+
+def feed_funnel(responses: DataFrame, messages: DataFrame, raw: DataFrame) -> DataFrame:
+    """How far each hour's fetches got: ``polled``, ``answered``, ``published``, ``accepted`` and ``stored``.
+
+    A drop from one column to the next shows where the feed loses data, and a rise where it doubles it.
+    Messages and rows without a readable fetch time count under a null hour.
+    """
+    passed = F.count_if(F.col("reason").isNull())
+
+    def by_hour(rows: DataFrame, fetched: str, **counts: Column) -> DataFrame:
+        hours = rows.groupBy(hour_bucket(F.col(fetched)).alias("hour"))
+        return hours.agg(*(count.alias(name) for name, count in counts.items()))
+
+    polls = by_hour(judge_responses(responses), "fetched_at", polled=F.count("*"), answered=passed)
+    topic = by_hour(decode_messages(messages), "ingestion_timestamp", published=F.count("*"), accepted=passed)
+    table = by_hour(raw, "ingestion_timestamp", stored=F.count("*"))
+    stages = polls.unionByName(topic, allowMissingColumns=True).unionByName(table, allowMissingColumns=True)
+    return stages.groupBy("hour").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in stages.columns[1:]))
+
+
 def schema_drift_report(messages: DataFrame) -> DataFrame:
     """Which keys producers send with which JSON types, or leave 'absent', how often and since when.
 

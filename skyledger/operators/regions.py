@@ -24,16 +24,17 @@ from skyledger.workspace import materialize
 # The functions that run in tasks travel with the job, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CITIES_PER_TILE = 128
+CITIES_PER_TILE = 256
 MIN_SHARED_HOURS = 24
 
-_PAIR_COLUMNS = {
-    "city_a": "string",
-    "city_b": "string",
-    "shared_hours": "bigint",
-    "correlation": "double",
-    "mean_abs_difference": "double",
-}
+_PAIRS = (
+    "region string, city_a string, city_b string, shared_hours long, correlation double, mean_abs_difference double"
+)
+_GROUPS = "city string, leader string, links long"
+
+# A variance below this share of the mean square is what rounding leaves of a constant series.
+_ROUNDING_NOISE = 1e-14
+_CELLS_PER_STEP = 2**20
 
 
 def regional_cities(cities: DataFrame) -> DataFrame:
@@ -49,11 +50,14 @@ def city_pair_correlation(
     The result grows with the square of a region's size; ``weather_zones`` sums it up in one row per city.
     """
 
-    def report(curves: pd.DataFrame) -> pd.DataFrame:
-        return _compare_curves(curves, min_hours).assign(region=curves["region"].iat[0])
+    def report(rows: pd.DataFrame) -> pd.DataFrame:
+        curves = _Curves(rows)
+        a, b, shared, correlation = curves.correlate(min_hours)
+        pair = {"region": rows["region"].iat[0], "city_a": curves.names[a], "city_b": curves.names[b]}
+        figures = {"shared_hours": shared, "correlation": correlation}
+        return pd.DataFrame({**pair, **figures, "mean_abs_difference": curves.distance(a, b) / shared})
 
-    schema = ", ".join(f"{name} {kind}" for name, kind in {"region": "string", **_PAIR_COLUMNS}.items())
-    return _map_tile_pairs(raw, cities, min_hours, cities_per_tile, report, schema)
+    return _map_tile_pairs(raw, cities, min_hours, cities_per_tile, report, _PAIRS)
 
 
 def weather_zones(
@@ -69,13 +73,13 @@ def weather_zones(
     leave the task that finds them: it passes on only each city's count and the group it fell into.
     """
 
-    def group(curves: pd.DataFrame) -> pd.DataFrame:
-        pairs = _compare_curves(curves, min_hours)
-        return _linked_groups(pairs[pairs["correlation"] >= min_correlation])
+    def group(rows: pd.DataFrame) -> pd.DataFrame:
+        curves = _Curves(rows)
+        a, b, _, correlation = curves.correlate(min_hours)
+        is_link = correlation >= min_correlation
+        return _linked_groups(curves.names, a[is_link], b[is_link])
 
-    found = materialize(
-        _map_tile_pairs(raw, cities, min_hours, cities_per_tile, group, "city string, leader string, links bigint")
-    )
+    found = materialize(_map_tile_pairs(raw, cities, min_hours, cities_per_tile, group, _GROUPS))
     members = materialize(found.groupBy("city").agg(F.min("leader").alias("node"), F.sum("links").alias("links")))
     # A city that fell into different groups in different tasks ties those groups together.
     ties = found.join(members, "city").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
@@ -110,42 +114,54 @@ def _map_tile_pairs(
         .withColumn("tile", F.pmod(F.xxhash64("city"), "tiles"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        .select("region", "low", "high", "tile", "partner", "city", "curve.hours", "curve.means")
+        .select("region", "low", "high", "tile", "city", "curve.hours", "curve.means")
         .groupBy("region", "low", "high")
         .applyInPandas(function, schema)
     )
 
 
-def _compare_curves(curves: pd.DataFrame, min_hours: int) -> pd.DataFrame:
-    """Compare each city with the later cities of its partner tile, over the hours that both have."""
-    curves = curves.sort_values("city")
-    names, tiles, partners = (curves[column].to_numpy() for column in ("city", "tile", "partner"))
-    hours, slots = np.unique(np.concatenate(curves["hours"].tolist()), return_inverse=True)
-    owners = np.repeat(np.arange(len(names)), curves["hours"].map(len))
-    means, known = np.zeros((len(names), len(hours))), np.zeros((len(names), len(hours)), dtype=bool)
-    means[owners, slots], known[owners, slots] = np.concatenate(curves["means"].tolist()), True
-
-    found = []
-    for own, name in enumerate(names):
-        others = own + 1 + np.flatnonzero(tiles[own + 1 :] == partners[own])
-        others = others[(known[own] & known[others]).sum(axis=1) >= max(min_hours, 1)]
-        common = known[own] & known[others]
-        shared = common.sum(axis=1)
-        mine, theirs = means[own] * common, means[others] * common
-        difference = np.abs(mine - theirs).sum(axis=1) / shared
-        mine, theirs = ((side - (side.sum(axis=1) / shared)[:, None]) * common for side in (mine, theirs))
-        variances = np.array([(side**2).sum(axis=1) / shared for side in (mine, theirs)])
-        spread = np.where(variances.min(axis=0) >= MIN_VARIANCE, np.sqrt(variances.prod(axis=0)), np.nan)
-        correlation = (mine * theirs).sum(axis=1) / shared / spread
-        found.append((np.full(len(others), name, dtype=object), names[others], shared, correlation, difference))
-    return pd.DataFrame(dict(zip(_PAIR_COLUMNS, map(np.concatenate, zip(*found)))))
-
-
-def _linked_groups(links: pd.DataFrame) -> pd.DataFrame:
-    """Each linked city with its number of links and the least city that these links connect it to."""
-    codes, names = pd.factorize(np.concatenate([links["city_a"], links["city_b"]]), sort=True)
-    opposite = np.roll(codes, len(links))
-    leaders = np.arange(len(names))
-    while (leaders[codes] != leaders[opposite]).any():
-        np.minimum.at(leaders, codes, leaders[opposite])
-    return pd.DataFrame({"city": names, "leader": names[leaders], "links": np.bincount(codes, minlength=len(names))})
+class _Curves:
+    """The curves of one or two tiles as matrices, with a row per city in name order and a column per hour."""
+
+    def __init__(self, rows: pd.DataFrame):
+        rows = rows.sort_values("city")
+        self.names = rows["city"].to_numpy()
+        self.low, self.high = (np.flatnonzero(rows["tile"] == rows[side]) for side in ("low", "high"))
+        self.is_one_tile = rows["low"].iat[0] == rows["high"].iat[0]
+        hours, columns = np.unique(np.concatenate(rows["hours"].tolist()), return_inverse=True)
+        owners = np.repeat(np.arange(len(rows)), rows["hours"].map(len))
+        self.means = np.full((len(rows), len(hours)), np.nan)
+        self.means[owners, columns] = np.concatenate(rows["means"].tolist())
+
+    def correlate(self, min_hours: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For the pairs that share ``min_hours``: the lesser row, the greater, those hours and the correlation."""
+        known = np.isfinite(self.means).astype(float)
+        # Centring keeps the sums of squares small, so that subtracting them loses few digits.
+        centred = np.nan_to_num(self.means - np.nanmedian(self.means, axis=1, keepdims=True))
+        overlaps = known[self.low] @ known[self.high].T
+        pairs = np.nonzero((np.triu(overlaps, 1) if self.is_one_tile else overlaps) >= max(min_hours, 1))
+
+        def mean_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            return (left[self.low] @ right[self.high].T)[pairs] / overlaps[pairs]
+
+        means = np.array([mean_product(centred, known), mean_product(known, centred)])
+        squares = np.array([mean_product(centred**2, known), mean_product(known, centred**2)])
+        variances = squares - means**2
+        spreads = np.sqrt(np.where(variances >= np.maximum(MIN_VARIANCE, _ROUNDING_NOISE * squares), variances, np.nan))
+        correlation = (mean_product(centred, centred) - means.prod(axis=0)) / spreads.prod(axis=0)
+        a, b = np.sort([self.low[pairs[0]], self.high[pairs[1]]], axis=0)
+        return a, b, overlaps[pairs].astype(int), correlation.clip(-1, 1)
+
+    def distance(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The summed absolute difference of each pair of rows, over the hours that both have."""
+        steps = np.array_split(np.arange(len(a)), 1 + len(a) * self.means.shape[1] // _CELLS_PER_STEP)
+        return np.concatenate([np.nansum(np.abs(self.means[a[step]] - self.means[b[step]]), axis=1) for step in steps])
+
+
+def _linked_groups(names: np.ndarray, a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+    """Each city that has links, with their number and the least city that they connect it to."""
+    ends, opposite = np.concatenate([a, b]), np.concatenate([b, a])
+    leaders, links = np.arange(len(names)), np.bincount(ends, minlength=len(names))
+    while (leaders[a] != leaders[b]).any():
+        np.minimum.at(leaders, ends, leaders[opposite])
+    return pd.DataFrame({"city": names, "leader": names[leaders], "links": links})[links > 0]

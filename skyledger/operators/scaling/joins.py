@@ -39,10 +39,22 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     and ``rows`` don't move. Otherwise both are shuffled, and a busy key's rows are salted over as
     many tasks as their number calls for.
     """
+    return _join_lookup(rows, lookup, keys, how, rows)
+
+
+def join_lookups(rows: DataFrame, *lookups: tuple[DataFrame, Sequence[str]]) -> DataFrame:
+    """A left ``join_lookup`` with each table on its keys, in which finding busy keys repeats no earlier join."""
+    joined = rows
+    for lookup, keys in lookups:
+        joined = _join_lookup(joined, lookup, keys, "left", rows)
+    return joined
+
+
+def _join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, counted: DataFrame) -> DataFrame:
     if _is_small(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
     bucket = F.pmod(F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)), F.lit(_BUCKETS))
-    busy = F.broadcast(_busy_buckets(rows.select(bucket.alias("_bucket"))))
+    busy = F.broadcast(_busy_buckets(counted.select(bucket.alias("_bucket"))))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

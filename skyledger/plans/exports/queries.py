@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import utc_day
 from skyledger.jobs import end_to_end, exports, recovery
+from skyledger.operators import export_lines
 from skyledger.operators.cleaning import count_on_both_sides
 from skyledger.schemas import API_RESPONSES, RAW_WEATHER
 from skyledger.sources import csv_files
@@ -41,6 +42,11 @@ def read_exported_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery.read_exported_csv(read_spread(spark, data_dir, "export_lines"), new_folder(spark, "quarantine"))
 
 
+def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each file of an earlier export before trusting it for a restore."""
+    return export_lines.export_file_audit(export_lines.parse_export_lines(read_spread(spark, data_dir, "export_lines")))
+
+
 def restore_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge an earlier export into the history, and count each processing day's rows before and after."""
     root = new_folder(spark, "restore")

@@ -22,6 +22,17 @@ def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.poll_outages(read_spread(spark, data_dir, "api_responses"))
 
 
+def api_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's requests against the API's rate limit."""
+    return monitoring.api_quota_usage(read_table(spark, data_dir, "api_responses"))
+
+
+def feed_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each hour's fetches got on their way from the API to the landing table."""
+    responses, messages = read_spread(spark, data_dir, "api_responses"), read_spread(spark, data_dir, "topic_messages")
+    return monitoring.feed_funnel(responses, messages, read_table(spark, data_dir, "raw_weather"))
+
+
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and types that producers send or leave out, and since when."""
     return monitoring.schema_drift_report(read_spread(spark, data_dir, "topic_messages"))

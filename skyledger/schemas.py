@@ -1,4 +1,4 @@
-"""The declared shape of everything that is read or stored. No schema is ever inferred."""
+"""The declared shape of the feed's tables. None of them is ever inferred from the data."""
 
 from pyspark.sql.types import (
     ArrayType,

@@ -1,5 +1,6 @@
 """The Spark session that the command line runs jobs in."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,10 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_PARTITION = 64 * 2**20
+_MOST_PARTITIONS = 200_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, spark-submit decides where it runs.
@@ -25,3 +30,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """
     builder = SparkSession.builder.appName("skyledger").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Give shuffles enough partitions for an input, unless the session names their number.
+
+    Adaptive execution merges partitions that turn out small, but it doesn't split those of an aggregation.
+    """
+    if spark.conf.get(_PARTITIONS, None) is None:
+        needed = min(math.ceil(input_bytes / _INPUT_BYTES_PER_PARTITION), _MOST_PARTITIONS)
+        spark.conf.set(_PARTITIONS, max(needed, 2 * spark.sparkContext.defaultParallelism))

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.times import add_seconds
-from skyledger.operators.messages import REJECT_REASONS, accepted_messages, decode_messages
+from skyledger.operators.messages import REJECT_REASONS, accepted_messages, decode_messages, stamp_processing
 from skyledger.operators.series import placed_readings
 from skyledger.operators.summaries import MAX_CLOCK_LEAD_SECONDS
 from skyledger.operators.views import city_and_hour, leaderboard, temperature_figures, temperature_totals
 from skyledger.schemas import DOUBLE, LONG, OBSERVATION, POSITION, READING, TEXT, TIMESTAMP, record
-from skyledger.sources.tables import KeyedTable, StreamedTable
-from skyledger.streaming.runner import Progress, advance_state, write_files, write_loads, write_upserts
+from skyledger.sources.tables import AppendTable, KeyedTable
+from skyledger.streaming.runner import Progress, advance_state, write_changes, write_loads
 from skyledger.workspace import cached
 
 _TEMPERATURES = record(readings=LONG, avg_temp=DOUBLE, min_temp=DOUBLE, max_temp=DOUBLE)
@@ -35,20 +35,24 @@ def stream_hourly_trend(messages: DataFrame, table: KeyedTable, progress: Progre
     """Maintain each city's hourly figures straight from the topic. A late message updates its own hour."""
     hours = accepted_messages(decode_messages(messages)).groupBy(*city_and_hour())
     figures = hours.agg(F.count("*").alias("readings"), *temperature_figures(), F.avg("humidity").alias("avg_humidity"))
-    return write_upserts(figures, table, progress)
+    return write_changes(figures, table.upsert, progress)
 
 
-def readings_table(spark: SparkSession, path: str) -> StreamedTable:
+def readings_table(spark: SparkSession, path: str) -> AppendTable:
     """The table that ``stream_new_measurements`` fills."""
-    return StreamedTable(spark, path, READING)
+    return AppendTable(spark, path, READING)
 
 
-def stream_new_measurements(messages: DataFrame, table: StreamedTable, progress: Progress) -> StreamingQuery:
-    """Append each station reading when it is first seen, and drop its repeats however late they come."""
-    # State compares bytes, to which -0.0 and 0.0 differ. Adding zero makes them one value.
-    columns = [(F.col(f.name) + 0.0).alias(f.name) if f.dataType == DOUBLE else f.name for f in READING]
-    readings = placed_readings(accepted_messages(decode_messages(messages))).select(*columns)
-    return write_files(readings.dropDuplicates(), table, progress)
+def stream_new_measurements(messages: DataFrame, table: AppendTable, progress: Progress) -> StreamingQuery:
+    """Append each station reading when it is first seen, and drop its repeats however late they come.
+
+    ``dropDuplicates`` would send every copy of a much-polled reading to one task. An aggregation merges
+    copies before the shuffle, and a reading is new if all its sightings carry the time of a single batch.
+    """
+    readings = stamp_processing(placed_readings(accepted_messages(decode_messages(messages))))
+    is_new = F.min("processing_timestamp") == F.max("processing_timestamp")
+    sighted = readings.groupBy(*READING.names).agg(is_new.alias("is_new"))
+    return write_changes(sighted.where("is_new"), table.append, progress)
 
 
 def conditions_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -61,7 +65,8 @@ def stream_current_conditions(messages: DataFrame, table: KeyedTable, progress:
     believable = F.col("api_timestamp") <= add_seconds(F.col("broker_timestamp"), MAX_CLOCK_LEAD_SECONDS)
     candidates = placed_readings(accepted_messages(decode_messages(messages))).where(believable)
     newest = F.max_by(F.struct(*OBSERVATION.names), F.struct("api_timestamp", "broker_timestamp", *POSITION.names))
-    return write_upserts(candidates.groupBy("city").agg(newest.alias("newest")).select("newest.*"), table, progress)
+    current = candidates.groupBy("city").agg(newest.alias("newest")).select("newest.*")
+    return write_changes(current, table.upsert, progress)
 
 
 def leaderboard_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -97,4 +102,4 @@ def stream_reject_rates(
         *(F.count_if(reason == name).alias(name) for name in REJECT_REASONS),
         (F.count(reason) * 100.0 / F.count("*")).alias("reject_pct"),
     )
-    return write_upserts(rates.withColumn("window_start", F.col("window.start")), table, progress)
+    return write_changes(rates.withColumn("window_start", F.col("window.start")), table.upsert, progress)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skyledger.sources.tables import KeyedTable, StreamedTable
+from skyledger.sources.tables import StreamedTable
 
 _QUERY_ID = "sql.streaming.queryId"
 
@@ -66,14 +66,17 @@ def write_loads(
     return _start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(write_batch), progress)
 
 
-def write_upserts(aggregated: DataFrame, table: KeyedTable, progress: Progress) -> StreamingQuery:
-    """After each batch, upsert the groups of a streaming aggregation that changed."""
+def write_changes(aggregated: DataFrame, write: Callable[[DataFrame, str], bool], progress: Progress) -> StreamingQuery:
+    """After each batch, ``write`` the groups of a streaming aggregation that it touched.
 
-    def upsert(changed: DataFrame, load_id: str) -> None:
-        if not table.upsert(changed, load_id):
+    ``write`` is a table's ``append`` or ``upsert``, which returns False for a load that is already stored.
+    """
+
+    def write_once(changed: DataFrame, load_id: str) -> None:
+        if not write(changed, load_id):
             advance_state(changed)
 
-    return write_loads(aggregated, upsert, progress, "update")
+    return write_loads(aggregated, write_once, progress, "update")
 
 
 def write_files(stream: DataFrame, table: StreamedTable, progress: Progress) -> StreamingQuery:

@@ -1,9 +1,10 @@
-"""Working storage lies where the cluster says."""
+"""Working storage lies where the cluster says, and shuffles fit the input."""
 
 from types import SimpleNamespace
 
 import pytest
 
+from skyledger.session import size_shuffles
 from skyledger.workspace import materialize, new_folder, shared_folder, side_by_side
 
 
@@ -32,3 +33,13 @@ def test_steps_side_by_side_keep_their_order_and_their_errors(spark):
     assert side_by_side(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda number: 1 / number, [1, 0])
+
+
+@pytest.mark.parametrize("named, partitions", [(None, 16_384), ("12", 12)])
+def test_shuffles_grow_with_the_input_unless_their_size_is_named(spark, named, partitions):
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.unset(setting)
+    if named:
+        session.conf.set(setting, named)
+    size_shuffles(session, 2**40)
+    assert int(session.conf.get(setting)) == partitions
