@@ -1,6 +1,9 @@
 """The commands that query and export the landing table, or derive tables from it."""
 
+import inspect
 from argparse import Namespace
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,16 @@ from skyledger.plans.catalog import named_queries
 from skyledger.session import size_shuffles
 from skyledger.sources.folders import Folder
 
+_PARAMETER_PARSERS = {
+    str: str,
+    int: int,
+    int | None: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    Sequence[int]: lambda text: [int(number) for number in text.split(",")],
+}
+
 
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export the landing table and its five views as CSV."""
@@ -27,8 +40,14 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a data folder."""
+    query = named_queries()[args.name]
+    _, _, *optional = inspect.signature(query).parameters.values()
+    parsers = {parameter.name: _PARAMETER_PARSERS[parameter.annotation] for parameter in optional}
+    given = {name: text for name, _, text in (assignment.partition("=") for assignment in args.set)}
+    if not given.keys() <= parsers.keys():
+        raise SystemExit(f"{args.name} takes {', '.join(parsers) or 'no parameters'}")
     size_shuffles(spark, Folder(spark, args.data).size_in_bytes())
-    return named_queries()[args.name](spark, args.data)
+    return query(spark, args.data, **{name: parsers[name](text) for name, text in given.items()})
 
 
 def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -54,7 +73,7 @@ def _curate(spark: SparkSession, args: Namespace) -> DataFrame:
 COMMANDS = (
     Command("export", _export, "--zone --target", "--max-rows"),
     Command("sql", _sql, "--zone --statement", "--output"),
-    Command("query", _query, "--data", "--output", choices=list(named_queries())),
+    Command("query", _query, "--data", "--set --output", choices=list(named_queries())),
     Command("compact", _compact, "--zone --target", "--day"),
     Command("upsert-trend", _upsert_trend, "--zone --target --day", "--output"),
     Command("curate", _curate, "--zone --cities --target"),

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from skyledger.cli.options import Command, existing_zone, progress_of
 from skyledger.jobs import end_to_end, loading, recovery
-from skyledger.schemas import EXPORT_LINES, OFFSET_COMMITS
+from skyledger.schemas import EXPORT_LINES, OFFSET_COMMITS, RAW_WEATHER
+from skyledger.sources.csv_files import read_csv
 from skyledger.sources.landing import LandingZone, create_raw_table
 from skyledger.sources.response_files import scan_responses
 from skyledger.sources.topics import open_topic
@@ -49,7 +50,7 @@ def _status(spark: SparkSession, args: Namespace) -> DataFrame:
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Insert the topic's observations that the landing table lacks."""
     messages, table = open_topic(spark, args.topic).read_messages(), existing_zone(spark, args).raw
-    return recovery.backfill_merge(messages, table, naive_tz=args.producer_zone).agg(F.count("*").alias("inserted"))
+    return _counted(recovery.backfill_merge(messages, table, naive_tz=args.producer_zone))
 
 
 def _redrive(spark: SparkSession, args: Namespace) -> None:
@@ -58,9 +59,19 @@ def _redrive(spark: SparkSession, args: Namespace) -> None:
 
 
 def _restore(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Insert the rows of an earlier export that the landing table lacks."""
+    """Insert the rows of a CSV export that the landing table lacks."""
+    exported, table = read_csv(spark, args.csv, RAW_WEATHER), LandingZone.at(spark, args.zone).raw
+    return _counted(recovery.restore_rows(exported, table))
+
+
+def _salvage(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Restore from the lines of a damaged export, and quarantine those that can't be read."""
     lines, table = spark.read.schema(EXPORT_LINES).parquet(args.lines), LandingZone.at(spark, args.zone).raw
-    return recovery.restore_from_export(lines, table, args.quarantine).agg(F.count("*").alias("inserted"))
+    return _counted(recovery.restore_from_export(lines, table, args.quarantine))
+
+
+def _counted(inserted: DataFrame) -> DataFrame:
+    return inserted.agg(F.count("*").alias("inserted"))
 
 
 def _run_all(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -84,5 +95,6 @@ COMMANDS = (
     Command("status", _status, "--zone", "--output"),
     Command("backfill", _backfill, "--topic --zone", "--producer-zone"),
     Command("redrive", _redrive, "--zone", "--producer-zone"),
-    Command("restore", _restore, "--lines --zone --quarantine"),
+    Command("restore", _restore, "--csv --zone"),
+    Command("salvage", _salvage, "--lines --zone --quarantine"),
 )

@@ -22,10 +22,12 @@ OPTIONS = {
     "--progress": {"help": "folder in which the stream saves its position and state"},
     "--target": {"help": "folder of the job's output"},
     "--failures": {"help": "folder of the table of failed polls"},
+    "--csv": {"help": "folder of an intact CSV export of the landing table"},
     "--lines": {"help": "Parquet table of an export's lines"},
     "--quarantine": {"help": "folder for the damaged lines"},
     "--cities": {"help": "Parquet table of the cities to poll"},
     "--data": {"help": "folder that holds the tables as <name>.parquet"},
+    "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the query"},
     "--model": {"help": "folder of the saved model; training needs a new one"},
     "--statement": {"help": "SQL over raw_weather and the five views"},
     "--output": {"help": "new folder for the whole result as Parquet; without it, the first rows are shown"},

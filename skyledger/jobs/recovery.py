@@ -55,8 +55,12 @@ def read_exported_csv(lines: DataFrame, quarantine_path: str) -> DataFrame:
 
 
 def restore_from_export(lines: DataFrame, table: AppendTable, quarantine_path: str) -> DataFrame:
-    """Insert once each good exported row that the table lacks, and return the inserted rows, read back."""
-    exported = read_exported_csv(lines, quarantine_path)
+    """Restore the good lines of an export that may be damaged, and return the inserted rows, read back."""
+    return restore_rows(read_exported_csv(lines, quarantine_path), table)
+
+
+def restore_rows(exported: DataFrame, table: AppendTable) -> DataFrame:
+    """Insert once each exported row that the table lacks, and return the inserted rows, read back."""
     return _insert(missing_rows(exported, table.read(), RAW_WEATHER.names, "processing_timestamp"), table, "restore")
 
 

@@ -22,6 +22,9 @@ _NEARBY_HOURS = [-2, -1, 1, 2]
 # Smaller shares count as this one and are not stored, which keeps a profile to a hundred entries at most.
 _LEAST_SHARE = 0.01
 
+# A thinner profile mostly repeats the very readings it is rated on, and training would trust it far too much.
+_MIN_SIGHTINGS = 50
+
 # The largest table comes first, so that rows are still narrow if they have to be shuffled.
 _LOOKUP_KEYS = {"hours": ["city", "clock"], "cities": ["city"], "cells": ["cell"]}
 
@@ -40,7 +43,7 @@ def _with_keys(rows: DataFrame) -> DataFrame:
 
 
 def _label_counts(sightings: DataFrame, *keys: str) -> DataFrame:
-    return sightings.groupBy(*keys, "weather_main").agg(F.sum("count").alias("count"))
+    return sightings.groupBy(*keys, "weather_main").agg(F.sum("count").alias("count"), F.count("*").alias("sightings"))
 
 
 def _commonest() -> Column:
@@ -51,7 +54,7 @@ def _profiles(sightings: DataFrame, key: str, name: str) -> DataFrame:
     shares, share = share_of_group(_label_counts(sightings, key), "count", [key]), F.col("percentage") / 100
     entry = F.when(share > _LEAST_SHARE, F.struct("weather_main", share))
     profile = F.struct(_commonest(), F.map_from_entries(F.collect_list(entry)).alias("shares"))
-    return shares.groupBy(key).agg(profile.alias(name))
+    return shares.groupBy(key).agg(F.when(F.sum("sightings") >= _MIN_SIGHTINGS, profile).alias(name))
 
 
 def _neighbours(sightings: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import seconds_between
@@ -31,13 +31,35 @@ def find_runs(
     twice. Only the first and last run of a slice can continue in another, and a group's task stitches two
     rows per slice at most. ``keep`` is a condition on finished runs, which is applied as early as possible.
     """
-    in_order = Window.partitionBy(*by, "slice").orderBy(time, *then_by)
+    in_slice = Window.partitionBy(*by, "slice").orderBy(time, *then_by)
+    runs_of_one = with_even_slices(rows, *by, time, *then_by).withColumns(
+        {
+            "ended_at": F.col(time),
+            "length": F.lit(1),
+            "next_at": F.lit(None).cast("timestamp"),
+            "next_value": F.lit(None).cast(rows.schema[value].dataType),
+        }
+    )
+    wanted = F.lit(True) if keep is None else keep
+    is_inner = F.col("_inner")
+    within_slices = _merge_runs(runs_of_one, in_slice, time, value, max_gap_seconds).where(~is_inner | wanted)
+    # Runs at the edge of a slice move to the null slice, where they meet; the others stay apart.
+    regrouped = within_slices.withColumn("slice", F.when(is_inner, F.col("slice")))
+    return _merge_runs(regrouped, in_slice, time, value, max_gap_seconds).where(wanted).drop("slice", "_inner")
+
+
+def _merge_runs(runs: DataFrame, order: WindowSpec, time: str, value: str, max_gap_seconds: float | None) -> DataFrame:
+    """Merge the neighbours in ``order`` that continue each other. A run that has a ``next_value`` is already finished.
+
+    Only the pieces that open or close a merged run are kept, and the first takes its end from the second.
+    ``_inner`` marks the results that have a neighbour on both sides, and so can't grow any further.
+    """
 
     def previous(name: str) -> Column:
-        return F.lag(name).over(in_order)
+        return F.lag(name).over(order)
 
     def following(name: str) -> Column:
-        return F.lead(name).over(in_order)
+        return F.lead(name).over(order)
 
     def breaks(earlier: Callable[[str], Column], later: Callable[[str], Column]) -> Column:
         continues = (earlier(value) == later(value)) & earlier("next_value").isNull()
@@ -45,43 +67,28 @@ def find_runs(
             continues &= seconds_between(earlier("ended_at"), later(time)) <= max_gap_seconds
         return ~continues.eqNullSafe(True)
 
-    def merged(pieces: DataFrame) -> DataFrame:
-        end = F.struct(
-            "ended_at",
-            F.sum("length").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("rows_so_far"),
-            F.coalesce("next_at", following(time)).alias("next_at"),
-            F.coalesce("next_value", following(value)).alias("next_value"),
-        )
-        marks = {"_opens": breaks(previous, F.col), "_closes": breaks(F.col, following), "_end": end}
-        rows_before = F.col("_end.rows_so_far") - F.col("length")
-        return (
-            pieces.withColumns(marks)
-            .where(F.col("_opens") | F.col("_closes"))
-            .withColumn("_last", F.when(F.col("_closes"), F.col("_end")).otherwise(following("_end")))
-            .where("_opens")
-            .select(
-                *rows.columns,
-                "slice",
-                "_last.ended_at",
-                (F.col("_last.rows_so_far") - rows_before).alias("length"),
-                "_last.next_at",
-                "_last.next_value",
-                ((rows_before > 0) & F.col("_last.next_value").isNotNull()).alias("_inner"),
-            )
-        )
-
-    single_rows = with_even_slices(rows, *by, time, *then_by).withColumns(
-        {
-            "ended_at": F.col(time),
-            "length": F.lit(1),
-            "next_at": F.lit(None).cast("timestamp"),
-            "next_value": F.lit(None).cast(rows.schema[value].dataType),
-        }
+    own_end = F.struct(
+        "ended_at",
+        F.sum("length").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("rows_so_far"),
+        F.coalesce("next_at", following(time)).alias("next_at"),
+        F.coalesce("next_value", following(value)).alias("next_value"),
+    )
+    rows_before = F.col("_own_end.rows_so_far") - F.col("length")
+    merged = {
+        "ended_at": F.col("_end.ended_at"),
+        "length": F.col("_end.rows_so_far") - rows_before,
+        "next_at": F.col("_end.next_at"),
+        "next_value": F.col("_end.next_value"),
+        "_inner": (rows_before > 0) & F.col("_end.next_value").isNotNull(),
+    }
+    return (
+        runs.withColumns({"_opens": breaks(previous, F.col), "_closes": breaks(F.col, following), "_own_end": own_end})
+        .where(F.col("_opens") | F.col("_closes"))
+        .withColumn("_end", F.when(F.col("_closes"), F.col("_own_end")).otherwise(following("_own_end")))
+        .where("_opens")
+        .withColumns(merged)
+        .drop("_opens", "_closes", "_own_end", "_end")
     )
-    wanted, is_inner = F.lit(True) if keep is None else keep, F.col("_inner")
-    # Runs at the edge of a slice move to the null slice, where they meet; the others stay apart.
-    regrouped = merged(single_rows).where(~is_inner | wanted).withColumn("slice", F.when(is_inner, F.col("slice")))
-    return merged(regrouped).where(wanted).drop("slice", "_inner")
 
 
 def find_pauses(rows: DataFrame, by: Sequence[str], time: str) -> DataFrame:

@@ -7,8 +7,6 @@ A city has at most one hourly mean per clock hour, so a window over a city's hou
 many rows it has. Its measurements have no such limit, and are only ever ordered within slices.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,11 +15,6 @@ from skyledger.functions.times import HOUR, MICROS_PER_SECOND, add_seconds, epoc
 from skyledger.operators.scaling.partitioning import with_even_slices
 from skyledger.operators.views import city_and_hour
 
-# Within an era, weights are scaled up by at most 2 to this power, which a double holds with room to spare.
-# Whatever is more than an era old has faded by that factor, and so is sixty digits below a double's precision.
-_HALF_LIVES_PER_ERA = 256
-_SLICES_PER_ERA = 128
-
 
 def placed_readings(raw: DataFrame) -> DataFrame:
     """The rows that say where and when they were measured."""
@@ -138,58 +131,3 @@ def time_weighted_temperature(raw: DataFrame, max_hold_seconds: int = HOUR) -> D
             F.try_divide(F.sum(F.col("held_sum") + F.col("bridge") * F.col("last_temp")), covered).alias("time_mean"),
         )
     )
-
-
-def smoothed_temperature(raw: DataFrame, half_life_hours: float = 1.0) -> DataFrame:
-    """Smooth each city's measurements with a memory that halves every ``half_life_hours``.
-
-    Each value is ``w * previous + (1 - w) * temperature``, where ``w`` is what the time since the
-    previous measurement leaves of the memory. Unrolled, that is a sum of the shares ``(1 - w) *
-    temperature``, each faded by its age. So every slice of two half-lives is summed on its own, and
-    what it inherits from earlier ones is found in a pass over one row per slice.
-    """
-    if half_life_hours <= 0:
-        raise ValueError("half_life_hours must be positive")
-    half_life = half_life_hours * HOUR * MICROS_PER_SECOND
-    slice_length = math.ceil(half_life * _HALF_LIVES_PER_ERA / _SLICES_PER_ERA)
-    era_length = slice_length * _SLICES_PER_ERA
-
-    def left_after(micros: Column) -> Column:
-        return F.pow(0.5, micros / half_life)
-
-    def share(temperature: str, at: str, previous_at: Column) -> Column:
-        """A measurement's share, scaled to the start of its era."""
-        memory = F.zeroifnull(left_after(F.col(at) - previous_at))
-        return (1 - memory) * F.col(temperature) / left_after(F.col(at) - F.col("era"))
-
-    at = F.unix_micros("api_timestamp")
-    starts = {"slice": at - F.pmod(at, F.lit(slice_length)), "era": at - F.pmod(at, F.lit(era_length))}
-    in_slice = Window.partitionBy("city", "era", "slice").orderBy("at")
-    before = F.lag("at").over(in_slice)
-    shares = (
-        measurements(raw)
-        .withColumns({"at": at, **starts})
-        .withColumn("share", F.when(before.isNotNull(), share("temperature", "at", before)).otherwise(0.0))
-    )
-    # The first measurement of a slice gets its share here, where the slice before it is in sight.
-    by_slice, by_era = Window.partitionBy("city").orderBy("slice"), Window.partitionBy("city").orderBy("era")
-    earlier_in_era = Window.partitionBy("city", "era").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    whole_slices = F.sum(F.col("opening") + F.col("rest"))
-    last_era = F.zeroifnull(whole_slices.over(by_era.rangeBetween(-era_length, -1))) * left_after(F.lit(era_length))
-    inherited = (
-        shares.groupBy("city", "era", "slice")
-        .agg(
-            F.min_by("temperature", "at").alias("first_temp"),
-            F.min("at").alias("first_at"),
-            F.max("at").alias("last_at"),
-            F.sum("share").alias("rest"),
-        )
-        .withColumn("opening", share("first_temp", "first_at", F.lag("last_at").over(by_slice)))
-        .withColumn("inherited", F.col("opening") + F.zeroifnull(whole_slices.over(earlier_in_era)) + last_era)
-    )
-    smoothed = (F.col("inherited") + F.col("own")) * left_after(F.col("at") - F.col("era"))
-    return (
-        shares.withColumn("own", F.sum("share").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
-        .join(inherited, ["city", "era", "slice"], "left")
-        .select("city", "api_timestamp", "temperature", smoothed.alias("smoothed"))
-    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import conditions, coverage, daily_cycle, exposure, local_time, regions, series
+from skyledger.operators import conditions, coverage, daily_cycle, exposure, local_time, regions, series, smoothing
 from skyledger.sources.dataset import read_table
 
 
@@ -42,7 +42,7 @@ def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothed_temperature(spark: SparkSession, data_dir: str, half_life_hours: float = 1.0) -> DataFrame:
     """Each city's measurements, smoothed with a memory that fades by time."""
-    return series.smoothed_temperature(read_table(spark, data_dir, "raw_weather"), half_life_hours)
+    return smoothing.smoothed_temperature(read_table(spark, data_dir, "raw_weather"), half_life_hours)
 
 
 def daily_cycle_model(spark: SparkSession, data_dir: str) -> DataFrame:

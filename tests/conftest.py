@@ -65,12 +65,6 @@ def either_spark(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture(scope="session")
-def sample_dir():
-    """A data folder of realistic content."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
-
-
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """A small data folder that is full of ties, borders and broken input."""

@@ -1,12 +1,15 @@
 """The commands, chained as an operator would chain them."""
 
+from pathlib import Path
+
 import pytest
 
 from skyledger.cli import COMMANDS, main
+from skyledger.plans.catalog import named_queries
 from skyledger.sources.dataset import read_table, table_path
 from skyledger.sources.response_files import land_responses
 from skyledger.sources.topics import open_topic
-from tests.support import rows_of, values_of
+from tests.support import assert_same_rows, rows_of, values_of
 
 
 def run(command, *names, **options):
@@ -46,19 +49,25 @@ def test_loaded_rows_are_in_the_catalog_the_ledger_and_the_views(spark, site, re
     assert values_of(result_of("sql", zone=site["zone"], statement=statement), "total") == [stored]
 
 
-def test_derived_tables_and_exports(spark, site, awkward_dir, tmp_path, result_of):
+def test_a_lost_table_is_restored_from_its_export(spark, site, tmp_path, result_of):
+    run("export", zone=site["zone"], target=tmp_path / "exports")
+    run("restore", csv=tmp_path / "exports" / "raw_weather", zone=tmp_path / "zone")
+    assert len({path.parent for path in tmp_path.glob("exports/*/*.csv")}) == 6
+    restored = result_of("sql", zone=tmp_path / "zone", statement="SELECT * FROM raw_weather")
+    assert_same_rows(rows_of(restored), rows_of(spark.table("site_weather").distinct()))
+
+
+def test_derived_tables(spark, site, awkward_dir, tmp_path, result_of):
     zone, [stamp] = site["zone"], set(values_of(spark.table("site_weather"), "processing_timestamp"))
-    run("export", zone=zone, target=tmp_path / "exports")
     run("compact", zone=zone, target=tmp_path / "days", day="2025-10-24")
     run("curate", zone=zone, target=tmp_path / "curated", cities=table_path(awkward_dir, "cities"))
     trend = result_of("upsert-trend", zone=zone, target=tmp_path / "trend", day=stamp.date())
-    assert len({path.parent for path in tmp_path.glob("exports/*/*.csv")}) == 6
     assert [path.name for path in tmp_path.glob("days/day=*")] == ["day=2025-10-24"]
     assert (tmp_path / "curated" / "measurements").is_dir()
     assert sum(values_of(trend, "readings")) == spark.table("site_weather").count()
 
 
-def test_a_dump_is_appended_redriven_backfilled_and_restored(awkward_dir, tmp_path, result_of):
+def test_a_dump_is_appended_redriven_backfilled_and_salvaged(awkward_dir, tmp_path, result_of):
     def stored():
         return rows_of(result_of("sql", zone=zone, statement="SELECT count(*) AS n FROM raw_weather"))[0]["n"]
 
@@ -69,7 +78,7 @@ def test_a_dump_is_appended_redriven_backfilled_and_restored(awkward_dir, tmp_pa
     assert stored() == appended
     run("redrive", zone=zone)
     redriven = stored()
-    run("restore", lines=table_path(awkward_dir, "export_lines"), zone=zone, quarantine=tmp_path / "quarantine")
+    run("salvage", lines=table_path(awkward_dir, "export_lines"), zone=zone, quarantine=tmp_path / "quarantine")
     assert appended < redriven < stored()
 
 
@@ -91,8 +100,19 @@ def test_a_model_is_trained_and_applied(spark, site, tmp_path, result_of):
     assert predicted.dropna(subset="predicted_humidity").count() == spark.table("site_weather").count()
 
 
-def test_a_ready_made_query_is_run_by_name(awkward_dir, result_of):
-    assert result_of("query", "latest_ingested", data=awkward_dir).count() == 10
+def test_a_ready_made_query_takes_its_parameters(awkward_dir, result_of):
+    period = ("--set=start=2036-01-01T00:00Z", "--set=end=2037-01-01T00:00Z")
+    assert values_of(result_of("query", "ranking_for_period", *period, data=awkward_dir), "readings") == [1]
+    with pytest.raises(SystemExit, match="takes start, end"):
+        run("query", "ranking_for_period", "--set=from=2036-01-01", data=awkward_dir)
+
+
+def test_every_query_is_documented_and_names_its_parameters(spark):
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name in named_queries():
+        assert f"`{name}`" in guide
+        with pytest.raises(SystemExit, match=f"{name} takes"):
+            run("query", name, "--set=unknown=1", data="unused")
 
 
 def test_a_mistyped_zone_does_not_replace_good_exports(spark, tmp_path):

@@ -1,7 +1,9 @@
 """The models beat their baselines on held-out rows, can't see those rows' answers, and work from their files."""
 
+import os
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 from statistics import fmean
 
 import numpy as np
@@ -23,19 +25,43 @@ from skyledger.plans.learning import queries
 from skyledger.plans.learning.queries import TEST_FROM
 from skyledger.schemas import CITIES
 from skyledger.sources.dataset import read_table
-from tests.support import assert_same_rows, at, frame, grouped, hour_of, reading, rows_of, stored_rows, values_of
+from tests.awkward_feed import awkward_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    grouped,
+    hour_of,
+    reading,
+    rows_of,
+    stored_rows,
+    values_of,
+    write_data_folder,
+)
 
 MODEL_QUERIES = [name for name, query in named_queries().items() if query.__module__ == queries.__name__]
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "spells"])
+def folder(request, tmp_path_factory):
+    """A realistic data folder, and the awkward feed with spells of weather in place of most random conditions."""
+    if request.param != "spells":
+        return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    tables = awkward_tables()
+    for number, row in enumerate(tables["raw_weather"]):
+        if row["api_timestamp"] and number % 5:
+            row["weather_main"] = ("Clouds", "Rain", "Clear")[int(row["api_timestamp"].timestamp()) // 25_000 % 3]
+    return write_data_folder(tmp_path_factory.mktemp("spells"), tables)
+
+
 @pytest.fixture(scope="module")
-def rows(sample_dir):
-    return stored_rows(sample_dir, "raw_weather")
+def rows(folder):
+    return stored_rows(folder, "raw_weather")
 
 
 @pytest.fixture
-def raw(spark, sample_dir):
-    return read_table(spark, sample_dir, "raw_weather")
+def raw(spark, folder):
+    return read_table(spark, folder, "raw_weather")
 
 
 @pytest.fixture
@@ -66,8 +92,8 @@ def split(rows, target, is_known):
     return training, others
 
 
-def assert_reported(spark, folder, model, baseline):
-    [report] = rows_of(spark.read.parquet(str(folder / "evaluation")))
+def assert_reported(spark, saved, model, baseline):
+    [report] = rows_of(spark.read.parquet(str(saved / "evaluation")))
     assert (report["model"], report["baseline"]) == pytest.approx((model, baseline))
 
 
@@ -118,6 +144,12 @@ def test_named_conditions_beat_the_commonest(spark, raw, rows, tmp_path):
     assert_reported(spark, tmp_path, model, baseline)
 
 
+def test_random_conditions_are_named_about_as_well_as_by_the_commonest(spark, awkward, tmp_path):
+    condition_classifier.classify_condition(awkward, str(tmp_path))
+    [report] = rows_of(spark.read.parquet(str(tmp_path / "evaluation")))
+    assert report["model"] >= report["baseline"] - 0.03
+
+
 @pytest.mark.parametrize(
     "forecast, hours_ahead, guess",
     [(temperature_forecast.forecast_temperature, 3, "predicted"), (rain_forecast.forecast_rain, 1, "probability")],
@@ -200,6 +232,16 @@ def test_faults_of_one_station_are_flagged_in_later_data_but_a_regional_front_is
     assert flagged == [("a", "temperature"), ("b", "humidity"), ("c", "wind_speed")]
 
 
+def test_every_distinct_reading_gets_a_fault_score(spark, folder, rows):
+    fields = ("city", "api_timestamp", *sensor_faults.SENSORS)
+    found = rows_of(queries.sensor_fault_scores(spark, folder))
+    placed = (row for row in rows if row["city"] is not None and row["api_timestamp"])
+    polls = Counter(tuple(row[name] for name in fields) for row in placed)
+    assert {tuple(row[name] for name in fields): row["polls"] for row in found} == polls
+    assert all(0 <= row["fault_score"] < np.inf for row in found)
+    assert all(row["likely_fault"] for row in found if row["temperature"] > 200)
+
+
 @pytest.mark.parametrize("name", MODEL_QUERIES)
 def test_a_model_of_no_rows_gives_no_rows(spark, empty_dir, name):
     assert rows_of(named_queries()[name](spark, empty_dir)) == []

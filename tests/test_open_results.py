@@ -1,14 +1,16 @@
 """Queries whose rows SQL cannot fix, such as estimates and samples, against brute force."""
 
+import json
 from bisect import bisect_left, bisect_right
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from skyledger.operators import estimates, scatter
 from skyledger.plans.catalog import check_statements, named_queries
+from skyledger.schemas import OBSERVATION
 from skyledger.sources.dataset import read_table
-from tests.support import grouped, hour_of, rows_of, run_sql, stored_rows, values_of
+from tests.support import assert_same_rows, grouped, hour_of, rows_of, run_sql, stored_rows, values_of
 
 
 @pytest.fixture(scope="session")
@@ -115,3 +117,14 @@ def test_compaction_keeps_each_distinct_row_of_each_day(spark, data_dir, raw):
         day: (len(rows), len({tuple(row.values()) for row in rows}), len({row["city"] for row in rows} - {None}))
         for day, rows in days.items()
     }
+
+
+def test_replayed_messages_are_plain_json_and_decode_to_their_rows(spark, data_dir, raw):
+    def on_the_wire(value):
+        return value.isoformat(timespec="microseconds") if isinstance(value, datetime) else value
+
+    found = rows_of(named_queries()["encode_messages"](spark, data_dir))
+    for row in found:
+        members = json.loads(row.pop("value"))
+        assert list(members.items()) == [(name, on_the_wire(value)) for name, value in row.items()]
+    assert_same_rows(found, [{name: row[name] for name in OBSERVATION.names} for row in raw])

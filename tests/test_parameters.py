@@ -2,7 +2,7 @@
 
 import pytest
 
-from skyledger.operators import conditions, offsets, regions, series
+from skyledger.operators import conditions, offsets, regions, smoothing
 from skyledger.plans.catalog import check_statements
 from skyledger.sources.dataset import read_table
 from tests.support import assert_matches_sql, assert_same_rows, at, frame, grouped, reading, rows_of, values_of
@@ -24,7 +24,7 @@ def test_a_backlog_of_many_blocks(spark, data_dir):
 
 @pytest.mark.parametrize("half_life_hours", [0.001, 0.05, 500])
 def test_smoothing_equals_the_recurrence_for_any_half_life(spark, awkward_dir, half_life_hours):
-    found = rows_of(series.smoothed_temperature(read_table(spark, awkward_dir, "raw_weather"), half_life_hours))
+    found = rows_of(smoothing.smoothed_temperature(read_table(spark, awkward_dir, "raw_weather"), half_life_hours))
     expected = []
     for rows in grouped(found, lambda row: row["city"]).values():
         smoothed, previous = 0.0, None
