@@ -51,6 +51,7 @@ def daily_sketches(raw: DataFrame) -> DataFrame:
 
 def distinct_by_day(sketches: DataFrame) -> DataFrame:
     """From ``daily_sketches``, each day's estimated distinct measurements and cities, and the measurements to date."""
+    # One task sees all rows here, but there is just one per day, however large the table is.
     to_date = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return sketches.select(
         "day",

@@ -37,7 +37,8 @@ def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def _publish(rows: DataFrame, table: Folder, name: str, audit: Audit | None = None) -> None:
     staged = table.new_staging_folder()
-    rows.write.parquet(staged.path)
+    # The rename says that the load is complete, so a _SUCCESS file would only be one more small file.
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(staged.path)
     if audit:
         audit(rows.sparkSession.read.schema(rows.schema).parquet(f"{staged.path}/*.parquet"))
     staged.rename_to(table / name)
