@@ -44,7 +44,7 @@ def append_raw(
 
 
 def _checked(messages: DataFrame, clock: Column | None, naive_tz: str) -> DataFrame:
-    """Decode, judge and stamp messages, keeping the original bytes only of those that are refused."""
+    """Decode, check and stamp messages, keeping the original bytes only of those that are refused."""
     stamped = stamp_processing(decode_messages(messages, naive_tz), clock)
     refused_bytes = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
     return stamped.select(*TRACED_RAW_WEATHER.names, "reason", "missing", refused_bytes)

@@ -48,8 +48,8 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         .when(F.greatest(*(text.isNotNull() & F.col(name).isNull() for name, text in written.items())), "type_error")
         .otherwise(GOOD)
     )
-    judged = typed.withColumn("verdict", verdict).drop("fields", "written")
-    return judged.withColumn("line", F.when(F.col("verdict") != GOOD, line))
+    checked = typed.withColumn("verdict", verdict).drop("fields", "written")
+    return checked.withColumn("line", F.when(F.col("verdict") != GOOD, line))
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:

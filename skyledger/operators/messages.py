@@ -44,7 +44,7 @@ def encode_messages(observations: DataFrame) -> DataFrame:
 
 
 def decode_messages(messages: DataFrame, naive_tz: str = "UTC") -> DataFrame:
-    """Decode each message's ``value`` and judge it, dropping nothing.
+    """Decode each message's ``value`` and check it, dropping nothing.
 
     Adds ``raw_text``, ``is_object``, ``key_names``, the struct ``written`` with each field's text,
     the columns of ``enforce_types``, the keys ``missing`` from a record with a temperature, and

@@ -7,7 +7,7 @@ from skyledger.functions.times import MINUTE, floor_time, hour_bucket, seconds_b
 from skyledger.functions.values import utf8_text
 from skyledger.operators.json_objects import json_member_types, with_json_object
 from skyledger.operators.messages import decode_messages
-from skyledger.operators.responses import BAD_PAYLOAD, HTTP_ERROR, NO_RESPONSE, judge_responses
+from skyledger.operators.responses import BAD_PAYLOAD, HTTP_ERROR, NO_RESPONSE, check_responses
 from skyledger.operators.scaling.order_statistics import exact_percentiles
 from skyledger.operators.scaling.reuse import evaluate_once
 from skyledger.operators.scaling.runs import find_runs
@@ -24,7 +24,7 @@ def poll_health(responses: DataFrame) -> DataFrame:
     reason = F.col("reason")
     successes = F.count_if(reason.isNull())
     return (
-        judge_responses(responses)
+        check_responses(responses)
         .groupBy("city")
         .agg(
             F.count("*").alias("polls"),
@@ -41,7 +41,7 @@ def poll_health(responses: DataFrame) -> DataFrame:
 def poll_outages(responses: DataFrame, min_failures: int = 3) -> DataFrame:
     """Runs of at least ``min_failures`` failed polls of one city, and the success that ended each."""
     failed = F.col("reason").isNotNull().alias("failed")
-    polls = materialize(judge_responses(responses).select("city", "fetched_at", "response_id", failed))
+    polls = materialize(check_responses(responses).select("city", "fetched_at", "response_id", failed))
     is_outage = F.col("failed") & (F.col("length") >= min_failures)
     return find_runs(polls, ["city"], "fetched_at", "failed", then_by=["response_id"], keep=is_outage).select(
         "city",
@@ -78,7 +78,7 @@ def feed_funnel(responses: DataFrame, messages: DataFrame, raw: DataFrame) -> Da
         hours = rows.groupBy(hour_bucket(F.col(fetched)).alias("hour"))
         return hours.agg(*(count.alias(name) for name, count in counts.items()))
 
-    polls = by_hour(judge_responses(responses), "fetched_at", polled=F.count("*"), answered=passed)
+    polls = by_hour(check_responses(responses), "fetched_at", polled=F.count("*"), answered=passed)
     topic = by_hour(decode_messages(messages), "ingestion_timestamp", published=F.count("*"), accepted=passed)
     table = by_hour(raw, "ingestion_timestamp", stored=F.count("*"))
     stages = polls.unionByName(topic, allowMissingColumns=True).unionByName(table, allowMissingColumns=True)

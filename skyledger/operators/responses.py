@@ -28,10 +28,10 @@ _BODY = record(
 )
 
 
-def judge_responses(responses: DataFrame) -> DataFrame:
+def check_responses(responses: DataFrame) -> DataFrame:
     """Add the parsed ``answer`` and the ``reason`` why a poll failed, which is null for a success.
 
-    Responses that are already judged pass through, so the steps below can share one parse.
+    Responses that are already checked pass through, so the steps below can share one parse.
     """
     if "answer" in responses.columns:
         return responses
@@ -46,13 +46,13 @@ def judge_responses(responses: DataFrame) -> DataFrame:
 
 def successful_responses(responses: DataFrame) -> DataFrame:
     """The responses with status 200 whose body is a JSON object that holds an object ``main``."""
-    return judge_responses(responses.where(F.col("status_code") == _OK)).where(F.col("reason").isNull())
+    return check_responses(responses.where(F.col("status_code") == _OK)).where(F.col("reason").isNull())
 
 
 def failed_responses(responses: DataFrame) -> DataFrame:
     """All other responses, with the reason and, for an HTTP error, the API's own message."""
     message = F.when(F.col("reason") == HTTP_ERROR, with_default(F.col("answer.message"), UNKNOWN_ERROR))
-    failed = judge_responses(responses).where(F.col("reason").isNotNull())
+    failed = check_responses(responses).where(F.col("reason").isNotNull())
     return failed.withColumn("message", message).select(*FAILED_RESPONSES.names)
 
 

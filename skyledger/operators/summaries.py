@@ -35,7 +35,7 @@ def daily_rank_movement(raw: DataFrame) -> DataFrame:
 
 
 def wind_category_shares(raw: DataFrame) -> DataFrame:
-    """The hours each city spent in each wind category, judged by the hour's mean speed."""
+    """The hours each city spent in each wind category, going by the hour's mean speed."""
     windy = placed_readings(raw).where(F.col("wind_speed").isNotNull())
     hours = windy.groupBy(*city_and_hour()).agg(
         exact_mean("wind_speed").alias("mean"), F.max("wind_speed").alias("peak")

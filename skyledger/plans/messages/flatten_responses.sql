@@ -1,5 +1,5 @@
 -- A value's JSON text casts to a number only if it has no quotes.
--- uses: judged_responses
+-- uses: checked_responses
 SELECT response_id, city, numbers[1] AS temperature,
        try_cast(regexp_extract((answer -> '$.main.humidity')::VARCHAR, '^-?\d+$') AS BIGINT) AS humidity,
        texts[1] AS weather_main, texts[2] AS weather_description, numbers[2] AS wind_speed,
@@ -15,6 +15,6 @@ FROM (
                json_extract(answer, ['$.weather[0].main', '$.weather[0].description']),
                lambda found: if(json_type(found) = 'VARCHAR', found ->> '$', NULL)
            ) AS texts
-    FROM judged_responses
+    FROM checked_responses
     WHERE reason IS NULL
 )

@@ -1,4 +1,4 @@
--- uses: judged_messages
+-- uses: checked_messages
 SELECT *
 FROM (
     SELECT topic_partition, topic_offset, city, list_filter(
@@ -6,7 +6,7 @@ FROM (
          'ingestion_timestamp'],
         lambda name: NOT list_contains(key_names, name)
     ) AS missing
-    FROM judged_messages
+    FROM checked_messages
     WHERE texts[2] IS NOT NULL
 )
 WHERE len(missing) > 0

@@ -1,5 +1,5 @@
 -- DuckDB gives a repeated local time its later instant, so the hour before is taken if it shows the same time.
--- uses: judged_messages
+-- uses: checked_messages
 WITH located AS (
     SELECT topic_partition, topic_offset, list_transform([1, 2], lambda field: CASE
         WHEN regexp_matches(texts[6 + field], 'T.*[Z+-]') THEN moments[field]
@@ -8,7 +8,7 @@ WITH located AS (
             THEN timezone('Europe/Berlin', timezone('UTC', moments[field])) - INTERVAL 1 HOUR
         ELSE timezone('Europe/Berlin', timezone('UTC', moments[field]))
     END) AS instants
-    FROM judged_messages
+    FROM checked_messages
     WHERE reason IS NULL
 )
 SELECT topic_partition, topic_offset, instants[1] AS api_timestamp, instants[2] AS ingestion_timestamp,

@@ -1,4 +1,4 @@
--- uses: judged_messages
+-- uses: checked_messages
 SELECT topic_partition, topic_offset, coalesce(city, 'UNKNOWN') AS city, reason, value
-FROM judged_messages
+FROM checked_messages
 WHERE reason IS NOT NULL

@@ -1,12 +1,12 @@
--- uses: judged_responses, judged_messages
+-- uses: checked_responses, checked_messages
 SELECT date_trunc('hour', fetched_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour,
        count(*) FILTER (place = 'api') AS polled, count(*) FILTER (place = 'api' AND reason IS NULL) AS answered,
        count(*) FILTER (place = 'topic') AS published,
        count(*) FILTER (place = 'topic' AND reason IS NULL) AS accepted, count(*) FILTER (place = 'table') AS stored
 FROM (
-    SELECT 'api' AS place, fetched_at, reason FROM judged_responses
+    SELECT 'api' AS place, fetched_at, reason FROM checked_responses
     UNION ALL
-    SELECT 'topic', ingestion_timestamp, reason FROM judged_messages
+    SELECT 'topic', ingestion_timestamp, reason FROM checked_messages
     UNION ALL
     SELECT 'table', ingestion_timestamp, NULL FROM raw_weather
 )

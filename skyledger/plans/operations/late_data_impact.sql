@@ -1,5 +1,5 @@
 -- uses: exact_readings
-WITH judged AS (
+WITH checked AS (
     SELECT *, unnest([0, 5, 15, 60, 120, 360, 1440, 2880]) AS wait_minutes,
            (epoch_us(processing_timestamp) - epoch_us(hour)) / 60e6 - 60 AS overdue_minutes
     FROM exact_readings
@@ -7,7 +7,7 @@ WITH judged AS (
 ), hours AS (
     SELECT wait_minutes, count(*) AS readings, count(*) FILTER (overdue_minutes > wait_minutes) AS late,
            abs(avg(temperature) FILTER (overdue_minutes <= wait_minutes) - avg(temperature)) AS miss
-    FROM judged
+    FROM checked
     GROUP BY wait_minutes, city, hour
 )
 SELECT wait_minutes, sum(late)::BIGINT AS late_rows, 100 * late_rows / sum(readings) AS late_pct,

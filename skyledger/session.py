@@ -1,7 +1,8 @@
-"""The Spark session that the command line runs jobs in."""
+"""The Spark session that the command line runs jobs in, and defaults for the sessions of others."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the whole plan again after every stage; this is the cheapest form.
+    "spark.sql.ui.explainMode": "simple",
     # Each streaming query runs in a copy of the session. These two let all copies share their generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -40,3 +43,16 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     if spark.conf.get(_PARTITIONS, None) is None:
         needed = min(math.ceil(input_bytes / _INPUT_BYTES_PER_PARTITION), _MOST_PARTITIONS)
         spark.conf.set(_PARTITIONS, max(needed, 2 * spark.sparkContext.defaultParallelism))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, give the settings that the session doesn't name these values."""
+    unnamed = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in unnamed:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in unnamed:
+            spark.conf.unset(key)

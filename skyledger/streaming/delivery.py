@@ -78,7 +78,7 @@ def stream_delivery_check(
 
 
 def _revise_verdicts(batch: DataFrame, tables: DeliveryTables, load_id: str) -> None:
-    """Record the batch's messages, then judge anew the responses of every poll that the batch mentions."""
+    """Record the batch's messages, then decide anew on the responses of every poll that the batch mentions."""
     is_response = F.col("response_id").isNotNull()
     seen = batch.where(~is_response).groupBy(*_POLL)
     tables.sightings.append(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.messages import encode_messages
-from skyledger.operators.responses import failed_responses, flatten_responses, judge_responses
+from skyledger.operators.responses import check_responses, failed_responses, flatten_responses
 from skyledger.operators.scaling.partitioning import spread
 from skyledger.schemas import FAILED_RESPONSES
 from skyledger.sources.tables import AppendTable
@@ -22,8 +22,8 @@ def stream_publish(responses: DataFrame, topic: Topic, failures: AppendTable, pr
     """Publish one message per successful response, and record every other response with its reason."""
 
     def publish(batch: DataFrame, load_id: str) -> None:
-        with cached(judge_responses(spread(batch)).drop("body")) as judged:
-            failures.append(failed_responses(judged).hint("rebalance"), load_id)
-            topic.publish_messages(encode_messages(flatten_responses(judged)), load_id)
+        with cached(check_responses(spread(batch)).drop("body")) as checked:
+            failures.append(failed_responses(checked).hint("rebalance"), load_id)
+            topic.publish_messages(encode_messages(flatten_responses(checked)), load_id)
 
     return write_loads(responses, publish, progress)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from skyledger.session import default_settings
 from skyledger.sources.tables import StreamedTable
 
 _QUERY_ID = "sql.streaming.queryId"
@@ -42,14 +43,8 @@ def _start(spark: SparkSession, writer: DataStreamWriter, progress: Progress) ->
     pace = {"availableNow": True} if progress.drain else {"processingTime": f"{progress.interval_seconds} seconds"}
     # The number of state partitions is fixed at the first start, and adaptive execution can't correct it.
     defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(2 * spark.sparkContext.defaultParallelism)}
-    unnamed = [key for key in defaults if spark.conf.get(key, None) is None]
-    try:
-        for key in unnamed:
-            spark.conf.set(key, defaults[key])
+    with default_settings(spark, defaults):
         return writer.option("checkpointLocation", progress.folder).trigger(**pace).start()
-    finally:
-        for key in unnamed:
-            spark.conf.unset(key)
 
 
 def write_loads(

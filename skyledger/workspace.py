@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.session import default_settings
+
 _SETTING = "spark.checkpoint.dir"
 
 Item = TypeVar("Item")
@@ -47,8 +49,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several writes use them. Lost blocks are recomputed from the source."""
+    # Without this setting a cached shuffle keeps all its partitions, and a small batch is written as many tiny files.
+    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

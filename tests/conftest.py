@@ -5,11 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from skyledger.operators.scaling.thresholds import BROADCAST_SETTING, GROUP_ROWS_SETTING
 from skyledger.session import build_session
 from skyledger.sources.dataset import TABLES
 from tests.awkward_feed import awkward_tables
-from tests.support import write_data_folder
+from tests.support import CROWDED, session_with, write_data_folder
 
 
 def pytest_addoption(parser):
@@ -21,19 +20,19 @@ def pytest_addoption(parser):
 
 
 def pytest_generate_tests(metafunc):
-    if "data_dir" in metafunc.fixturenames:
-        names = metafunc.config.getoption("--data-folders").split(",")
-        metafunc.parametrize("data_dir", names, indirect=True, scope="session")
+    if "folder_name" in metafunc.fixturenames:
+        metafunc.parametrize("folder_name", metafunc.config.getoption("--data-folders").split(","), scope="module")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "8g",
         # Hundreds of short, different queries gain nothing from the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A half-hour offset with daylight saving exposes anything that leans on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -45,18 +44,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def crowded_spark(spark):
-    """A session in which small inputs take the paths of huge ones: no broadcasts, tiny groups and many slices."""
-    session = spark.newSession()
-    settings = {
-        BROADCAST_SETTING: "0",
-        GROUP_ROWS_SETTING: "20",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "7",
-    }
-    for key, value in settings.items():
-        session.conf.set(key, value)
-    return session
+    return session_with(spark, CROWDED)
 
 
 @pytest.fixture(params=["spark", "crowded_spark"])
@@ -77,8 +65,13 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request):
+def folder_named(awkward_dir, empty_dir):
+    """Finds a built data folder, or one below TEST_DATA_DIR."""
+    built = {"awkward": awkward_dir, "empty": empty_dir}
+    return lambda name: built.get(name) or str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
+@pytest.fixture(scope="module")
+def data_dir(folder_named, folder_name):
     """Each folder of ``--data-folders`` in turn."""
-    if request.param in ("awkward", "empty"):
-        return request.getfixturevalue(f"{request.param}_dir")
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return folder_named(folder_name)

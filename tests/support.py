@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from skyledger.operators.scaling.thresholds import BROADCAST_SETTING, GROUP_ROWS_SETTING
 from skyledger.schemas import RAW_WEATHER, TOPIC_MESSAGES
 from skyledger.sources.dataset import TABLES, table_path
 
@@ -21,6 +22,23 @@ NOON = datetime(2025, 10, 24, 12, tzinfo=UTC)
 
 ABSENT = object()
 
+# Under these settings small inputs take the paths of huge ones: no broadcasts, tiny groups and many slices.
+CROWDED = {
+    BROADCAST_SETTING: "0",
+    GROUP_ROWS_SETTING: "20",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "7",
+}
+
+
+def session_with(spark, settings):
+    """A session with views and settings of its own."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
 
 def at(hours=0.0, minutes=0.0, seconds=0.0):
     """A time relative to ``NOON``."""

@@ -82,6 +82,12 @@ def test_the_last_partial_batch_is_written_before_stopping(topic, zone, progress
     assert values_of(load_history(zone), "rows_written") == [3, 10, 10]
 
 
+def test_a_small_batch_becomes_one_file(topic, zone, progress):
+    send(topic, [wire(temperature=degrees) for degrees in range(40)])
+    finish(ingest.stream_ingest(topic.subscribe_messages(), zone, progress))
+    assert len(zone.raw.read().inputFiles()) == 1
+
+
 @pytest.mark.parametrize("table", ["raw", "incomplete", "ledger"])
 def test_a_restart_completes_a_batch_whichever_write_failed(topic, zone, progress, table):
     def refuse(written):

@@ -59,9 +59,9 @@ def test_the_first_reason_that_applies_is_given(spark, reason, values):
 
 
 def test_every_message_is_either_accepted_or_rejected(spark):
-    judged = messages.decode_messages(topic_frame(spark, BROKEN_VALUES))
-    accepted = values_of(messages.accepted_messages(judged), "topic_offset")
-    rejected = dict(values_of(messages.rejected_messages(judged), "topic_offset", "value"))
+    checked = messages.decode_messages(topic_frame(spark, BROKEN_VALUES))
+    accepted = values_of(messages.accepted_messages(checked), "topic_offset")
+    rejected = dict(values_of(messages.rejected_messages(checked), "topic_offset", "value"))
     assert sorted([*accepted, *rejected]) == list(range(len(BROKEN_VALUES)))
     assert all(value == BROKEN_VALUES[offset] for offset, value in rejected.items())
 
@@ -99,7 +99,7 @@ def test_absent_columns_are_written_out_as_null(spark):
 
 
 def test_the_processing_time_never_comes_from_the_message(spark):
-    judged = messages.decode_messages(topic_frame(spark, [wire(processing_timestamp=at(-500))]))
-    assert values_of(messages.stamp_processing(judged, instant(at(9))), "processing_timestamp") == [at(9)]
-    by_default = messages.stamp_processing(judged).select(F.col("processing_timestamp") == F.current_timestamp())
+    checked = messages.decode_messages(topic_frame(spark, [wire(processing_timestamp=at(-500))]))
+    assert values_of(messages.stamp_processing(checked, instant(at(9))), "processing_timestamp") == [at(9)]
+    by_default = messages.stamp_processing(checked).select(F.col("processing_timestamp") == F.current_timestamp())
     assert by_default.first()[0]

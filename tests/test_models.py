@@ -1,9 +1,7 @@
 """The models beat their baselines on held-out rows, can't see those rows' answers, and work from their files."""
 
-import os
 from collections import Counter
 from datetime import timedelta
-from pathlib import Path
 from statistics import fmean
 
 import numpy as np
@@ -43,10 +41,10 @@ MODEL_QUERIES = [name for name, query in named_queries().items() if query.__modu
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "spells"])
-def folder(request, tmp_path_factory):
+def folder(request, folder_named, tmp_path_factory):
     """A realistic data folder, and the awkward feed with spells of weather in place of most random conditions."""
     if request.param != "spells":
-        return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+        return folder_named(request.param)
     tables = awkward_tables()
     for number, row in enumerate(tables["raw_weather"]):
         if row["api_timestamp"] and number % 5:

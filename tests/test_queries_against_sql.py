@@ -1,9 +1,11 @@
 """Every query that has a DuckDB statement beside it gives that statement's columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skyledger.plans.catalog import check_statements, named_queries
-from tests.support import assert_matches_sql
+from tests.support import CROWDED, assert_matches_sql, session_with
 
 STATEMENTS = check_statements()
 
@@ -28,11 +30,27 @@ WITH_A_LARGE_PATH = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folder_named):
+    """The comparison of each selected test. They run a few at a time, as one small query leaves most cores idle."""
+
+    def compare(name, folder_name="awkward", settings=None):
+        data_dir = folder_named(folder_name)
+        result = named_queries()[name](session_with(spark, settings or {}), data_dir)
+        assert_matches_sql(result, data_dir, STATEMENTS[name])
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(named_queries()[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_query_matches_its_statement(request, comparisons, name, folder_name):
+    comparisons[request.node].result()
 
 
+@pytest.mark.parametrize("settings", [CROWDED], ids=["crowded"])
 @pytest.mark.parametrize("name", WITH_A_LARGE_PATH)
-def test_the_plan_for_large_data_gives_the_same(crowded_spark, awkward_dir, name):
-    assert_matches_sql(named_queries()[name](crowded_spark, awkward_dir), awkward_dir, STATEMENTS[name])
+def test_the_plan_for_large_data_gives_the_same(request, comparisons, name, settings):
+    comparisons[request.node].result()
