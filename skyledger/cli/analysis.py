@@ -8,13 +8,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.cli.options import Command, city_list, existing_zone
+from skyledger.cli.options import Command, city_list, existing_zone, expect_input
 from skyledger.functions.times import on_utc_day
 from skyledger.jobs import exports, maintenance
 from skyledger.operators.views import register_views
 from skyledger.plans.catalog import named_queries
-from skyledger.session import size_shuffles
-from skyledger.sources.folders import Folder
 
 _PARAMETER_PARSERS = {
     str: str,
@@ -46,7 +44,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     given = {name: text for name, _, text in (assignment.partition("=") for assignment in args.set)}
     if not given.keys() <= parsers.keys():
         raise SystemExit(f"{args.name} takes {', '.join(parsers) or 'no parameters'}")
-    size_shuffles(spark, Folder(spark, args.data).size_in_bytes())
+    expect_input(spark, args.data)
     return query(spark, args.data, **{name: parsers[name](text) for name, text in given.items()})
 
 

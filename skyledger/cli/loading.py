@@ -5,7 +5,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.cli.options import Command, existing_zone, progress_of
+from skyledger.cli.options import Command, existing_zone, expect_input, progress_of
 from skyledger.jobs import end_to_end, loading, recovery
 from skyledger.schemas import EXPORT_LINES, OFFSET_COMMITS, RAW_WEATHER
 from skyledger.sources.csv_files import read_csv
@@ -60,12 +60,14 @@ def _redrive(spark: SparkSession, args: Namespace) -> None:
 
 def _restore(spark: SparkSession, args: Namespace) -> DataFrame:
     """Insert the rows of a CSV export that the landing table lacks."""
+    expect_input(spark, args.csv, args.zone)
     exported, table = read_csv(spark, args.csv, RAW_WEATHER), LandingZone.at(spark, args.zone).raw
     return _counted(recovery.restore_rows(exported, table))
 
 
 def _salvage(spark: SparkSession, args: Namespace) -> DataFrame:
     """Restore from the lines of a damaged export, and quarantine those that can't be read."""
+    expect_input(spark, args.lines, args.zone)
     lines, table = spark.read.schema(EXPORT_LINES).parquet(args.lines), LandingZone.at(spark, args.zone).raw
     return _counted(recovery.restore_from_export(lines, table, args.quarantine))
 
@@ -76,6 +78,7 @@ def _counted(inserted: DataFrame) -> DataFrame:
 
 def _run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish, load and export whatever responses are new."""
+    expect_input(spark, args.responses, args.zone)
     responses = scan_responses(spark, args.responses, streaming=True)
     topic = open_topic(spark, args.topic) if args.topic else None
     return end_to_end.responses_to_exports(responses, args.zone, args.target, topic, args.batch_size)

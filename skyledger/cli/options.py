@@ -17,7 +17,7 @@ from skyledger.streaming.runner import Progress
 
 OPTIONS = {
     "--responses": {"help": "folder of API responses, as JSON lines"},
-    "--topic": {"help": "kafka://host:port/name, or a folder that stands for a topic"},
+    "--topic": {"help": "kafka://host:port/name[?connector options], or a folder that stands for a topic"},
     "--zone": {"help": "folder of the landing table and its side tables"},
     "--progress": {"help": "folder in which the stream saves its position and state"},
     "--target": {"help": "folder of the job's output"},
@@ -69,16 +69,17 @@ def progress_of(args: Namespace) -> Progress:
     return Progress(args.progress, args.drain, args.interval)
 
 
-def existing_zone(spark: SparkSession, args: Namespace) -> LandingZone:
-    """The zone of a batch job, for whose landing table the shuffles are sized.
+def expect_input(spark: SparkSession, *paths: str) -> None:
+    """Size the shuffles of a batch job for the folders that it reads."""
+    size_shuffles(spark, sum(Folder(spark, path).size_in_bytes() for path in paths))
+
 
-    The table must exist: a mistyped path would otherwise replace good output by empty output.
-    """
+def existing_zone(spark: SparkSession, args: Namespace) -> LandingZone:
+    """The zone that a batch job reads. It must exist, or a mistyped path would replace good output by empty output."""
     zone = LandingZone.at(spark, args.zone)
-    table = Folder(spark, zone.raw.path)
-    if not table.exists():
-        raise SystemExit(f"there is no landing table at {table.path}")
-    size_shuffles(spark, table.size_in_bytes())
+    if not Folder(spark, zone.raw.path).exists():
+        raise SystemExit(f"there is no landing table at {zone.raw.path}")
+    expect_input(spark, zone.raw.path)
     return zone
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.views import RAW_VIEW, VIEWS
-from skyledger.sources.csv_files import export_csv, read_csv, read_header
+from skyledger.sources.csv_files import MICROSECONDS, WHOLE_SECONDS, export_csv, read_csv, read_header
 from skyledger.workspace import side_by_side
 
 
@@ -19,13 +19,14 @@ def export_all(raw: DataFrame, root: str, max_rows: int | None = None) -> DataFr
     """
 
     def export(name: str) -> DataFrame:
-        return _export_relation(VIEWS[name](raw) if name in VIEWS else raw, name, f"{root}/{name}", max_rows)
+        rows, time_format = (VIEWS[name](raw), WHOLE_SECONDS) if name in VIEWS else (raw, MICROSECONDS)
+        export_csv(rows, f"{root}/{name}", max_rows, time_format)
+        return _manifest_row(rows, name, f"{root}/{name}")
 
     return reduce(DataFrame.unionByName, side_by_side(raw.sparkSession, export, [RAW_VIEW, *VIEWS]))
 
 
-def _export_relation(rows: DataFrame, name: str, path: str, max_rows: int | None) -> DataFrame:
-    export_csv(rows, path, max_rows)
+def _manifest_row(rows: DataFrame, name: str, path: str) -> DataFrame:
     written = read_csv(rows.sparkSession, path, rows.schema)
     return written.agg(F.count("*").alias("row_count")).select(
         F.lit(name).alias("relation"),

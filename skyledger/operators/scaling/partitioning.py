@@ -26,9 +26,12 @@ def with_even_slices(rows: DataFrame, *order: str) -> DataFrame:
     """Cut the rows, taken in ``order``, into stretches of about equal size, numbered as ``slice``.
 
     The cuts come from a sample, so a busy key gets many slices even if all its rows share one time.
-    Sampling reads ``rows`` once more, so they should be aggregated, cached or materialized.
+    Sampling reads ``rows`` once more, so they should be aggregated, cached or materialized. A window or
+    grouping that includes ``slice`` then needs no further shuffle.
     """
-    return rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
+    sliced = rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
+    # Left to hashing, several slices of a busy key could meet in one task again.
+    return sliced.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "slice")
 
 
 def by_group_size(rows: DataFrame, by: Sequence[str], small: Step, large: Step) -> DataFrame:

@@ -43,8 +43,8 @@ def find_runs(
     wanted = F.lit(True) if keep is None else keep
     is_inner = F.col("_inner")
     within_slices = _merge_runs(runs_of_one, in_slice, time, value, max_gap_seconds).where(~is_inner | wanted)
-    # Runs at the edge of a slice move to the null slice, where they meet; the others stay apart.
-    regrouped = within_slices.withColumn("slice", F.when(is_inner, F.col("slice")))
+    # Runs at the edge of a slice meet in the null slice. The others are finished, and may go anywhere.
+    regrouped = within_slices.withColumn("slice", F.when(is_inner, F.hash(time, *then_by)))
     return _merge_runs(regrouped, in_slice, time, value, max_gap_seconds).where(wanted).drop("slice", "_inner")
 
 

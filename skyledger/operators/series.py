@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.exact import exact_mean, snap_to_zero
-from skyledger.functions.times import HOUR, MICROS_PER_SECOND, add_seconds, epoch_hour, floor_time, seconds_between
+from skyledger.functions.times import HOUR, MICROS_PER_SECOND, add_seconds, epoch_hour, floor_time
 from skyledger.operators.scaling.partitioning import with_even_slices
 from skyledger.operators.views import city_and_hour
 

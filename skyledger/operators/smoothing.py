@@ -57,12 +57,14 @@ def smoothed_temperature(raw: DataFrame, half_life_hours: float = 1.0) -> DataFr
     in_slice = Window.partitionBy("city", "era", "slice").orderBy("at")
     previous_at = F.lag("at").over(in_slice)
     share = F.when(previous_at.isNotNull(), memory.share("temperature", "at", previous_at)).otherwise(0.0)
-    shares = measurements(raw).withColumns({"at": at, **starts}).withColumn("share", share)
+    # The join's keys are never null. Saying so here makes its two sides alike, so that they share their shuffles.
+    timed = measurements(raw).withColumns({"at": at, **starts}).where(F.isnotnull("era") & F.isnotnull("slice"))
+    shares = timed.withColumn("share", share)
     smoothed = (F.col("inherited") + F.col("own")) * memory.left_after(F.col("at") - F.col("era"))
     return (
         shares.withColumn("own", F.sum("share").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
         .join(_inheritances(shares, memory), ["city", "era", "slice"], "left")
-        .select("city", "api_timestamp", "temperature", smoothed.alias("smoothed"))
+        .select("city", F.timestamp_micros("at").alias("api_timestamp"), "temperature", smoothed.alias("smoothed"))
     )
 
 

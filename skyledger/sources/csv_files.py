@@ -14,18 +14,27 @@ from skyledger.operators.scaling.limits import cap_rows
 from skyledger.sources.folders import replacing
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8", "timeZone": "UTC"}
-_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS 'UTC'"
+
+# How times are written: readings keep their microseconds, and hours need none.
+MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS 'UTC'"
+WHOLE_SECONDS = "yyyy-MM-dd HH:mm:ss 'UTC'"
 
 # A quoted line break makes a file unsplittable, so files are kept small enough for one task each.
 ROWS_PER_FILE = 2_000_000
 
 
-def export_csv(rows: DataFrame, path: str, max_rows: int | None = None, rows_per_file: int = ROWS_PER_FILE) -> None:
+def export_csv(
+    rows: DataFrame,
+    path: str,
+    max_rows: int | None = None,
+    time_format: str = MICROSECONDS,
+    rows_per_file: int = ROWS_PER_FILE,
+) -> None:
     """Write ``rows`` as sharded CSV with a header in every file. Once complete, it replaces an earlier export."""
     kept = rows if max_rows is None else cap_rows(rows, max_rows)
     writer = kept.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file)
     with replacing(rows.sparkSession, path) as staged:
-        writer.csv(staged, timestampFormat=_TIME_FORMAT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        writer.csv(staged, timestampFormat=time_format, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -52,7 +52,7 @@ class Folder:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size_in_bytes(self) -> int:
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+        return self._file_system.getContentSummary(self._hadoop_path).getLength() if self.exists() else 0
 
     def new_staging_folder(self) -> "Folder":
         """An unused place inside this folder that readers ignore."""

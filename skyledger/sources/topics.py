@@ -5,6 +5,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,10 +147,11 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def open_topic(spark: SparkSession, address: str, partitions: int | None = None) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else the folder at ``address``."""
+    """The topic at ``kafka://host:port[,host:port]/name[?option=value&...]``, or else the folder at ``address``."""
     if not address.startswith("kafka://"):
         return FolderTopic(spark, address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
-    if not servers or not name:
-        raise ValueError(f"expected kafka://host:port/name, but got {address!r}")
-    return KafkaTopic(spark, servers, name, partitions)
+    parts = urlsplit(address)
+    name = parts.path.removeprefix("/")
+    if not parts.netloc or not name:
+        raise ValueError("a Kafka address looks like kafka://host:port/name")
+    return KafkaTopic(spark, parts.netloc, name, partitions, dict(parse_qsl(parts.query)))

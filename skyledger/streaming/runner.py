@@ -1,5 +1,6 @@
 """Starting streaming queries so that they can be stopped, restarted and replayed without harm."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from skyledger.session import default_settings
 from skyledger.sources.tables import StreamedTable
 
+_log = logging.getLogger(__name__)
+
 _QUERY_ID = "sql.streaming.queryId"
 
 # State is kept in RocksDB, so that it may outgrow memory, and a batch saves only what it changed.
@@ -57,6 +60,7 @@ def write_loads(
         if query_id is None:
             raise RuntimeError("the batch doesn't know its query; leave PYSPARK_PIN_THREAD on")
         write(batch, f"{query_id}-{batch_id}")
+        _log.info("%s: batch %d is stored", progress.folder, batch_id)
 
     return _start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(write_batch), progress)
 

@@ -66,6 +66,8 @@ def test_all_exports_show_one_state_of_the_table(spark, tmp_path):
     opened = table.read()
     table.append(frame(spark, [reading("late")]))
     assert values_of(export_all(opened, str(tmp_path / "exports")), "row_count") == [1] * 6
+    trend = [line for lines in shards(tmp_path / "exports" / "hourly_temp_trend") for line in lines[1:]]
+    assert trend == ["early,2025-10-24 12:00:00 UTC,7.25,7.25,7.25"]
 
 
 def test_each_line_of_an_old_export_gets_a_verdict(spark):

@@ -1,16 +1,19 @@
 """The building blocks for skewed data give what brute force gives, on their small and their large paths."""
 
 import random
+from collections import Counter
 from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.scaling.components import connected_components
 from skyledger.operators.scaling.joins import join_lookup, rows_matching
 from skyledger.operators.scaling.limits import cap_rows
 from skyledger.operators.scaling.order_statistics import exact_percentiles, rank_descending
+from skyledger.operators.scaling.partitioning import with_even_slices
 from skyledger.operators.scaling.runs import find_pauses, find_runs
 from skyledger.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, record
 from tests.support import assert_same_rows, at, frame, grouped, plan_of, rows_of, values_of
@@ -82,6 +85,13 @@ def test_percentiles_are_exact(either_spark, items, occurrences):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_a_window_over_slices_gives_no_task_much_more_than_its_share(crowded_spark, items):
+    sliced = with_even_slices(frame(crowded_spark, items, ITEMS), "key", "time")
+    numbered = sliced.withColumn("number", F.row_number().over(Window.partitionBy("key", "slice").orderBy("time")))
+    rows_per_task = Counter(task for task, _ in values_of(numbered, F.spark_partition_id(), "number"))
+    assert len(rows_per_task) == 7 and max(rows_per_task.values()) <= 1.2 * len(items) / 7
+
+
 def brute_force_runs(rows, max_gap_seconds):
     runs = []
     for row in sorted(rows, key=lambda row: (row["time"], row["id"])):

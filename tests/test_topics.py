@@ -34,7 +34,7 @@ def test_an_address_names_the_brokers_and_the_topic(spark):
 
 
 def test_kafka_is_written_reliably_and_read_from_the_start(spark):
-    topic = KafkaTopic(spark, "one:9092", "feed", options={"kafka.security.protocol": "SSL"})
+    topic = open_topic(spark, "kafka://one:9092/feed?kafka.security.protocol=SSL")
     shared = {"kafka.bootstrap.servers": "one:9092", "kafka.security.protocol": "SSL"}
     assert topic.writer_options().items() >= (shared | {"topic": "feed", "kafka.acks": "all"}).items()
     reading = {"subscribe": "feed", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "10"}
