@@ -6,9 +6,9 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.cleaning import missing_rows
 from skyledger.operators.export_lines import damaged_lines, good_lines, parse_export_lines
 from skyledger.operators.messages import TYPE_ERROR, accepted_messages, decode_messages, stamp_processing
+from skyledger.operators.reconciliation import missing_rows
 from skyledger.schemas import OBSERVATION, POSITION, RAW_WEATHER, TRACED_RAW_WEATHER
 from skyledger.sources.folders import replace_table
 from skyledger.sources.landing import LandingZone

@@ -1 +1,10 @@
-"""Transformations from DataFrames to DataFrames. They name no storage location."""
+"""Steps from DataFrames to DataFrames, which know nothing of where their rows are stored.
+
+* The feed's formats: ``responses``, ``messages``, ``json_objects``, ``export_lines``.
+* The dashboard: ``views``, ``summaries``, ``scatter``, ``estimates``.
+* The feed's health: ``monitoring``, ``offsets``, ``timeliness``, ``reconciliation``.
+* Faults and their repair: ``quality``, ``cleaning``, ``curation``.
+* Weather over time: ``series``, ``smoothing``, ``local_time``, ``daily_cycle``, ``conditions``, ``exposure``.
+* Weather across cities: ``regions``, ``coverage``.
+* ``scaling`` holds what all of them use to stay parallel on skewed data.
+"""

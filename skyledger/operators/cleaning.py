@@ -1,61 +1,15 @@
-"""Comparing, collapsing and correcting stored observations."""
-
-from collections.abc import Sequence
-from datetime import date
+"""Collapsing and correcting stored observations."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import HOUR, add_seconds, on_utc_day, seconds_between
+from skyledger.functions.times import HOUR, add_seconds, seconds_between
 from skyledger.operators.series import placed_readings
-from skyledger.schemas import OBSERVATION
 
 # No time zone is further ahead of UTC than this.
 _MAX_ZONE_HOURS = 14
 
 
-def time_span(rows: DataFrame, column: str) -> list[Column]:
-    """The earliest and latest value of a timestamp column, as literals that a filter can push into a scan."""
-    micros = F.unix_micros(column)
-    return [F.timestamp_micros(F.lit(end).cast("long")) for end in rows.agg(F.min(micros), F.max(micros)).first()]
-
-
-def count_on_both_sides(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each distinct combination of ``columns`` with its ``left_count`` and ``right_count``; null equals null.
-
-    One aggregation does the work of a full outer join, and counts copies before they are shuffled.
-    """
-    both = left.select(*columns, F.lit(True).alias("_left")).unionByName(
-        right.select(*columns, F.lit(False).alias("_left"))
-    )
-    counts = [F.count_if("_left").alias("left_count"), F.count_if(~F.col("_left")).alias("right_count")]
-    return both.groupBy(*columns).agg(*counts)
-
-
-def missing_rows(candidates: DataFrame, stored: DataFrame, columns: Sequence[str], clock: str) -> DataFrame:
-    """The distinct ``candidates`` that equal no stored row in ``columns``.
-
-    ``clock`` is a timestamp among the columns. Stored rows outside the candidates' span of it can't
-    match, and are left at the scan. The candidates are read twice, so they should be materialized.
-    """
-    comparable = stored.where(F.col(clock).isNull() | F.col(clock).between(*time_span(candidates, clock)))
-    return count_on_both_sides(candidates, comparable, columns).where(F.col("right_count") == 0).select(*columns)
-
-
-def topic_table_reconciliation(accepted: DataFrame, raw: DataFrame, day: date) -> DataFrame:
-    """The observations fetched on a UTC ``day`` that the topic and the table hold a different number of times.
-
-    One is 'unexpected' if the topic never held it, 'lost' if the table holds fewer, and else 'doubled'.
-    """
-    on_day = on_utc_day(F.col("ingestion_timestamp"), day)
-    counted = count_on_both_sides(accepted.where(on_day), raw.where(on_day), OBSERVATION.names)
-    in_topic, in_table = F.col("left_count"), F.col("right_count")
-    status = F.when(in_topic == 0, "unexpected").when(in_table < in_topic, "lost").otherwise("doubled")
-    return counted.where(in_topic != in_table).select(
-        *OBSERVATION.names, in_topic.alias("topic_count"), in_table.alias("table_count"), status.alias("status")
-    )
-
-
 def distinct_measurements(raw: DataFrame, **further: Column) -> DataFrame:
     """One row per measurement, with the values of its last poll to be processed and ``further`` aggregates."""
     values = ["temperature", "humidity", "weather_main", "weather_description", "wind_speed"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import utc_day
 from skyledger.jobs import end_to_end, exports, recovery
 from skyledger.operators import export_lines
-from skyledger.operators.cleaning import count_on_both_sides
+from skyledger.operators.reconciliation import count_on_both_sides
 from skyledger.schemas import API_RESPONSES, RAW_WEATHER
 from skyledger.sources import csv_files
 from skyledger.sources.dataset import read_spread, read_table, table_path

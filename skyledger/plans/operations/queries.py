@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import cleaning, curation, estimates, monitoring, offsets, quality, timeliness
+from skyledger.operators import curation, estimates, monitoring, offsets, quality, reconciliation, timeliness
 from skyledger.operators.messages import accepted_messages, decode_messages
 from skyledger.sources.dataset import read_spread, read_table
 from skyledger.workspace import new_folder, write_table
@@ -52,7 +52,7 @@ def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_table_reconciliation(spark: SparkSession, data_dir: str, day: date = AUDIT_DAY) -> DataFrame:
     """A day's observations that were lost or doubled between the topic and the table."""
     accepted = accepted_messages(decode_messages(read_spread(spark, data_dir, "topic_messages")))
-    return cleaning.topic_table_reconciliation(accepted, read_table(spark, data_dir, "raw_weather"), day)
+    return reconciliation.topic_table_reconciliation(accepted, read_table(spark, data_dir, "raw_weather"), day)
 
 
 def raw_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

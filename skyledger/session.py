@@ -14,8 +14,6 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Adaptive execution describes the whole plan again after every stage; this is the cheapest form.
-    "spark.sql.ui.explainMode": "simple",
     # Each streaming query runs in a copy of the session. These two let all copies share their generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",

@@ -137,10 +137,8 @@ class KeyedTable:
         """
         if not self._write(rows, "changes", load_id, remove_where):
             return False
-        base, *changes = self._live_versions()
-        if self.compact_every and changes and len(changes) % self.compact_every == 0:
-            if sum(map(self._size, changes)) >= self._size(base):
-                self.compact()
+        if self.compact_every and self._is_due_for_compaction():
+            self.compact()
         return True
 
     def remove(self, rows: DataFrame, load_id: str) -> bool:
@@ -186,5 +184,10 @@ class KeyedTable:
         versions = self._versions()
         return versions[max((index for index, version in enumerate(versions) if version.is_snapshot), default=0) :]
 
+    def _is_due_for_compaction(self) -> bool:
+        base, *changes = self._live_versions()
+        is_time_to_look = changes and len(changes) % self.compact_every == 0
+        return bool(is_time_to_look) and sum(map(self._size, changes)) >= self._size(base)
+
     def _size(self, version: _Version) -> int:
         return (self._folder / version.name).size_in_bytes()

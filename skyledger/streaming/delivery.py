@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.times import MINUTE, seconds_between
-from skyledger.operators.cleaning import time_span
 from skyledger.operators.messages import decode_messages
+from skyledger.operators.reconciliation import time_span
 from skyledger.operators.responses import successful_responses
 from skyledger.operators.scaling.joins import join_lookup, rows_matching
 from skyledger.schemas import LONG, TEXT, TIMESTAMP, record
