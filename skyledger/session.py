@@ -6,7 +6,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark's least task of one shuffled megabyte is about a second of JSON parsing, which leaves cores idle.
+SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k"}
+
 _SETTINGS = {
+    **SMALL_TASKS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has statistics, so time filters skip whole row groups.

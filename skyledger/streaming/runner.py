@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skyledger.session import default_settings
+from skyledger.session import SMALL_TASKS, default_settings
 from skyledger.sources.tables import StreamedTable
 
 _log = logging.getLogger(__name__)
@@ -45,8 +45,8 @@ def _start(spark: SparkSession, writer: DataStreamWriter, progress: Progress) ->
     """Start a query. Settings that the session doesn't name get defaults, for this query only."""
     pace = {"availableNow": True} if progress.drain else {"processingTime": f"{progress.interval_seconds} seconds"}
     # The number of state partitions is fixed at the first start, and adaptive execution can't correct it.
-    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(2 * spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, defaults):
+    partitions = {"spark.sql.shuffle.partitions": str(2 * spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, _STATE_DEFAULTS | SMALL_TASKS | partitions):
         return writer.option("checkpointLocation", progress.folder).trigger(**pace).start()
 
 
