@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.scaling.joins import join_lookup
-from skyledger.workspace import materialize
+from skyledger.workspace import materialize, new_folder, write_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,16 +17,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the size of the largest component. A node without neighbours needs an edge to itself.
     """
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    remaining, labels = edges, None
+    remaining, labels, folder = edges, None, new_folder(edges.sparkSession, "components")
     for seed in count():
         neighbours = remaining.select(F.inline(both_ways))
         candidates = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("a", "b"))
         merges = materialize(
             neighbours.groupBy(F.col("a").alias("node")).agg(F.min(F.least(*candidates))["node"].alias("component"))
         )
-        labels = merges if labels is None else materialize(_relabel(labels, "component", merges))
-        contracted = _relabel(_relabel(remaining, "a", merges), "b", merges)
-        remaining = materialize(contracted.where(F.col("a") != F.col("b")).select("a", "b").distinct())
+        # A checkpoint would keep its plan's size estimate, whose digits multiply with each pass until planning stalls.
+        labels = write_table(_relabel(labels, "component", merges), f"{folder}/labels-{seed}") if seed else merges
+        contracted = _relabel(_relabel(remaining, "a", merges), "b", merges).where(F.col("a") != F.col("b"))
+        remaining = write_table(contracted.select("a", "b").distinct(), f"{folder}/edges-{seed}")
         if remaining.isEmpty():
             return labels.select("node", "component")
 
