@@ -132,6 +132,7 @@ def _features() -> Column:
 
     observed = [
         F.col("valid"),
+        F.lower("value"),
         shape(F.col("value")),
         F.least(F.length("value"), F.lit(65)),
         F.substring("value", 1, 4),
