@@ -17,8 +17,12 @@ MICROS_PER_SECOND = 1_000_000
 _FIRST_EPOCH_SECOND = -62_135_596_800
 _END_EPOCH_SECOND = 253_402_300_800
 
-_ISO_LOCAL = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
+_ISO_LOCAL = (
+    r"\A(?<year>\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)"
+    r"T(?<hour>\d\d)(?:(?<colon>:?)(?<minute>\d\d)(?:\k<colon>(?<second>\d\d)(?:[.,](?<fraction>\d+))?)?)?"
+)
 _ISO_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
+_IN_FULL = "${year}-${month}-${day}T${hour}:${minute}:${second}.${fraction}0"
 _EXPORT_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)? UTC\z"
 
 
@@ -108,12 +112,16 @@ def time_zone(name: str) -> str:
 def parse_iso(text: Column, naive_tz: str = "UTC") -> Column:
     """The instant that an ISO-8601 date-time names; null for any other text.
 
-    Fraction and offset are optional. Text without an offset is local time in ``naive_tz``: a time
+    The date is a calendar date, with or without separators. Minutes, seconds, a fraction of a second after a
+    point or comma, and the offset are optional. Text without an offset is local time in ``naive_tz``: a time
     that occurs twice takes the earlier instant, and a skipped one moves forward by the gap.
     """
     is_local, has_offset = text.rlike(rf"{_ISO_LOCAL}\z"), text.rlike(rf"{_ISO_LOCAL}{_ISO_OFFSET}\z")
-    with_zone = F.when(is_local, F.concat(text, F.lit(f" {time_zone(naive_tz)}"))).when(has_offset, text)
-    return with_zone.try_cast("timestamp")
+    zone = F.when(has_offset, "").when(is_local, f" {time_zone(naive_tz)}")
+    # Spark reads only the full form with separators. The rare others are rewritten, with zeros for what they omit.
+    rewritten = F.regexp_replace(F.regexp_replace(text, _ISO_LOCAL, _IN_FULL), ":(?=[:.])", ":00")
+    in_full = F.when(text.rlike(r"\A.{10}T..:..:..(?!,)"), text).otherwise(rewritten)
+    return F.concat(in_full, zone).try_cast("timestamp")
 
 
 def parse_export_time(text: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Spark's casts alone would also take padding, hexadecimal and type suffixes such as "5d".
 _DECIMAL_NUMBER = r"\A[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?\z"
-_WHOLE_NUMBER = r"\A[+-]?\d++(\.0++)?\z"
+PLAIN_INTEGER = r"\A[+-]?\d++\z"
 
 
 def finite(number: Column) -> Column:
@@ -26,8 +26,17 @@ def parse_number(text: Column) -> Column:
 
 
 def parse_integer(text: Column) -> Column:
-    """The 64-bit integer that ``text`` writes. ``61.0`` is one and ``61.5`` is not."""
-    return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast("long"))
+    """The 64-bit integer that ``text`` writes. By their exact values, ``61.0`` and ``1e2`` are one; ``61.5`` is not."""
+    digits = F.regexp_replace(text, r"[eE].*|\D", "")
+    spare_zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
+    places = F.length(F.regexp_extract(text, r"\.(\d*)", 1)) - spare_zeros
+    exponent = F.zeroifnull(F.regexp_extract(text, "[eE](.+)", 1).try_cast("double"))
+    return (
+        F.when(text.rlike(PLAIN_INTEGER), text.try_cast("long"))
+        .when(~text.rlike(_DECIMAL_NUMBER), None)
+        .when(spare_zeros == F.length(digits), 0)
+        .when((places <= exponent) & (exponent < 2**30), text.try_cast("decimal(19,0)").try_cast("long"))
+    )
 
 
 def utf8_text(data: Column) -> Column:

@@ -9,7 +9,7 @@ import secrets
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from skyledger.operators.scaling.reuse import evaluate_once
 from skyledger.schemas import BOOLEAN, TEXT, record
@@ -47,10 +47,26 @@ def _parse_to_end(text: Column, fields: StructType) -> Column:
     return F.from_json(F.when(trimmed.endswith("}"), marked), schema, _STRICT)
 
 
+def number_as_written(json_object: Column, key: str) -> Column:
+    """The text of a top-level member of a valid object. A number keeps every digit that it was written with."""
+    quoted = F.regexp_replace(json_object, rf'("{key}"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"')
+    return F.from_json(quoted, record(**{key: TEXT}))[key]
+
+
+def _marked(json_text: Column) -> Column:
+    """Read as text, "7" and 7 look alike. Starting every string, keys too, with an s keeps them apart."""
+    return F.regexp_replace(json_text, _STRING_LITERAL, '"s$1"')
+
+
+def first_entry_text(json_object: Column, key: str, member: str) -> Column:
+    """A ``member`` of the first object in the list ``key``, if it is a string. A repeated key takes its last value."""
+    entries = F.from_json(_marked(json_object), record(**{f"s{key}": ArrayType(TEXT)}))[f"s{key}"]
+    value = F.from_json(F.get(entries, 0), record(**{f"s{member}": TEXT}))[f"s{member}"]
+    return F.when(value.startswith("s"), F.substr(value, F.lit(2)))
+
+
 def json_member_types(json_object: Column) -> Column:
     """The ``key_name`` and ``json_type`` of each top-level member of a valid object, in written order."""
-    # Read as text, "7" and 7 look alike. Starting every string with an s keeps them apart.
-    marked = F.regexp_replace(json_object, _STRING_LITERAL, '"s$1"')
 
     def describe(member: Column) -> Column:
         initial = F.substring(member["value"], 1, 1)
@@ -64,4 +80,4 @@ def json_member_types(json_object: Column) -> Column:
         )
         return F.struct(F.substr(member["key"], F.lit(2)).alias("key_name"), json_type.alias("json_type"))
 
-    return F.transform(F.map_entries(F.from_json(marked, "map<string,string>")), describe)
+    return F.transform(F.map_entries(F.from_json(_marked(json_object), "map<string,string>")), describe)

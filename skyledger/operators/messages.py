@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import format_iso, parse_iso
-from skyledger.functions.values import parse_integer, parse_number, utf8_text, with_default
-from skyledger.operators.json_objects import with_json_object
+from skyledger.functions.values import PLAIN_INTEGER, parse_integer, parse_number, utf8_text, with_default
+from skyledger.operators.json_objects import number_as_written, with_json_object
 from skyledger.operators.scaling.reuse import evaluate_once
 from skyledger.schemas import DEAD_LETTERS, DOUBLE, INCOMPLETE_MESSAGES, LONG, OBSERVATION, TEXT, TIMESTAMP, record
 
@@ -70,18 +70,28 @@ def decode_messages(messages: DataFrame, naive_tz: str = "UTC") -> DataFrame:
 
 
 def enforce_types(records: DataFrame, naive_tz: str = "UTC") -> DataFrame:
-    """Convert the texts in the struct ``written`` to the eight typed fields.
+    """Convert the texts in the struct ``written``, which was read from ``raw_text``, to the eight typed fields.
 
     A field that doesn't convert is null and is named in ``failed_fields``. Absent and null fields
     don't fail, and ranges are not checked.
     """
     parsers = {DOUBLE: parse_number, LONG: parse_integer, TIMESTAMP: lambda text: parse_iso(text, naive_tz)}
     written = {name: F.col("written")[name] for name in OBSERVATION.names}
+    # The parser passes any other number through a double, which can make a fraction look whole.
+    is_exact = F.coalesce(written["humidity"].rlike(PLAIN_INTEGER), F.lit(True))
+    literal = F.when(is_exact, written["humidity"]).otherwise(number_as_written(F.col("raw_text"), "humidity"))
+    texts = written | {"humidity": F.col("_humidity")}
     converted = {
-        field.name: parsers[field.dataType](written[field.name]) for field in OBSERVATION if field.dataType != TEXT
+        field.name: parsers[field.dataType](texts[field.name]) for field in OBSERVATION if field.dataType != TEXT
     }
     failed = _names_where({name: written[name].isNotNull() & F.col(name).isNull() for name in converted})
-    return evaluate_once(records, **(written | converted)).withColumn("failed_fields", failed)
+    typed = evaluate_once(records.withColumn("_humidity", literal), **(written | converted))
+    return typed.withColumn("failed_fields", failed).drop("_humidity")
+
+
+def optional_number(key: str) -> Column:
+    """The finite number, quoted or not, under a further top-level ``key`` of a decoded message; otherwise null."""
+    return parse_number(F.from_json("raw_text", record(**{key: TEXT}))[key])
 
 
 def require_temperature(decoded: DataFrame) -> DataFrame:

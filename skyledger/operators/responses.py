@@ -6,19 +6,20 @@ from pyspark.sql.types import VariantType
 
 from skyledger.functions.times import epoch_to_timestamp
 from skyledger.functions.values import finite, first_condition, nested_field, text_field, with_default
-from skyledger.operators.json_objects import with_json_object
+from skyledger.operators.json_objects import first_entry_text, with_json_object
 from skyledger.schemas import DOUBLE, FAILED_RESPONSES, LONG, OBSERVATION, TEXT, record
 
 NO_RESPONSE = "no_response"
 BAD_PAYLOAD = "bad_payload"
 HTTP_ERROR = "http_error"
+TORN_LINE = "torn_line"
 
 # Stands for the message of an HTTP error whose body gives none.
 UNKNOWN_ERROR = "Unknown error"
 
 _OK = 200
 
-# The parts of an answer that are used. The conditions stay a variant so that a faulty later entry can't hide the first.
+# The parts of an answer that are used. The conditions stay a variant, in which a mistyped entry spoils no other.
 _BODY = record(
     main=record(temp=DOUBLE, humidity=LONG),
     weather=VariantType(),
@@ -28,6 +29,11 @@ _BODY = record(
 )
 
 
+def _torn_line(responses: DataFrame) -> Column:
+    """Only responses that were read from landed files can have one."""
+    return F.col(TORN_LINE) if TORN_LINE in responses.columns else F.lit(None).cast(TEXT)
+
+
 def check_responses(responses: DataFrame) -> DataFrame:
     """Add the parsed ``answer`` and the ``reason`` why a poll failed, which is null for a success.
 
@@ -36,12 +42,15 @@ def check_responses(responses: DataFrame) -> DataFrame:
     if "answer" in responses.columns:
         return responses
     reason = (
-        F.when(F.col("status_code").isNull(), NO_RESPONSE)
+        F.when(F.col("status_code").isNull(), F.nvl2(_torn_line(responses), F.lit(TORN_LINE), F.lit(NO_RESPONSE)))
         .when(F.col("answer").isNull(), BAD_PAYLOAD)
         .when(F.col("status_code") != _OK, HTTP_ERROR)
         .when(F.col("answer.main").isNull(), BAD_PAYLOAD)
     )
-    return with_json_object(responses, "body", _BODY, "answer").withColumn("reason", reason)
+    # A variant can't hold a repeated key. The few bodies that gave no conditions are kept for a slower reading.
+    doubtful_body = F.when(F.col("answer.weather").isNull(), F.col("body"))
+    parsed = with_json_object(responses, "body", _BODY, "answer")
+    return parsed.withColumns({"reason": reason, "doubtful_body": doubtful_body})
 
 
 def successful_responses(responses: DataFrame) -> DataFrame:
@@ -50,8 +59,9 @@ def successful_responses(responses: DataFrame) -> DataFrame:
 
 
 def failed_responses(responses: DataFrame) -> DataFrame:
-    """All other responses, with the reason and, for an HTTP error, the API's own message."""
-    message = F.when(F.col("reason") == HTTP_ERROR, with_default(F.col("answer.message"), UNKNOWN_ERROR))
+    """All other responses, with the reason and a ``message``: the API's own for an HTTP error, or the torn line."""
+    from_api = with_default(F.col("answer.message"), UNKNOWN_ERROR)
+    message = F.when(F.col("reason") == HTTP_ERROR, from_api).when(F.col("reason") == TORN_LINE, _torn_line(responses))
     failed = check_responses(responses).where(F.col("reason").isNotNull())
     return failed.withColumn("message", message).select(*FAILED_RESPONSES.names)
 
@@ -66,14 +76,21 @@ def flatten_responses(responses: DataFrame, clock: Column | None = None) -> Data
 
     A field that is absent, null or of the wrong JSON type is null. Only the first condition is kept.
     """
-    main, condition = F.col("answer.main"), first_condition(F.col("answer.weather"))
+    main = F.col("answer.main")
     fields = {
         "temperature": finite(nested_field(main, "temp")),
         "humidity": nested_field(main, "humidity"),
-        "weather_main": text_field(condition, "main"),
-        "weather_description": text_field(condition, "description"),
+        "weather_main": _condition_text("main"),
+        "weather_description": _condition_text("description"),
         "wind_speed": finite(nested_field(F.col("answer.wind"), "speed")),
         "api_timestamp": epoch_to_timestamp(F.col("answer.dt")),
     }
     flat = successful_responses(responses).withColumns(fields)
     return stamp_ingestion(flat, clock).select("response_id", *OBSERVATION.names)
+
+
+def _condition_text(name: str) -> Column:
+    conditions = F.col("answer.weather")
+    return F.when(conditions.isNotNull(), text_field(first_condition(conditions), name)).otherwise(
+        first_entry_text(F.col("doubtful_body"), "weather", name)
+    )

@@ -20,7 +20,8 @@ WITH written AS (
     FROM written
 ), typed AS (
     SELECT *, texts[1] AS city, numbers[1] AS temperature,
-           try_cast(regexp_extract(texts[3], '^([+-]?\d+)(\.0+)?$', 1) AS BIGINT) AS humidity,
+           if(regexp_full_match(texts[3], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+              AND try_cast(texts[3] AS DECIMAL(38, 18)) % 1 = 0, try_cast(texts[3] AS BIGINT), NULL) AS humidity,
            texts[4] AS weather_main, texts[5] AS weather_description, numbers[2] AS wind_speed,
            moments[1] AS api_timestamp, moments[2] AS ingestion_timestamp
     FROM converted

@@ -48,11 +48,15 @@ TOPIC_MESSAGES = record(POSITION, broker_timestamp=TIMESTAMP, value=BinaryType()
 OFFSET_COMMITS = record(group_id=TEXT, topic_partition=LONG, next_offset=LONG, committed_at=TIMESTAMP)
 
 API_RESPONSES = record(response_id=LONG, city=TEXT, status_code=INT, body=TEXT, fetched_at=TIMESTAMP)
+LANDED_RESPONSES = record(API_RESPONSES, torn_line=TEXT)
 EXPORT_LINES = record(file_name=TEXT, line_no=LONG, line=TEXT)
 CITIES = record(city=TEXT, country_code=TEXT, region=TEXT, time_zone=TEXT)
 
 TRACED_RAW_WEATHER = record(POSITION, RAW_WEATHER)
 DEAD_LETTERS = record(POSITION, city=TEXT, reason=TEXT, value=BinaryType())
+# Positions repeat from one dump or topic to the next, so it takes the load to tell dead letters apart.
+REJECTION = record(POSITION, rejected_in=TEXT)
+STORED_DEAD_LETTERS = record(DEAD_LETTERS, rejected_in=TEXT)
 INCOMPLETE_MESSAGES = record(POSITION, city=TEXT, missing=ArrayType(TEXT))
 LOAD_LEDGER = record(OFFSET_COMMITS, load_id=TEXT, messages=LONG, rows_written=LONG, rejected=LONG)
 FAILED_RESPONSES = record(response_id=LONG, city=TEXT, status_code=INT, reason=TEXT, message=TEXT)

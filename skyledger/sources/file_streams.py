@@ -11,28 +11,27 @@ from pyspark.sql.types import StructType
 from skyledger.functions.times import instant
 from skyledger.sources.folders import Folder
 
-_BATCH_BYTES_PER_CORE = 256 * 2**20
+BATCH_BYTES_PER_CORE = 256 * 2**20
 
+# A stream remembers the files it has read for this long, and ignores a file that is so much older than the newest.
+FILE_AGE_SETTING = "spark.skyledger.maxFileAge"
+_DEFAULT_FILE_AGE = "90d"
 
-def file_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
-    """A reader that takes the files below a folder oldest first, and follows new ones as they land."""
-    # By default a file is ignored if it is a week older than the newest one seen, as a restored file may be.
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
 
+def file_reader(spark: SparkSession, schema: StructType, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes the files below a folder oldest first, and follows new ones as they land.
 
-def batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
-    """Reader options that cut a backlog into batches: of so many files, or else of what the cores can hold."""
-    if files_per_batch:
-        return {"maxFilesPerTrigger": files_per_batch}
-    return {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE}
-
+    A batch has at most ``files_per_batch`` files, or else ``BATCH_BYTES_PER_CORE`` for each core.
+    """
+    by_bytes = {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE}
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else by_bytes
+    max_age = spark.conf.get(FILE_AGE_SETTING, _DEFAULT_FILE_AGE)
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=max_age, **limit)
 
-def stream_files(spark: SparkSession, path: str, schema: StructType, **options: int) -> DataFrame:
-    """Stream the Parquet files at or below ``path``, which must exist, so that a mistyped one is not taken for idle.
 
-    Without the ``options`` of a ``batch_limit``, a batch takes all files that are waiting.
-    """
-    reader = file_reader(spark, schema).options(**options)
+def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files at or below ``path``, which must exist, so that a mistyped one is not taken for idle."""
+    reader = file_reader(spark, schema, files_per_batch)
     source = Folder(spark, path)
     if source.is_file():
         # A stream wants a folder or a pattern, so a single file is named by a pattern with one choice.

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.schemas import API_RESPONSES
-from skyledger.sources.file_streams import batch_limit, file_reader
+from skyledger.schemas import API_RESPONSES, LANDED_RESPONSES
+from skyledger.sources.file_streams import file_reader
 
 # Spark's default format would cut times to milliseconds.
 _WRITTEN_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -20,8 +20,9 @@ def scan_responses(
 ) -> DataFrame:
     """Read the landing folder once, or follow it as a stream. Times without an offset are UTC.
 
-    A line that is no JSON arrives as a row of nulls, and so is reported as a poll without a response.
+    A line that can't be read keeps its text in ``torn_line``, and is reported as a failure of its own kind.
     """
-    if not streaming:
-        return spark.read.schema(API_RESPONSES).option("timeZone", "UTC").json(path, recursiveFileLookup=True)
-    return file_reader(spark, API_RESPONSES).options(timeZone="UTC", **batch_limit(spark, files_per_batch)).json(path)
+    options = {"timeZone": "UTC", "columnNameOfCorruptRecord": "torn_line", "recursiveFileLookup": True}
+    if streaming:
+        return file_reader(spark, LANDED_RESPONSES, files_per_batch).options(**options).json(path)
+    return spark.read.schema(LANDED_RESPONSES).options(**options).json(path)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import TOPIC_MESSAGES
-from skyledger.sources.file_streams import batch_limit, stream_files
+from skyledger.sources.file_streams import stream_files
 from skyledger.sources.folders import Folder
 from skyledger.sources.tables import AppendTable
 
@@ -69,7 +69,7 @@ class FolderTopic:
 
     def publish_messages(self, messages: DataFrame, load_id: str | None = None) -> None:
         table = AppendTable(self.spark, self.path, TOPIC_MESSAGES)
-        first_offset = len(table.loads()) << _ROW_NUMBER_BITS
+        first_offset = self._take_load_number(table) << _ROW_NUMBER_BITS
         envelope = {
             "topic_partition": F.spark_partition_id(),
             "topic_offset": F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS) + first_offset,
@@ -79,7 +79,7 @@ class FolderTopic:
 
     def subscribe_messages(self, batch_size: int | None = None, start: Positions | None = None) -> DataFrame:
         files_per_batch = batch_size and math.ceil(batch_size / self.messages_per_file)
-        messages = stream_files(self.spark, self.path, TOPIC_MESSAGES, **batch_limit(self.spark, files_per_batch))
+        messages = stream_files(self.spark, self.path, TOPIC_MESSAGES, files_per_batch)
         if not start:
             return messages
         first_offsets = F.create_map(*(F.lit(number).cast("long") for pair in start.items() for number in pair))
@@ -89,6 +89,15 @@ class FolderTopic:
     def read_messages(self) -> DataFrame:
         return self.spark.read.schema(TOPIC_MESSAGES).parquet(self.path, recursiveFileLookup=True)
 
+    def _take_load_number(self, table: AppendTable) -> int:
+        """Count up by renaming an empty folder, so that publishing need not list the earlier loads."""
+        counter = Folder(self.spark, self.path) / "_next_load"
+        if not counter.names():
+            (counter / str(len(table.loads()))).create()
+        number = int(counter.names()[0])
+        (counter / str(number)).rename_to(counter / str(number + 1))
+        return number
+
 
 @dataclass(frozen=True)
 class KafkaTopic:

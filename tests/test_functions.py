@@ -92,6 +92,14 @@ def test_local_times_are_read_across_daylight_saving(spark):
         "2025-03-30T02:30:00": utc(2025, 3, 30, 1, 30),
         "2025-10-26T02:30:00Z": utc(2025, 10, 26, 2, 30),
         "2025-10-26T02:30:00-03:30": utc(2025, 10, 26, 6),
+        "2025-10-26T12:00Z": utc(2025, 10, 26, 12),
+        "2025-10-26T12:00+02:00": utc(2025, 10, 26, 10),
+        "20251026T120000Z": utc(2025, 10, 26, 12),
+        "20251026T1230-0130": utc(2025, 10, 26, 14),
+        "2025-10-26T12:00:00,5Z": utc(2025, 10, 26, 12, 0, 0, 500000),
+        "2025-10-26T12": utc(2025, 10, 26, 11),
+        "2025-1026T12:00Z": None,
+        "2025-10-26T12:60Z": None,
     }
     refused = dict.fromkeys(["2025-02-30T00:00:00", "2025-10-26", "now", "", "2025-10-26T02:30:00\n"])
     assert_maps(spark, lambda text: times.parse_iso(text, "Europe/Berlin"), TEXT, cases | refused)
@@ -114,6 +122,8 @@ def test_only_decimal_notation_is_a_number(spark):
 
 def test_only_whole_numbers_within_64_bits_are_integers(spark):
     cases = {"61": 61, "61.0": 61, str(2**63 - 1): 2**63 - 1, "61.5": None, str(2**63): None, "": None}
+    cases |= {"1e2": 100, "-6100e-2": -61, "6.1E1": 61, "0e-999999999999": 0, f"{2**63 - 1}.0": 2**63 - 1, None: None}
+    cases |= dict.fromkeys(["615e-1", "1e19", "1e999999999", "1e-999999999", f"61.{'0' * 60}1", f"{2**63}.0", "0x10"])
     assert_maps(spark, values.parse_integer, TEXT, cases)
 
 

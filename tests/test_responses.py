@@ -65,10 +65,24 @@ def test_the_fetch_time_can_come_from_another_clock(spark):
     assert values_of(flat, "ingestion_timestamp") == [at(5)]
 
 
-def test_a_line_that_is_no_json_is_a_poll_without_response(spark, tmp_path):
-    land_responses(answers(spark, [(200, body())]), str(tmp_path))
-    (tmp_path / "torn.json").write_text('{"response_id": 7, "city": "Ald\n')
-    assert values_of(responses.failed_responses(scan_responses(spark, str(tmp_path))), "reason") == ["no_response"]
+def test_a_torn_line_keeps_its_text_and_has_a_reason_of_its_own(spark, tmp_path):
+    # This line is cut off on purpose.
+    torn = '{"response_id": 7, "status_code": 200, "city": "Ald'
+    land_responses(answers(spark, [(200, body()), (None, None)]), str(tmp_path))
+    (tmp_path / "torn.json").write_text(f"{torn}\n")
+    failed = responses.failed_responses(scan_responses(spark, str(tmp_path)))
+    assert set(values_of(failed, "reason", "message")) == {("no_response", None), ("torn_line", torn)}
+
+
+def test_a_repeated_key_among_the_conditions_spoils_nothing(spark):
+    expected = {
+        '[{"main": "Rain", "description": "say \\"wet\\""}, {"id": 1, "id": 2}]': ("Rain", 'say "wet"'),
+        '[{"main": "Mist", "main": "Snow", "description": 7}]': ("Snow", None),
+        '["{\\"main\\": \\"Rain\\"}", {"id": 1, "id": 2}]': (None, None),
+    }
+    polls = answers(spark, [(200, f'{{"weather": {listed}, "main": {{"temp": 1}}}}') for listed in expected])
+    found = values_of(responses.flatten_responses(polls), "response_id", "weather_main", "weather_description")
+    assert [row[1:] for row in found] == list(expected.values())
 
 
 @pytest.mark.parametrize("streaming", [False, True])
