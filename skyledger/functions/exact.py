@@ -3,8 +3,12 @@
 Ranks, categories and rounding all flip on the last bit of a mean, and a floating-point sum changes
 that bit with the order of the rows. Summing decimals cures that but costs ten times the CPU. So a
 reading is cut into whole numbers, which add up exactly in any order: its hundredths, and for the
-rare reading with more digits, two further groups of eight digits. The whole numbers are carried in
+rare reading with more digits, two further groups of eight digits. The ten-thousands of a reading of a million
+or more are summed apart, so that they can't swallow the others' hundredths. The whole numbers are carried in
 doubles, so an absurdly large total loses digits instead of failing the job.
+
+Means are exact while readings and their total stay below 1e16 and end within 18 decimal places. What lies
+beyond either end still counts, but with a double's precision.
 """
 
 from decimal import Decimal
@@ -16,9 +20,10 @@ from skyledger.schemas import DOUBLE, record
 
 _DECIMAL = "decimal(34,18)"
 _DIGIT_GROUP = 10**8
-_UNITS = {"hundredths": Decimal("1e-2"), "fine": Decimal("1e-10"), "finest": Decimal("1e-18")}
+_LARGE, _COARSE = 1e6, 10_000
+_UNITS = {"coarse": _COARSE, "hundredths": Decimal("1e-2"), "fine": Decimal("1e-10"), "finest": Decimal("1e-18")}
 
-EXACT_SUM = record(**dict.fromkeys(_UNITS, DOUBLE))
+EXACT_SUM = record(**dict.fromkeys(_UNITS, DOUBLE), dust=DOUBLE)
 
 
 def round2(number: Column) -> Column:
@@ -33,38 +38,44 @@ def value_range(greatest: Column, least: Column) -> Column:
 
 
 def exact_sum(reading: Column) -> Column:
-    """Aggregate: a total for ``mean_of`` and ``decimal_mean_of``, exact to 18 decimal places."""
-    hundredths = F.rint(reading * 100)
-    beyond = (reading.try_cast(_DECIMAL) - (hundredths / 100).try_cast(_DECIMAL)).try_cast("decimal(18,18)")
-    digits = F.when(hundredths / 100 != reading, (beyond * 10**18).cast("long"))
-    finest = digits % _DIGIT_GROUP
-    return F.struct(
-        F.sum(hundredths).alias("hundredths"),
-        F.coalesce(F.sum((digits - finest) / _DIGIT_GROUP), F.lit(0.0)).alias("fine"),
-        F.coalesce(F.sum(finest.cast("double")), F.lit(0.0)).alias("finest"),
-    )
+    """Aggregate: a total for ``mean_of`` and ``decimal_mean_of``."""
+    written, is_large = reading.try_cast(_DECIMAL), F.abs(reading) >= _LARGE
+    is_rare = is_large | (F.rint(reading * 100) / 100 != reading)
+    rest = F.when(is_large, F.coalesce(written % _COARSE, F.lit(0))).otherwise(written)
+    hundredths = F.rint(F.when(is_large, rest.cast("double")).otherwise(reading) * 100)
+    coarse = F.coalesce((written - rest).cast("decimal(17,0)") / _COARSE, reading / _COARSE)
+    digits = ((rest - (hundredths / 100).try_cast(_DECIMAL)).try_cast("decimal(18,18)") * 10**18).cast("long")
+    rare_parts = {
+        "coarse": F.when(is_large, coarse),
+        "fine": F.when(is_rare, F.call_function("div", digits, F.lit(_DIGIT_GROUP))),
+        "finest": F.when(is_rare, digits % _DIGIT_GROUP),
+        "dust": F.when(is_rare, reading - written.cast("double")),
+    }
+    sums = {name: F.coalesce(F.sum(part.cast("double")), F.lit(0.0)) for name, part in rare_parts.items()}
+    return F.struct(*(sums.get(name, F.sum(hundredths)).alias(name) for name in EXACT_SUM.names))
 
 
 def merge_sums(total: Column) -> Column:
     """Aggregate: the total of several results of ``exact_sum``."""
-    return F.struct(*(F.sum(total[part]).alias(part) for part in _UNITS))
+    return F.struct(*(F.sum(total[part]).alias(part) for part in EXACT_SUM.names))
 
 
 def decimal_mean_of(total: Column, count: Column) -> Column:
     """The mean to 22 decimal places; null without readings or beyond the decimal type's range."""
-    hundredths, fine, finest = (
+    coarse, hundredths, fine, finest = (
         (total[part].try_cast("decimal(19,0)") * F.lit(unit)).try_cast(_DECIMAL) for part, unit in _UNITS.items()
     )
-    return F.try_divide((hundredths + fine + finest).try_cast("decimal(38,22)"), count)
+    return F.try_divide((coarse + hundredths + fine + finest).try_cast("decimal(38,22)"), count)
 
 
 def mean_of(total: Column, count: Column) -> Column:
     """The double nearest to the exact mean, so that equal means are equal doubles."""
-    has_more_digits = (total["fine"] != 0) | (total["finest"] != 0)
-    return F.coalesce(
+    has_more_digits = (total["coarse"] != 0) | (total["fine"] != 0) | (total["finest"] != 0)
+    mean = F.coalesce(
         F.when(has_more_digits, decimal_mean_of(total, count).cast("double")),
-        F.try_divide(total["hundredths"], count * 100.0),
+        F.try_divide(total["hundredths"], count * 100.0) + F.try_divide(total["coarse"], count) * _COARSE,
     )
+    return mean + F.try_divide(total["dust"], count)
 
 
 def exact_mean(reading: str) -> Column:

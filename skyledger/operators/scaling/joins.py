@@ -4,7 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructType,
+    TimestampType,
+)
 
 from skyledger.operators.scaling.thresholds import max_broadcast_bytes, max_group_rows
 from skyledger.workspace import materialize
@@ -61,8 +70,10 @@ def _join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         with_salts = side.withColumn("_bucket", bucket).join(busy, "_bucket", "left")
         return with_salts.select(*side.columns, salt.alias("_salt"))
 
-    # The task's number also parts equal rows, and unlike a random salt it is the same when the task is run again.
-    dealt = salted(rows, F.spark_partition_id() % salts)
+    # Ids and times part the rows of one task, and the task's number parts equal rows. Unlike a random salt, both
+    # are the same when the task is run again.
+    stable = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType | TimestampType)]
+    dealt = salted(rows, F.pmod(F.hash(F.lit(0), *stable).cast("long") + F.spark_partition_id(), salts))
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(dealt, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

@@ -1,6 +1,6 @@
 """Exact ranks and percentiles without sorting a whole group in one task.
 
-Equal values are first counted together. The distinct values are then dealt into bands on a
+For percentiles, equal values are first counted together. Values are dealt into bands on a
 logarithmic scale, each band is sorted on its own, and a running total over the bands says how many
 rows precede each. Only that total sees a whole group, and the range of a double limits it to
 727,000 bands, however many rows there are.
@@ -16,11 +16,11 @@ from skyledger.operators.scaling.partitioning import by_group_size
 from skyledger.operators.scaling.reuse import unpruned
 from skyledger.workspace import materialize
 
-_BANDS_PER_FACTOR_OF_E = 512
+BANDS_PER_FACTOR_OF_E = 512
 
 
 def _band(value: Column) -> Column:
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_FACTOR_OF_E)
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_FACTOR_OF_E)
 
 
 def _rows_before(order: WindowSpec) -> Column:
@@ -32,18 +32,15 @@ def rank_descending(rows: DataFrame, measures: Sequence[str], name: str, by: Seq
 
     Ties share a rank and leave a gap, and nulls rank last. The first measure must be a number.
     """
-    rows = unpruned(rows)
-    values = rows.groupBy(*by, *measures, _band(F.col(measures[0])).alias("_band")).agg(F.count("*").alias("_rows"))
+    banded = unpruned(rows).withColumn("_band", _band(F.col(measures[0])))
     bands = (
-        values.groupBy(*by, "_band")
-        .agg(F.sum("_rows").alias("_rows"))
+        banded.groupBy(*by, "_band")
+        .agg(F.count("*").alias("_rows"))
         .select(*by, "_band", _rows_before(Window.partitionBy(*by).orderBy(F.desc("_band"))).alias("_above"))
     )
-    in_band = Window.partitionBy(*by, "_band").orderBy(*map(F.desc, measures))
-    ranks = join_null_safe(values.withColumn("_ahead", _rows_before(in_band)), bands, [*by, "_band"]).select(
-        *by, *measures, (F.col("_above") + F.col("_ahead") + 1).alias(name)
-    )
-    return join_null_safe(rows, ranks, [*by, *measures])
+    in_band = F.rank().over(Window.partitionBy(*by, "_band").orderBy(*map(F.desc, measures)))
+    ranked = join_null_safe(banded.withColumn("_rank", in_band), bands, [*by, "_band"])
+    return ranked.select(*rows.columns, (F.col("_above") + F.col("_rank")).alias(name))
 
 
 def exact_percentiles(

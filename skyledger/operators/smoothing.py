@@ -4,8 +4,9 @@ Each smoothed value is ``w * previous + (1 - w) * temperature``, where ``w`` is
 previous measurement leaves of the memory. Unrolled, that is the sum of every measurement's *share*,
 ``(1 - w) * temperature``, faded by its age. Scaled to a common starting time, the shares just add up.
 
-So time is cut into *slices* of two half-lives, which are summed in parallel, and a pass over one row per
-slice finds what each inherits. The common starting time moves on with every *era*, before the scale overflows.
+So time is cut into *slices* of two half-lives, or two hours if that is less, which are summed in parallel. A pass
+over one row per slice finds what each inherits. The common starting time moves on with every *era*, before the
+scale overflows.
 """
 
 import math
@@ -18,10 +19,11 @@ from skyledger.functions.times import HOUR, MICROS_PER_SECOND
 from skyledger.operators.series import measurements
 
 _HALF_LIVES_PER_SLICE = 2
+_LONGEST_SLICE = 2 * HOUR * MICROS_PER_SECOND
 
 # Within an era, shares are scaled up by at most 2 ** 256, which a double holds with room to spare.
 # Whatever is more than an era old has faded by that factor, and so is sixty digits below a double's precision.
-_SLICES_PER_ERA = 128
+_HALF_LIVES_PER_ERA = 256
 
 
 @dataclass(frozen=True)
@@ -32,11 +34,11 @@ class _Memory:
 
     @property
     def slice_length(self) -> int:
-        return math.ceil(self.half_life * _HALF_LIVES_PER_SLICE)
+        return min(math.ceil(self.half_life * _HALF_LIVES_PER_SLICE), _LONGEST_SLICE)
 
     @property
     def era_length(self) -> int:
-        return self.slice_length * _SLICES_PER_ERA
+        return self.slice_length * round(self.half_life * _HALF_LIVES_PER_ERA / self.slice_length)
 
     def left_after(self, elapsed: Column | int) -> Column:
         return F.pow(0.5, F.lit(elapsed) / self.half_life)
