@@ -1,24 +1,30 @@
 """Loading messages into the landing zone. The streaming loader calls ``append_raw`` once per batch."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.times import utc_day
 from skyledger.operators.messages import (
     accepted_messages,
     decode_messages,
     missing_fields,
+    optional_number,
     rejected_messages,
     stamp_processing,
 )
 from skyledger.operators.scaling.partitioning import spread
 from skyledger.schemas import TRACED_RAW_WEATHER
 from skyledger.sources.landing import LandingZone
-from skyledger.workspace import cached
+from skyledger.workspace import cached, side_by_side
 
 DEFAULT_GROUP = "table_loader"
 
+# What a load keeps of each message. Any other column of the landing table is a number that was adopted later.
+WORKING_COLUMNS = (*TRACED_RAW_WEATHER.names, "reason", "missing", "value")
+
 
 def append_raw(
     messages: DataFrame,
@@ -28,26 +34,35 @@ def append_raw(
     clock: Column | None = None,
     naive_tz: str = "UTC",
     group_id: str = DEFAULT_GROUP,
+    by_day: bool = False,
 ) -> None:
-    """Validate messages and write them to the zone's four tables. Nothing is updated or deduplicated.
+    """Validate messages and write them to those of the zone's tables that get rows. Nothing is deduplicated.
 
     Each table takes a ``load_id`` once, so after a failure at any point the same call completes the
     load; without one, every call appends. The ledger comes last, and so lists finished loads only.
+    ``by_day`` files the load under the day of ``clock``, which must then be one time, the same in every attempt.
     """
     load_id = load_id or f"dump-{uuid.uuid4().hex}"
     origin = {"group_id": F.lit(group_id), "load_id": F.lit(load_id), "committed_at": F.current_timestamp()}
-    with cached(_checked(spread(messages), clock, naive_tz)) as checked:
-        zone.dead_letters.upsert(rejected_messages(checked).hint("rebalance"), load_id)
-        zone.raw.append(accepted_messages(checked), load_id)
-        zone.incomplete.append(missing_fields(checked).hint("rebalance"), load_id)
-        zone.ledger.append(_accounts(checked).withColumns(origin), load_id)
-
-
-def _checked(messages: DataFrame, clock: Column | None, naive_tz: str) -> DataFrame:
+    adopted = [name for name in zone.raw.schema.names if name not in WORKING_COLUMNS]
+    with cached(_checked(spread(messages), clock, naive_tz, adopted)) as checked:
+        is_incomplete, day = F.size("missing") > 0, utc_day(F.max("processing_timestamp"))
+        rejected, incomplete, processed_on = checked.agg(F.count("reason"), F.count_if(is_incomplete), day).first()
+        target = zone.of_day(processed_on) if by_day and processed_on else zone
+        writes = [(target.raw, accepted_messages(checked))]
+        if rejected:
+            writes.append((target.dead_letters, rejected_messages(checked).hint("rebalance")))
+        if incomplete:
+            writes.append((target.incomplete, missing_fields(checked).hint("rebalance")))
+        side_by_side(messages.sparkSession, lambda write: write[0].append(write[1], load_id), writes)
+        target.ledger.append(_accounts(checked).withColumns(origin), load_id)
+
+
+def _checked(messages: DataFrame, clock: Column | None, naive_tz: str, adopted: Sequence[str]) -> DataFrame:
     """Decode, check and stamp messages, keeping the original bytes only of those that are refused."""
     stamped = stamp_processing(decode_messages(messages, naive_tz), clock)
-    refused_bytes = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
-    return stamped.select(*TRACED_RAW_WEATHER.names, "reason", "missing", refused_bytes)
+    narrowed = stamped.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    return narrowed.select(*WORKING_COLUMNS, *(optional_number(name).alias(name) for name in adopted))
 
 
 def _accounts(checked: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from skyledger.functions.exact import EXACT_SUM, mean_of
 from skyledger.functions.times import utc_day
 from skyledger.operators.cleaning import distinct_measurements
 from skyledger.operators.curation import repair_readings
+from skyledger.operators.reconciliation import time_span
 from skyledger.operators.scaling.joins import join_null_safe, rows_matching
 from skyledger.operators.views import city_and_hour, merged_temperature_totals, temperature_totals
 from skyledger.schemas import DATE, DOUBLE, INT, LONG, RAW_WEATHER, TEXT, TIMESTAMP, record
@@ -43,7 +44,8 @@ def upsert_hourly_trend(rows: DataFrame, load_number: int, trend: KeyedTable) ->
         return False
     numbered = {"first_load": F.lit(load_number), "last_load": F.lit(load_number)}
     with cached(rows.groupBy(*city_and_hour()).agg(*temperature_totals()).withColumns(numbered)) as added:
-        earlier = rows_matching(trend.read(), added, trend.keys).drop("avg_temp")
+        in_span = F.col("hour").isNull() | F.col("hour").between(*time_span(added, "hour"))
+        earlier = rows_matching(trend.read().where(in_span), added, trend.keys).drop("avg_temp")
         loads = (F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load"))
         merged = added.unionByName(earlier).groupBy(*trend.keys).agg(*merged_temperature_totals(), *loads)
         return trend.upsert(merged.withColumn("avg_temp", mean_of(F.col("total"), F.col("readings"))), load_id)

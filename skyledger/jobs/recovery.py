@@ -5,36 +5,50 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.operators.export_lines import damaged_lines, good_lines, parse_export_lines
-from skyledger.operators.messages import TYPE_ERROR, accepted_messages, decode_messages, stamp_processing
+from skyledger.operators.messages import (
+    TYPE_ERROR,
+    accepted_messages,
+    decode_messages,
+    optional_number,
+    stamp_processing,
+)
 from skyledger.operators.reconciliation import missing_rows
-from skyledger.schemas import OBSERVATION, POSITION, RAW_WEATHER, TRACED_RAW_WEATHER
+from skyledger.schemas import OBSERVATION, RAW_WEATHER, REJECTION, record
 from skyledger.sources.folders import replace_table
 from skyledger.sources.landing import LandingZone
 from skyledger.sources.tables import AppendTable
 from skyledger.workspace import materialize
 
 
+def _with_rejections(table: AppendTable) -> AppendTable:
+    own = StructType([field for field in table.schema if field.name not in REJECTION.names])
+    return replace(table, schema=record(REJECTION, own))
+
+
 def redriven_rows(zone: LandingZone) -> DataFrame:
-    """The landing table's rows that carry the position of their message, as redriven rows do."""
-    return replace(zone.raw, schema=TRACED_RAW_WEATHER).read().where(F.col("topic_offset").isNotNull())
+    """The landing table's rows that were dead letters, with their position and the load that refused them."""
+    return _with_rejections(zone.raw).read().where(F.col("rejected_in").isNotNull())
 
 
 def redrive_rejects(zone: LandingZone, clock: Column | None = None, naive_tz: str = "UTC") -> None:
     """Store the dead letters that have a usable temperature, with their bad fields emptied, and remove them.
 
-    The rows are stored with their message's position, which nine-column readers don't see. If the
-    job dies between storing and removing, the next run recognises them by it.
+    The rows are stored with their message's position and load, which nine-column readers don't see. If
+    the job dies between storing and removing, the next run recognises them by these.
     """
-    mistyped = zone.dead_letters.read().where(F.col("reason") == TYPE_ERROR).select(*POSITION.names, "value")
-    usable = decode_messages(mistyped, naive_tz).where(F.col("temperature").isNotNull())
-    recovered = materialize(stamp_processing(usable, clock).select(*TRACED_RAW_WEATHER.names))
+    table = _with_rejections(zone.raw)
+    mistyped = zone.dead_letters.read().where(F.col("reason") == TYPE_ERROR).select(*REJECTION.names, "value")
+    usable = stamp_processing(decode_messages(mistyped, naive_tz).where(F.col("temperature").isNotNull()), clock)
+    known = [*REJECTION.names, *RAW_WEATHER.names]
+    adopted = [optional_number(name).alias(name) for name in table.schema.names if name not in known]
+    recovered = materialize(usable.select(*known, *adopted))
     if recovered.isEmpty():
         return
     load_id = f"redrive-{uuid.uuid4().hex}"
-    not_yet_stored = recovered.join(redriven_rows(zone), POSITION.names, "anti")
-    replace(zone.raw, schema=TRACED_RAW_WEATHER).append(not_yet_stored, load_id)
+    table.append(recovered.join(redriven_rows(zone), REJECTION.names, "anti"), load_id)
     zone.dead_letters.remove(recovered, load_id)
 
 

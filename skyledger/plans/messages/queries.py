@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import format_iso
 from skyledger.operators import messages, responses
-from skyledger.schemas import API_RESPONSES, OBSERVATION, POSITION
+from skyledger.schemas import API_RESPONSES, DEAD_LETTERS, OBSERVATION, POSITION
 from skyledger.sources import response_files
 from skyledger.sources.dataset import read_spread
 from skyledger.sources.landing import LandingZone
@@ -17,16 +17,20 @@ def _decoded(spark: SparkSession, data_dir: str, naive_tz: str = "UTC") -> DataF
     return messages.decode_messages(read_spread(spark, data_dir, "topic_messages"), naive_tz)
 
 
-def scan_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the responses as JSON lines, as pollers would, and read those files back."""
+def _landed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = new_folder(spark, "responses")
     response_files.land_responses(read_spread(spark, data_dir, "api_responses"), landing)
     return response_files.scan_responses(spark, landing)
 
 
+def scan_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the responses as JSON lines, as pollers would, and read those files back."""
+    return _landed_responses(spark, data_dir).select(*API_RESPONSES.names)
+
+
 def flatten_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the successful responses from their landed files."""
-    return responses.flatten_responses(scan_responses(spark, data_dir))
+    return responses.flatten_responses(_landed_responses(spark, data_dir))
 
 
 def successful_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +59,8 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dead-letter table of the messages that the loader refuses."""
     dead_letters = LandingZone.at(spark, new_folder(spark, "rejects")).dead_letters
-    dead_letters.upsert(messages.rejected_messages(_decoded(spark, data_dir)), "topic")
-    return dead_letters.read()
+    dead_letters.append(messages.rejected_messages(_decoded(spark, data_dir)), "topic")
+    return dead_letters.read().select(*DEAD_LETTERS.names)
 
 
 def missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:

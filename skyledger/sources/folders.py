@@ -25,6 +25,9 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path.rstrip('/')}/{name}")
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, Folder) and self._hadoop_path.equals(other._hadoop_path)
+
     def parent(self) -> "Folder":
         return Folder(self._spark, self._hadoop_path.getParent().toString())
 

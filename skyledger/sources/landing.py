@@ -1,14 +1,17 @@
 """The landing table and the tables that account for what did not reach it."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import dataclass, replace
+from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from skyledger.schemas import DEAD_LETTERS, INCOMPLETE_MESSAGES, LOAD_LEDGER, POSITION, RAW_WEATHER
+from skyledger.schemas import INCOMPLETE_MESSAGES, LOAD_LEDGER, RAW_WEATHER, REJECTION, STORED_DEAD_LETTERS
 from skyledger.sources.folders import Folder
-from skyledger.sources.tables import AppendTable, Audit, KeyedTable
+from skyledger.sources.tables import AppendTable, Audit
 
 TABLE_DESCRIPTION = "One row per accepted poll, as it arrived. Only ever appended to; all views are built on it."
 COLUMN_DESCRIPTIONS = {
@@ -24,12 +27,43 @@ COLUMN_DESCRIPTIONS = {
 }
 
 
+@dataclass(frozen=True)
+class DeadLetters:
+    """The refused messages of every load, less those that have been dealt with since."""
+
+    received: AppendTable
+    resolved: AppendTable
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str) -> "DeadLetters":
+        return cls(
+            received=AppendTable(spark, f"{root}/received", STORED_DEAD_LETTERS),
+            resolved=AppendTable(spark, f"{root}/resolved", REJECTION),
+        )
+
+    def append(self, rejected: DataFrame, load_id: str) -> bool:
+        """Store the messages that a load refused. Returns False if they are already there."""
+        return self.received.append(rejected.withColumn("rejected_in", F.lit(load_id)), load_id)
+
+    def remove(self, letters: DataFrame, load_id: str) -> bool:
+        """Take some of the letters off the list."""
+        return self.resolved.append(letters, load_id)
+
+    def of_day(self, day: date) -> "DeadLetters":
+        """The letters of the loads that are filed under one day."""
+        return replace(self, received=self.received.of_day(day))
+
+    def read(self) -> DataFrame:
+        """The letters that are still waiting, each with the load that it was ``rejected_in``."""
+        return self.received.read().join(self.resolved.read(), REJECTION.names, "anti")
+
+
 @dataclass(frozen=True)
 class LandingZone:
     """Everything that loading writes."""
 
     raw: AppendTable
-    dead_letters: KeyedTable
+    dead_letters: DeadLetters
     incomplete: AppendTable
     ledger: AppendTable
 
@@ -40,11 +74,15 @@ class LandingZone:
         """The zone below ``root``. ``schema`` and ``audit`` are those of the landing table."""
         return cls(
             raw=AppendTable(spark, f"{root}/raw_weather", schema, audit),
-            dead_letters=KeyedTable(spark, f"{root}/dead_letters", DEAD_LETTERS, POSITION.names, compact_every=None),
+            dead_letters=DeadLetters.at(spark, f"{root}/dead_letters"),
             incomplete=AppendTable(spark, f"{root}/incomplete_messages", INCOMPLETE_MESSAGES),
             ledger=AppendTable(spark, f"{root}/load_ledger", LOAD_LEDGER),
         )
 
+    def of_day(self, day: date) -> "LandingZone":
+        """The part of each table for the loads that were processed on one UTC day."""
+        return LandingZone(**{name: table.of_day(day) for name, table in vars(self).items()})
+
 
 def create_raw_table(spark: SparkSession, name: str, path: str) -> AppendTable:
     """Enter the landing table at ``path`` in the catalog, with its descriptions. Fails if ``name`` is taken."""
@@ -58,6 +96,12 @@ def create_raw_table(spark: SparkSession, name: str, path: str) -> AppendTable:
     return AppendTable(spark, path, RAW_WEATHER, catalog_name=name)
 
 
+def named_table(spark: SparkSession, name: str) -> AppendTable:
+    """The landing table that the catalog knows as ``name``, with the columns that it has there."""
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0]
+    return AppendTable(spark, unquote(json.loads(details)["location"]), spark.table(name).schema, catalog_name=name)
+
+
 def scan_raw(spark: SparkSession, name: str) -> DataFrame:
     """The landing table by its catalog name, with every load finished so far."""
     spark.catalog.refreshTable(name)

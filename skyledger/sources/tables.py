@@ -9,7 +9,8 @@ checkpoints, this needs a file system that renames folders atomically. Nothing i
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,6 +24,10 @@ Audit = Callable[[DataFrame], None]
 
 _LOAD_ID = r"[A-Za-z0-9][A-Za-z0-9_.-]*"
 _VERSION_FOLDER = re.compile(rf"(\d{{10}})-(snapshot|changes)-({_LOAD_ID})")
+_DAY_FOLDER = re.compile(r"day-\d{4}-\d\d-\d\d")
+
+# So many superseded versions of a keyed table stay in place, for readers that opened it a while ago.
+_SUPERSEDED_IN_PLACE = 64
 
 
 def _checked(load_id: str) -> str:
@@ -63,42 +68,47 @@ class AppendTable:
         return Folder(self.spark, self.path)
 
     def loads(self) -> list[str]:
-        """The ids of the finished loads."""
+        """The ids of the finished loads, with one name for all that are filed under a day."""
         return self._folder.names()
 
+    def has(self, load_id: str) -> bool:
+        """Whether the load is there."""
+        return (self._folder / _checked(load_id)).exists()
+
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Append ``rows`` by column name. Returns False, writing nothing, if the load is already there."""
-        name = _checked(load_id or f"load-{uuid.uuid4().hex}")
-        if (self._folder / name).exists():
+        name = load_id or f"load-{uuid.uuid4().hex}"
+        if self.has(name):
             return False
         _publish(_conformed(rows, self.schema), self._folder, name, self.audit)
+        self.refresh()
+        return True
+
+    def refresh(self) -> None:
+        """Let SQL in this session see the table as it is now."""
         if self.catalog_name:
             self.spark.catalog.refreshTable(self.catalog_name)
-        return True
+
+    def of_day(self, day: date) -> "AppendTable":
+        """The part of the table for loads that belong wholly to one day. A load id counts once within it."""
+        return replace(self, path=f"{self.path}/day-{day.isoformat()}")
 
     def read(self) -> DataFrame:
         """The table as it is now. Later loads don't show in the result unless it is refreshed."""
         self._folder.create()
         return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
+    def read_day(self, day: date) -> DataFrame:
+        """The loads that may hold rows of ``day``: its own and those filed under no day. No other day is listed."""
+        names = [name for name in self.loads() if name == f"day-{day.isoformat()}" or not _DAY_FOLDER.fullmatch(name)]
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(*(f"{self.path}/{name}" for name in names), recursiveFileLookup=True)
+
     def read_load(self, load_id: str) -> DataFrame:
         """The rows that one load added."""
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{load_id}")
 
 
-@dataclass(frozen=True)
-class StreamedTable:
-    """A table that one streaming query fills through Spark's file sink, and that nothing else writes to."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-
-    def read(self) -> DataFrame:
-        """The rows of the batches that have finished."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
-
 class _Version(NamedTuple):
     number: int
     is_snapshot: bool
@@ -106,6 +116,10 @@ class _Version(NamedTuple):
     name: str
 
 
+def _first_live(versions: list[_Version]) -> int:
+    return max((index for index, version in enumerate(versions) if version.is_snapshot), default=0)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, in which null is a key like any other.
@@ -113,7 +127,8 @@ class KeyedTable:
     An upsert writes only the rows that changed, and reading takes the newest row of each key. After
     every ``compact_every`` upserts the changes are folded into a new snapshot if they have outgrown
     the last one, which keeps both reading and writing proportional to the data. Folders older than
-    the newest snapshot are no longer read. A table that compacts takes one writer at a time.
+    the newest snapshot are no longer read, and in time move to ``_superseded``, where they are no longer
+    listed either. A table takes one writer at a time.
     """
 
     spark: SparkSession
@@ -128,7 +143,11 @@ class KeyedTable:
 
     def has(self, load_id: str) -> bool:
         """Whether the load has been applied."""
-        return any(version.load_id == load_id for version in self._versions())
+        return self._is_among(load_id, self._versions())
+
+    def last_load(self) -> str | None:
+        """The id of the latest load; None before the first."""
+        return next((version.load_id for version in reversed(self._versions())), None)
 
     def upsert(self, rows: DataFrame, load_id: str, remove_where: Column | None = None) -> bool:
         """Insert or replace ``rows``, at most one per key. Returns False if the load was applied before.
@@ -154,13 +173,18 @@ class KeyedTable:
         """Fold all changes into one snapshot."""
         self.replace(self.read(), f"compaction-{uuid.uuid4().hex}")
 
-    def read(self) -> DataFrame:
-        """The table as it is now. A filter on key columns reaches the files."""
+    def read(self, lasting: Column | None = None) -> DataFrame:
+        """The table as it is now. A filter on key columns reaches the files.
+
+        So does ``lasting``, a condition that must hold for all later rows of a key once it holds for one.
+        """
         live = self._live_versions()
         if not live:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
         stored = record(self.schema, _version=LONG, _removed=BOOLEAN)
         rows = self.spark.read.schema(stored).parquet(*(f"{self.path}/{version.name}" for version in live))
+        if lasting is not None:
+            rows = rows.where(lasting)
         if len(live) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
@@ -168,21 +192,31 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, load_id: str, remove_where: Column | None = None) -> bool:
         versions = self._versions()
-        if any(version.load_id == load_id for version in versions):
+        if self._is_among(load_id, versions):
             return False
         number = versions[-1].number + 1 if versions else 1
         marks = {"_version": F.lit(number), "_removed": F.lit(remove_where).eqNullSafe(True)}
         marked = _conformed(rows.withColumns(marks), record(self.schema, _version=LONG, _removed=BOOLEAN))
-        _publish(marked, self._folder, f"{number:010d}-{kind}-{_checked(load_id)}")
+        _publish(marked, self._folder, f"{number:010d}-{kind}-{load_id}")
+        for version in versions[: _first_live(versions)][:-_SUPERSEDED_IN_PLACE]:
+            self._shelf.create()
+            (self._folder / version.name).rename_to(self._shelf / version.load_id)
         return True
 
+    @property
+    def _shelf(self) -> Folder:
+        return self._folder / "_superseded"
+
+    def _is_among(self, load_id: str, versions: list[_Version]) -> bool:
+        return any(version.load_id == load_id for version in versions) or (self._shelf / _checked(load_id)).exists()
+
     def _versions(self) -> list[_Version]:
         matches = filter(None, map(_VERSION_FOLDER.fullmatch, self._folder.names()))
         return [_Version(int(match[1]), match[2] == "snapshot", match[3], match[0]) for match in matches]
 
     def _live_versions(self) -> list[_Version]:
         versions = self._versions()
-        return versions[max((index for index, version in enumerate(versions) if version.is_snapshot), default=0) :]
+        return versions[_first_live(versions) :]
 
     def _is_due_for_compaction(self) -> bool:
         base, *changes = self._live_versions()

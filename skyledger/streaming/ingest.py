@@ -33,7 +33,9 @@ def stream_ingest(
     """
 
     def store(batch: DataFrame, load_id: str) -> None:
-        append_raw(batch, zone, load_id, clock=F.col("processing_timestamp"), naive_tz=naive_tz, group_id=group_id)
+        # Spark saves the start of a batch with its position, so a batch that is sent again keeps its day.
+        stamped = {"clock": F.col("processing_timestamp"), "by_day": clock is None}
+        append_raw(batch, zone, load_id, naive_tz=naive_tz, group_id=group_id, **stamped)
         if after_load:
             after_load()
 

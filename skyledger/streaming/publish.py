@@ -23,7 +23,8 @@ def stream_publish(responses: DataFrame, topic: Topic, failures: AppendTable, pr
 
     def publish(batch: DataFrame, load_id: str) -> None:
         with cached(check_responses(spread(batch)).drop("body")) as checked:
-            failures.append(failed_responses(checked).hint("rebalance"), load_id)
             topic.publish_messages(encode_messages(flatten_responses(checked)), load_id)
+            if not (failed := failed_responses(checked)).isEmpty():
+                failures.append(failed.hint("rebalance"), load_id)
 
     return write_loads(responses, publish, progress)

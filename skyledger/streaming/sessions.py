@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.times import HOUR, floor_time, seconds_between
+from skyledger.functions.times import HOUR, add_seconds, floor_time, seconds_between
+from skyledger.operators.reconciliation import time_span
 from skyledger.operators.scaling.joins import rows_matching
 from skyledger.schemas import LONG, TEXT, TIMESTAMP, record
 from skyledger.sources.tables import KeyedTable
@@ -38,7 +39,9 @@ def stream_feed_sessions(
             F.count("*").alias("readings"),
         )
         with cached(pieces.select(*FEED_SESSIONS.names)) as added:
-            stored = rows_matching(sessions.read(), added, ["city"])
+            # A session's end only ever moves on, so this filter may skip files before versions are merged.
+            in_reach = F.col("ended_at") >= add_seconds(time_span(added, "started_at")[0], -gap_seconds)
+            stored = rows_matching(sessions.read(lasting=in_reach), added, ["city"])
             sessions.upsert(_changed_sessions(added, stored, gap_seconds), load_id, remove_where=F.col("joined"))
 
     return write_loads(raw.select("city", "ingestion_timestamp").dropna(), advance, progress)

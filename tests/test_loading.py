@@ -16,6 +16,7 @@ from skyledger.operators.offsets import committed_positions
 from skyledger.plans.catalog import check_statements
 from skyledger.plans.loading import queries
 from skyledger.schemas import API_RESPONSES, OFFSET_COMMITS, RAW_WEATHER, TOPIC_MESSAGES, TRACED_RAW_WEATHER
+from skyledger.sources.folders import Folder
 from skyledger.sources.landing import LandingZone
 from skyledger.sources.response_files import land_responses, scan_responses
 from skyledger.sources.topics import FolderTopic
@@ -167,3 +168,15 @@ def test_the_created_table_reports_its_columns_and_how_full_they_are(spark, data
         (ordinal, field.name, field.dataType.simpleString(), True, sum(row[field.name] is not None for row in rows))
         for ordinal, field in enumerate(RAW_WEATHER, start=1)
     ]
+
+
+def test_a_clean_batch_adds_two_folders_under_its_day_and_lists_none(spark, topic, zone, progress, tmp_path, monkeypatch):
+    zone.raw.of_day(at(0).date()).append(frame(spark, [{"temperature": 1.0}], TRACED_RAW_WEATHER))
+    send(topic, [wire()])
+    with monkeypatch.context() as patch:
+        patch.delattr(Folder, "names")
+        finish(ingest.stream_ingest(topic.subscribe_messages(), zone, progress))
+    assert {path.name for path in (tmp_path / "zone").iterdir()} == {"raw_weather", "load_ledger"}
+    today = max(filter(None, values_of(zone.raw.read(), "processing_timestamp"))).date()
+    assert [f"/day-{today}/" in path for path in zone.raw.read_day(today).inputFiles()] == [True]
+    assert zone.raw.read().count() == 2 and zone.raw.read_day(at(-48).date()).isEmpty()

@@ -8,8 +8,7 @@ from skyledger.jobs.loading import append_raw
 from skyledger.operators.cleaning import repair_clock_shift
 from skyledger.schemas import CITIES
 from skyledger.sources.dataset import read_table
-from skyledger.sources.landing import LandingZone
-from skyledger.sources.tables import KeyedTable
+from skyledger.sources.landing import DeadLetters, LandingZone
 from tests.support import at, frame, reading, stored_rows, topic_frame, values_of, wire
 
 
@@ -43,7 +42,7 @@ def test_a_redrive_that_died_halfway_stores_nothing_twice(spark, zone, monkeypat
 
     append_raw(topic_frame(spark, [wire(humidity="damp"), wire(humidity="damp"), wire(temperature="warm"), b"{"]), zone)
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(KeyedTable, "remove", die)
+        patch.setattr(DeadLetters, "remove", die)
         recovery.redrive_rejects(zone)
     for _ in range(2):
         recovery.redrive_rejects(zone)
@@ -84,3 +83,11 @@ def test_curation_mends_what_it_can_and_sets_the_rest_aside(spark, tmp_path):
     assert values_of(curated, "city", "api_timestamp", "temperature", "revised") == [("Aldmere", at(0), 7.25, False)]
     reasons = values_of(spark.read.parquet(str(tmp_path / "set_aside")), "unusable")
     assert reasons == ["broken_clock", "impossible_temperature", "no_city", "no_time"]
+
+
+def test_dumps_with_equal_positions_lose_no_dead_letter(spark, zone):
+    for dump in ([wire(temperature=1, humidity="damp"), b"{"], [wire(temperature=2, humidity="damp"), b"["]):
+        append_raw(topic_frame(spark, dump), zone)
+        recovery.redrive_rejects(zone)
+    assert values_of(zone.raw.read(), "temperature") == [1, 2]
+    assert values_of(zone.dead_letters.read(), "value") == [b"[", b"{"]

@@ -106,3 +106,12 @@ def test_the_catalog_table_is_described_and_cannot_be_created_twice(spark, tmp_p
     assert spark.catalog.getTable("landing").description == landing.TABLE_DESCRIPTION
     assert {c.name: c.description for c in spark.catalog.listColumns("landing")} == landing.COLUMN_DESCRIPTIONS
     assert rows_of(landing.scan_raw(spark, "landing")) == [reading()]
+
+
+def test_superseded_versions_leave_the_listing_but_keep_their_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("skyledger.sources.tables._SUPERSEDED_IN_PLACE", 1)
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["city"])
+    for number in range(6):
+        table.replace(counts(spark, {"a": number}), f"load-{number}")
+    assert len(Folder(spark, table.path).names()) == 3 and table.last_load() == "load-5"
+    assert not table.replace(counts(spark, {}), "load-0") and content(table) == {"a": 5}
