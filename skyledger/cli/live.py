@@ -17,7 +17,6 @@ def _stream(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
         return scan_responses(spark, needed(args, "responses"), streaming=True)
     if name == MESSAGES:
         return open_topic(spark, needed(args, "topic")).subscribe_messages(args.batch_size)
-    # Without a batch limit, batches are made of whole loads, which keeps the rows in processing order.
     table = LandingZone.at(spark, needed(args, "zone")).raw
     return stream_files(spark, table.path, table.schema)
 

@@ -1,106 +1,65 @@
-"""The stateful streaming jobs, run over a data folder's history with a stop and restart halfway."""
-
-from collections.abc import Iterator
+"""The stateful streaming jobs, run over a data folder's tables where they lie, in batches of bounded size."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.scaling.partitioning import spread
-from skyledger.sources.dataset import ARRIVAL_TIME, read_table
-from skyledger.sources.file_streams import replay_in_two, stream_files
-from skyledger.streaming import aggregates, alerts, closed_hours, delivery, rollups, sessions
-from skyledger.streaming.runner import Progress, finish
+from skyledger.sources.dataset import TABLES, table_path
+from skyledger.sources.file_streams import stream_files
+from skyledger.streaming.live_jobs import LIVE_JOBS
+from skyledger.streaming.runner import Progress
 from skyledger.workspace import new_folder
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, *columns: str) -> Iterator[DataFrame]:
-    """Yield a stream of a table, or of some ``columns``, twice: when its earlier half has arrived, and when all has."""
-    arrival, folder = ARRIVAL_TIME[table], new_folder(spark, "replay")
-    rows = read_table(spark, data_dir, table)
-    rows = rows.select(*columns, arrival) if columns else spread(rows)
-    for _ in replay_in_two(rows, arrival, folder):
-        yield stream_files(spark, folder, rows.schema)
-
-
-def _new_progress(spark: SparkSession) -> Progress:
-    return Progress(new_folder(spark, "progress"), drain=True)
+def _drained(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    job, root = LIVE_JOBS[name], new_folder(spark, name)
+    streams = [stream_files(spark, table_path(data_dir, table), TABLES[table]) for table in job.inputs]
+    return job.run(streams, f"{root}/output", Progress(f"{root}/progress", drain=True)).read()
 
 
 def stream_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's hourly figures, maintained straight from the topic."""
-    table, progress = aggregates.hourly_table(spark, new_folder(spark, "hourly-figures")), _new_progress(spark)
-    for messages in _replay(spark, data_dir, "topic_messages"):
-        finish(aggregates.stream_hourly_trend(messages, table, progress))
-    return table.read()
+    return _drained(spark, data_dir, "hourly-trend")
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's hours, written once they are final."""
-    tables, progress = closed_hours.ClosedHourTables.at(spark, new_folder(spark, "closed-hours")), _new_progress(spark)
-    for raw in _replay(spark, data_dir, "raw_weather"):
-        finish(*closed_hours.stream_closed_hours(raw, tables, progress))
-    return tables.read()
+    return _drained(spark, data_dir, "closed-hours")
 
 
 def stream_new_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station reading on the topic, passed on once."""
-    table, progress = aggregates.readings_table(spark, new_folder(spark, "new-measurements")), _new_progress(spark)
-    for messages in _replay(spark, data_dir, "topic_messages"):
-        finish(aggregates.stream_new_measurements(messages, table, progress))
-    return table.read()
+    return _drained(spark, data_dir, "new-measurements")
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's newest reading, maintained from the topic."""
-    table, progress = aggregates.conditions_table(spark, new_folder(spark, "current-conditions")), _new_progress(spark)
-    for messages in _replay(spark, data_dir, "topic_messages"):
-        finish(aggregates.stream_current_conditions(messages, table, progress))
-    return table.read()
+    return _drained(spark, data_dir, "current-conditions")
 
 
 def stream_city_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hottest-city leaderboard, maintained as rows land."""
-    table, progress = aggregates.leaderboard_table(spark, new_folder(spark, "leaderboard")), _new_progress(spark)
-    for raw in _replay(spark, data_dir, "raw_weather", "city", "temperature"):
-        finish(aggregates.stream_city_ranking(raw, table, progress))
-    return table.read()
+    return _drained(spark, data_dir, "city-ranking")
 
 
 def stream_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of refused messages, by reason, over a sliding hour."""
-    table, progress = aggregates.reject_rate_table(spark, new_folder(spark, "reject-rates")), _new_progress(spark)
-    for messages in _replay(spark, data_dir, "topic_messages"):
-        finish(aggregates.stream_reject_rates(messages, table, progress))
-    return table.read()
+    return _drained(spark, data_dir, "reject-rates")
 
 
 def stream_wind_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that raised or cleared a city's wind alert."""
-    tables, progress = alerts.AlertTables.at(spark, new_folder(spark, "wind-alerts")), _new_progress(spark)
-    for messages in _replay(spark, data_dir, "topic_messages"):
-        finish(alerts.stream_wind_alerts(messages, tables, progress))
-    return tables.read()
+    return _drained(spark, data_dir, "wind-alerts")
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which each city's feed was alive."""
-    table, progress = sessions.session_table(spark, new_folder(spark, "feed-sessions")), _new_progress(spark)
-    for raw in _replay(spark, data_dir, "raw_weather", "city", "ingestion_timestamp"):
-        finish(sessions.stream_feed_sessions(raw, table, progress))
-    return table.read()
+    return _drained(spark, data_dir, "feed-sessions")
 
 
 def stream_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and when each successful poll reached the topic."""
-    tables, progress = delivery.DeliveryTables.at(spark, new_folder(spark, "delivery-check")), _new_progress(spark)
-    both = zip(_replay(spark, data_dir, "api_responses"), _replay(spark, data_dir, "topic_messages"))
-    for responses, messages in both:
-        finish(delivery.stream_delivery_check(responses, messages, tables, progress))
-    return tables.read()
+    return _drained(spark, data_dir, "delivery-check")
 
 
 def stream_rollup_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city scorecard, drawn from five views over running subtotals instead of the landing table."""
-    subtotals, progress = rollups.Rollups.at(spark, new_folder(spark, "rollups")), _new_progress(spark)
-    for raw in _replay(spark, data_dir, "raw_weather"):
-        finish(rollups.stream_rollups(raw, subtotals, progress))
-    return subtotals.read()
+    return _drained(spark, data_dir, "rollups")

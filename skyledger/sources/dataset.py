@@ -14,13 +14,6 @@ TABLES = {
     "cities": schemas.CITIES,
 }
 
-# For the tables that are stored streams, the column that says when each row arrived.
-ARRIVAL_TIME = {
-    "api_responses": "fetched_at",
-    "topic_messages": "broker_timestamp",
-    "raw_weather": "processing_timestamp",
-}
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies. It may be one file or a folder of files."""

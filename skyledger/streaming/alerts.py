@@ -2,40 +2,51 @@
 
 A stateful function per city would push all of a busy city's messages through one task. Here only
 the first message of each run of strong or light winds can matter, and runs are found in parallel.
-The state is a table of the open alerts, which a dashboard can read as well.
+
+A batch is cut by size, so it may hold one partition's evening before another's noon. Signals therefore wait
+in a table until nothing earlier can come: when every partition has passed them, or the backlog has been read.
 """
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.categories import MODERATE_WIND_FROM, STRONG_WIND_FROM
 from skyledger.operators.messages import accepted_messages, decode_messages
+from skyledger.operators.scaling.partitioning import spread
 from skyledger.operators.scaling.runs import find_runs
-from skyledger.schemas import DOUBLE, POSITION, TEXT, TIMESTAMP, record
+from skyledger.schemas import DOUBLE, LONG, POSITION, TEXT, TIMESTAMP, record
 from skyledger.sources.tables import AppendTable, KeyedTable
 from skyledger.streaming.runner import Progress, write_loads
-from skyledger.workspace import cached
 
 RAISED = "raised"
 CLEARED = "cleared"
 ALERT_EVENTS = record(POSITION, city=TEXT, broker_timestamp=TIMESTAMP, wind_speed=DOUBLE, event=TEXT)
 
+_REACHED = record(topic_partition=LONG, at=TIMESTAMP)
+
 
 @dataclass(frozen=True)
 class AlertTables:
-    """The log of all events, and the event that raised each alert that is still open."""
+    """The log of all events, the event that raised each alert that is still open, and the job's working state."""
 
     events: AppendTable
     open_alerts: KeyedTable
+    waiting: KeyedTable
+    due: KeyedTable
+    reached: KeyedTable
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> "AlertTables":
         return cls(
             events=AppendTable(spark, f"{root}/events", ALERT_EVENTS),
             open_alerts=KeyedTable(spark, f"{root}/open_alerts", ALERT_EVENTS, ["city"]),
+            waiting=KeyedTable(spark, f"{root}/waiting", ALERT_EVENTS, POSITION.names),
+            due=KeyedTable(spark, f"{root}/due", ALERT_EVENTS, POSITION.names),
+            reached=KeyedTable(spark, f"{root}/reached", _REACHED, ["topic_partition"]),
         )
 
     def read(self) -> DataFrame:
@@ -49,24 +60,47 @@ def stream_wind_alerts(
     progress: Progress,
     raise_from: float = STRONG_WIND_FROM,
     clear_below: float = MODERATE_WIND_FROM,
+    partitions: int | None = None,
 ) -> StreamingQuery:
-    """Append an event for each message that raises or clears its city's alert, in order of arrival."""
+    """Gather the messages that could raise or clear their city's alert. ``decide_alerts`` follows each drain.
+
+    Given the number of ``partitions``, each of which must be read in order of time, every batch also decides the
+    signals that all partitions have passed, so that alerts don't wait for the end of a long backlog.
+    """
     speed = F.col("wind_speed")
-    signals = (
-        accepted_messages(decode_messages(messages))
-        .withColumn("event", F.when(speed >= raise_from, RAISED).when(speed < clear_below, CLEARED))
-        .dropna(subset=["city", "event"])
-        .select(*ALERT_EVENTS.names)
-    )
+    event = F.when(speed >= raise_from, RAISED).when(speed < clear_below, CLEARED)
 
     def advance(batch: DataFrame, load_id: str) -> None:
-        with cached(batch):
-            tables.events.append(_changes(batch, tables.open_alerts.read()), load_id)
-        last = F.max_by(F.struct(*ALERT_EVENTS.names), F.struct("broker_timestamp", *POSITION.names))
-        outcomes = tables.events.read_load(load_id).groupBy("city").agg(last.alias("last")).select("last.*")
-        tables.open_alerts.upsert(outcomes, load_id, remove_where=F.col("event") == CLEARED)
-
-    return write_loads(signals, advance, progress)
+        accepted = accepted_messages(decode_messages(spread(batch)))
+        tables.waiting.upsert(accepted.withColumn("event", event).dropna(subset=["city", "event"]), load_id)
+        if partitions:
+            tables.reached.upsert(batch.groupBy("topic_partition").agg(F.max("broker_timestamp").alias("at")), load_id)
+            seen, passed = tables.reached.read().agg(F.count("*"), F.unix_micros(F.min("at"))).first()
+            if seen >= partitions:
+                decide_alerts(tables, F.unix_micros("broker_timestamp") < passed)
+
+    return write_loads(messages, advance, progress)
+
+
+def decide_alerts(tables: AlertTables, is_due: Column | None = None) -> None:
+    """Turn the waiting signals, or those that are due, into events in order of arrival, and update the open alerts."""
+    _apply_due_signals(tables)
+    signals = tables.waiting.read().where(F.lit(True) if is_due is None else is_due)
+    if not signals.isEmpty():
+        tables.due.replace(signals, f"decision-{uuid.uuid4().hex}")
+        _apply_due_signals(tables)
+
+
+def _apply_due_signals(tables: AlertTables) -> None:
+    """Each step happens once per decision, so this also completes one that was cut short."""
+    load_id = tables.due.last_load()
+    if load_id is None or tables.waiting.has(load_id):
+        return
+    tables.events.append(_changes(tables.due.read(), tables.open_alerts.read()), load_id)
+    last = F.max_by(F.struct(*ALERT_EVENTS.names), F.struct("broker_timestamp", *POSITION.names))
+    outcomes = tables.events.read_load(load_id).groupBy("city").agg(last.alias("last")).select("last.*")
+    tables.open_alerts.upsert(outcomes, load_id, remove_where=F.col("event") == CLEARED)
+    tables.waiting.remove(tables.due.read(), load_id)
 
 
 def _changes(signals: DataFrame, open_alerts: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Hourly figures that are written once and never change, for readers that cannot take corrections.
 
-A watermark closes each hour and frees its state, so the state stays a few hours long however old the query is.
+Spark's watermark would drop a row that arrives behind it without a trace, and would move with every batch,
+although the files of a backlog come in no order of time. Here batches only add to a table of open hours, and
+``close_hours`` closes them once the backlog is read. Every row ends in a closed hour, an open one, or aside.
 """
 
 from dataclasses import dataclass
@@ -9,55 +11,87 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.times import HOUR, add_seconds
-from skyledger.operators.views import temperature_figures
+from skyledger.functions.exact import EXACT_SUM, mean_of
+from skyledger.functions.times import HOUR, add_seconds, epoch_hour
+from skyledger.operators.scaling.joins import rows_matching
+from skyledger.operators.views import city_and_hour, merged_temperature_totals, temperature_totals
 from skyledger.schemas import DOUBLE, LONG, RAW_WEATHER, TEXT, TIMESTAMP, record
-from skyledger.sources.tables import StreamedTable
-from skyledger.streaming.runner import Progress, write_files
+from skyledger.sources.tables import AppendTable, KeyedTable
+from skyledger.streaming.runner import Progress, write_loads
+from skyledger.workspace import cached
+
+LATENESS_HOURS = 2
 
 CLOSED_HOURS = record(city=TEXT, hour=TIMESTAMP, readings=LONG, avg_temp=DOUBLE, min_temp=DOUBLE, max_temp=DOUBLE)
+OPEN_HOURS = record(city=TEXT, hour=TIMESTAMP, readings=LONG, total=EXACT_SUM, min_temp=DOUBLE, max_temp=DOUBLE)
 
 
 @dataclass(frozen=True)
 class ClosedHourTables:
-    """The final hours, and the rows that were not on time for them."""
+    """The final hours, the open ones, the rows that count in neither, and the first hour that is not closed."""
 
-    hours: StreamedTable
-    set_aside: StreamedTable
+    hours: AppendTable
+    open_hours: KeyedTable
+    set_aside: AppendTable
+    border: KeyedTable
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> "ClosedHourTables":
         return cls(
-            hours=StreamedTable(spark, f"{root}/hours", CLOSED_HOURS),
-            set_aside=StreamedTable(spark, f"{root}/set_aside", RAW_WEATHER),
+            hours=AppendTable(spark, f"{root}/hours", CLOSED_HOURS),
+            open_hours=KeyedTable(spark, f"{root}/open_hours", OPEN_HOURS, ["city", "hour"]),
+            set_aside=AppendTable(spark, f"{root}/set_aside", RAW_WEATHER),
+            border=KeyedTable(spark, f"{root}/border", record(first_open=LONG), ["first_open"]),
         )
 
     def read(self) -> DataFrame:
         """The final hours."""
         return self.hours.read()
 
+    def first_open(self) -> int | None:
+        """The hour since the epoch before which all are closed; None until one is."""
+        return self.border.read().first().first_open if self.border.last_load() else None
+
 
 def stream_closed_hours(
-    raw: DataFrame, tables: ClosedHourTables, progress: Progress, lateness_hours: int = 2
-) -> list[StreamingQuery]:
-    """Append each city's hour once, when it is final, and forget it. Returns the two queries that do so.
+    raw: DataFrame, tables: ClosedHourTables, progress: Progress, lateness_hours: int = LATENESS_HOURS
+) -> StreamingQuery:
+    """Add each row that is on time to its open hour, and set all others aside.
 
-    ``raw`` must arrive in processing order. A row is on time if it has a city and was measured within
-    ``lateness_hours`` before it was processed. All others are set aside before they reach the
-    watermark, so a clock that says 2036 closes nothing, and the watermark never drops a row.
+    A row is on time if it has a city, was measured within ``lateness_hours`` before it was processed, and its hour
+    is still open. So a clock that says 2036 closes nothing, and a restored old row changes no final hour.
     """
-    processed = F.col("processing_timestamp")
-    in_span = F.col("api_timestamp").between(add_seconds(processed, -lateness_hours * HOUR), processed)
-    on_time = F.coalesce(F.col("city").isNotNull() & in_span, F.lit(False))
-    closed = (
-        raw.where(on_time)
-        .select("city", "api_timestamp", "temperature")
-        .withWatermark("api_timestamp", f"{lateness_hours} hours")
-        .groupBy("city", F.window("api_timestamp", "1 hour"))
-        .agg(F.count("*").alias("readings"), *temperature_figures())
-        .withColumn("hour", F.col("window.start"))
-    )
-    return [
-        write_files(closed, tables.hours, progress.below("hours")),
-        write_files(raw.where(~on_time), tables.set_aside, progress.below("set_aside")),
-    ]
+    measured, processed = F.col("api_timestamp"), F.col("processing_timestamp")
+    in_span = F.col("city").isNotNull() & measured.between(add_seconds(processed, -lateness_hours * HOUR), processed)
+
+    def advance(batch: DataFrame, load_id: str) -> None:
+        if tables.open_hours.has(load_id):
+            return
+        is_closed = (epoch_hour(measured) < F.lit(tables.first_open())).eqNullSafe(True)
+        on_time = in_span.eqNullSafe(True) & ~is_closed
+        tables.set_aside.append(batch.where(~on_time), load_id)
+        with cached(batch.where(on_time).groupBy(*city_and_hour()).agg(*temperature_totals())) as added:
+            both = added.unionByName(rows_matching(tables.open_hours.read(), added, ["city", "hour"]))
+            tables.open_hours.upsert(both.groupBy("city", "hour").agg(*merged_temperature_totals()), load_id)
+
+    return write_loads(raw, advance, progress)
+
+
+def close_hours(tables: ClosedHourTables, lateness_hours: int = LATENESS_HOURS) -> None:
+    """Append and forget the hours that ended ``lateness_hours`` before the newest row that was on time."""
+    before = tables.first_open()
+    if before is not None:
+        _move_closed_hours(tables, before)
+    border = tables.open_hours.read().agg((epoch_hour(F.max("hour")) - lateness_hours).alias("first_open"))
+    first_open = border.first().first_open
+    if first_open is not None and (before is None or first_open > before):
+        tables.border.replace(border, f"before-{first_open}")
+        _move_closed_hours(tables, first_open)
+
+
+def _move_closed_hours(tables: ClosedHourTables, first_open: int) -> None:
+    """Each step happens once per border, so this also completes a closing that was cut short."""
+    closed = tables.open_hours.read().where(epoch_hour(F.col("hour")) < first_open)
+    load_id = f"before-{first_open}"
+    tables.hours.append(closed.withColumn("avg_temp", mean_of(F.col("total"), F.col("readings"))), load_id)
+    tables.open_hours.remove(closed, load_id)

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.session import SMALL_TASKS, default_settings
-from skyledger.sources.tables import StreamedTable
 
 _log = logging.getLogger(__name__)
 
 _QUERY_ID = "sql.streaming.queryId"
 
+# A cluster that grows on demand may have only a few cores when a query first starts.
+_LEAST_ELASTIC_PARTITIONS = 200
+
 # State is kept in RocksDB, so that it may outgrow memory, and a batch saves only what it changed.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -45,7 +47,9 @@ def _start(spark: SparkSession, writer: DataStreamWriter, progress: Progress) ->
     """Start a query. Settings that the session doesn't name get defaults, for this query only."""
     pace = {"availableNow": True} if progress.drain else {"processingTime": f"{progress.interval_seconds} seconds"}
     # The number of state partitions is fixed at the first start, and adaptive execution can't correct it.
-    partitions = {"spark.sql.shuffle.partitions": str(2 * spark.sparkContext.defaultParallelism)}
+    may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    count = max(2 * spark.sparkContext.defaultParallelism, _LEAST_ELASTIC_PARTITIONS if may_grow else 1)
+    partitions = {"spark.sql.shuffle.partitions": str(count)}
     with default_settings(spark, _STATE_DEFAULTS | SMALL_TASKS | partitions):
         return writer.option("checkpointLocation", progress.folder).trigger(**pace).start()
 
@@ -78,12 +82,6 @@ def write_changes(aggregated: DataFrame, write: Callable[[DataFrame, str], bool]
     return write_loads(aggregated, write_once, progress, "update")
 
 
-def write_files(stream: DataFrame, table: StreamedTable, progress: Progress) -> StreamingQuery:
-    """Append each row of a stream to ``table`` exactly once."""
-    writer = stream.select(*table.schema.names).writeStream.format("parquet").option("path", table.path)
-    return _start(stream.sparkSession, writer, progress)
-
-
 def advance_state(batch: DataFrame) -> None:
     """Run a replayed batch whose output is already stored. Spark saves its state only as it runs."""
     batch.write.format("noop").mode("append").save()

@@ -8,7 +8,7 @@ import pytest
 from skyledger.operators import views
 from skyledger.plans.catalog import check_statements
 from skyledger.schemas import POSITION
-from skyledger.sources.dataset import ARRIVAL_TIME, TABLES
+from skyledger.sources.dataset import TABLES
 from skyledger.sources.file_streams import stream_files
 from skyledger.streaming.live_jobs import LIVE_JOBS
 from skyledger.streaming.rollups import Rollups
@@ -29,6 +29,7 @@ from tests.support import (
 
 STATEMENTS = check_statements()
 NEED_ARRIVAL_ORDER = ("closed-hours", "wind-alerts")
+ARRIVAL_TIME = {"topic_messages": "broker_timestamp", "raw_weather": "processing_timestamp"}
 
 
 class Run:
