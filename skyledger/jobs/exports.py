@@ -1,29 +1,69 @@
 """Exporting the landing table and its views as CSV, and checking what was written."""
 
+from contextlib import ExitStack
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.views import RAW_VIEW, VIEWS
-from skyledger.sources.csv_files import MICROSECONDS, WHOLE_SECONDS, export_csv, read_csv, read_header
-from skyledger.workspace import side_by_side
+from skyledger.operators.subtotals import hour_subtotals, views_from_hours
+from skyledger.operators.views import RAW_VIEW, VIEWS, weather_condition_summary
+from skyledger.sources.csv_files import MICROSECONDS, WHOLE_SECONDS, export_csv, read_csv, read_header, write_csv
+from skyledger.sources.folders import replacing
+from skyledger.workspace import materialize, side_by_side
 
 
 def export_all(raw: DataFrame, root: str, max_rows: int | None = None) -> DataFrame:
     """Export the table and its five views, each into a folder of its name, in place of earlier exports.
 
-    A DataFrame keeps the list of files it was opened with, so all six show one state of the table
-    even while it is being loaded. Returns each ``relation`` with the ``header``, ``row_count`` and
-    ``file_count`` of its files, read back.
+    The table is scanned three times. A DataFrame keeps the list of files it was opened with, so all six show one
+    state of it even while it is being loaded, and no folder is replaced until all six are written. Returns each
+    ``relation`` with the ``header``, ``row_count`` and ``file_count`` of its files, read back. Under ``max_rows``
+    it also gives the ``source_rows``, and whether the export is ``truncated``.
     """
+    spark = raw.sparkSession
+    with ExitStack() as replacements:
+        staged = {name: replacements.enter_context(replacing(spark, f"{root}/{name}")) for name in (RAW_VIEW, *VIEWS)}
 
-    def export(name: str) -> DataFrame:
-        rows, time_format = (VIEWS[name](raw), WHOLE_SECONDS) if name in VIEWS else (raw, MICROSECONDS)
-        export_csv(rows, f"{root}/{name}", max_rows, time_format)
-        return _manifest_row(rows, name, f"{root}/{name}")
+        def write(relations: dict[str, DataFrame]) -> dict[str, DataFrame]:
+            formats = {name: WHOLE_SECONDS if name in VIEWS else MICROSECONDS for name in relations}
+            side_by_side(spark, lambda name: write_csv(relations[name], staged[name], max_rows, formats[name]), formats)
+            return relations
 
-    return reduce(DataFrame.unionByName, side_by_side(raw.sparkSession, export, [RAW_VIEW, *VIEWS]))
+        scans = (
+            lambda: {RAW_VIEW: raw},
+            lambda: {"weather_condition_summary": weather_condition_summary(raw)},
+            lambda: views_from_hours(materialize(hour_subtotals(raw))),
+        )
+        written = reduce(dict.__or__, side_by_side(spark, lambda scan: write(scan()), scans))
+
+    def described(name: str) -> DataFrame:
+        row = _manifest_row(written[name], name, f"{root}/{name}")
+        if max_rows is None:
+            return row
+        source_rows = written[name].agg(F.count("*")).scalar().alias("source_rows")
+        return row.select("*", source_rows).withColumn("truncated", F.col("source_rows") > F.col("row_count"))
+
+    return reduce(DataFrame.unionByName, side_by_side(spark, described, staged))
+
+
+def export_named(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Export the table or view that the catalog knows as ``name``, with all finished loads, and read it back.
+
+    An unknown name fails before anything is written.
+    """
+    spark.catalog.refreshTable(name)
+    return _export_and_read(spark.table(name), path)
+
+
+def export_statement(spark: SparkSession, statement: str, path: str) -> DataFrame:
+    """Export the result of an SQL query, and read it back."""
+    return _export_and_read(spark.sql(statement), path)
+
+
+def _export_and_read(rows: DataFrame, path: str) -> DataFrame:
+    export_csv(rows, path)
+    return read_csv(rows.sparkSession, path, rows.schema)
 
 
 def _manifest_row(rows: DataFrame, name: str, path: str) -> DataFrame:

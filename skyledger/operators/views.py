@@ -4,7 +4,7 @@ Every stored row counts, however repeated, late or implausible, so means are wei
 null city or time is a group of its own. Ranks and categories follow the unrounded mean.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -179,27 +179,27 @@ FROM (
            sum(hours) AS hours, sum(humid_hours) AS humid_hours, min(top) AS top
     FROM (
         SELECT city, avg_temp, rank_hottest, NULL AS wind_category, 0 AS hours, 0 AS humid_hours, NULL AS top
-        FROM city_temperature_ranking
+        FROM {city_temperature_ranking}
         UNION ALL
-        SELECT city, NULL, NULL, wind_category, 0, 0, NULL FROM wind_analysis
+        SELECT city, NULL, NULL, wind_category, 0, 0, NULL FROM {wind_analysis}
         UNION ALL
-        SELECT city, NULL, NULL, NULL, count(*), 0, NULL FROM hourly_temp_trend GROUP BY city
+        SELECT city, NULL, NULL, NULL, count(*), 0, NULL FROM {hourly_temp_trend} GROUP BY city
         UNION ALL
         SELECT city, NULL, NULL, NULL, 0, count_if(humidity_category = 'High Humidity'), NULL
-        FROM humidity_temp_correlation GROUP BY city
+        FROM {humidity_temp_correlation} GROUP BY city
         UNION ALL
         SELECT city, NULL, NULL, NULL, 0, 0,
                min(struct(-occurrence_count AS rarity, weather_main, weather_description, percentage))
-        FROM weather_condition_summary GROUP BY city
+        FROM {weather_condition_summary} GROUP BY city
     )
     GROUP BY city
 )
 """
 
 
-def city_scorecard(spark: SparkSession) -> DataFrame:
-    """One row per city with a headline figure from each of the five registered views."""
-    return spark.sql(_CITY_SCORECARD)
+def city_scorecard(spark: SparkSession, views: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """One row per city with a headline figure from each of the five ``views``, by default the registered ones."""
+    return spark.sql(_CITY_SCORECARD, **(views or {name: spark.table(name) for name in VIEWS}))
 
 
 def latest_ingested(raw: DataFrame, count: int = 10) -> DataFrame:

@@ -30,11 +30,18 @@ def export_csv(
     time_format: str = MICROSECONDS,
     rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
-    """Write ``rows`` as sharded CSV with a header in every file. Once complete, it replaces an earlier export."""
+    """``write_csv`` in place of an earlier export, which stays until the new one is complete."""
+    with replacing(rows.sparkSession, path) as staged:
+        write_csv(rows, staged, max_rows, time_format, rows_per_file)
+
+
+def write_csv(
+    rows: DataFrame, path: str, max_rows: int | None, time_format: str, rows_per_file: int = ROWS_PER_FILE
+) -> None:
+    """Write ``rows`` to a new folder as sharded CSV with a header in every file."""
     kept = rows if max_rows is None else cap_rows(rows, max_rows)
     writer = kept.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file)
-    with replacing(rows.sparkSession, path) as staged:
-        writer.csv(staged, timestampFormat=time_format, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer.csv(path, timestampFormat=time_format, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

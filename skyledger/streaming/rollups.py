@@ -11,18 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.exact import EXACT_SUM, exact_sum, mean_of, merge_sums
 from skyledger.operators import views
-from skyledger.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, record
+from skyledger.operators.subtotals import HOUR_SUBTOTALS, hour_subtotals, views_from_hours
+from skyledger.schemas import LONG, TEXT, record
 from skyledger.sources.tables import AppendTable
 from skyledger.streaming.runner import Progress, write_loads
 
-HOUR_SUBTOTALS = record(
-    record(city=TEXT, hour=TIMESTAMP),
-    record(readings=LONG, total=EXACT_SUM, min_temp=DOUBLE, max_temp=DOUBLE),
-    record(humidity_readings=LONG, humidity_total=DOUBLE),
-    record(wind_readings=LONG, wind_total=EXACT_SUM, max_wind=DOUBLE),
-)
 CONDITION_SUBTOTALS = record(**dict.fromkeys(views.CITY_AND_CONDITION, TEXT), occurrence_count=LONG)
 
 
@@ -42,40 +36,23 @@ class Rollups:
 
     def add(self, raw: DataFrame, load_id: str) -> None:
         """Append the subtotals of some landed rows, unless that load is already counted."""
-        hours = raw.groupBy(*views.city_and_hour()).agg(
-            *views.temperature_totals(),
-            F.count("humidity").alias("humidity_readings"),
-            F.sum(F.col("humidity").cast("double")).alias("humidity_total"),
-            F.count("wind_speed").alias("wind_readings"),
-            exact_sum(F.col("wind_speed")).alias("wind_total"),
-            F.max("wind_speed").alias("max_wind"),
-        )
-        self.hours.append(hours, load_id)
+        self.hours.append(hour_subtotals(raw), load_id)
         self.conditions.append(views.count_conditions(raw), load_id)
 
-    def register_views(self) -> None:
-        """Make the five views queryable by name in SQL, over the loads counted so far."""
-        hours = self.hours.read()
-        cities, city_hours = hours.groupBy("city"), hours.groupBy("city", "hour")
-        temperature = mean_of(merge_sums(F.col("total")), F.sum("readings"))
-        humidity = F.try_divide(F.sum("humidity_total"), F.sum("humidity_readings"))
-        wind = mean_of(merge_sums(F.col("wind_total")), F.sum("wind_readings"))
-        extremes = (F.min("min_temp").alias("min_temp"), F.max("max_temp").alias("max_temp"))
+    def views(self) -> dict[str, DataFrame]:
+        """The five views by name, over the loads counted so far."""
         conditions = views.count_conditions(self.conditions.read(), F.sum("occurrence_count"))
-        by_name = {
-            "city_temperature_ranking": views.ranking_from(cities.agg(*views.merged_temperature_totals())),
-            "hourly_temp_trend": views.sort_series(city_hours.agg(temperature.alias("avg_temp"), *extremes)),
-            "humidity_temp_correlation": views.humidity_points_from(city_hours, temperature, humidity),
-            "weather_condition_summary": views.condition_shares_from(conditions),
-            "wind_analysis": views.wind_figures_from(cities, wind, F.max("max_wind")),
-        }
-        for name, view in by_name.items():
+        summary = {"weather_condition_summary": views.condition_shares_from(conditions)}
+        return views_from_hours(self.hours.read()) | summary
+
+    def register_views(self) -> None:
+        """Make these views queryable by name in SQL, in place of the session's views over the table."""
+        for name, view in self.views().items():
             view.createOrReplaceTempView(name)
 
     def read(self) -> DataFrame:
-        """Register the five views, and draw the city scorecard from them."""
-        self.register_views()
-        return views.city_scorecard(self.hours.spark)
+        """The city scorecard. The session's own views stay as they are."""
+        return views.city_scorecard(self.hours.spark, self.views())
 
 
 def stream_rollups(raw: DataFrame, rollups: Rollups, progress: Progress) -> StreamingQuery:

@@ -11,7 +11,7 @@ from skyledger.operators.views import VIEWS
 from skyledger.plans.catalog import check_statements
 from skyledger.plans.exports import queries
 from skyledger.schemas import EXPORT_LINES, OBSERVATION, RAW_WEATHER
-from skyledger.sources.csv_files import export_csv, read_csv
+from skyledger.sources.csv_files import export_csv, read_csv, write_csv
 from skyledger.sources.tables import AppendTable
 from tests.support import at, frame, reading, rows_of, run_sql, values_of
 
@@ -84,3 +84,36 @@ def test_each_line_of_an_old_export_gets_a_verdict(spark):
     }
     lines = frame(spark, [{"line_no": number, "line": line} for number, line in enumerate(cases)], EXPORT_LINES)
     assert values_of(parse_export_lines(lines), "line_no", "verdict") == list(enumerate(cases.values()))
+
+
+def test_a_capped_export_reports_its_cut(spark, tmp_path):
+    manifest = export_all(frame(spark, [reading(time=at(hour // 2)) for hour in range(5)]), str(tmp_path), max_rows=2)
+    found = {name: rest for name, *rest in values_of(manifest, "relation", "row_count", "source_rows", "truncated")}
+    assert found["raw_weather"] == [2, 5, True] and found["hourly_temp_trend"] == [2, 3, True]
+    assert found["wind_analysis"] == [1, 1, False]
+
+
+def test_one_failed_write_leaves_all_six_earlier_exports(spark, tmp_path, monkeypatch):
+    def write_or_fail(rows, *options):
+        if "wind_category" in rows.columns:
+            raise OSError("the disk is full")
+        write_csv(rows, *options)
+
+    export_all(frame(spark, [reading()]), str(tmp_path))
+    earlier = set(tmp_path.glob("[!_]*/*.csv"))
+    monkeypatch.setattr("skyledger.jobs.exports.write_csv", write_or_fail)
+    with pytest.raises(OSError):
+        export_all(frame(spark, [reading("new")]), str(tmp_path))
+    assert set(tmp_path.glob("[!_]*/*.csv")) == earlier and len({path.parent for path in earlier}) == 6
+
+
+def test_six_exports_take_three_scans(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    export_all(frame(spark, [reading()]).mapInArrow(counting, RAW_WEATHER), str(tmp_path)).collect()
+    assert rows_read.value == 3
