@@ -19,6 +19,13 @@ def is_possible(sensor: str, value: Column | None = None) -> Column:
     return (F.col(sensor) if value is None else value).between(*POSSIBLE_RANGES[sensor])
 
 
+def in_celsius(temperature: Column) -> Column:
+    """A temperature that is possible only as kelvin, converted; any other as it is."""
+    converted = temperature - ZERO_CELSIUS_IN_KELVIN
+    # Rounding removes only the noise of the subtraction.
+    return F.when(is_possible("temperature", converted), F.round(converted, 9)).otherwise(temperature)
+
+
 def if_possible(sensor: str) -> Column:
     """The sensor's value, or null if it is impossible."""
     return F.when(is_possible(sensor), F.col(sensor))

@@ -28,16 +28,20 @@ def distinct_measurements(raw: DataFrame, **further: Column) -> DataFrame:
     return collapsed.select("city", "api_timestamp", *latest, "polls", "first_ingested", "revised", *further)
 
 
-def repair_clock_shift(raw: DataFrame) -> DataFrame:
-    """Move back the times of rows whose poller wrote local time that was taken for UTC.
+def clock_shift_hours(received: str) -> Column:
+    """The poller's offset from UTC, as far as it shows against the true time at which its message was ``received``.
 
-    A fetch can't follow its validation, so a lead of about whole hours is the poller's offset from
-    UTC. It is recorded as ``shift_hours``. Pollers behind UTC look like late rows and are left alone.
+    A fetch can't follow its receipt, so a lead of about whole hours is local time that was taken for UTC.
+    Pollers behind UTC look like late ones, and get zero.
     """
-    lead_hours = seconds_between(F.col("processing_timestamp"), F.col("ingestion_timestamp")) / HOUR
-    shift = F.when(lead_hours.between(0.5, _MAX_ZONE_HOURS), F.floor(lead_hours + 0.5).cast("int")).otherwise(0)
+    lead_hours = seconds_between(F.col(received), F.col("ingestion_timestamp")) / HOUR
+    return F.when(lead_hours.between(0.5, _MAX_ZONE_HOURS), F.floor(lead_hours + 0.5).cast("int")).otherwise(0)
+
+
+def repair_clock_shift(raw: DataFrame) -> DataFrame:
+    """Move back the times of rows whose poller wrote local time, and record by how much as ``shift_hours``."""
     moved = {
         name: add_seconds(F.col(name), -F.col("shift_hours") * HOUR)
         for name in ("api_timestamp", "ingestion_timestamp")
     }
-    return raw.withColumn("shift_hours", shift).withColumns(moved)
+    return raw.withColumn("shift_hours", clock_shift_hours("processing_timestamp")).withColumns(moved)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.meteorology import ZERO_CELSIUS_IN_KELVIN, if_possible, is_possible
+from skyledger.functions.meteorology import if_possible, in_celsius, is_possible
 from skyledger.functions.times import DAY, seconds_between
 from skyledger.operators.cleaning import repair_clock_shift
 from skyledger.operators.scaling.joins import join_lookup
@@ -50,12 +50,9 @@ def repair_readings(raw: DataFrame, cities: DataFrame) -> DataFrame:
     'no_city', 'no_time', 'broken_clock' or 'impossible_temperature'.
     """
     variants = resolve_city_names(raw, cities).where(F.col("match") == "variant").select("city", "listed_city")
-    from_kelvin = F.col("temperature") - ZERO_CELSIUS_IN_KELVIN
-    # Rounding removes only the noise of the subtraction.
-    in_celsius = F.when(is_possible("temperature", from_kelvin), F.round(from_kelvin, 9))
     mended = {
         "city": F.coalesce("listed_city", "city"),
-        "temperature": F.coalesce(in_celsius, "temperature"),
+        "temperature": in_celsius(F.col("temperature")),
         "humidity": if_possible("humidity"),
         "wind_speed": if_possible("wind_speed"),
     }

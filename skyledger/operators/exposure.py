@@ -1,17 +1,31 @@
-"""What the weather means for those who are out in it. Physically impossible values are left out."""
+"""What the weather means for those who are out in it.
+
+Temperatures that were sent in kelvin are converted. Values that are physically impossible in any unit are left out.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.meteorology import apparent_temperature, comfort_category, dew_point, if_possible, is_possible
+from skyledger.functions.meteorology import (
+    apparent_temperature,
+    comfort_category,
+    dew_point,
+    if_possible,
+    in_celsius,
+    is_possible,
+)
 from skyledger.functions.times import HOUR, add_seconds, epoch_hour
 from skyledger.operators.series import hourly_means
 
 
+def _possible_in_celsius(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("temperature", in_celsius(F.col("temperature"))).where(is_possible("temperature"))
+
+
 def comfort_conditions(raw: DataFrame) -> DataFrame:
     """Each city's hourly means, with the dew point, how warm it felt and a ``comfort`` category."""
     means = hourly_means(
-        raw.where(is_possible("temperature")),
+        _possible_in_celsius(raw),
         F.avg(if_possible("humidity")).alias("avg_humidity"),
         F.avg(if_possible("wind_speed")).alias("avg_wind_speed"),
     )
@@ -25,7 +39,7 @@ def frost_episodes(raw: DataFrame, below: float = 0.0) -> DataFrame:
 
     ``ended_at`` is the end of the last such hour, and ``degree_hours`` sums how far the means fell short.
     """
-    frosty = hourly_means(raw.where(is_possible("temperature"))).where(F.col("avg_temp") < below)
+    frosty = hourly_means(_possible_in_celsius(raw)).where(F.col("avg_temp") < below)
     episode = epoch_hour(F.col("hour")) - F.row_number().over(Window.partitionBy("city").orderBy("hour"))
     return (
         frosty.withColumn("episode", episode)

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import MINUTE, floor_time, hour_bucket, seconds_between
+from skyledger.functions.times import HOUR, MINUTE, add_seconds, floor_time, hour_bucket, seconds_between
 from skyledger.functions.values import utf8_text
+from skyledger.operators.cleaning import clock_shift_hours
 from skyledger.operators.json_objects import json_member_types, with_json_object
 from skyledger.operators.messages import decode_messages
-from skyledger.operators.responses import BAD_PAYLOAD, HTTP_ERROR, NO_RESPONSE, check_responses
+from skyledger.operators.responses import BAD_PAYLOAD, HTTP_ERROR, NO_RESPONSE, TORN_LINE, check_responses
 from skyledger.operators.scaling.order_statistics import exact_percentiles
 from skyledger.operators.scaling.reuse import evaluate_once
 from skyledger.operators.scaling.runs import find_runs
@@ -30,7 +31,7 @@ def poll_health(responses: DataFrame) -> DataFrame:
             F.count("*").alias("polls"),
             successes.alias("successes"),
             F.count_if(reason == NO_RESPONSE).alias("no_responses"),
-            F.count_if(reason == BAD_PAYLOAD).alias("bad_payloads"),
+            F.count_if(reason.isin(BAD_PAYLOAD, TORN_LINE)).alias("bad_payloads"),
             F.count_if(reason == HTTP_ERROR).alias("http_errors"),
             (successes * 100.0 / F.count("*")).alias("success_pct"),
             F.max(F.when(reason.isNull(), F.col("fetched_at"))).alias("last_success_at"),
@@ -54,8 +55,12 @@ def poll_outages(responses: DataFrame, min_failures: int = 3) -> DataFrame:
 
 
 def api_quota_usage(responses: DataFrame, per_minute: int = REQUESTS_PER_MINUTE) -> DataFrame:
-    """Each hour's requests, how many the API ``throttled``, and the ``keys_needed`` for its busiest minute."""
-    minutes = responses.groupBy(floor_time(F.col("fetched_at"), MINUTE).alias("minute")).agg(
+    """Each hour's requests, how many the API ``throttled``, and the ``keys_needed`` for its busiest minute.
+
+    An answer that landed more than once, with the same city, time, status and body, is one request.
+    """
+    requests = responses.select("city", "fetched_at", "status_code", F.xxhash64("body")).distinct()
+    minutes = requests.groupBy(floor_time(F.col("fetched_at"), MINUTE).alias("minute")).agg(
         F.count("*").alias("requests"), F.count_if(F.col("status_code") == _TOO_MANY_REQUESTS).alias("throttled")
     )
     return minutes.groupBy(hour_bucket(F.col("minute")).alias("hour")).agg(
@@ -70,17 +75,22 @@ def feed_funnel(responses: DataFrame, messages: DataFrame, raw: DataFrame) -> Da
     """How far each hour's fetches got: ``polled``, ``answered``, ``published``, ``accepted`` and ``stored``.
 
     A drop from one column to the next shows where the feed loses data, and a rise where it doubles it.
-    Messages and rows without a readable fetch time count under a null hour.
+    Messages and rows count under the true hour of their fetch, even if their poller wrote local time, and
+    under a null hour if they have no readable fetch time.
     """
     passed = F.count_if(F.col("reason").isNull())
 
-    def by_hour(rows: DataFrame, fetched: str, **counts: Column) -> DataFrame:
-        hours = rows.groupBy(hour_bucket(F.col(fetched)).alias("hour"))
+    def fetched_before(received: str) -> Column:
+        return add_seconds(F.col("ingestion_timestamp"), -clock_shift_hours(received) * HOUR)
+
+    def by_hour(rows: DataFrame, fetched: Column, **counts: Column) -> DataFrame:
+        hours = rows.groupBy(hour_bucket(fetched).alias("hour"))
         return hours.agg(*(count.alias(name) for name, count in counts.items()))
 
-    polls = by_hour(check_responses(responses), "fetched_at", polled=F.count("*"), answered=passed)
-    topic = by_hour(decode_messages(messages), "ingestion_timestamp", published=F.count("*"), accepted=passed)
-    table = by_hour(raw, "ingestion_timestamp", stored=F.count("*"))
+    polls = by_hour(check_responses(responses), F.col("fetched_at"), polled=F.count("*"), answered=passed)
+    decoded = decode_messages(messages)
+    topic = by_hour(decoded, fetched_before("broker_timestamp"), published=F.count("*"), accepted=passed)
+    table = by_hour(raw, fetched_before("processing_timestamp"), stored=F.count("*"))
     stages = polls.unionByName(topic, allowMissingColumns=True).unionByName(table, allowMissingColumns=True)
     return stages.groupBy("hour").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in stages.columns[1:]))
 

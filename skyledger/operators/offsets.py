@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import MINUTE, floor_time, hour_bucket
+from skyledger.functions.times import HOUR, MINUTE, floor_time, hour_bucket
 from skyledger.operators.scaling.joins import rows_matching
 from skyledger.operators.scaling.runs import find_runs
 from skyledger.operators.views import share_of_group
@@ -55,14 +55,16 @@ def commit_rewinds(commits: DataFrame) -> DataFrame:
 
 
 def consumer_lag_history(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """How far each reader was behind at the end of every hour in which it committed or its partition grew.
+    """How far each reader group was behind each partition at the end of every hour, idle ones included.
 
-    A reader is a group with a partition that it has ever committed to. ``end_offset`` follows the last
-    message that had arrived, and ``lag`` counts the offsets up to it that were held but not yet committed.
+    Hours run from a partition's first message to the last message or commit of any. ``end_offset`` follows the
+    last message that had arrived, and ``lag`` counts the offsets up to it that were held but not yet committed.
+    A group that has not committed to a partition has all of it before it.
     """
     arrivals = messages.groupBy("topic_partition", hour_bucket(F.col("broker_timestamp")).alias("hour")).agg(
         F.min("topic_offset").alias("first_offset"), (F.max("topic_offset") + 1).alias("end_offset")
     )
+    arrivals = materialize(arrivals)
     positions = commits.groupBy(*_READER, hour_bucket(F.col("committed_at")).alias("hour")).agg(_latest_position())
     so_far = Window.partitionBy(*_READER).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     standing = {
@@ -71,8 +73,15 @@ def consumer_lag_history(messages: DataFrame, commits: DataFrame) -> DataFrame:
         "next_offset": F.last("next_offset", ignorenulls=True).over(so_far),
     }
     lag = F.greatest(F.col("end_offset") - F.greatest("next_offset", "first_offset"), F.lit(0))
+    last_hour = arrivals.select("hour").union(positions.select("hour")).agg(F.max("hour")).scalar()
+    spans = arrivals.groupBy("topic_partition").agg(F.min("hour").alias("first_hour"))
+    seconds = F.sequence(F.unix_seconds("first_hour"), F.unix_seconds("last_hour"), F.lit(HOUR))
+    hours = F.transform(seconds, lambda second: F.timestamp_seconds(second))
     return (
-        arrivals.join(commits.select(*_READER).distinct(), "topic_partition")
+        spans.withColumns({"last_hour": last_hour, "groups": commits.agg(F.collect_set("group_id")).scalar()})
+        .select("topic_partition", "groups", F.explode(hours).alias("hour"))
+        .join(arrivals, ["topic_partition", "hour"], "left")
+        .withColumn("group_id", F.explode("groups"))
         .join(positions, [*_READER, "hour"], "full")
         .withColumns(standing)
         .where(F.col("end_offset").isNotNull())

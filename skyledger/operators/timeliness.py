@@ -19,7 +19,7 @@ def poll_cadence(raw: DataFrame) -> DataFrame:
 
     ``poll_seconds`` and ``update_seconds`` are the median pauses between distinct fetch times and between
     distinct measuring times. A ``polls_per_update`` well above one spends API quota on repeats. A city
-    with just one time of either kind has no row.
+    with just one time of a kind has nulls for that kind, and one with just one time of both kinds has no row.
     """
     times = raw.unpivot("city", ["ingestion_timestamp", "api_timestamp"], "clock", "at").dropna()
     pauses = find_pauses(times, ["city", "clock"], "at")

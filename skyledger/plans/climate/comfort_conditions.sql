@@ -1,10 +1,9 @@
--- uses: exact_readings
+-- uses: celsius_readings
 WITH means AS (
     SELECT city, hour, sum(temp_units) / (count(*) * 1e9) AS avg_temp,
            avg(humidity) FILTER (humidity BETWEEN 0 AND 100) AS avg_humidity,
            avg(wind_speed) FILTER (wind_speed BETWEEN 0 AND 115) AS avg_wind_speed
-    FROM exact_readings
-    WHERE city IS NOT NULL AND hour IS NOT NULL AND temperature BETWEEN -90 AND 60
+    FROM celsius_readings
     GROUP BY ALL
 ), felt AS (
     SELECT *, 17.62 * avg_temp / (243.12 + avg_temp) AS exponent,

@@ -1,9 +1,8 @@
--- uses: exact_readings
+-- uses: celsius_readings
 WITH frosty AS (
     SELECT city, hour, sum(temp_units) / (count(*) * 1e9) AS mean,
            epoch(hour) - epoch(lag(hour) OVER (PARTITION BY city ORDER BY hour)) IS DISTINCT FROM 3600 AS opens
-    FROM exact_readings
-    WHERE city IS NOT NULL AND hour IS NOT NULL AND temperature BETWEEN -90 AND 60
+    FROM celsius_readings
     GROUP BY city, hour
     HAVING sum(temp_units) < 0
 )

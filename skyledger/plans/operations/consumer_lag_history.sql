@@ -1,12 +1,12 @@
-WITH events AS (
-    SELECT group_id, topic_partition, committed_at AS moment FROM offset_commits
-    UNION
-    SELECT group_id, topic_partition, broker_timestamp
-    FROM (SELECT DISTINCT group_id, topic_partition FROM offset_commits)
-    JOIN topic_messages USING (topic_partition)
+WITH spans AS (
+    SELECT topic_partition, date_trunc('hour', min(broker_timestamp) AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS since,
+           greatest((SELECT max(broker_timestamp) FROM topic_messages), (SELECT max(committed_at) FROM offset_commits))
+               AS until
+    FROM topic_messages
+    GROUP BY topic_partition
 ), hours AS (
-    SELECT DISTINCT group_id, topic_partition, date_trunc('hour', moment AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour
-    FROM events
+    SELECT group_id, topic_partition, unnest(generate_series(since, until, INTERVAL 1 HOUR)) AS hour
+    FROM spans, (SELECT DISTINCT group_id FROM offset_commits)
 ), held AS (
     SELECT group_id, topic_partition, hour, min(topic_offset) AS first_offset, max(topic_offset) + 1 AS end_offset
     FROM hours
