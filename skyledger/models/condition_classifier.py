@@ -19,11 +19,14 @@ from skyledger.workspace import materialize, side_by_side
 
 _NEARBY_HOURS = [-2, -1, 1, 2]
 
-# Smaller shares count as this one and are not stored, which keeps a profile to a hundred entries at most.
+# Added to every share, so that a condition that was never seen keeps a chance.
 _LEAST_SHARE = 0.01
 
-# A thinner profile mostly repeats the very readings it is rated on, and training would trust it far too much.
-_MIN_SIGHTINGS = 50
+# A thin profile mostly repeats the very readings it is rated on. One of so many sightings is trusted by half.
+_HALF_TRUST_SIGHTINGS = 50
+
+# A profile files conditions by a hash of their name, which bounds its size however many names there are.
+_PROFILE_SLOTS = 4096
 
 # The largest table comes first, so that rows are still narrow if they have to be shuffled.
 _LOOKUP_KEYS = {"hours": ["city", "clock"], "cities": ["city"], "cells": ["cell"]}
@@ -50,11 +53,18 @@ def _commonest() -> Column:
     return F.min(F.struct(-F.col("count"), "weather_main"))["weather_main"].alias("commonest")
 
 
+def _slot(label: Column) -> Column:
+    return F.pmod(F.hash(label), F.lit(_PROFILE_SLOTS))
+
+
 def _profiles(sightings: DataFrame, key: str, name: str) -> DataFrame:
-    shares, share = share_of_group(_label_counts(sightings, key), "count", [key]), F.col("percentage") / 100
-    entry = F.when(share > _LEAST_SHARE, F.struct("weather_main", share))
-    profile = F.struct(_commonest(), F.map_from_entries(F.collect_list(entry)).alias("shares"))
-    return shares.groupBy(key).agg(F.when(F.sum("sightings") >= _MIN_SIGHTINGS, profile).alias(name))
+    sums = [F.sum(column).alias(column) for column in ("count", "sightings")]
+    slots = _label_counts(sightings, key).groupBy(key, _slot(F.col("weather_main")).alias("slot"))
+    shares = share_of_group(slots.agg(_commonest().alias("weather_main"), *sums), "count", [key])
+    entries = F.collect_list(F.struct("slot", F.col("percentage") / 100))
+    trust = F.sum("sightings") ** 2 / (F.sum("sightings") ** 2 + _HALF_TRUST_SIGHTINGS**2)
+    profile = F.struct(_commonest(), F.map_from_entries(entries).alias("shares"), trust.alias("trust"))
+    return shares.groupBy(key).agg(profile.alias(name))
 
 
 def _neighbours(sightings: DataFrame) -> DataFrame:
@@ -90,8 +100,8 @@ def _evidence(proposal: Column) -> dict[str, Column]:
         return F.zeroifnull(F.when(F.col(side)["label"] == proposal, closeness).otherwise(-closeness))
 
     def log_share(profile: str) -> Column:
-        share = F.coalesce(F.try_element_at(F.col(profile)["shares"], proposal), F.lit(_LEAST_SHARE))
-        return F.rint(4 * F.log(share)) / 4
+        shrunk = F.try_element_at(F.col(profile)["shares"], _slot(proposal)) * F.col(profile)["trust"]
+        return F.rint(4 * F.log(_LEAST_SHARE + F.zeroifnull(shrunk))) / 4
 
     return {
         "agrees_with_before": agreement("before"),

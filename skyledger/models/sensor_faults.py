@@ -26,8 +26,6 @@ _LEAST_SPREAD = {"temperature": 1.0, "humidity": 5.0, "wind_speed": 1.5}
 SENSORS = tuple(_LEAST_SPREAD)
 _PAIRS = {f"{first}_with_{second}": (first, second) for first, second in combinations(SENSORS, 2)}
 
-# A median of fewer stations could follow a single faulty one.
-_MIN_STATIONS = 3
 _IQR_PER_SIGMA = 1.349
 # Correlations are learned from values cut off at this many spreads, and shrunk so that they stay invertible.
 _LEARNING_LIMIT = 3.0
@@ -35,6 +33,12 @@ _SHRINKAGE = 0.95
 _LARGEST_Z = 1e6
 
 
+def _shrunk_median(sensor: str) -> Column:
+    """Aggregate: the median of few stations could follow a single faulty one, so it counts the less the fewer."""
+    others = F.count(sensor) - 1
+    return F.percentile_approx(sensor, 0.5) * others**2 / (others**2 + 1)
+
+
 def regional_residuals(raw: DataFrame, cities: DataFrame) -> DataFrame:
     """Each distinct reading with its ``region`` and, per sensor, its value less the region's swing that hour."""
     distinct = placed_readings(raw).groupBy("city", "api_timestamp", *SENSORS).agg(F.count("*").alias("polls"))
@@ -46,12 +50,7 @@ def regional_residuals(raw: DataFrame, cities: DataFrame) -> DataFrame:
         .agg(*(F.avg(if_possible(sensor)).alias(sensor) for sensor in SENSORS))
         .withColumns({sensor: F.col(sensor) - F.median(sensor).over(Window.partitionBy("city")) for sensor in SENSORS})
         .groupBy("region", "hour")
-        .agg(
-            *(
-                F.when(F.count(sensor) >= _MIN_STATIONS, F.percentile_approx(sensor, 0.5)).alias(f"{sensor}_swing")
-                for sensor in SENSORS
-            )
-        )
+        .agg(*(_shrunk_median(sensor).alias(f"{sensor}_swing") for sensor in SENSORS))
     )
     residuals = [(F.col(sensor) - F.zeroifnull(f"{sensor}_swing")).alias(f"{sensor}_residual") for sensor in SENSORS]
     joined = join_lookup(readings, materialize(swings), ["region", "hour"])
