@@ -1,17 +1,21 @@
 """Comparing the temperature curves of the cities of a region.
 
 Joining hourly rows on region and hour would shuffle one row per pair and hour, and a large region
-would land in one task. Instead, each city's curve travels as one row. A region's cities are dealt
-into tiles, and a task compares two tiles as matrices, so its work is bounded whatever the region's size.
+would land in one task. Instead, each city's curve travels in pieces of some weeks. A region's cities are dealt
+into tiles, and a task adds up the moments of two tiles' pairs piece by piece, as matrix products. Its memory
+depends neither on the region's size nor on the length of history.
 """
 
 import sys
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import epoch_hour
@@ -31,10 +35,14 @@ _PAIRS = (
     "region string, city_a string, city_b string, shared_hours long, correlation double, mean_abs_difference double"
 )
 _GROUPS = "city string, leader string, links long"
+_STAND_INS = "city string, region string, stand_in string, shared_hours long, correlation double, mean_difference double"
 
 # A variance below this share of the mean square is what rounding leaves of a constant series.
 _ROUNDING_NOISE = 1e-14
-_CELLS_PER_STEP = 2**20
+_HOURS_PER_PIECE = 1024
+
+# Correlations that agree to so many places tie.
+_RANKING_PLACES = 9
 
 
 def regional_cities(cities: DataFrame) -> DataFrame:
@@ -50,14 +58,39 @@ def city_pair_correlation(
     The result grows with the square of a region's size; ``weather_zones`` sums it up in one row per city.
     """
 
-    def report(rows: pd.DataFrame) -> pd.DataFrame:
-        curves = _Curves(rows)
-        a, b, shared, correlation = curves.correlate(min_hours)
-        pair = {"region": rows["region"].iat[0], "city_a": curves.names[a], "city_b": curves.names[b]}
-        figures = {"shared_hours": shared, "correlation": correlation}
-        return pd.DataFrame({**pair, **figures, "mean_abs_difference": curves.distance(a, b) / shared})
+    def report(pairs: pd.DataFrame) -> pd.DataFrame:
+        return pairs.drop(columns="mean_difference")
+
+    return _map_tile_pairs(raw, cities, min_hours, cities_per_tile, report, _PAIRS, with_distance=True)
+
+
+def city_stand_ins(
+    raw: DataFrame,
+    cities: DataFrame,
+    count: int = 3,
+    min_hours: int = MIN_SHARED_HOURS,
+    cities_per_tile: int = CITIES_PER_TILE,
+) -> DataFrame:
+    """For each city, the ``count`` of its whole region that correlate best with it; ties go to the least name.
+
+    ``mean_difference`` is how much warmer the city is than its stand-in. Every pair is compared, but only each
+    city's best leave a task, so the result grows with the number of cities and not with its square.
+    """
+
+    def best(pairs: pd.DataFrame) -> pd.DataFrame:
+        forward = pairs.dropna(subset="correlation").rename(columns={"city_a": "city", "city_b": "stand_in"})
+        backward = forward.rename(columns={"city": "stand_in", "stand_in": "city"})
+        both = pd.concat([forward, backward.assign(mean_difference=0.0 - backward["mean_difference"])])
+        ordered = both.assign(place=-both["correlation"].round(_RANKING_PLACES)).sort_values(["place", "stand_in"])
+        return ordered.groupby("city").head(count).drop(columns="place")
 
-    return _map_tile_pairs(raw, cities, min_hours, cities_per_tile, report, _PAIRS)
+    order = Window.partitionBy("city").orderBy(F.round("correlation", _RANKING_PLACES).desc(), "stand_in")
+    return (
+        _map_tile_pairs(raw, cities, min_hours, cities_per_tile, best, _STAND_INS)
+        .withColumn("stand_in_rank", F.row_number().over(order))
+        .where(F.col("stand_in_rank") <= count)
+        .select("city", "region", "stand_in_rank", "stand_in", "shared_hours", "correlation", "mean_difference")
+    )
 
 
 def weather_zones(
@@ -73,11 +106,8 @@ def weather_zones(
     leave the task that finds them: it passes on only each city's count and the group it fell into.
     """
 
-    def group(rows: pd.DataFrame) -> pd.DataFrame:
-        curves = _Curves(rows)
-        a, b, _, correlation = curves.correlate(min_hours)
-        is_link = correlation >= min_correlation
-        return _linked_groups(curves.names, a[is_link], b[is_link])
+    def group(pairs: pd.DataFrame) -> pd.DataFrame:
+        return _linked_groups(pairs[pairs["correlation"] >= min_correlation])
 
     found = materialize(_map_tile_pairs(raw, cities, min_hours, cities_per_tile, group, _GROUPS))
     members = materialize(found.groupBy("city").agg(F.min("leader").alias("node"), F.sum("links").alias("links")))
@@ -101,67 +131,94 @@ def _map_tile_pairs(
     cities_per_tile: int,
     function: Callable[[pd.DataFrame], pd.DataFrame],
     schema: str,
+    with_distance: bool = False,
 ) -> DataFrame:
-    """Apply ``function`` to the curves of each tile, and of each two tiles, of every region."""
+    """Apply ``function`` to the pairs that share ``min_hours`` within each tile, and across each two, of every region."""
     listed = regional_cities(cities)
     tile_counts = listed.groupBy("region").agg(F.ceil(F.count("*") / cities_per_tile).alias("tiles"))
     tiled = join_lookup(listed, tile_counts.where(F.col("tiles") > 1), ["region"]).fillna({"tiles": 1})
-    point = F.struct(epoch_hour(F.col("hour")).alias("hours"), F.col("avg_temp").alias("means"))
-    curves = hourly_means(raw).groupBy("city").agg(F.collect_list(point).alias("curve"))
+    hour = epoch_hour(F.col("hour"))
+    point = F.struct(hour.alias("hours"), F.col("avg_temp").alias("means"))
+    pieces = hourly_means(raw).groupBy("city", F.floor(hour / _HOURS_PER_PIECE).alias("piece"))
+
+    def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        curves = (curve for batch in batches for curve in batch.itertuples())
+        for (region, low, high), of_tiles in groupby(curves, attrgetter("region", "low", "high")):
+            moments = _PairMoments(low, high, with_distance)
+            for _, of_piece in groupby(of_tiles, attrgetter("piece")):
+                moments.add(list(of_piece))
+            if len(pairs := moments.pairs(min_hours)):
+                yield function(pairs.assign(region=region))
+
     return (
-        curves.where(F.size("curve") >= min_hours)
+        pieces.agg(F.collect_list(point).alias("curve"))
         .join(tiled, "city")
         .withColumn("tile", F.pmod(F.xxhash64("city"), "tiles"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        .select("region", "low", "high", "tile", "city", "curve.hours", "curve.means")
-        .groupBy("region", "low", "high")
-        .applyInPandas(function, schema)
+        .select("region", "low", "high", "piece", "tile", "city", "curve.hours", "curve.means")
+        .repartition("region", "low", "high")
+        .sortWithinPartitions("region", "low", "high", "piece", "city")
+        .mapInPandas(compare, schema)
     )
 
 
-class _Curves:
-    """The curves of one or two tiles as matrices, with a row per city in name order and a column per hour."""
-
-    def __init__(self, rows: pd.DataFrame):
-        rows = rows.sort_values("city")
-        self.names = rows["city"].to_numpy()
-        self.low, self.high = (np.flatnonzero(rows["tile"] == rows[side]) for side in ("low", "high"))
-        self.is_one_tile = rows["low"].iat[0] == rows["high"].iat[0]
-        hours, columns = np.unique(np.concatenate(rows["hours"].tolist()), return_inverse=True)
-        owners = np.repeat(np.arange(len(rows)), rows["hours"].map(len))
-        self.means = np.full((len(rows), len(hours)), np.nan)
-        self.means[owners, columns] = np.concatenate(rows["means"].tolist())
-
-    def correlate(self, min_hours: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """For the pairs that share ``min_hours``: the lesser row, the greater, those hours and the correlation."""
-        known = np.isfinite(self.means).astype(float)
-        # Centring keeps the sums of squares small, so that subtracting them loses few digits.
-        centred = np.nan_to_num(self.means - np.nanmedian(self.means, axis=1, keepdims=True))
-        overlaps = known[self.low] @ known[self.high].T
-        pairs = np.nonzero((np.triu(overlaps, 1) if self.is_one_tile else overlaps) >= max(min_hours, 1))
-
-        def mean_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            return (left[self.low] @ right[self.high].T)[pairs] / overlaps[pairs]
-
-        means = np.array([mean_product(centred, known), mean_product(known, centred)])
-        squares = np.array([mean_product(centred**2, known), mean_product(known, centred**2)])
+class _PairMoments:
+    """Running sums over shared hours, with a row for each city of the low tile and a column for each of the high."""
+
+    def __init__(self, low: int, high: int, with_distance: bool):
+        self.tiles, self.with_distance = (low, high), with_distance
+        # Centring each city on its first piece keeps the squares small, so that subtracting them loses few digits.
+        self.centres = defaultdict(dict)
+        self.sums = np.zeros((7, 0, 0))
+
+    def add(self, curves: list) -> None:
+        """Take in the cities' curves for one piece of time."""
+        for curve in curves:
+            self.centres[curve.tile].setdefault(curve.city, np.median(curve.means))
+        hours = np.unique(np.concatenate([curve.hours for curve in curves]))
+        (left, x, has_x), (right, y, has_y) = (self._matrices(tile, curves, hours) for tile in self.tiles)
+        added = np.zeros((7, len(left), len(right)))
+        added[:6] = [a @ b.T for a, b in ((has_x, has_y), (x, has_y), (has_x, y), (x**2, has_y), (has_x, y**2), (x, y))]
+        if self.with_distance:
+            for row, means in enumerate(left):
+                added[6, row] = np.nansum(np.abs(right - means), axis=1)
+        added[:, : self.sums.shape[1], : self.sums.shape[2]] += self.sums
+        self.sums = added
+
+    def _matrices(self, tile: int, curves: list, hours: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A tile's means by city and hour: with NaN for gaps, centred with zeros for gaps, and ones where known."""
+        rows = {city: row for row, city in enumerate(self.centres[tile])}
+        means = np.full((len(rows), len(hours)), np.nan)
+        for curve in curves:
+            if curve.tile == tile:
+                means[rows[curve.city], np.searchsorted(hours, curve.hours)] = curve.means
+        centred = means - np.array(list(self.centres[tile].values()))[:, None]
+        return means, np.nan_to_num(centred), np.isfinite(means).astype(float)
+
+    def pairs(self, min_hours: int) -> pd.DataFrame:
+        """The figures of each pair that shares ``min_hours``, with the lesser name as ``city_a``."""
+        overlaps = np.triu(self.sums[0], 1) if self.tiles[0] == self.tiles[1] else self.sums[0]
+        chosen = np.nonzero(overlaps >= max(min_hours, 1))
+        sides = [(self.centres[tile], members) for tile, members in zip(self.tiles, chosen)]
+        names = np.array([np.array(list(cities), object)[members] for cities, members in sides])
+        centres = np.array([np.array(list(cities.values()))[members] for cities, members in sides])
+        means, squares, (product, distance) = np.split(self.sums[1:, *chosen] / overlaps[chosen], 3)
         variances = squares - means**2
         spreads = np.sqrt(np.where(variances >= np.maximum(MIN_VARIANCE, _ROUNDING_NOISE * squares), variances, np.nan))
-        correlation = (mean_product(centred, centred) - means.prod(axis=0)) / spreads.prod(axis=0)
-        a, b = np.sort([self.low[pairs[0]], self.high[pairs[1]]], axis=0)
-        return a, b, overlaps[pairs].astype(int), correlation.clip(-1, 1)
-
-    def distance(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """The summed absolute difference of each pair of rows, over the hours that both have."""
-        steps = np.array_split(np.arange(len(a)), 1 + len(a) * self.means.shape[1] // _CELLS_PER_STEP)
-        return np.concatenate([np.nansum(np.abs(self.means[a[step]] - self.means[b[step]]), axis=1) for step in steps])
+        figures = {
+            "shared_hours": overlaps[chosen].astype(int),
+            "correlation": ((product - means.prod(axis=0)) / spreads.prod(axis=0)).clip(-1, 1),
+            "mean_difference": np.where(names[0] < names[1], 1, -1) * np.subtract(*(centres + means)),
+            **({"mean_abs_difference": distance} if self.with_distance else {}),
+        }
+        return pd.DataFrame(dict(zip(("city_a", "city_b"), np.sort(names, axis=0))) | figures)
 
 
-def _linked_groups(names: np.ndarray, a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+def _linked_groups(links: pd.DataFrame) -> pd.DataFrame:
     """Each city that has links, with their number and the least city that they connect it to."""
-    ends, opposite = np.concatenate([a, b]), np.concatenate([b, a])
-    leaders, links = np.arange(len(names)), np.bincount(ends, minlength=len(names))
-    while (leaders[a] != leaders[b]).any():
+    names, ends = np.unique(np.concatenate([links["city_a"], links["city_b"]]), return_inverse=True)
+    leaders, opposite = np.arange(len(names)), np.roll(ends, len(links))
+    while (leaders[ends] != leaders[opposite]).any():
         np.minimum.at(leaders, ends, leaders[opposite])
-    return pd.DataFrame({"city": names, "leader": names[leaders], "links": links})[links > 0]
+    return pd.DataFrame({"city": names, "leader": names[leaders], "links": np.bincount(ends, minlength=len(names))})

@@ -70,6 +70,11 @@ def city_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.city_pair_correlation(*_raw_and_cities(spark, data_dir))
 
 
+def city_stand_ins(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+    """The cities of its region that could best stand in for each city."""
+    return regions.city_stand_ins(*_raw_and_cities(spark, data_dir), count)
+
+
 def weather_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones of cities that are linked by closely matching temperature curves."""
     return regions.weather_zones(*_raw_and_cities(spark, data_dir))

@@ -4,18 +4,30 @@ import pytest
 
 from skyledger.operators import conditions, offsets, regions, smoothing
 from skyledger.plans.catalog import check_statements
+from skyledger.schemas import CITIES
 from skyledger.sources.dataset import read_table
 from tests.support import assert_matches_sql, assert_same_rows, at, frame, grouped, reading, rows_of, values_of
 
 STATEMENTS = check_statements()
 
 
-@pytest.mark.parametrize("operator", [regions.city_pair_correlation, regions.weather_zones])
+@pytest.mark.parametrize("operator", [regions.city_pair_correlation, regions.weather_zones, regions.city_stand_ins])
 def test_regions_of_many_tiles(spark, data_dir, operator):
     raw, cities = read_table(spark, data_dir, "raw_weather"), read_table(spark, data_dir, "cities")
     assert_matches_sql(operator(raw, cities, cities_per_tile=3), data_dir, STATEMENTS[operator.__name__])
 
 
+def test_moments_add_up_over_a_long_history_and_ties_take_the_least_name(spark):
+    days = {"a": range(200), "b": range(90, 200), "c": range(0, 200, 2), "d": range(200), "flat": range(200)}
+    curve = {"a": (1, 0), "b": (1, 5), "c": (1, -2), "d": (-1, 0), "flat": (0, 3)}
+    raw = frame(spark, [reading(c, day % 5 * curve[c][0] + curve[c][1], at(24 * day)) for c in days for day in days[c]])
+    cities = frame(spark, [{"city": city, "region": "r"} for city in days], CITIES)
+    found = regions.city_stand_ins(raw, cities, count=4, cities_per_tile=2).where("city = 'a'")
+    columns = ("stand_in_rank", "stand_in", "shared_hours", "correlation", "mean_difference")
+    expected = [(1, "b", 110, 1.0, -5.0), (2, "c", 100, 1.0, 2.0), (3, "d", 200, -1.0, 4.0)]
+    assert_same_rows(rows_of(found.select(*columns)), [dict(zip(columns, row)) for row in expected])
+
+
 def test_a_backlog_of_many_blocks(spark, data_dir):
     messages, commits = read_table(spark, data_dir, "topic_messages"), read_table(spark, data_dir, "offset_commits")
     backlog = offsets.consumer_backlog(messages, commits, block_bits=4)
