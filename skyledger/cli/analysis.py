@@ -8,9 +8,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.cli.options import Command, city_list, existing_zone, expect_input
+from skyledger.cli.options import Command, city_list, existing_zone, expect_input, landing_table
 from skyledger.functions.times import on_utc_day
-from skyledger.jobs import exports, maintenance
+from skyledger.jobs import exports, maintenance, retention, stored_views
 from skyledger.operators.views import register_views
 from skyledger.plans.catalog import named_queries
 
@@ -27,12 +27,33 @@ _PARAMETER_PARSERS = {
 
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export the landing table and its five views as CSV."""
-    return exports.export_all(existing_zone(spark, args).raw.read(), args.target, args.max_rows)
+    return exports.export_all(landing_table(spark, args), args.target, args.max_rows)
+
+
+def _export_table(spark: SparkSession, args: Namespace) -> None:
+    """Export a table or view of the catalog, or the result of an SQL statement, as CSV."""
+    if args.statement:
+        exports.export_statement(spark, args.statement, args.target)
+    else:
+        exports.export_named(spark, args.table, args.target)
+
+
+def _store_views(spark: SparkSession, args: Namespace) -> None:
+    """Store the five views in the catalog, beside the landing table."""
+    stored_views.store_views(spark, args.table)
+
+
+def _expire(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Move the rows processed before a time to an archive, and give the hourly figures of all history."""
+    table = existing_zone(spark, args).raw
+    archive = retention.Archive.at(spark, args.archive)
+    retention.expire_history(table, archive, args.before)
+    return retention.hourly_history(table, archive)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL over the landing table and its views."""
-    register_views(existing_zone(spark, args).raw.read())
+    register_views(landing_table(spark, args))
     return spark.sql(args.statement)
 
 
@@ -57,7 +78,8 @@ def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _upsert_trend(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fold the rows that were processed on one finished day into the stored hourly trend."""
-    loaded = existing_zone(spark, args).raw.read().where(on_utc_day(F.col("processing_timestamp"), args.day))
+    candidates = existing_zone(spark, args).raw.read_day(args.day)
+    loaded = candidates.where(on_utc_day(F.col("processing_timestamp"), args.day))
     trend = maintenance.stored_trend(spark, args.target)
     maintenance.upsert_hourly_trend(loaded, int(f"{args.day:%Y%m%d}"), trend)
     return trend.read().drop("total")
@@ -69,8 +91,11 @@ def _curate(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 COMMANDS = (
-    Command("export", _export, "--zone --target", "--max-rows"),
-    Command("sql", _sql, "--zone --statement", "--output"),
+    Command("export", _export, "--target", "--zone --table --max-rows"),
+    Command("export-table", _export_table, "--target", "--table --statement"),
+    Command("sql", _sql, "--statement", "--zone --table --output"),
+    Command("store-views", _store_views, "", "--table"),
+    Command("expire", _expire, "--zone --archive --before", "--output"),
     Command("query", _query, "--data", "--set --output", choices=list(named_queries())),
     Command("compact", _compact, "--zone --target", "--day"),
     Command("upsert-trend", _upsert_trend, "--zone --target --day", "--output"),

@@ -5,8 +5,8 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.cli.options import Command, existing_zone, expect_input, progress_of
-from skyledger.jobs import end_to_end, loading, recovery
+from skyledger.cli.options import Command, existing_zone, expect_input, progress_of, widened
+from skyledger.jobs import end_to_end, evolution, loading, recovery
 from skyledger.schemas import EXPORT_LINES, OFFSET_COMMITS, RAW_WEATHER
 from skyledger.sources.csv_files import read_csv
 from skyledger.sources.landing import LandingZone, create_raw_table
@@ -30,7 +30,8 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Validate the topic's messages and append them to the landing table."""
-    topic, zone = open_topic(spark, args.topic, args.partitions), LandingZone.at(spark, args.zone)
+    topic = open_topic(spark, args.topic, args.partitions)
+    zone = widened(spark, LandingZone.at(spark, args.zone), args.table)
     commits = spark.read.schema(OFFSET_COMMITS).parquet(args.commits) if args.commits else None
     pacing = (progress_of(args), args.batch_size)
     finish(ingest.stream_from_saved_offsets(topic, commits, args.group, zone, *pacing, args.producer_zone))
@@ -39,7 +40,13 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 def _append(spark: SparkSession, args: Namespace) -> None:
     """Load everything the topic holds in one batch."""
     messages, zone = open_topic(spark, args.topic).read_messages(), LandingZone.at(spark, args.zone)
-    loading.append_raw(messages, zone, args.load_id, naive_tz=args.producer_zone)
+    loading.append_raw(messages, widened(spark, zone, args.table), args.load_id, naive_tz=args.producer_zone)
+
+
+def _adopt_field(spark: SparkSession, args: Namespace) -> None:
+    """Add a column for a new key, fill it in from the messages before a time, and load the later ones."""
+    messages, zone = open_topic(spark, args.topic).read_messages(), existing_zone(spark, args)
+    evolution.adopt_new_field(messages, zone, args.table, args.field, args.before, naive_tz=args.producer_zone)
 
 
 def _status(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -92,9 +99,10 @@ COMMANDS = (
         "ingest",
         _ingest,
         "--topic --zone --progress",
-        "--drain --interval --batch-size --group --commits --partitions --producer-zone",
+        "--drain --interval --batch-size --group --commits --partitions --producer-zone --table",
     ),
-    Command("append", _append, "--topic --zone", "--load-id --producer-zone"),
+    Command("append", _append, "--topic --zone", "--load-id --producer-zone --table"),
+    Command("adopt-field", _adopt_field, "--topic --zone --field --before", "--table --producer-zone"),
     Command("status", _status, "--zone", "--output"),
     Command("backfill", _backfill, "--topic --zone", "--producer-zone"),
     Command("redrive", _redrive, "--zone", "--producer-zone"),

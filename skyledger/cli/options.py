@@ -2,8 +2,8 @@
 
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,7 @@ from skyledger.jobs.loading import DEFAULT_GROUP
 from skyledger.schemas import CITIES
 from skyledger.session import size_shuffles
 from skyledger.sources.folders import Folder
-from skyledger.sources.landing import LandingZone
+from skyledger.sources.landing import LandingZone, named_table, scan_raw
 from skyledger.streaming.runner import Progress
 
 OPTIONS = {
@@ -41,7 +41,10 @@ OPTIONS = {
     "--load-id": {"help": "name of the load; one that is already stored is skipped"},
     "--max-rows": {"type": int, "help": "row cap for each export"},
     "--day": {"type": date.fromisoformat, "help": "a UTC day, like 2025-10-26"},
-    "--table": {"default": "raw_weather", "help": "name in the catalog"},
+    "--table": {"default": "raw_weather", "help": "name in the catalog; where --zone is optional, it goes first"},
+    "--archive": {"help": "folder of the expired rows and their summary"},
+    "--before": {"type": datetime.fromisoformat, "help": "a time with its offset, like 2025-10-26T00:00Z"},
+    "--field": {"help": "key of the messages, and name of the new column"},
 }
 
 
@@ -83,6 +86,19 @@ def existing_zone(spark: SparkSession, args: Namespace) -> LandingZone:
     return zone
 
 
+def landing_table(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The landing table of ``--zone``, or without one the catalog's ``--table``."""
+    return existing_zone(spark, args).raw.read() if args.zone else scan_raw(spark, args.table)
+
+
+def widened(spark: SparkSession, zone: LandingZone, name: str) -> LandingZone:
+    """The zone with the columns that its landing table has gained, if the catalog knows that table as ``name``."""
+    if not spark.catalog.tableExists(name) or spark.catalog.getTable(name).tableType != "EXTERNAL":
+        return zone
+    table = named_table(spark, name)
+    return replace(zone, raw=table) if Folder(spark, table.path) == Folder(spark, zone.raw.path) else zone
+
+
 def city_list(spark: SparkSession, args: Namespace) -> DataFrame:
     """The configured cities."""
     return spark.read.schema(CITIES).parquet(needed(args, "cities"))

@@ -12,21 +12,27 @@ STRONG_WIND_FROM = 14
 MODERATE_HUMIDITY_FROM = 50
 HIGH_HUMIDITY_FROM = 80
 
+_WIND_BELOW = {LIGHT_BREEZE_FROM: "Calm", MODERATE_WIND_FROM: "Light Breeze", STRONG_WIND_FROM: "Moderate Wind"}
+_HUMIDITY_FROM = {HIGH_HUMIDITY_FROM: "High Humidity", MODERATE_HUMIDITY_FROM: "Moderate Humidity"}
+_OTHER_WIND, _OTHER_HUMIDITY = "Strong Wind", "Low Humidity"
+
 
 def wind_category(speed: Column) -> Column:
     """The category of an unrounded speed. A null speed is below no border, so it is 'Strong Wind'."""
-    return (
-        F.when(speed < LIGHT_BREEZE_FROM, "Calm")
-        .when(speed < MODERATE_WIND_FROM, "Light Breeze")
-        .when(speed < STRONG_WIND_FROM, "Moderate Wind")
-        .otherwise("Strong Wind")
-    )
+    return F.coalesce(*(F.when(speed < border, name) for border, name in _WIND_BELOW.items()), F.lit(_OTHER_WIND))
 
 
 def humidity_category(humidity: Column) -> Column:
     """The category of an unrounded humidity. A null reaches no border, so it is 'Low Humidity'."""
-    return (
-        F.when(humidity >= HIGH_HUMIDITY_FROM, "High Humidity")
-        .when(humidity >= MODERATE_HUMIDITY_FROM, "Moderate Humidity")
-        .otherwise("Low Humidity")
-    )
+    reached = (F.when(humidity >= border, name) for border, name in _HUMIDITY_FROM.items())
+    return F.coalesce(*reached, F.lit(_OTHER_HUMIDITY))
+
+
+def _case(comparison: str, names: dict[int, str], otherwise: str) -> str:
+    branches = " ".join(f"WHEN mean {comparison} {border} THEN '{name}'" for border, name in names.items())
+    return f"CASE {branches} ELSE '{otherwise}' END"
+
+
+# The same categories as SQL text, of a column ``mean``.
+WIND_CATEGORY_SQL = _case("<", _WIND_BELOW, _OTHER_WIND)
+HUMIDITY_CATEGORY_SQL = _case(">=", _HUMIDITY_FROM, _OTHER_HUMIDITY)

@@ -10,6 +10,7 @@ from skyledger.functions.times import utc_day
 from skyledger.jobs import end_to_end, exports, recovery
 from skyledger.operators import export_lines
 from skyledger.operators.reconciliation import count_on_both_sides
+from skyledger.plans.sandbox import new_catalog_table, sibling_session
 from skyledger.schemas import API_RESPONSES, RAW_WEATHER
 from skyledger.sources import csv_files
 from skyledger.sources.dataset import read_spread, read_table, table_path
@@ -17,6 +18,8 @@ from skyledger.sources.file_streams import stream_files
 from skyledger.sources.landing import LandingZone
 from skyledger.workspace import new_folder
 
+LATEST_ROWS = f"SELECT * FROM {{table}} ORDER BY ingestion_timestamp DESC, {', '.join(RAW_WEATHER.names)} LIMIT 10"
+
 
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the landing table as CSV and read it back."""
@@ -30,6 +33,21 @@ def export_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_all(read_table(spark, data_dir, "raw_weather"), new_folder(spark, "exports"))
 
 
+def export_named_table(spark: SparkSession, data_dir: str, statement: str = LATEST_ROWS) -> DataFrame:
+    """Let a session that knows only the table's name export it and a ``statement`` on ``{table}``; read both back."""
+    name = new_catalog_table(read_spread(spark, data_dir, "raw_weather")).catalog_name
+    exporter, folder = sibling_session(spark), new_folder(spark, "named-exports")
+    written = {
+        "table": exports.export_named(exporter, name, f"{folder}/table"),
+        "query": exports.export_statement(exporter, statement.replace("{table}", name), f"{folder}/query"),
+    }
+    read_back = (
+        csv_files.read_csv(spark, f"{folder}/{label}", rows.schema).select(F.lit(label).alias("export_name"), "*")
+        for label, rows in written.items()
+    )
+    return DataFrame.unionByName(*read_back, allowMissingColumns=True)
+
+
 def cap_rows(spark: SparkSession, data_dir: str, caps: Sequence[int] = (1_000_000_000, 1_000)) -> DataFrame:
     """Export the landing table under each row cap, and say whether the cap cut anything off."""
     raw = read_table(spark, data_dir, "raw_weather")

@@ -1,17 +1,19 @@
 """The loading jobs, run on a data folder into tables of their own."""
 
 import math
-import uuid
 from datetime import UTC, datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import instant
-from skyledger.jobs import loading, maintenance, recovery
+from skyledger.jobs import evolution, loading, maintenance, recovery, retention, stored_views
 from skyledger.operators import cleaning
 from skyledger.operators.messages import decode_messages, rejected_messages
+from skyledger.operators.views import VIEWS
+from skyledger.plans.sandbox import new_catalog_table, sibling_session
 from skyledger.schemas import API_RESPONSES, OBSERVATION, POSITION, TRACED_RAW_WEATHER
 from skyledger.sources import landing
 from skyledger.sources.dataset import read_spread, read_table, table_path
@@ -25,6 +27,13 @@ from skyledger.workspace import materialize, new_folder, write_table
 LOAD_CLOCK = datetime(2025, 10, 28, tzinfo=UTC)
 FIRST_STOP = datetime(2025, 10, 26, 12, tzinfo=UTC)
 SECOND_LOAD_FROM = datetime(2025, 10, 25, tzinfo=UTC)
+LAST_DAY, END_OF_HISTORY = datetime(2025, 10, 26, tzinfo=UTC), datetime(2025, 10, 27, tzinfo=UTC)
+FIRST_CUTOFF, SECOND_CUTOFF = datetime(2025, 10, 23, tzinfo=UTC), datetime(2025, 10, 25, tzinfo=UTC)
+
+_VIEW_COLUMNS = (
+    "view_name city hour weather_main weather_description avg_temp min_temp max_temp temp_range rank_hottest "
+    "occurrence_count percentage avg_wind_speed max_wind_speed wind_category avg_humidity humidity_category"
+).split()
 
 
 def _new_zone(spark: SparkSession, label: str) -> tuple[LandingZone, Progress]:
@@ -42,24 +51,26 @@ def _stored_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     return FolderTopic(spark, table_path(data_dir, "topic_messages"))
 
 
-def _backlog_in_batches(spark: SparkSession, data_dir: str, batch_size: int | None, default_share: float) -> DataFrame:
-    """Stream the topic about ``batch_size`` messages at a time, from files small enough to keep every core busy."""
-    messages = read_table(spark, data_dir, "topic_messages")
-    batch_size = batch_size or max(1, math.ceil(messages.count() * default_share))
+def _backlog_in_batches(spark: SparkSession, data_dir: str, batch_size: int | None) -> DataFrame:
+    """Stream the topic where it lies, under the reader's limit of bytes per batch.
+
+    Batches are made of whole files, so a ``batch_size`` in messages takes a copy in files small enough for it.
+    """
+    if batch_size is None:
+        return _stored_topic(spark, data_dir).subscribe_messages()
     per_file = min(math.ceil(batch_size / spark.sparkContext.defaultParallelism), FolderTopic.messages_per_file)
     topic = FolderTopic(spark, new_folder(spark, "topic"), per_file)
-    messages.write.option("maxRecordsPerFile", per_file).parquet(topic.path)
+    read_table(spark, data_dir, "topic_messages").write.option("maxRecordsPerFile", per_file).parquet(topic.path)
     return topic.subscribe_messages(batch_size)
 
 
 def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the producer over the responses, restarting it halfway, and decode what the topic then holds."""
+    """Run the producer over the responses, and decode what the topic then holds."""
     root = new_folder(spark, "publish")
     topic = FolderTopic.create(spark, f"{root}/topic")
     failures = publish.failure_table(spark, f"{root}/failed_responses")
-    for _ in replay_in_two(read_table(spark, data_dir, "api_responses"), "fetched_at", f"{root}/responses"):
-        responses = stream_files(spark, f"{root}/responses", API_RESPONSES)
-        finish(publish.stream_publish(responses, topic, failures, Progress(f"{root}/progress", drain=True)))
+    responses = stream_files(spark, table_path(data_dir, "api_responses"), API_RESPONSES)
+    finish(publish.stream_publish(responses, topic, failures, Progress(f"{root}/progress", drain=True)))
     return decode_messages(topic.read_messages()).select(*OBSERVATION.names)
 
 
@@ -71,16 +82,16 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_drain(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
-    """Load the backlog in bounded batches, by default two fifths at a time, and account for every message."""
+    """Load the backlog in bounded batches, and account for every message."""
     zone, progress = _new_zone(spark, "drain")
-    finish(ingest.stream_ingest(_backlog_in_batches(spark, data_dir, batch_size, 0.4), zone, progress))
+    finish(ingest.stream_ingest(_backlog_in_batches(spark, data_dir, batch_size), zone, progress))
     return loading.load_totals(zone)
 
 
 def stream_micro_batch(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
-    """Load the backlog in bounded batches, by default a third at a time, and list what each batch wrote."""
+    """Load the backlog in bounded batches, and list what each batch wrote."""
     zone, progress = _new_zone(spark, "batches")
-    finish(ingest.stream_ingest(_backlog_in_batches(spark, data_dir, batch_size, 1 / 3), zone, progress))
+    finish(ingest.stream_ingest(_backlog_in_batches(spark, data_dir, batch_size), zone, progress))
     return loading.load_history(zone)
 
 
@@ -114,7 +125,7 @@ def stream_retry(spark: SparkSession, data_dir: str, batch_size: int | None = No
 
     root = new_folder(spark, "retry")
     zone, progress = LandingZone.at(spark, root, audit=fail_once), Progress(f"{root}/progress", drain=True)
-    messages = _backlog_in_batches(spark, data_dir, batch_size, 0.6)
+    messages = _backlog_in_batches(spark, data_dir, batch_size)
     try:
         finish(ingest.stream_ingest(messages, zone, progress))
     except StreamingQueryException:
@@ -148,10 +159,52 @@ def stream_live_views(spark: SparkSession, data_dir: str, first_stop: datetime =
 
 def create_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the landing table in the catalog, load the history, and describe its columns."""
-    name = f"raw_weather_{uuid.uuid4().hex}"
-    table = landing.create_raw_table(spark, name, new_folder(spark, "raw-table"))
-    table.append(read_table(spark, data_dir, "raw_weather"), "history")
-    return landing.describe_columns(landing.scan_raw(spark, name))
+    table = new_catalog_table(read_table(spark, data_dir, "raw_weather"))
+    return landing.describe_columns(landing.scan_raw(spark, table.catalog_name))
+
+
+def store_catalog_views(spark: SparkSession, data_dir: str, second_load_from: datetime = LAST_DAY) -> DataFrame:
+    """The five stored views as another session reads them: snapshot 1 before a second load, and 2 after it."""
+    raw, is_first = read_table(spark, data_dir, "raw_weather"), F.col("processing_timestamp") < instant(second_load_from)
+    table, reader, folder = new_catalog_table(raw.where(is_first)), sibling_session(spark), new_folder(spark, "views")
+    stored_views.store_views(spark, table.catalog_name)
+
+    def take_snapshot(number: int) -> None:
+        reader.catalog.refreshTable(table.catalog_name)
+        database = table.catalog_name.partition(".")[0]
+        read = (reader.table(f"{database}.{name}").withColumn("view_name", F.lit(name)) for name in VIEWS)
+        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), read)
+        stacked.select(F.lit(number).alias("snapshot"), *_VIEW_COLUMNS).write.parquet(f"{folder}/{number}")
+
+    take_snapshot(1)
+    table.append(raw.where(~is_first), "rest")
+    take_snapshot(2)
+    return spark.read.parquet(folder, recursiveFileLookup=True)
+
+
+def expire_history(
+    spark: SparkSession, data_dir: str, first_cutoff: datetime = FIRST_CUTOFF, second_cutoff: datetime = SECOND_CUTOFF
+) -> DataFrame:
+    """Move old rows to an archive in two runs, and return the hourly figures of all history."""
+    table = _zone_with_history(spark, data_dir, "expire").raw
+    archive = retention.Archive.at(spark, new_folder(spark, "archive"))
+    for cutoff in (first_cutoff, second_cutoff):
+        retention.expire_history(table, archive, cutoff)
+    return retention.hourly_history(table, archive)
+
+
+def adopt_new_field(
+    spark: SparkSession,
+    data_dir: str,
+    field: str = "pressure",
+    loaded_before: datetime = END_OF_HISTORY,
+    clock: datetime = LOAD_CLOCK,
+) -> DataFrame:
+    """Widen the history by a new key, fill it in from the topic, load the later messages, and return the table."""
+    name = new_catalog_table(read_table(spark, data_dir, "raw_weather")).catalog_name
+    messages, zone = read_table(spark, data_dir, "topic_messages"), LandingZone.at(spark, new_folder(spark, "adopt"))
+    evolution.adopt_new_field(messages, zone, name, field, loaded_before, instant(clock))
+    return landing.scan_raw(spark, name)
 
 
 def append_raw(spark: SparkSession, data_dir: str, clock: datetime = LOAD_CLOCK) -> DataFrame:
@@ -171,7 +224,7 @@ def redrive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover what can be saved of the topic's dead letters, and show where each of them ended up."""
     zone = LandingZone.at(spark, new_folder(spark, "redrive"))
     decoded = decode_messages(read_spread(spark, data_dir, "topic_messages"))
-    zone.dead_letters.upsert(rejected_messages(decoded), "topic")
+    zone.dead_letters.append(rejected_messages(decoded), "topic")
     recovery.redrive_rejects(zone)
     stored = recovery.redriven_rows(zone).select(*POSITION.names, F.lit(True).alias("recovered"), *OBSERVATION.names)
     left_over = zone.dead_letters.read().select(*POSITION.names, F.lit(False).alias("recovered"))
