@@ -12,8 +12,9 @@ from skyledger.llm.text import computed_once, lower_ascii, or_empty, text_key
 from skyledger.operators.scaling.joins import join_lookup
 from skyledger.workspace import materialize
 
-# Everything in ASCII but letters and digits parts words.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Everything in ASCII but letters and digits parts words. Java looks listed characters up in one table, whereas it
+# tests ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 _ENTRY_BYTES = 64
