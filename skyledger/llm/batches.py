@@ -1,10 +1,21 @@
-"""Handing many small groups to Python a portion at a time, instead of one call for each."""
+"""Handing rows to Python in portions that are neither too small to be efficient nor too large for memory."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger.session import default_settings
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which jobs hand texts to Python a few megabytes at a time.
+
+    Several buffers outside the heap grow to the size of a batch, and at Spark's default they outweigh a small heap.
+    """
+    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"})
 
 
 def map_portions(

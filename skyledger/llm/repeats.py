@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.anchors import anchored_segments
-from skyledger.llm.batches import map_portions
+from skyledger.llm.batches import map_portions, small_batches
 from skyledger.llm.burrows_wheeler import repeated_starts
 from skyledger.llm.frames import carry, restore, store
 from skyledger.llm.spans import byte_gaps, merge_spans
@@ -58,7 +58,8 @@ def _repeats(stretches: DataFrame, min_length: int, block_segments: int) -> Iter
     search = partial(_repeats_in_block, min_length=min_length)
     choices = min_length - min(_FIRST_ANCHOR_BYTES, (min_length + 1) // 2) + 1
     while True:
-        segments = _under_shared_anchors(store(anchored_segments(stretches, min_length, choices), "segments"))
+        with small_batches(stretches.sparkSession):
+            segments = _under_shared_anchors(store(anchored_segments(stretches, min_length, choices), "segments"))
         place = F.min(F.struct("key", "origin", "start", "end")).alias("place")
         distinct = store(segments.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), place), "distinct")
         copied = distinct.where(F.col("copies") > 1).select("digest")
