@@ -30,7 +30,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row up to three times, under its own id, so that sources reach their weights. Texts without words go."""
+    """Take each row up to three times, under its own id, so that sources reach their weights. Wordless texts go."""
     return mixing.mix_sources(docs, queries.SOURCE_WEIGHTS)
 
 

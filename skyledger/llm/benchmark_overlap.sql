@@ -2,7 +2,11 @@ WITH texts AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL
+        SELECT true, item_id, text FROM benchmark
+    )
 ), widths AS (
     SELECT DISTINCT least(len(words), 10) AS width FROM texts WHERE is_item AND len(words) > 0
 ), windows AS (
@@ -10,10 +14,12 @@ WITH texts AS (
         unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
     FROM texts JOIN widths ON NOT is_item OR width = least(len(words), 10)
 ), hit_words AS (
-    SELECT found.id AS doc_id, item.id::VARCHAR AS item_id, unnest(range(found.place, found.place + found.width)) AS word
+    SELECT found.id AS doc_id, item.id::VARCHAR AS item_id,
+        unnest(range(found.place, found.place + found.width)) AS word
     FROM windows found JOIN windows item ON found.phrase = item.phrase AND item.is_item AND NOT found.is_item
 )
-SELECT id AS doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
+SELECT id AS doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit,
+    count(DISTINCT item_id) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256, n_hit > 0 AS contaminated
 FROM texts LEFT JOIN hit_words ON id = doc_id
 WHERE NOT is_item

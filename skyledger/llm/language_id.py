@@ -59,14 +59,14 @@ class LanguageModel:
         vector = ngram_vector(text)
         margins = {family: margin(weights, vector) for family, weights in self.family_machines.items()}
         family = max(self.members, key=lambda name: margins.get(name, 0.0))
-        lead = min(((margins[family] - other) / 2 for name, other in margins.items() if name != family), default=math.inf)
+        leads = [(margins[family] - other) / 2 for name, other in margins.items() if name != family]
         votes, closest = Counter(), dict.fromkeys(self.members[family], math.inf)
         for one, other in combinations(self.members[family], 2):
             contest = margin(self.pair_machines[one, other], vector)
             votes[one if contest >= 0 else other] += 1
             closest[one], closest[other] = min(closest[one], contest), min(closest[other], -contest)
         language = max(closest, key=lambda name: (votes[name], closest[name]))
-        return language, _confidence(lead) * _confidence(closest[language])
+        return language, _confidence(min(leads, default=math.inf)) * _confidence(closest[language])
 
 
 def train_language_model(

@@ -21,6 +21,7 @@ _FURTHER_WORDS = any_of(
     "conditions contributors copies disclaimer distribut implied liab merchantab modif notice permit restriction "
     "software version warrant"
 )
+_GRANTING_WORDS = any_of("available distributed provided published released")
 _SENTENCE_END = r"\n|[.!?](?<!\bv\.)\s"
 
 _MOST_TEMPLATE_CHARACTERS = 2**22
@@ -42,6 +43,7 @@ def scan_licenses(
     length are read whole. Ties go to the licence, then the path, that sorts first. Repeated rows get equal results,
     and an empty table gives an empty one.
     """
+    postings = _postings(files.sparkSession, templates)
     rows = carry(
         files,
         path=F.col("path"),
@@ -53,7 +55,7 @@ def scan_licenses(
     content = ["key", "is_license_file"]
     passages = store(rows.select(*content, F.explode(_passages()).alias("passage")).distinct(), "notices")
     numbered = passages.withColumn("passage_id", text_key("passage"))
-    scores = _similarities(numbered.select("passage_id", "passage").distinct(), _postings(files.sparkSession, templates))
+    scores = _similarities(numbered.select("passage_id", "passage").distinct(), postings)
     best = materialize(_best(scores.where(F.col("similarity") >= min_similarity), ["passage_id"]))
     own = materialize(_best(join_lookup(numbered, best, ["passage_id"], "inner"), content))
 
@@ -77,7 +79,7 @@ def scan_licenses(
 
 
 def _passages() -> Column:
-    """The sentences of a text that name a licence, their runs with other legal wording, and a licence file's whole text."""
+    """The sentences that could name a licence, their runs with other legal wording, and a whole licence file."""
 
     def notices(sentences: Column) -> Column:
         legal = f"{_NOTICE_WORDS}|{_FURTHER_WORDS}|^[^a-z]*$"
@@ -93,11 +95,12 @@ def _passages() -> Column:
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
     """The damped ``frequency`` of each word and pair of words, with spellings like 'licence' and '2.0' made uniform."""
     uniform = F.regexp_replace(F.lower("passage"), "licenc", "licens")
-    uniform = F.regexp_replace(uniform, r"\b(?:available|distributed|provided|published|released) under\b", "licensed under")
+    uniform = F.regexp_replace(uniform, rf"\b{_GRANTING_WORDS} under\b", "licensed under")
     words = F.regexp_extract_all(F.regexp_replace(uniform, r"\.0\b", ""), F.lit(r"\p{L}+|[0-9]+(?:\.[0-9]+)?"), 0)
 
     def with_pairs(single: Column) -> Column:
-        pairs = F.zip_with(single, F.slice(single, 2, F.size(single)), lambda one, other: F.concat(one, F.lit(" "), other))
+        following = F.slice(single, 2, F.size(single))
+        pairs = F.zip_with(single, following, lambda one, other: F.concat(one, F.lit(" "), other))
         return F.concat(single, F.array_compact(pairs))
 
     terms = passages.select(*keys, F.explode(computed_once(words, with_pairs)).alias("term"))

@@ -94,7 +94,8 @@ def _target(sources: DataFrame, budget: float, max_copies: int) -> Column:
     ceiling, level = F.col("source_size") * float(max_copies), 0.0
     while True:
         is_full = F.col("weight") * level >= ceiling
-        taken, open_weight = sources.agg(F.sum(F.when(is_full, ceiling)), F.sum(F.when(~is_full, F.col("weight")))).first()
+        of_full, of_others = F.when(is_full, ceiling), F.when(~is_full, F.col("weight"))
+        taken, open_weight = sources.agg(F.sum(of_full), F.sum(of_others)).first()
         if not open_weight or (raised := (budget - (taken or 0)) / open_weight) <= level:
             return F.least(F.col("weight") * level, ceiling)
         level = raised

@@ -39,7 +39,7 @@ def nearest_neighbours(
     sample_queries: int = 200,
     cell_rows: int = 2**15,
 ) -> DataFrame:
-    """The ``k`` rows found with the largest inner product for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` largest inner products found, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``embedding``, and no row answers the query with its own id. Scores are summed
     from left to right in double precision, and ties go to the smaller id.
@@ -57,7 +57,7 @@ def nearest_neighbours(
     rows, asking = materialize(_without_surplus_copies(_usable(vectors), k)), materialize(_usable(queries).distinct())
     total, dimension, longest = rows.agg(F.count("*"), F.max(F.size("embedding")), F.max("norm")).first()
     if not total or not (query_dimension := asking.agg(F.max(F.size("embedding"))).first()[0]):
-        return _ranked(rows.select(F.col("vec_id").alias("query_id"), "vec_id", F.col("norm").alias("score")), k).limit(0)
+        return _ranked(rows.sparkSession.createDataFrame([], _MATCHES), k)
     unfitted = StableHash(max(dimension, query_dimension), longest, 1.0, 1, tables, probes)
     index = _fit(unfitted, rows, asking.orderBy(F.xxhash64("vec_id")).limit(sample_queries), k, recall)
     answers = []
@@ -79,7 +79,7 @@ def _usable(table: DataFrame) -> DataFrame:
 
 
 def _without_surplus_copies(rows: DataFrame, k: int) -> DataFrame:
-    """Equal vectors tie, so only the ``k`` least ids, and one more for a query that is among them, can ever be returned."""
+    """Equal vectors tie, so only their ``k`` least ids, and one more in place of a query's own, can be returned."""
     copy_number = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
     return rows.withColumn("copy", copy_number).where(F.col("copy") <= k + 1).drop("copy").distinct()
 
@@ -123,14 +123,15 @@ def _fit(index: StableHash, rows: DataFrame, sample: DataFrame, k: int, recall:
 
 
 def _search(index: StableHash, rows: DataFrame, queries: DataFrame, k: int, cells: int, cell_rows: int) -> DataFrame:
-    """Each query's best ``k`` of every cell that it visits. A crowded cell is cut into blocks of rows and of queries."""
+    """Each query's best ``k`` of every cell that it visits. A crowded cell's rows and queries are cut into blocks."""
     visits = _visits(index, rows, False, cells).union(_visits(index, queries, True, cells))
     sizes = (F.count_if(~F.col("is_query")), F.count_if("is_query"))
     blocks = [F.greatest(F.round(size / cell_rows), F.lit(1)).cast("int") for size in sizes]
     crowded = materialize(visits.groupBy("cell").agg(F.array(*blocks).alias("blocks")).where(F.array_max("blocks") > 1))
     side = F.col("is_query").cast("int")
     own_blocks, other_blocks = (F.coalesce(F.col("blocks")[which], F.lit(1)) for which in (side, 1 - side))
-    dealt = join_lookup(visits, crowded, ["cell"]).withColumn("other", F.explode(F.sequence(F.lit(0), other_blocks - 1)))
+    each_other_block = F.explode(F.sequence(F.lit(0), other_blocks - 1))
+    dealt = join_lookup(visits, crowded, ["cell"]).withColumn("other", each_other_block)
     own = F.pmod(F.hash("vec_id"), own_blocks)
     tile = F.when(F.col("is_query"), F.xxhash64("cell", "other", own)).otherwise(F.xxhash64("cell", own, "other"))
     tiles = dealt.select(tile.alias("tile"), "is_query", "vec_id", "embedding", "buckets")
@@ -152,7 +153,8 @@ def _visits(index: StableHash, rows: DataFrame, is_query: bool, cells: int) -> D
                 copies = part.take(visits // cells).append_column("cell", pa.array(table * cells + visits % cells))
                 yield copies.append_column("buckets", listed)
 
-    schema = f"vec_id long, embedding {rows.schema['embedding'].dataType.simpleString()}, cell long, buckets array<long>"
+    vector = rows.schema["embedding"].dataType.simpleString()
+    schema = f"vec_id long, embedding {vector}, cell long, buckets array<long>"
     return rows.select("vec_id", "embedding").mapInArrow(deal, schema).withColumn("is_query", F.lit(is_query))
 
 
@@ -172,7 +174,12 @@ def _search_tile(tile: pa.Table, dimension: int, k: int) -> pa.RecordBatch:
 
 
 def _best(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, candidates: Iterable[np.ndarray], k: int
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    ids: np.ndarray,
+    rows: np.ndarray,
+    candidates: Iterable[np.ndarray],
+    k: int,
 ) -> pa.RecordBatch:
     """Rerank each query's ``candidates``, which are positions in ``rows``, and keep its best ``k``."""
     # The fast product sums in an order of its own. Whatever its rounding could have kept from the top is rescored.

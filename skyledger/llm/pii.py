@@ -145,11 +145,13 @@ def _features() -> Column:
         shape(F.substring("before", -2, 2)),
         shape(F.col("after")),
     ]
-    return F.array(*(F.pmod(F.hash(F.lit(slot), "kind", value), F.lit(_FEATURES)) for slot, value in enumerate(observed)))
+    hashes = (F.hash(F.lit(slot), "kind", value) for slot, value in enumerate(observed))
+    return F.array(*(F.pmod(hashed, F.lit(_FEATURES)) for hashed in hashes))
 
 
 def _train_classifier(candidates: DataFrame, labels: LabelModel, max_examples: int) -> np.ndarray:
-    examples = candidates.select("features", "votes").distinct().orderBy(F.xxhash64("features", "votes")).head(max_examples)
+    distinct = candidates.select("features", "votes").distinct()
+    examples = distinct.orderBy(F.xxhash64("features", "votes")).head(max_examples)
     if not examples:
         return np.zeros(_FEATURES)
     features, votes = map(np.array, zip(*examples))

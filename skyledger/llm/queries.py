@@ -33,7 +33,7 @@ _ONE_SPLIT_BYTES = 2**27
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of a data folder. One small file is dealt out, since a single task would have to scan all its text."""
+    """Read a table of a data folder. One small file is dealt out, or a single task would work on all its text."""
     path = table_path(data_dir, name)
     table, place = spark.read.parquet(path), Folder(spark, path)
     return table.hint("rebalance") if place.is_file() and place.size_in_bytes() < _ONE_SPLIT_BYTES else table
@@ -45,20 +45,27 @@ def is_held_out() -> Column:
 
 
 def shard_documents(documents: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns, ``shard`` and ``slot`` by source, language and size, and what is needed to verify a shard."""
+    """The ``keep`` columns, ``shard`` and ``slot`` by source, language and size, and what verifies a shard."""
     content = or_empty("text").cast("binary")
     facts = {name: F.col(name) for name in ("doc_id", "source", "lang")}
     facts |= {"size": F.length(content).cast("long") + 1, "text_crc32": F.crc32(content)}
     rows = documents.select(F.struct(*keep).alias("kept"), *(column.alias(name) for name, column in facts.items()))
     placed = sharding.assign_shards(rows, ["source", "lang", "size"], SHARDS, then_by=["size", "text_crc32", "doc_id"])
-    added = {name: F.col(name) for name in ("size", "text_crc32")}
-    added |= {"law": F.lit("rows"), "shard": F.col("shard"), "slot": F.col("slot"), "grown_shard": F.lit(None).cast("int")}
+    added = {
+        "size": F.col("size"),
+        "text_crc32": F.col("text_crc32"),
+        # Shards are even in their rows. One more shard would move every cut, so no row has a shard to grow into.
+        "law": F.lit("rows"),
+        "shard": F.col("shard"),
+        "slot": F.col("slot"),
+        "grown_shard": F.lit(None).cast("int"),
+    }
     kept = [F.col("kept")[name].alias(name) for name in rows.schema["kept"].dataType.names if name.lower() not in added]
     return placed.select(*kept, *(column.alias(name) for name, column in added.items()))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page, by ``URL_RULES`` or else by templates learned from them and from suspect host names."""
+    """Allow or block every page, by ``URL_RULES`` or else by templates learned from them and from suspect hosts."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     return url_filter.filter_urls(pages, URL_RULES, url_filter.has_suspect_host("url")).drop("url")
 
@@ -103,7 +110,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data as ``kind:start:end``, with counts and a digest of the base ones."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("pii_spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -24,7 +24,9 @@ SUSPECT_WORDS = "ads adult bet bets betting casino gambling pills poker porn spa
 
 _PARTS = r"://([^/?#]*)([^?#]*)"
 _VARIABLE = r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9a-fA-F]{16,}|[0-9]+"
-_WILDCARD = "*"
+
+# What stands for a number or id within a segment, and for any segment. No path can hold the first.
+_NUMBER, _WILDCARD = "#", "*"
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,7 @@ def filter_urls(
     """
     labelled = carry(pages, url=F.col("url"), label=F.lit(is_bad).cast("boolean"))
     parsed = evaluate_once(labelled, host=url_host("url"), path=url_path("url"))
-    rows = evaluate_once(parsed, ruling=_ruling(rules), shape=F.regexp_replace("path", _VARIABLE, _WILDCARD))
+    rows = evaluate_once(parsed, ruling=_ruling(rules), shape=F.regexp_replace("path", _VARIABLE, _NUMBER))
     label = F.coalesce(F.col("ruling.verdict") == BLOCK, F.col("label"))
     tallies = (F.count("*").alias("urls"), F.count(label).alias("labelled"), F.count_if(label).alias("bad"))
     templates = _grow_tree(materialize(rows.groupBy("host", "shape").agg(*tallies)), shape)
@@ -136,7 +138,7 @@ def _grow_tree(shapes: DataFrame, shape: TreeShape) -> DataFrame:
 
 
 def _branches(arrived: DataFrame, shape: TreeShape) -> DataFrame:
-    """For each ``segment`` below a node, the ``branch`` that it joins, its ``purity``, and that of the node ``above``."""
+    """For each ``segment`` below a node: the ``branch`` that it joins, its ``purity``, and the purity ``above``."""
     node = ["host", "template"]
     sums = [F.sum(name).alias(name) for name in ("urls", "labelled", "bad")]
     children = materialize(arrived.groupBy(*node, "segment").agg(*sums, F.max("above").alias("above")))

@@ -6,7 +6,15 @@ import pytest
 
 from skyledger.llm.language_id import identify_language, keep_identified, train_language_model
 from skyledger.llm.queries import document_languages
-from tests.llm.corpus import DOCUMENTS, SYLLABLES, assert_clashing_columns_kept, documents, prose, table, with_clashing_columns
+from tests.llm.corpus import (
+    DOCUMENTS,
+    SYLLABLES,
+    assert_clashing_columns_kept,
+    documents,
+    prose,
+    table,
+    with_clashing_columns,
+)
 from tests.support import rows_of, stored_rows, values_of
 
 LESSONS = [(n, prose(n, 40, lang), lang) for lang in SYLLABLES for n in range(30)]
@@ -25,7 +33,8 @@ def test_only_related_languages_get_a_machine_of_their_own(model):
 
 
 def test_unseen_short_texts_are_named_whatever_their_label_says(spark, model):
-    rows = [(None, prose(1000 + n, 4, lang).upper() if n % 2 else prose(1000 + n, 4, lang), "en", lang) for lang in SYLLABLES for n in range(25)]
+    cases = (str.lower, str.upper)
+    rows = [(None, cases[n % 2](prose(1000 + n, 4, lang)), "en", lang) for lang in SYLLABLES for n in range(25)]
     found = rows_of(identify_language(table(spark, DOCUMENTS, rows), model))
     assert sum(row["lang_pred"] == row["source"] for row in found) >= 98
     assert all(0 <= row["score"] <= 1 for row in found)
@@ -38,7 +47,8 @@ def test_the_whole_text_counts(model):
 def test_texts_without_a_letter_are_undetermined_and_go(spark, model):
     given = with_clashing_columns(documents(spark, [None, "", "12 ² _ Ⅷ!", "語", prose(1, 9), prose(1, 9)]))
     found = values_of(identify_language(given, model), "doc_id", "lang_pred", "score")
-    assert [row[1:] for row in found[:3]] == [("und", 0.0)] * 3 and found[3][1] != "und" and found[4][1:] == found[5][1:]
+    assert [row[1:] for row in found[:3]] == [("und", 0.0)] * 3
+    assert found[3][1] != "und" and found[4][1:] == found[5][1:]
     kept = keep_identified(given, model)
     assert kept.columns == given.columns and values_of(kept, "doc_id") == [4, 5]
     assert_clashing_columns_kept(kept)

@@ -7,7 +7,7 @@ import pytest
 from skyledger.llm.license_templates import RESERVED, TEMPLATES
 from skyledger.llm.licenses import UNRECOGNISED, scan_licenses
 from tests.llm.corpus import assert_clashing_columns_kept, prose, table, with_clashing_columns
-from tests.support import rows_of, values_of
+from tests.support import values_of
 
 FILES = "path string, text string"
 
@@ -59,13 +59,14 @@ def test_the_nearest_licence_file_is_inherited(either_spark):
         None: ("pass", None, None, None),
     }
     result = scan_licenses(table(either_spark, FILES, [(path, text) for path, (text, *_) in files.items()]))
-    found = {row["path"]: (row["text"], row["license"], row["evidence"], row["license_path"]) for row in rows_of(result)}
-    assert found == files
+    found = values_of(result, "path", "text", "license", "evidence", "license_path")
+    assert {row[0]: row[1:] for row in found} == files
 
 
 def test_similarity_is_the_cosine(spark):
     # With a single template every idf is 1. Five of the passage's seven terms are the template's five.
-    result = scan_licenses(table(spark, FILES, [("x", "All rights reserved here")]), {RESERVED: ["All rights reserved"]})
+    files = table(spark, FILES, [("x", "All rights reserved here")])
+    result = scan_licenses(files, {RESERVED: ["All rights reserved"]})
     assert values_of(result, "similarity") == [pytest.approx((5 / 7) ** 0.5, abs=1e-6)]
 
 

@@ -40,7 +40,8 @@ def test_named_weights_and_a_budget_that_cannot_be_met(spark):
 
 def test_a_source_that_needs_three_levels_meets_its_target_however_the_input_is_dealt(either_spark):
     draw = random.Random(1)
-    given = corpus(either_spark, {name: [draw.randrange(40) for _ in range(rows)] for name, rows in zip("abc", (5000, 900, 700))})
+    counts = {"a": 5000, "b": 900, "c": 700}
+    given = corpus(either_spark, {name: [draw.randrange(40) for _ in range(rows)] for name, rows in counts.items()})
     plan = plan_mix(given, (5, 2, 1))
     assert_near_targets(rows_of(plan))
     again = plan_mix(given.repartition(5), (5, 2, 1))
@@ -54,7 +55,8 @@ def test_short_and_long_documents_have_the_same_chance(spark):
 
 
 def test_the_mix_holds_the_planned_copies_of_odd_rows_too(spark):
-    rows = [(None, "a b", None, "x")] * 10 + [(1, None, None, "x"), (2, " \n", None, None), (3, "w " * 300_000, None, "y")]
+    rows = [(None, "a b", None, "x")] * 10
+    rows += [(1, None, None, "x"), (2, " \n", None, None), (3, "w " * 300_000, None, "y")]
     given = with_clashing_columns(table(spark, DOCUMENTS, rows))
     plan, mixed = rows_of(plan_mix(given, (1,))), mix_sources(given, (1,))
     assert len(plan) == len(rows) and mixed.columns == given.columns
@@ -70,7 +72,8 @@ def test_an_empty_table(spark):
 def test_the_query_shares_all_words(spark, corpus_dir):
     stored = {row["doc_id"]: row for row in stored_rows(corpus_dir, "documents")}
     rows = [row | {"source": stored[row["doc_id"]]["source"]} for row in rows_of(source_mix(spark, corpus_dir))]
-    assert {row["doc_id"]: row["size"] for row in rows} == {n: len(row["text"].encode().split()) for n, row in stored.items()}
-    assert sum({row["source"]: row["target"] for row in rows}.values()) == pytest.approx(sum(row["size"] for row in rows))
+    sizes = {doc_id: len(row["text"].encode().split()) for doc_id, row in stored.items()}
+    assert {row["doc_id"]: row["size"] for row in rows} == sizes
+    assert sum({row["source"]: row["target"] for row in rows}.values()) == pytest.approx(sum(sizes.values()))
     assert all(row["taken"] == row["copies"] * row["size"] <= 3 * row["size"] for row in rows)
     assert_near_targets(rows)

@@ -57,7 +57,8 @@ def test_borders_overlaps_and_cut_characters(spark):
 @pytest.mark.parametrize("length", [1, 12])
 def test_short_repeats_in_a_small_alphabet(spark, length):
     draw = random.Random(length)
-    assert_equals_brute_force(spark, ["".join(draw.choices("aé", k=draw.randrange(60))) for _ in range(20)] + ["q"], length)
+    texts = ["".join(draw.choices("aé", k=draw.randrange(60))) for _ in range(20)]
+    assert_equals_brute_force(spark, [*texts, "q"], length)
 
 
 def test_crowded_anchors_are_parted_without_losing_a_repeat(crowded_spark):

@@ -41,8 +41,8 @@ def test_a_filter_on_either_dimension_skips_most_written_shards(spark, tmp_path)
 
 def test_counts_stay_even_with_nulls_and_repeated_rows_however_the_input_is_dealt(either_spark):
     draw = random.Random(1)
-    rows = [(n, draw.choice([None, 1, 2, n]), draw.choice([None, "", "b"])) for n in range(200)] + [(None, 1, "b")] * 103
-    given = table(either_spark, POINTS, rows)
+    rows = [(n, draw.choice([None, 1, 2, n]), draw.choice([None, "", "b"])) for n in range(200)]
+    given = table(either_spark, POINTS, rows + [(None, 1, "b")] * 103)
     shards = shards_of(assign_shards(given, ["x", "y"], 7))
     assert sorted(map(len, shards.values())) == [43] * 5 + [44] * 2
     along = [row["curve_index"] for rows in shards.values() for row in rows]
