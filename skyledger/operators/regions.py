@@ -35,7 +35,9 @@ _PAIRS = (
     "region string, city_a string, city_b string, shared_hours long, correlation double, mean_abs_difference double"
 )
 _GROUPS = "city string, leader string, links long"
-_STAND_INS = "city string, region string, stand_in string, shared_hours long, correlation double, mean_difference double"
+_STAND_INS = (
+    "city string, region string, stand_in string, shared_hours long, correlation double, mean_difference double"
+)
 
 # A variance below this share of the mean square is what rounding leaves of a constant series.
 _ROUNDING_NOISE = 1e-14
@@ -133,7 +135,7 @@ def _map_tile_pairs(
     schema: str,
     with_distance: bool = False,
 ) -> DataFrame:
-    """Apply ``function`` to the pairs that share ``min_hours`` within each tile, and across each two, of every region."""
+    """Apply ``function`` to the pairs that share ``min_hours`` in each tile, and across each two, of a region."""
     listed = regional_cities(cities)
     tile_counts = listed.groupBy("region").agg(F.ceil(F.count("*") / cities_per_tile).alias("tiles"))
     tiled = join_lookup(listed, tile_counts.where(F.col("tiles") > 1), ["region"]).fillna({"tiles": 1})

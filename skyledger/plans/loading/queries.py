@@ -165,7 +165,8 @@ def create_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_catalog_views(spark: SparkSession, data_dir: str, second_load_from: datetime = LAST_DAY) -> DataFrame:
     """The five stored views as another session reads them: snapshot 1 before a second load, and 2 after it."""
-    raw, is_first = read_table(spark, data_dir, "raw_weather"), F.col("processing_timestamp") < instant(second_load_from)
+    raw = read_table(spark, data_dir, "raw_weather")
+    is_first = F.col("processing_timestamp") < instant(second_load_from)
     table, reader, folder = new_catalog_table(raw.where(is_first)), sibling_session(spark), new_folder(spark, "views")
     stored_views.store_views(spark, table.catalog_name)
 

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.session import default_settings
@@ -47,11 +47,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several writes use them. Lost blocks are recomputed from the source."""
     # Without this setting a cached shuffle keeps all its partitions, and a small batch is written as many tiny files.
     with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
-        rows.persist()
+        rows.persist(level)
     try:
         yield rows
     finally:

@@ -66,7 +66,7 @@ def test_a_job_that_keeps_running_settles_before_it_rests(spark, topic, progress
 
 
 @pytest.mark.parametrize("files_per_batch", [1, None])
-def test_every_row_is_in_a_closed_hour_an_open_one_or_set_aside(spark, progress, tmp_path, monkeypatch, files_per_batch):
+def test_every_row_is_closed_open_or_set_aside(spark, progress, tmp_path, monkeypatch, files_per_batch):
     def feed(*hours):
         for hour in hours:
             deliver(tmp_path / "raw", [reading(time=at(hour))], RAW_WEATHER)

@@ -36,7 +36,8 @@ from tests.support import (
 
 def test_both_snapshots_of_the_stored_views_equal_the_views_of_the_session(spark, data_dir):
     snapshots = store_catalog_views(spark, data_dir, second_load_from=at(1))
-    first_load = frame(spark, [row for row in stored_rows(data_dir, "raw_weather") if row["processing_timestamp"] < at(1)])
+    history = stored_rows(data_dir, "raw_weather")
+    first_load = frame(spark, [row for row in history if row["processing_timestamp"] < at(1)])
     for name, view in VIEWS.items():
         expected = view(first_load)
         first, second = (snapshots.where(f"snapshot = {n} AND view_name = '{name}'")[expected.columns] for n in (1, 2))
@@ -62,7 +63,8 @@ def aged(spark, tmp_path):
     """A table with an old, a mixed and a young load, and its archive."""
     table = LandingZone.at(spark, str(tmp_path / "a zone")).raw
     for load_id, hours in {"old": (0, 0), "mixed": (1, 2), "young": (3,)}.items():
-        table.append(frame(spark, [reading(temperature=hour, processing_timestamp=at(hour)) for hour in hours]), load_id)
+        rows = [reading(temperature=hour, processing_timestamp=at(hour)) for hour in hours]
+        table.append(frame(spark, rows), load_id)
     return table, retention.Archive.at(spark, str(tmp_path / "archive"))
 
 
@@ -106,8 +108,9 @@ def test_a_new_field_is_filled_in_once_and_loaded_from_then_on(spark, tmp_path):
     earlier = [wire(reading(None, 1), pressure=value) for value in (990, "1001.5", "high")] + [wire(Pressure=5)]
     later = [wire(reading(None, 1)), wire(temperature=3, pressure=1020), wire(temperature=4, pressure=[]), b"{"]
     sent = [message(n, value, at(n >= len(earlier))) for n, value in enumerate(earlier + later)]
+    zone = LandingZone.at(spark, str(tmp_path))
     for _ in range(2):
-        zone = adopt_new_field(frame(spark, sent, TOPIC_MESSAGES), LandingZone.at(spark, str(tmp_path)), name, "pressure", at(1))
+        zone = adopt_new_field(frame(spark, sent, TOPIC_MESSAGES), zone, name, "pressure", at(1))
     append_raw(topic_frame(spark, [wire(temperature=5, pressure=7)]), zone)
     table = scan_raw(spark, name)
     expected = [(1, None), (4, None), (2, None), (1, 1001.5), (1, 1001.5), (3, 1020), (5, 7)]

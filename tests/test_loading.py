@@ -170,7 +170,7 @@ def test_the_created_table_reports_its_columns_and_how_full_they_are(spark, data
     ]
 
 
-def test_a_clean_batch_adds_two_folders_under_its_day_and_lists_none(spark, topic, zone, progress, tmp_path, monkeypatch):
+def test_a_clean_batch_adds_two_folders_by_day_and_lists_none(spark, topic, zone, progress, tmp_path, monkeypatch):
     zone.raw.of_day(at(0).date()).append(frame(spark, [{"temperature": 1.0}], TRACED_RAW_WEATHER))
     send(topic, [wire()])
     with monkeypatch.context() as patch:

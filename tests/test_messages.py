@@ -108,6 +108,7 @@ def test_the_processing_time_never_comes_from_the_message(spark):
 def test_humidity_is_judged_by_the_exact_value_that_was_written(spark):
     expected = {"61.0": 61, "12345678.0": 12345678, "1e2": 100, '"1e2"': 100, "61.00000000000000001": None}
     expected |= {"9007199254740993.0": 2**53 + 1, "1e-400": None, "true": None, "[1.0]": None}
-    rows = decoded(spark, [f'{{"x": {{"humidity": 1}}, "temperature": 1, "humidity" : {text}}}'.encode() for text in expected])
+    values = [f'{{"x": {{"humidity": 1}}, "temperature": 1, "humidity" : {text}}}'.encode() for text in expected]
+    rows = decoded(spark, values)
     assert [row["humidity"] for row in rows] == list(expected.values())
     assert [row["reason"] is None for row in rows] == [value is not None for value in expected.values()]

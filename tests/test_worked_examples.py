@@ -1,8 +1,8 @@
 """Ready-made queries on a few rows each, against answers worked out by hand. The broken input is made up."""
 
-import math
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from math import cos, pi, sin
 
 import pytest
 
@@ -84,7 +84,12 @@ example(
 example(
     "wind_category_shares",
     "wind_category hours percentage max_wind_speed",
-    [("Calm", 2, 40.0, 2.99), ("Light Breeze", 1, 20.0, 4.0), ("Moderate Wind", 1, 20.0, 8.0), ("Strong Wind", 1, 20.0, 14.0)],
+    [
+        ("Calm", 2, 40.0, 2.99),
+        ("Light Breeze", 1, 20.0, 4.0),
+        ("Moderate Wind", 1, 20.0, 8.0),
+        ("Strong Wind", 1, 20.0, 14.0),
+    ],
     raw_weather=series("a", "wind_speed", {0: -1, 1: 2.99, 2: 2, 2.5: 4, 3: 8, 4: 14, 5: None}),
 )
 example(
@@ -185,8 +190,12 @@ example(
 example(
     "ingest_latency",
     "city stage readings negative_count p50_seconds p95_seconds max_seconds",
-    [(None, "transit", 3, 1, 10.0, 100.0, 110.0)]
-    + [("a", stage, 1, 0, seconds, seconds, seconds) for stage, seconds in (("fetch", 60.0), ("transit", 1.0), ("total", 61.0))],
+    [
+        (None, "transit", 3, 1, 10.0, 100.0, 110.0),
+        ("a", "fetch", 1, 0, 60.0, 60.0, 60.0),
+        ("a", "transit", 1, 0, 1.0, 1.0, 1.0),
+        ("a", "total", 1, 0, 61.0, 61.0, 61.0),
+    ],
     raw_weather=[reading("a"), *(reading(None, time=None, processing_timestamp=at(0, 1, n)) for n in (-5, 10, 110))],
 )
 example(
@@ -198,7 +207,8 @@ example(
 )
 example(
     "raw_quality_profile",
-    "day readings no_city no_humidity no_wind no_condition no_time bad_humidity negative_wind future_time repeated_rows",
+    "day readings no_city no_humidity no_wind no_condition no_time "
+    "bad_humidity negative_wind future_time repeated_rows",
     [(FRIDAY, 5, 3, 2, 1, 1, 2, 2, 1, 1, 1)],
     raw_weather=[
         *[reading(None, time=None, humidity=None)] * 2,
@@ -233,7 +243,12 @@ example(
     "partition_balance",
     "topic_partition messages bytes peak_per_minute first_offset last_offset missing_offsets percentage",
     [(0, 3, 5, 2, 10, 14, 2, 75.0), (1, 1, 1, 1, 7, 7, 0, 25.0)],
-    topic_messages=[message(10, b"ab"), message(11, None), message(14, b"abc", at(0, 1)), message(7, b"a", partition=1)],
+    topic_messages=[
+        message(10, b"ab"),
+        message(11, None),
+        message(14, b"abc", at(minutes=1)),
+        message(7, b"a", partition=1),
+    ],
 )
 example(
     "commit_rewinds",
@@ -262,7 +277,7 @@ example(
     "city poll_seconds longest_pause_seconds update_seconds polls_per_update",
     [("a", 60.0, 480.0, 600.0, 10.0), ("b", 60.0, 60.0, None, None)],
     raw_weather=[
-        *(reading("a", time=at(0, minute // 10 * 10), ingestion_timestamp=at(0, minute)) for minute in (0, 1, 1, 2, 10)),
+        *(reading("a", time=at(0, n // 10 * 10), ingestion_timestamp=at(0, n)) for n in (0, 1, 1, 2, 10)),
         *(reading("b", ingestion_timestamp=at(0, minute)) for minute in (0, 1)),
         reading("c"),
     ],
@@ -301,7 +316,11 @@ example(
 example(
     "daily_city_summary",
     "city local_day readings avg_temp warmest_at main_condition",
-    [("a", SATURDAY, 1, 0.0, at(33.9), None), ("a", SUNDAY, 2, 4.0, at(34), "Rain"), ("b", SATURDAY, 1, 1.0, at(34), "Clouds")],
+    [
+        ("a", SATURDAY, 1, 0.0, at(33.9), None),
+        ("a", SUNDAY, 2, 4.0, at(34), "Rain"),
+        ("b", SATURDAY, 1, 1.0, at(34), "Clouds"),
+    ],
     raw_weather=[
         reading("a", 0, at(33.9), weather_main=None),
         reading("a", 4, at(34), weather_main="mist"),
@@ -324,7 +343,8 @@ example(
     "evening_cooling",
     "local_day measurements first_temp last_temp degrees_per_hour",
     [(FRIDAY, 3, 10.0, 7.0, -0.5), (SUNDAY, 3, 4.0, 4.0, 0.0)],
-    raw_weather=series("a", "temperature", {-0.1: 50, 0: 10, 2: 9, 6: 7, 8: 50, 24: 1, 25: 1, 48: 50, 49: 4, 50: 4, 56: 4}),
+    raw_weather=series("a", "temperature", {-0.1: 50, 0: 10, 2: 9, 6: 7, 8: 50, 24: 1, 25: 1})
+    + series("a", "temperature", {48: 50, 49: 4, 50: 4, 56: 4}),
     cities=IN_BERLIN,
 )
 example(
@@ -350,7 +370,7 @@ example(
     "city hours level cos_coef sin_coef amplitude rmse",
     [("a", 12, 10.0, 3.0, 4.0, 5.0, 0.5)],
     raw_weather=[
-        reading(city, 10 + 3 * math.cos(n * math.pi / 6) + 4 * math.sin(n * math.pi / 6) + (-1) ** n / 2, at(2 * n - 12))
+        reading(city, 10 + 3 * cos(n * pi / 6) + 4 * sin(n * pi / 6) + (-1) ** n / 2, at(2 * n - 12))
         for city, hours in (("a", 12), ("b", 11))
         for n in range(hours)
     ],
@@ -359,7 +379,8 @@ example(
     "condition_spells",
     "started_at ended_at weather_main measurements next_main",
     [(at(0), at(2), "Rain", 2, "Rain"), (at(4.1), at(4.1), "Rain", 1, "rain"), (at(5), at(5), "rain", 1, None)],
-    raw_weather=series("a", "weather_main", [(0, "Rain"), (2, "Rain"), (2, "Snow"), (3, None), (4.1, "Rain"), (5, "rain")]),
+    raw_weather=series("a", "weather_main", [(0, "Rain"), (2, "Rain"), (2, "Snow"), (3, None)])
+    + series("a", "weather_main", {4.1: "Rain", 5: "rain"}),
 )
 example(
     "condition_transitions",
