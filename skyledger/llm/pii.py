@@ -22,7 +22,10 @@ from skyledger.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-_FEATURES = 2**16
+# Each kind has hashed features of its own, so that the strong weights of a common kind can't sway a rare one.
+_FEATURES_PER_KIND = 2**13
+_FEATURES = len(PATTERNS) * _FEATURES_PER_KIND
+
 _CHARACTERS_BEFORE, _CHARACTERS_AFTER = 40, 2
 _SHORTEST_VALUE = 5
 
@@ -50,7 +53,6 @@ def find_personal_data(documents: DataFrame, threshold: float = 0.6, max_example
     weights = _train_classifier(candidates, estimate_reliabilities(candidates), max_examples)
     scored = candidates.withColumn("probability", _probability(weights))
     added = F.col("valid").isNull() & ~F.col("overlaps_base") & (F.col("probability") >= threshold)
-    order = F.array_position(F.lit(list(PATTERNS)), F.col("kind")).alias("order")
     span = F.struct("kind", "start", "end", "is_base", "probability").alias("span")
     cut = F.struct("first_byte", "end_byte", F.concat(F.lit("<"), F.upper("kind"), F.lit(">")).alias("mark"))
     found = (
@@ -58,7 +60,7 @@ def find_personal_data(documents: DataFrame, threshold: float = 0.6, max_example
         .withColumn("end_byte", F.max("end_byte").over(Window.partitionBy("key").orderBy("first_byte")))
         .groupBy("key")
         .agg(
-            F.sort_array(F.collect_list(F.struct(order, span)))["span"].alias("spans"),
+            F.sort_array(F.collect_list(F.struct(_kind_number(), span)))["span"].alias("spans"),
             F.sort_array(F.collect_list(cut)).alias("cuts"),
         )
     )
@@ -145,8 +147,12 @@ def _features() -> Column:
         shape(F.substring("before", -2, 2)),
         shape(F.col("after")),
     ]
-    hashes = (F.hash(F.lit(slot), "kind", value) for slot, value in enumerate(observed))
-    return F.array(*(F.pmod(hashed, F.lit(_FEATURES)) for hashed in hashes))
+    hashes = (F.pmod(F.hash(F.lit(slot), value), F.lit(_FEATURES_PER_KIND)) for slot, value in enumerate(observed))
+    return F.array(*(_kind_number() * _FEATURES_PER_KIND + hashed for hashed in hashes))
+
+
+def _kind_number() -> Column:
+    return F.array_position(F.lit(list(PATTERNS)), F.col("kind")).cast("int") - 1
 
 
 def _train_classifier(candidates: DataFrame, labels: LabelModel, max_examples: int) -> np.ndarray:

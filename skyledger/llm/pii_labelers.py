@@ -42,29 +42,31 @@ _LAYOUTS = {
     "ssn": r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000).*",
 }
 
-# How known values begin: card issuers, calling codes, key prefixes and given names.
-_KNOWN_STARTS = {
-    "card": any_of("2[2-7] 3[4-8] 4 5[1-5] 6011 62 64[4-9] 65"),
-    "phone": r"\+" + any_of("1 2[0-7] 3 4 5 6 7 8[1246] 9"),
-    "secret": any_of("AIza AKIA ASIA gh[opsu]_ github_pat_ glpat- hf_ sk- sk_live_ xox[abp]-"),
-    "name": r"(?:\S+ )?"
-    + any_of(
-        "Ahmed Alice Ana Andrea Anna Anne Antonio Barbara Carlos Carmen Charles Claire Daniel David Elena Elizabeth "
-        "Emma Fatima Francisco Hans Isabel James Jane Jean Jennifer John José Joseph Juan Julia Klaus Laura Linda "
-        "Luis Manuel Maria María Marie Mary Michael Mohammed Olivia Patricia Paul Peter Pierre Priya Richard Robert "
-        "Sabine Sarah Sophie Stefan Susan Thomas Ursula Wei William"
-    )
-    + " ",
+# How issued numbers begin: with a card issuer's prefix or a calling code.
+_ISSUERS = {
+    "card": "^" + any_of("2[2-7] 3[4-8] 4 5[1-5] 6011 62 64[4-9] 65"),
+    "phone": r"^\+" + any_of("1 2[0-7] 3 4 5 6 7 8[1246] 9"),
 }
 
-# Values that belong to nobody: role mailboxes, special and public addresses, free numbers, and names of things.
+# How the access keys of widely used services begin.
+_KEY_PREFIXES = "AIza AKIA ASIA gh[opsu]_ github_pat_ glpat- hf_ sk- sk_live_ xox[abp]-"
+
+# Common given names.
+_GIVEN_NAMES = (
+    "Ahmed Alice Ana Andrea Anna Anne Antonio Barbara Carlos Carmen Charles Claire Daniel David Elena Elizabeth "
+    "Emma Fatima Francisco Hans Isabel James Jane Jean Jennifer John José Joseph Juan Julia Klaus Laura Linda "
+    "Luis Manuel Maria María Marie Mary Michael Mohammed Olivia Patricia Paul Peter Pierre Priya Richard Robert "
+    "Sabine Sarah Sophie Stefan Susan Thomas Ursula Wei William"
+)
+
+# Words in the names of things.
+_THING_WORDS = "Airport Avenue Bank City College Company Foundation Inc Licen[cs]e Museum Public Street University"
+
+# Addresses that belong to nobody: role mailboxes, special and public IP addresses, and free numbers.
 _IMPERSONAL = {
     "email": "(?i)^" + any_of("abuse admin contact help info no-?reply postmaster sales support webmaster") + "@",
     "ip": "^" + any_of(r"0\. 127\. 255\. 1\.1\.1\.1$ 8\.8\.8\.8$"),
     "telephone": r"^\(?" + any_of("800 833 844 855 866 877 888"),
-    "name": r"\b"
-    + any_of("Airport Avenue Bank City College Company Foundation Inc Licen[cs]e Museum Public Street University")
-    + r"\b",
 }
 
 # Words that announce each kind.
@@ -127,12 +129,22 @@ def _check_digits() -> Column:
 
 
 def _placeholder() -> Column:
-    return _vote(is_against=F.regexp_replace("value", "[ .()-]", "").rlike(r"(.)\1{6}|12345678"))
+    is_filler = F.regexp_replace("value", "[ .()-]", "").rlike(r"(.)\1{6}|12345678")
+    return _vote(is_against=is_filler | F.col("value").rlike(r"^(\p{L}++) \1\b"))
+
+
+def _issuer() -> Column:
+    known = by_kind(_ISSUERS, F.col("value").rlike)
+    return _vote(known, ~known)
+
+
+def _key_prefix() -> Column:
+    return _vote(by_kind({"secret": f"^{any_of(_KEY_PREFIXES)}"}, F.col("value").rlike))
 
 
-def _known_start() -> Column:
-    known = by_kind(_KNOWN_STARTS, lambda pattern: F.col("value").rlike(f"^{pattern}"))
-    return _vote(known, ~known & F.col("kind").isin("card", "phone"))
+def _name_words() -> Column:
+    is_thing = by_kind({"name": rf"\b{any_of(_THING_WORDS)}\b"}, F.col("value").rlike)
+    return _vote(~is_thing & F.col("value").rlike(rf"^(?:\S+ )?{any_of(_GIVEN_NAMES)} "), is_thing)
 
 
 def _impersonal() -> Column:
@@ -164,7 +176,9 @@ LABELERS = (
     Labeler("regex: layout", _layout, 0.8),
     Labeler("regex: check digits", _check_digits, 0.95),
     Labeler("regex: placeholder", _placeholder, 0.95),
-    Labeler("gazetteer: known start", _known_start, 0.85),
+    Labeler("gazetteer: issuers", _issuer, 0.8),
+    Labeler("gazetteer: key prefixes", _key_prefix, 0.95),
+    Labeler("gazetteer: names", _name_words, 0.85),
     Labeler("gazetteer: impersonal", _impersonal, 0.95),
     Labeler("context: cue", _cue, 0.9),
     Labeler("context: counter-cue", _counter_cue, 0.95),
