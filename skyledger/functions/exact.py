@@ -25,6 +25,9 @@ _UNITS = {"coarse": _COARSE, "hundredths": Decimal("1e-2"), "fine": Decimal("1e-
 
 EXACT_SUM = record(**dict.fromkeys(_UNITS, DOUBLE), dust=DOUBLE)
 
+# A struct of that type, or its fields one by one, which makes for a much smaller plan.
+Total = Column | dict[str, Column]
+
 
 def round2(number: Column) -> Column:
     """Round to two places as one would on paper: halves away from zero, so 1.005 gives 1.01."""
@@ -39,6 +42,14 @@ def value_range(greatest: Column, least: Column) -> Column:
 
 def exact_sum(reading: Column) -> Column:
     """Aggregate: a total for ``mean_of`` and ``decimal_mean_of``."""
+    return _as_struct(_summed_parts(reading))
+
+
+def _as_struct(parts: dict[str, Column]) -> Column:
+    return F.struct(*(parts[name].alias(name) for name in EXACT_SUM.names))
+
+
+def _summed_parts(reading: Column) -> dict[str, Column]:
     written, is_large = reading.try_cast(_DECIMAL), F.abs(reading) >= _LARGE
     is_rare = is_large | (F.rint(reading * 100) / 100 != reading)
     rest = F.when(is_large, F.coalesce(written % _COARSE, F.lit(0))).otherwise(written)
@@ -52,15 +63,15 @@ def exact_sum(reading: Column) -> Column:
         "dust": F.when(is_rare, reading - written.cast("double")),
     }
     sums = {name: F.coalesce(F.sum(part.cast("double")), F.lit(0.0)) for name, part in rare_parts.items()}
-    return F.struct(*(sums.get(name, F.sum(hundredths)).alias(name) for name in EXACT_SUM.names))
+    return sums | {"hundredths": F.sum(hundredths)}
 
 
 def merge_sums(total: Column) -> Column:
     """Aggregate: the total of several results of ``exact_sum``."""
-    return F.struct(*(F.sum(total[part]).alias(part) for part in EXACT_SUM.names))
+    return _as_struct({name: F.sum(total[name]) for name in EXACT_SUM.names})
 
 
-def decimal_mean_of(total: Column, count: Column) -> Column:
+def decimal_mean_of(total: Total, count: Column) -> Column:
     """The mean to 22 decimal places; null without readings or beyond the decimal type's range."""
     coarse, hundredths, fine, finest = (
         (total[part].try_cast("decimal(19,0)") * F.lit(unit)).try_cast(_DECIMAL) for part, unit in _UNITS.items()
@@ -68,7 +79,7 @@ def decimal_mean_of(total: Column, count: Column) -> Column:
     return F.try_divide((coarse + hundredths + fine + finest).try_cast("decimal(38,22)"), count)
 
 
-def mean_of(total: Column, count: Column) -> Column:
+def mean_of(total: Total, count: Column) -> Column:
     """The double nearest to the exact mean, so that equal means are equal doubles."""
     has_more_digits = (total["coarse"] != 0) | (total["fine"] != 0) | (total["finest"] != 0)
     mean = F.coalesce(
@@ -80,7 +91,7 @@ def mean_of(total: Column, count: Column) -> Column:
 
 def exact_mean(reading: str) -> Column:
     """Aggregate: the mean of a column's non-null readings, whatever their order or partitioning."""
-    return mean_of(exact_sum(F.col(reading)), F.count(reading))
+    return mean_of(_summed_parts(F.col(reading)), F.count(reading))
 
 
 def snap_to_zero(number: Column, tolerance: float = 1e-9) -> Column:

@@ -1,50 +1,62 @@
 """Exporting the landing table and its views as CSV, and checking what was written."""
 
+from collections.abc import Callable
 from contextlib import ExitStack
-from functools import reduce
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.subtotals import hour_subtotals, views_from_hours
-from skyledger.operators.views import RAW_VIEW, VIEWS, weather_condition_summary
+from skyledger.operators.subtotals import city_views, hour_subtotals, hourly_views
+from skyledger.operators.views import RAW_VIEW, VIEWS
 from skyledger.sources.csv_files import MICROSECONDS, WHOLE_SECONDS, export_csv, read_csv, read_header, write_csv
 from skyledger.sources.folders import replacing
 from skyledger.workspace import materialize, side_by_side
 
+_SUMMARY = "weather_condition_summary"
+
 
 def export_all(raw: DataFrame, root: str, max_rows: int | None = None) -> DataFrame:
     """Export the table and its five views, each into a folder of its name, in place of earlier exports.
 
     The table is scanned three times. A DataFrame keeps the list of files it was opened with, so all six show one
-    state of it even while it is being loaded, and no folder is replaced until all six are written. Returns each
-    ``relation`` with the ``header``, ``row_count`` and ``file_count`` of its files, read back. Under ``max_rows``
+    state of it even while it is being loaded, and no folder is replaced until all six are written and read back.
+    Returns each ``relation`` with the ``header``, ``row_count`` and ``file_count`` of its files. Under ``max_rows``
     it also gives the ``source_rows``, and whether the export is ``truncated``.
     """
     spark = raw.sparkSession
+
+    def from_subtotals() -> dict[str, DataFrame]:
+        hours = materialize(hour_subtotals(raw))
+        return hourly_views(hours) | city_views(hours)
+
+    scans = (lambda: {RAW_VIEW: raw}, lambda: {_SUMMARY: VIEWS[_SUMMARY](raw)}, from_subtotals)
     with ExitStack() as replacements:
         staged = {name: replacements.enter_context(replacing(spark, f"{root}/{name}")) for name in (RAW_VIEW, *VIEWS)}
 
-        def write(relations: dict[str, DataFrame]) -> dict[str, DataFrame]:
-            formats = {name: WHOLE_SECONDS if name in VIEWS else MICROSECONDS for name in relations}
-            side_by_side(spark, lambda name: write_csv(relations[name], staged[name], max_rows, formats[name]), formats)
-            return relations
+        def export(scan: Callable[[], dict[str, DataFrame]]) -> list[dict]:
+            relations = scan()
+            return side_by_side(spark, lambda name: _export(name, relations[name], staged[name], max_rows), relations)
 
-        scans = (
-            lambda: {RAW_VIEW: raw},
-            lambda: {"weather_condition_summary": weather_condition_summary(raw)},
-            lambda: views_from_hours(materialize(hour_subtotals(raw))),
-        )
-        written = reduce(dict.__or__, side_by_side(spark, lambda scan: write(scan()), scans))
+        manifest = list(chain.from_iterable(side_by_side(spark, export, scans)))
+    return spark.createDataFrame(pa.Table.from_pylist(manifest))
 
-    def described(name: str) -> DataFrame:
-        row = _manifest_row(written[name], name, f"{root}/{name}")
-        if max_rows is None:
-            return row
-        source_rows = written[name].agg(F.count("*")).scalar().alias("source_rows")
-        return row.select("*", source_rows).withColumn("truncated", F.col("source_rows") > F.col("row_count"))
 
-    return reduce(DataFrame.unionByName, side_by_side(spark, described, staged))
+def _export(name: str, rows: DataFrame, path: str, max_rows: int | None) -> dict:
+    """Write one relation, and describe its files by reading them back."""
+    write_csv(rows, path, max_rows, WHOLE_SECONDS if name in VIEWS else MICROSECONDS)
+    written = read_csv(rows.sparkSession, path, rows.schema)
+    entry = {
+        "relation": name,
+        "header": read_header(rows.sparkSession, path),
+        "row_count": written.count(),
+        "file_count": len(written.inputFiles()),
+    }
+    if max_rows is None:
+        return entry
+    source_rows = rows.count()
+    return entry | {"source_rows": source_rows, "truncated": source_rows > entry["row_count"]}
 
 
 def export_named(spark: SparkSession, name: str, path: str) -> DataFrame:
@@ -66,16 +78,6 @@ def _export_and_read(rows: DataFrame, path: str) -> DataFrame:
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
-def _manifest_row(rows: DataFrame, name: str, path: str) -> DataFrame:
-    written = read_csv(rows.sparkSession, path, rows.schema)
-    return written.agg(F.count("*").alias("row_count")).select(
-        F.lit(name).alias("relation"),
-        read_header(rows.sparkSession, path).scalar().alias("header"),
-        "row_count",
-        F.lit(len(written.inputFiles())).cast("long").alias("file_count"),
-    )
-
-
 def export_capped(rows: DataFrame, path: str, max_rows: int) -> DataFrame:
     """Export at most ``max_rows`` rows, and return one row that says whether the cap cut anything off."""
     export_csv(rows, path, max_rows)

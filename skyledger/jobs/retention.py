@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import instant
-from skyledger.operators.subtotals import HOUR_SUBTOTALS, hour_subtotals, merged_figures
+from skyledger.operators.subtotals import HOUR_SUBTOTALS, hour_subtotals, merged_subtotals, with_means
 from skyledger.schemas import RAW_WEATHER
 from skyledger.sources.rewrites import rewrite_loads
 from skyledger.sources.tables import AppendTable
@@ -51,5 +51,7 @@ def hourly_history(table: AppendTable, archive: Archive) -> DataFrame:
     both = past.withColumn("archived_rows", F.col("readings")).unionByName(
         present.withColumn("live_rows", F.col("readings")), allowMissingColumns=True
     )
-    counts = {name: F.zeroifnull(F.sum(name)) for name in ("archived_rows", "live_rows")}
-    return both.groupBy("city", "hour").agg(*(value.alias(name) for name, value in (counts | merged_figures()).items()))
+    counts = [F.zeroifnull(F.sum(name)).alias(name) for name in ("archived_rows", "live_rows")]
+    hours = with_means(both.groupBy("city", "hour").agg(*counts, *merged_subtotals()))
+    figures = ("avg_temp", "min_temp", "max_temp", "avg_humidity", "avg_wind_speed")
+    return hours.select("city", "hour", "archived_rows", "live_rows", *figures)

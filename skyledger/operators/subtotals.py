@@ -30,25 +30,40 @@ def hour_subtotals(raw: DataFrame) -> DataFrame:
     )
 
 
-def merged_figures() -> dict[str, Column]:
-    """Aggregates over subtotals: the unrounded means and the extremes of temperature, by name."""
+def merged_subtotals() -> list[Column]:
+    """Aggregates: the subtotals of a group, from those of its parts."""
+    return [
+        *views.merged_temperature_totals(),
+        *(F.sum(name).alias(name) for name in ("humidity_readings", "humidity_total", "wind_readings")),
+        merge_sums(F.col("wind_total")).alias("wind_total"),
+        F.max("max_wind").alias("max_wind"),
+    ]
+
+
+def with_means(subtotals: DataFrame) -> DataFrame:
+    """Add the unrounded ``avg_temp``, ``avg_humidity`` and ``avg_wind_speed``."""
+    return subtotals.withColumns(
+        {
+            "avg_temp": mean_of(F.col("total"), F.col("readings")),
+            "avg_humidity": F.try_divide("humidity_total", "humidity_readings"),
+            "avg_wind_speed": mean_of(F.col("wind_total"), F.col("wind_readings")),
+        }
+    )
+
+
+def hourly_views(hours: DataFrame) -> dict[str, DataFrame]:
+    """The two views by city and hour, by name, from one row of subtotals for each."""
+    means = with_means(hours)
     return {
-        "avg_temp": mean_of(merge_sums(F.col("total")), F.sum("readings")),
-        "min_temp": F.min("min_temp"),
-        "max_temp": F.max("max_temp"),
-        "avg_humidity": F.try_divide(F.sum("humidity_total"), F.sum("humidity_readings")),
-        "avg_wind_speed": mean_of(merge_sums(F.col("wind_total")), F.sum("wind_readings")),
+        "hourly_temp_trend": views.sort_series(means.select("city", "hour", "avg_temp", "min_temp", "max_temp")),
+        "humidity_temp_correlation": views.humidity_points_from(means),
     }
 
 
-def views_from_hours(hours: DataFrame) -> dict[str, DataFrame]:
-    """Every view but the condition summary, by name."""
-    cities, city_hours, figures = hours.groupBy("city"), hours.groupBy("city", "hour"), merged_figures()
-    trend = city_hours.agg(*(figures[name].alias(name) for name in ("avg_temp", "min_temp", "max_temp")))
-    points = views.humidity_points_from(city_hours, figures["avg_temp"], figures["avg_humidity"])
+def city_views(subtotals: DataFrame) -> dict[str, DataFrame]:
+    """The ranking and the wind view, by name, from any subtotals."""
+    cities = subtotals.groupBy("city")
     return {
         "city_temperature_ranking": views.ranking_from(cities.agg(*views.merged_temperature_totals())),
-        "hourly_temp_trend": views.sort_series(trend),
-        "humidity_temp_correlation": points,
-        "wind_analysis": views.wind_figures_from(cities, figures["avg_wind_speed"], F.max("max_wind")),
+        "wind_analysis": views.wind_figures_from(with_means(cities.agg(*merged_subtotals()))),
     }

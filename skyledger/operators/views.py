@@ -7,7 +7,7 @@ null city or time is a group of its own. Ranks and categories follow the unround
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.categories import humidity_category, wind_category
@@ -115,29 +115,30 @@ def city_temperature_ranking(raw: DataFrame) -> DataFrame:
     return ranking_from(raw.groupBy("city").agg(*temperature_totals()))
 
 
-def wind_figures_from(cities: GroupedData, mean: Column, peak: Column) -> DataFrame:
-    """The wind view's columns, given the aggregates for a city's mean and peak speed."""
-    return cities.agg(mean.alias("mean"), peak.alias("peak")).select(
+def wind_figures_from(cities: DataFrame) -> DataFrame:
+    """The wind view, given each city's unrounded ``avg_wind_speed`` and ``max_wind``."""
+    return cities.select(
         "city",
-        round2(F.col("mean")).alias("avg_wind_speed"),
-        round2(F.col("peak")).alias("max_wind_speed"),
-        wind_category(F.col("mean")).alias("wind_category"),
+        round2(F.col("avg_wind_speed")).alias("avg_wind_speed"),
+        round2(F.col("max_wind")).alias("max_wind_speed"),
+        wind_category(F.col("avg_wind_speed")).alias("wind_category"),
     )
 
 
 def wind_analysis(raw: DataFrame) -> DataFrame:
     """Each city's mean and peak wind speed and its category. A city without wind readings is 'Strong Wind'."""
-    return wind_figures_from(raw.groupBy("city"), exact_mean("wind_speed"), F.max("wind_speed"))
+    figures = exact_mean("wind_speed").alias("avg_wind_speed"), F.max("wind_speed").alias("max_wind")
+    return wind_figures_from(raw.groupBy("city").agg(*figures))
 
 
-def humidity_points_from(city_hours: GroupedData, temperature: Column, humidity: Column) -> DataFrame:
-    """The humidity view's columns, given the aggregates for an hour's two means."""
-    return city_hours.agg(temperature.alias("temperature"), humidity.alias("humidity")).select(
+def humidity_points_from(city_hours: DataFrame) -> DataFrame:
+    """The humidity view, given the unrounded ``avg_temp`` and ``avg_humidity`` of each city and hour."""
+    return city_hours.select(
         "city",
         "hour",
-        round2(F.col("temperature")).alias("avg_temp"),
-        round2(F.col("humidity")).alias("avg_humidity"),
-        humidity_category(F.col("humidity")).alias("humidity_category"),
+        round2(F.col("avg_temp")).alias("avg_temp"),
+        round2(F.col("avg_humidity")).alias("avg_humidity"),
+        humidity_category(F.col("avg_humidity")).alias("humidity_category"),
     )
 
 
@@ -146,7 +147,8 @@ def humidity_temp_correlation(raw: DataFrame) -> DataFrame:
 
     An hour without humidity readings is 'Low Humidity'. No coefficient is computed here.
     """
-    return humidity_points_from(raw.groupBy(*city_and_hour()), exact_mean("temperature"), F.avg("humidity"))
+    means = exact_mean("temperature").alias("avg_temp"), F.avg("humidity").alias("avg_humidity")
+    return humidity_points_from(raw.groupBy(*city_and_hour()).agg(*means))
 
 
 VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {

@@ -58,7 +58,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
-def read_header(spark: SparkSession, path: str) -> DataFrame:
-    """The first line of one of an export's files, as the single row of a column ``header``."""
-    lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
-    return lines.select(F.col("value").alias("header")).limit(1)
+def read_header(spark: SparkSession, path: str) -> str:
+    """The first line of one of an export's files."""
+    return spark.read.text(path).where(F.col("_metadata.file_block_start") == 0).first().value

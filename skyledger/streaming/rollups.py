@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators import views
-from skyledger.operators.subtotals import HOUR_SUBTOTALS, hour_subtotals, views_from_hours
+from skyledger.operators.subtotals import HOUR_SUBTOTALS, city_views, hour_subtotals, hourly_views, merged_subtotals
 from skyledger.schemas import LONG, TEXT, record
 from skyledger.sources.tables import AppendTable
 from skyledger.streaming.runner import Progress, write_loads
@@ -43,7 +43,9 @@ class Rollups:
         """The five views by name, over the loads counted so far."""
         conditions = views.count_conditions(self.conditions.read(), F.sum("occurrence_count"))
         summary = {"weather_condition_summary": views.condition_shares_from(conditions)}
-        return views_from_hours(self.hours.read()) | summary
+        subtotals = self.hours.read()
+        hours = subtotals.groupBy("city", "hour").agg(*merged_subtotals())
+        return hourly_views(hours) | city_views(subtotals) | summary
 
     def register_views(self) -> None:
         """Make these views queryable by name in SQL, in place of the session's views over the table."""
