@@ -10,6 +10,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from skyledger.llm.frames import carry, restore, store
 from skyledger.llm.spans import byte_gaps, merge_spans
 from skyledger.llm.text import or_empty, text_key
 from skyledger.operators.scaling.joins import join_lookup
-from skyledger.workspace import materialize
+from skyledger.workspace import cached, materialize
 
 # Strings of this length seldom meet by chance, even in a very large corpus.
 _FIRST_ANCHOR_BYTES = 64
@@ -58,8 +59,7 @@ def _repeats(stretches: DataFrame, min_length: int, block_segments: int) -> Iter
     search = partial(_repeats_in_block, min_length=min_length)
     choices = min_length - min(_FIRST_ANCHOR_BYTES, (min_length + 1) // 2) + 1
     while True:
-        with small_batches(stretches.sparkSession):
-            segments = _under_shared_anchors(store(anchored_segments(stretches, min_length, choices), "segments"))
+        segments = _under_shared_anchors(anchored_segments(stretches, min_length, choices))
         place = F.min(F.struct("key", "origin", "start", "end")).alias("place")
         distinct = store(segments.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), place), "distinct")
         copied = distinct.where(F.col("copies") > 1).select("digest")
@@ -75,9 +75,11 @@ def _repeats(stretches: DataFrame, min_length: int, block_segments: int) -> Iter
 
 
 def _under_shared_anchors(segments: DataFrame) -> DataFrame:
-    counted = segments.groupBy("anchor").agg(F.sum("sightings").alias("sightings"))
-    shared = materialize(counted.where(F.col("sightings") > 1).select("anchor"))
-    return store(join_lookup(segments, shared, ["anchor"], "semi").drop("sightings"), "candidates")
+    """Most segments go no further than this, so only the others are written to the shared folder."""
+    with small_batches(segments.sparkSession), cached(segments, StorageLevel.DISK_ONLY):
+        counted = segments.groupBy("anchor").agg(F.sum("sightings").alias("sightings"))
+        shared = materialize(counted.where(F.col("sightings") > 1).select("anchor"))
+        return store(join_lookup(segments, shared, ["anchor"], "semi").drop("sightings"), "candidates")
 
 
 def _blocks(distinct: DataFrame, block_segments: int, can_narrow: bool) -> DataFrame:
