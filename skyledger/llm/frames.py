@@ -28,6 +28,11 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, label))
 
 
+def is_drawn(lot: Column, share: Column | float) -> Column:
+    """True for about ``share`` of the values of a 64-bit hash. This thins a sample before any task gathers it."""
+    return lot / 2.0**64 + 0.5 <= share
+
+
 def document_key(*further: str) -> Column:
     """What tells rows apart even if ids are null or repeated: id, text and ``further`` columns. It is never null."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"), *further)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.frames import carry, restore
+from skyledger.llm.frames import carry, is_drawn, restore
 from skyledger.llm.linear_svm import FEATURES, Sparse, margin, ngram_vector, train_svm
 from skyledger.llm.text import or_empty
 from skyledger.operators.scaling.reuse import evaluate_once
@@ -131,7 +131,7 @@ def _sample(labelled: DataFrame, counts: Mapping[str, int], size: int) -> DataFr
     Only about twice as many pass the scan, so a dominant language fills no task.
     """
     shares = F.create_map(*(F.lit(value) for lang, count in counts.items() for value in (lang, 2 * size / count)))
-    drawn = labelled.where(F.col("lot") / 2.0**64 + 0.5 <= shares[F.col("lang")]).distinct()
+    drawn = labelled.where(is_drawn(F.col("lot"), shares[F.col("lang")])).distinct()
     ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
     return ranked.where(F.col("rank") <= size)
 

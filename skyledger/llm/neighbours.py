@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import expand_ranges, map_portions
+from skyledger.llm.frames import is_drawn
 from skyledger.llm.stable_hashing import StableHash
 from skyledger.operators.scaling.joins import join_lookup
 from skyledger.workspace import materialize
@@ -56,10 +57,13 @@ def nearest_neighbours(
         raise ValueError("k, tables, probes, sample_queries and cell_rows must be at least 1")
     rows, asking = materialize(_without_surplus_copies(_usable(vectors), k)), materialize(_usable(queries).distinct())
     total, dimension, longest = rows.agg(F.count("*"), F.max(F.size("embedding")), F.max("norm")).first()
-    if not total or not (query_dimension := asking.agg(F.max(F.size("embedding"))).first()[0]):
+    query_count, query_dimension = asking.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    if not total or not query_count:
         return _ranked(rows.sparkSession.createDataFrame([], _MATCHES), k)
     unfitted = StableHash(max(dimension, query_dimension), longest, 1.0, 1, tables, probes)
-    index = _fit(unfitted, rows, asking.orderBy(F.xxhash64("vec_id")).limit(sample_queries), k, recall)
+    lot = F.xxhash64("vec_id")
+    sample = asking.where(is_drawn(lot, 2 * sample_queries / query_count)).orderBy(lot).limit(sample_queries)
+    index = _fit(unfitted, rows, sample, k, recall)
     answers = []
     while True:
         found = materialize(_ranked(_search(index, rows, asking, k, math.ceil(total / cell_rows), cell_rows), k))

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.frames import carry, restore, store
+from skyledger.llm.frames import carry, is_drawn, restore, store
 from skyledger.llm.pii_labelers import LABELERS, PATTERNS, by_kind, is_valid
 from skyledger.llm.spans import byte_gaps
 from skyledger.llm.text import computed_once, text_key
@@ -27,7 +27,6 @@ _FEATURES_PER_KIND = 2**13
 _FEATURES = len(PATTERNS) * _FEATURES_PER_KIND
 
 _CHARACTERS_BEFORE, _CHARACTERS_AFTER = 40, 2
-_SHORTEST_VALUE = 5
 
 # Some labelers vote one way only. Under any other prior, their unopposed votes alone would move their reliability.
 _EVEN_PRIOR = 0.5
@@ -50,7 +49,9 @@ def find_personal_data(documents: DataFrame, threshold: float = 0.6, max_example
     equal results and teach only once. Ids are not read, and an empty table gives an empty one.
     """
     candidates = store(_with_evidence(_candidates(documents)), "candidates")
-    weights = _train_classifier(candidates, estimate_reliabilities(candidates), max_examples)
+    # There is at most one stratum for each kind and pattern of votes, which bounds what is collected and broadcast.
+    strata = materialize(candidates.groupBy("kind", "votes").count())
+    weights = _train_classifier(candidates, strata, _estimate_reliabilities(strata), max_examples)
     scored = candidates.withColumn("probability", _probability(weights))
     added = F.col("valid").isNull() & ~F.col("overlaps_base") & (F.col("probability") >= threshold)
     span = F.struct("kind", "start", "end", "is_base", "probability").alias("span")
@@ -69,9 +70,8 @@ def find_personal_data(documents: DataFrame, threshold: float = 0.6, max_example
     return restore(rows, documents, pii_spans=F.coalesce("spans", F.array()), redacted_text=redacted)
 
 
-def estimate_reliabilities(candidates: DataFrame) -> LabelModel:
-    """Fit the label model to the ``votes`` of all candidates. Only the count of each pattern of votes leaves Spark."""
-    patterns = sorted(candidates.groupBy("votes").count().collect())
+def _estimate_reliabilities(strata: DataFrame) -> LabelModel:
+    patterns = sorted(strata.select("votes", "count").collect())
     votes = np.array([votes for votes, _ in patterns]).reshape(-1, len(LABELERS))
     believed = LabelModel(np.array([labeler.reliability for labeler in LABELERS]), _EVEN_PRIOR)
     model = believed.fitted(votes, np.array([count for _, count in patterns]))
@@ -106,8 +106,7 @@ def _candidates(documents: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("key", "kind").orderBy("number")
     end, end_byte = (F.sum(name).over(in_order).cast("int") for name in ("characters", "bytes"))
     places = {"start": end - F.length("value"), "first_byte": end_byte - F.octet_length("value")}
-    placed = matched.withColumns({"end": end, "end_byte": end_byte, **places})
-    return placed.where(F.length("value") >= _SHORTEST_VALUE)
+    return matched.withColumns({"end": end, "end_byte": end_byte, **places})
 
 
 def _with_evidence(candidates: DataFrame) -> DataFrame:
@@ -155,15 +154,29 @@ def _kind_number() -> Column:
     return F.array_position(F.lit(list(PATTERNS)), F.col("kind")).cast("int") - 1
 
 
-def _train_classifier(candidates: DataFrame, labels: LabelModel, max_examples: int) -> np.ndarray:
-    distinct = candidates.select("features", "votes").distinct()
-    examples = distinct.orderBy(F.xxhash64("features", "votes")).head(max_examples)
+def _train_classifier(candidates: DataFrame, strata: DataFrame, labels: LabelModel, max_examples: int) -> np.ndarray:
+    """Each stratum gives about as many examples, so a rare one is learned however common the others are.
+
+    Within its kind, an example weighs by the number of candidates that it stands for.
+    """
+    stands_for = F.greatest(F.col("count") * strata.count() / max_examples, F.lit(1.0))
+    weighted = strata.withColumn("stands_for", stands_for)
+    of_kind = Window.partitionBy("kind")
+    importance = F.col("stands_for") * F.sum(F.col("count") / stands_for).over(of_kind) / F.sum("count").over(of_kind)
+    lot = F.xxhash64("key", "kind", "start")
+    examples = (
+        candidates.join(F.broadcast(weighted.withColumn("importance", importance)), ["kind", "votes"])
+        .where(is_drawn(lot, 1 / F.col("stands_for")))
+        .orderBy(lot)
+        .select("features", "votes", "importance")
+        .head(max_examples)
+    )
     if not examples:
         return np.zeros(_FEATURES)
-    features, votes = map(np.array, zip(*examples))
+    features, votes, importance = map(np.array, zip(*examples))
     voted = votes.any(axis=1)
     targets = np.where(voted, labels.probabilities(votes), _PROBABILITY_UNVOTED)
-    return fit_logistic(features, targets, np.where(voted, 1.0, _IMPORTANCE_UNVOTED), _FEATURES)
+    return fit_logistic(features, targets, importance * np.where(voted, 1.0, _IMPORTANCE_UNVOTED), _FEATURES)
 
 
 def _probability(weights: np.ndarray) -> Column:

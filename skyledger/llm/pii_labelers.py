@@ -14,11 +14,11 @@ from skyledger.llm.text import any_of, computed_once
 _MAIL_NAME = "[A-Za-z0-9._%+-]"
 
 # Valid matches of these always count. The look-behinds and possessive quantifiers change no match: they keep the
-# search linear and off the stack on long runs of letters or digits.
+# search linear and off the stack on long runs of letters or digits. Short numbers are not even proposed as cards.
 BASE_PATTERNS = {
     "email": rf"(?:\G|(?<!{_MAIL_NAME})){_MAIL_NAME}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"[0-9](?:[\x20-]?[0-9]){11,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
