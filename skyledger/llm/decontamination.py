@@ -45,12 +45,14 @@ def mark_contamination(
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     found = materialize(merge_spans(hits).join(items, "key"))
-    rows = join_lookup(carry(documents, text=F.col("text"), key=text_key("text")), found, ["key"])
+    # Words are counted before the join, so that a caller who wants only figures never shuffles a text.
+    n_words = F.regexp_count(or_empty("text"), F.lit(_WORD)).cast("long")
+    rows = join_lookup(carry(documents, text=F.col("text"), key=text_key("text"), n_words=n_words), found, ["key"])
     spans, contaminated = F.coalesce("spans", F.array()), F.col("spans").isNotNull()
     return restore(
         rows,
         documents,
-        n_words=F.regexp_count(or_empty("text"), F.lit(_WORD)).cast("long"),
+        n_words=F.col("n_words"),
         hit_spans=spans,
         n_hit=covered(spans),
         item_ids=F.coalesce("item_ids", F.array()),
