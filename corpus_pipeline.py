@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, repeated and null ones too, a shard and a slot. Added columns replace any of the same name."""
-    return queries.shard_documents(docs, keep=["*"])
+    return queries.shard_documents(docs)
 
 
 STAGES = [

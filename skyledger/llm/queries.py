@@ -1,12 +1,12 @@
 """The corpus operators with production parameters, each applied to a whole table of a data folder."""
 
-from collections.abc import Sequence
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import decontamination, language_id, mixing, neighbours, pii, repeats, sharding, simhash, url_filter
+from skyledger.llm.frames import store
 from skyledger.llm.pii_labelers import BASE_PATTERNS
 from skyledger.llm.spans import covered
 from skyledger.llm.text import or_empty
@@ -44,12 +44,15 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
-def shard_documents(documents: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns, ``shard`` and ``slot`` by source, language and size, and what verifies a shard."""
+def shard_documents(documents: DataFrame, ids_only: bool = False) -> DataFrame:
+    """The documents, or their ids, with ``shard`` and ``slot`` by source, language and size, and what verifies them."""
     content = or_empty("text").cast("binary")
     facts = {name: F.col(name) for name in ("doc_id", "source", "lang")}
     facts |= {"size": F.length(content).cast("long") + 1, "text_crc32": F.crc32(content)}
-    rows = documents.select(F.struct(*keep).alias("kept"), *(column.alias(name) for name, column in facts.items()))
+    rows = documents.select(F.struct("doc_id" if ids_only else "*"), *facts.values()).toDF("kept", *facts)
+    if ids_only:
+        # Sharding passes over its input three times, and need not read the texts for that.
+        rows = store(rows, "facts")
     placed = sharding.assign_shards(rows, ["source", "lang", "size"], SHARDS, then_by=["size", "text_crc32", "doc_id"])
     added = {
         "size": F.col("size"),
@@ -126,7 +129,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards of equal row counts."""
-    return shard_documents(read_corpus_table(spark, data_dir, "documents"), keep=["doc_id"])
+    return shard_documents(read_corpus_table(spark, data_dir, "documents"), ids_only=True)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
