@@ -19,7 +19,7 @@ def restore(rows: DataFrame, table: DataFrame, /, **added: Column) -> DataFrame:
     """Undo ``carry``, and add columns. As in ``withColumns``, one takes the place of a column of the same name."""
     names = [name.lower() if name.lower() in added else name for name in table.columns]
     kept = [added.pop(name, F.col(carried)) for name, carried in zip(names, _carried_names(table))]
-    # Names are given afterwards, as an alias in the same select could capture a reference to a working column.
+    # Names are given afterwards, as an alias in the same select could be taken for a working column.
     return rows.select(*kept, *added.values()).toDF(*names, *added)
 
 

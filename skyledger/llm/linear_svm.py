@@ -10,6 +10,7 @@ _FEATURE_BITS = 16
 FEATURES = 2**_FEATURE_BITS
 
 _LONGEST_NGRAM = 4
+_PIECE_BYTES = 2**16
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _ONLY_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 
@@ -23,14 +24,26 @@ def ngram_vector(text: str) -> Sparse:
 
     Case is ignored, and ASCII characters other than letters only part words.
     """
-    words = text.lower().encode().translate(_ONLY_LETTERS).split()
-    letters = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.uint32)
-    ngrams = [letters]
+    spaced = np.frombuffer(f" {text} ".lower().encode().translate(_ONLY_LETTERS), np.uint8)
+    is_letter = spaced != ord(" ")
+    letters = spaced[np.append(True, is_letter[1:] | is_letter[:-1])]
+    # Sorting counts the n-grams of a short text fastest. A long one is counted in a table, a piece at a time.
+    if len(letters) <= _PIECE_BYTES:
+        features, counts = np.unique(_hashed_ngrams(letters), return_counts=True)
+    else:
+        pieces = (_hashed_ngrams(letters[start:]) for start in range(0, len(letters), _PIECE_BYTES))
+        table = sum(np.bincount(piece, minlength=FEATURES) for piece in pieces)
+        features, counts = np.flatnonzero(table), table[table > 0]
+    return features, np.sqrt(counts / counts.sum(), dtype=np.float32)
+
+
+def _hashed_ngrams(letters: np.ndarray) -> np.ndarray:
+    """The features of the n-grams that start within the first piece of ``letters``."""
+    ngrams = [letters[: _PIECE_BYTES + _LONGEST_NGRAM].astype(np.uint32)]
     for extra in range(1, _LONGEST_NGRAM):
-        ngrams.append(ngrams[-1][:-1] << 8 | letters[extra:])
-    hashed = np.concatenate([(codes * _MULTIPLIER >> 32 - _FEATURE_BITS).astype(np.uint16) for codes in ngrams])
-    features, counts = np.unique(hashed, return_counts=True)
-    return features, np.sqrt(counts / len(hashed), dtype=np.float32)
+        ngrams.append(ngrams[-1][:-1] << 8 | ngrams[0][extra:])
+    codes = np.concatenate([of_length[:_PIECE_BYTES] for of_length in ngrams])
+    return (codes * _MULTIPLIER >> 32 - _FEATURE_BITS).astype(np.uint16)
 
 
 def margin(weights: np.ndarray, vector: Sparse) -> float:

@@ -4,6 +4,7 @@ import zlib
 
 import pytest
 
+from skyledger.llm import linear_svm
 from skyledger.llm.language_id import identify_language, keep_identified, train_language_model
 from skyledger.llm.queries import document_languages
 from tests.llm.corpus import (
@@ -44,6 +45,13 @@ def test_the_whole_text_counts(model):
     assert model.predict(f"{prose(1, 5000)} {prose(2, 200_000, 'fr')}")[0] == "fr"
 
 
+def test_a_text_that_is_counted_in_pieces_has_the_same_vector(monkeypatch):
+    text = f"{prose(1, 300, 'de')}, 12  {prose(2, 300)}"
+    whole = [part.tolist() for part in linear_svm.ngram_vector(text)]
+    monkeypatch.setattr(linear_svm, "_PIECE_BYTES", 7)
+    assert [part.tolist() for part in linear_svm.ngram_vector(text)] == whole
+
+
 def test_texts_without_a_letter_are_undetermined_and_go(spark, model):
     given = with_clashing_columns(documents(spark, [None, "", "12 ² _ Ⅷ!", "語", prose(1, 9), prose(1, 9)]))
     found = values_of(identify_language(given, model), "doc_id", "lang_pred", "score")
