@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.categories import MODERATE_WIND_FROM, STRONG_WIND_FROM
 from skyledger.operators.messages import accepted_messages, decode_messages
@@ -20,7 +19,7 @@ from skyledger.operators.scaling.partitioning import spread
 from skyledger.operators.scaling.runs import find_runs
 from skyledger.schemas import DOUBLE, LONG, POSITION, TEXT, TIMESTAMP, record
 from skyledger.sources.tables import AppendTable, KeyedTable
-from skyledger.streaming.runner import Progress, write_loads
+from skyledger.streaming.runner import Drains, Progress
 
 RAISED = "raised"
 CLEARED = "cleared"
@@ -61,11 +60,11 @@ def stream_wind_alerts(
     raise_from: float = STRONG_WIND_FROM,
     clear_below: float = MODERATE_WIND_FROM,
     partitions: int | None = None,
-) -> StreamingQuery:
-    """Gather the messages that could raise or clear their city's alert. ``decide_alerts`` follows each drain.
+) -> Drains:
+    """Append an event for each message that raises or clears its city's alert, in order of arrival.
 
-    Given the number of ``partitions``, each of which must be read in order of time, every batch also decides the
-    signals that all partitions have passed, so that alerts don't wait for the end of a long backlog.
+    Signals are decided whenever the backlog is gone. Given the number of ``partitions``, each of which must be read
+    in order of time, every batch also decides those that all partitions have passed, so a long backlog delays none.
     """
     speed = F.col("wind_speed")
     event = F.when(speed >= raise_from, RAISED).when(speed < clear_below, CLEARED)
@@ -79,7 +78,7 @@ def stream_wind_alerts(
             if seen >= partitions:
                 decide_alerts(tables, F.unix_micros("broker_timestamp") < passed)
 
-    return write_loads(messages, advance, progress)
+    return Drains(messages, advance, lambda: decide_alerts(tables), progress)
 
 
 def decide_alerts(tables: AlertTables, is_due: Column | None = None) -> None:

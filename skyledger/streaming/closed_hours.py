@@ -1,15 +1,14 @@
 """Hourly figures that are written once and never change, for readers that cannot take corrections.
 
 Spark's watermark would drop a row that arrives behind it without a trace, and would move with every batch,
-although the files of a backlog come in no order of time. Here batches only add to a table of open hours, and
-``close_hours`` closes them once the backlog is read. Every row ends in a closed hour, an open one, or aside.
+although the files of a backlog come in no order of time. Here batches only add to a table of open hours, which
+are closed once the backlog is read. Every row ends in a closed hour, an open one, or aside.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.exact import EXACT_SUM, mean_of
 from skyledger.functions.times import HOUR, add_seconds, epoch_hour
@@ -17,7 +16,7 @@ from skyledger.operators.scaling.joins import rows_matching
 from skyledger.operators.views import city_and_hour, merged_temperature_totals, temperature_totals
 from skyledger.schemas import DOUBLE, LONG, RAW_WEATHER, TEXT, TIMESTAMP, record
 from skyledger.sources.tables import AppendTable, KeyedTable
-from skyledger.streaming.runner import Progress, write_loads
+from skyledger.streaming.runner import Drains, Progress
 from skyledger.workspace import cached
 
 LATENESS_HOURS = 2
@@ -55,8 +54,8 @@ class ClosedHourTables:
 
 def stream_closed_hours(
     raw: DataFrame, tables: ClosedHourTables, progress: Progress, lateness_hours: int = LATENESS_HOURS
-) -> StreamingQuery:
-    """Add each row that is on time to its open hour, and set all others aside.
+) -> Drains:
+    """Append each city's hour once, when it is final, and forget it. Rows that are not on time are set aside.
 
     A row is on time if it has a city, was measured within ``lateness_hours`` before it was processed, and its hour
     is still open. So a clock that says 2036 closes nothing, and a restored old row changes no final hour.
@@ -74,10 +73,10 @@ def stream_closed_hours(
             both = added.unionByName(rows_matching(tables.open_hours.read(), added, ["city", "hour"]))
             tables.open_hours.upsert(both.groupBy("city", "hour").agg(*merged_temperature_totals()), load_id)
 
-    return write_loads(raw, advance, progress)
+    return Drains(raw, advance, lambda: _close_hours(tables, lateness_hours), progress)
 
 
-def close_hours(tables: ClosedHourTables, lateness_hours: int = LATENESS_HOURS) -> None:
+def _close_hours(tables: ClosedHourTables, lateness_hours: int) -> None:
     """Append and forget the hours that ended ``lateness_hours`` before the newest row that was on time."""
     before = tables.first_open()
     if before is not None:

@@ -1,15 +1,14 @@
 """The jobs that keep a result table current, described alike so that they can be run by name."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from time import sleep
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.streaming import aggregates, alerts, closed_hours, delivery, rollups, sessions
-from skyledger.streaming.runner import Progress, finish
+from skyledger.streaming.runner import Drains, Progress, finish
 
 # The streams that a job can read.
 RESPONSES = "api_responses"
@@ -26,28 +25,17 @@ class Output(Protocol):
 
 @dataclass(frozen=True)
 class LiveJob:
-    """How to ``start`` a job, how to open its ``output`` in a folder, and which ``inputs`` it streams.
+    """How to ``start`` a job, how to open its ``output`` in a folder, and which ``inputs`` it streams."""
 
-    A job whose answers depend on the order of its input has a step that ``settles`` them when no backlog is left.
-    """
-
-    start: Callable[..., StreamingQuery]
+    start: Callable[..., StreamingQuery | Drains]
     output: Callable[[SparkSession, str], Output]
     inputs: Sequence[str]
-    settles: Callable[..., None] | None = None
 
     def run(self, streams: Sequence[DataFrame], target: str, progress: Progress) -> Output:
         """Run the job on one stream per input until it has drained them, is stopped or fails."""
         output = self.output(streams[0].sparkSession, target)
-        if not self.settles:
-            finish(self.start(*streams, output, progress))
-            return output
-        while True:
-            finish(self.start(*streams, output, replace(progress, drain=True)))
-            self.settles(output)
-            if progress.drain:
-                return output
-            sleep(progress.interval_seconds)
+        finish(self.start(*streams, output, progress))
+        return output
 
 
 LIVE_JOBS = {
@@ -55,12 +43,10 @@ LIVE_JOBS = {
     "new-measurements": LiveJob(aggregates.stream_new_measurements, aggregates.readings_table, [MESSAGES]),
     "current-conditions": LiveJob(aggregates.stream_current_conditions, aggregates.conditions_table, [MESSAGES]),
     "reject-rates": LiveJob(aggregates.stream_reject_rates, aggregates.reject_rate_table, [MESSAGES]),
-    "wind-alerts": LiveJob(alerts.stream_wind_alerts, alerts.AlertTables.at, [MESSAGES], alerts.decide_alerts),
+    "wind-alerts": LiveJob(alerts.stream_wind_alerts, alerts.AlertTables.at, [MESSAGES]),
     "delivery-check": LiveJob(delivery.stream_delivery_check, delivery.DeliveryTables.at, [RESPONSES, MESSAGES]),
     "city-ranking": LiveJob(aggregates.stream_city_ranking, aggregates.leaderboard_table, [RAW]),
-    "closed-hours": LiveJob(
-        closed_hours.stream_closed_hours, closed_hours.ClosedHourTables.at, [RAW], closed_hours.close_hours
-    ),
+    "closed-hours": LiveJob(closed_hours.stream_closed_hours, closed_hours.ClosedHourTables.at, [RAW]),
     "feed-sessions": LiveJob(sessions.stream_feed_sessions, sessions.session_table, [RAW]),
     "rollups": LiveJob(rollups.stream_rollups, rollups.Rollups.at, [RAW]),
 }

@@ -2,7 +2,8 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from time import monotonic, sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -82,12 +83,44 @@ def write_changes(aggregated: DataFrame, write: Callable[[DataFrame, str], bool]
     return write_loads(aggregated, write_once, progress, "update")
 
 
+class Drains:
+    """A job that works off its backlog, settles what depends on having seen all of it, and rests until the next.
+
+    The settling and the later drains happen while ``finish`` waits for the job. With ``progress.drain`` there is one.
+    """
+
+    def __init__(
+        self, stream: DataFrame, write: Callable[[DataFrame, str], None], settle: Callable[[], None], progress: Progress
+    ):
+        self._start = lambda: write_loads(stream, write, replace(progress, drain=True))
+        self._settle, self._progress = settle, progress
+        self._resting_until = None
+        self.query = self._start()
+
+    def awaitTermination(self, timeout: float) -> bool:
+        """Carry the job on for about ``timeout`` seconds, and tell like a streaming query whether it has ended."""
+        if self._resting_until is None:
+            if not self.query.awaitTermination(timeout):
+                return False
+            self._settle()
+            self._resting_until = monotonic() + self._progress.interval_seconds
+        elif not self._progress.drain:
+            sleep(min(max(self._resting_until - monotonic(), 0), timeout))
+            if monotonic() >= self._resting_until:
+                self.query, self._resting_until = self._start(), None
+        return self._progress.drain
+
+    def stop(self) -> None:
+        """Stop the present drain. What it has gathered is settled after the next start."""
+        self.query.stop()
+
+
 def advance_state(batch: DataFrame) -> None:
     """Run a replayed batch whose output is already stored. Spark saves its state only as it runs."""
     batch.write.format("noop").mode("append").save()
 
 
-def finish(*queries: StreamingQuery) -> None:
+def finish(*queries: StreamingQuery | Drains) -> None:
     """Wait until all ``queries`` have ended. If one fails, the others are stopped and its error is raised."""
     try:
         while not all([query.awaitTermination(1) for query in queries]):

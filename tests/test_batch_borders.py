@@ -8,10 +8,9 @@ from skyledger.schemas import RAW_WEATHER, TOPIC_MESSAGES
 from skyledger.sources.file_streams import stream_files
 from skyledger.sources.tables import KeyedTable
 from skyledger.sources.topics import FolderTopic
-from skyledger.streaming import live_jobs
 from skyledger.streaming.alerts import AlertTables, decide_alerts, stream_wind_alerts
 from skyledger.streaming.live_jobs import LIVE_JOBS
-from skyledger.streaming.runner import Progress, finish
+from skyledger.streaming.runner import Progress
 from tests.support import at, deliver, message, reading, values_of, wire
 
 # One partition holds a storm at 13:00 and 15:00, and the other, which is read last, a lull between.
@@ -49,7 +48,7 @@ def test_partitions_that_interleave_in_time_give_the_same_alerts(topic, progress
 
 def test_signals_are_decided_as_soon_as_every_partition_has_passed_them(spark, topic, progress, tmp_path, monkeypatch):
     tables = AlertTables.at(spark, str(tmp_path / "alerts"))
-    finish(stream_wind_alerts(topic.subscribe_messages(1), tables, progress, partitions=2))
+    stream_wind_alerts(topic.subscribe_messages(1), tables, progress, partitions=2).query.awaitTermination()
     assert values_of(tables.read(), "broker_timestamp", "event") == EVENTS[:1]
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(KeyedTable, "remove", die)
@@ -58,11 +57,19 @@ def test_signals_are_decided_as_soon_as_every_partition_has_passed_them(spark, t
     assert values_of(tables.read(), "broker_timestamp", "event") == EVENTS
 
 
-def test_a_job_that_keeps_running_settles_before_it_rests(spark, topic, progress, tmp_path, monkeypatch):
-    monkeypatch.setattr(live_jobs, "sleep", die)
-    with pytest.raises(OSError):
-        LIVE_JOBS["wind-alerts"].run([topic.subscribe_messages()], str(tmp_path), replace(progress, drain=False))
-    assert values_of(AlertTables.at(spark, str(tmp_path)).read(), "broker_timestamp", "event") == EVENTS
+def test_a_job_that_keeps_running_settles_each_backlog(spark, topic, progress, tmp_path):
+    def reaches(count):
+        return any(not job.awaitTermination(1) and tables.read().count() == count for _ in range(120))
+
+    tables, endless = AlertTables.at(spark, str(tmp_path)), replace(progress, drain=False, interval_seconds=0.1)
+    job = stream_wind_alerts(topic.subscribe_messages(), tables, endless)
+    try:
+        assert reaches(3)
+        deliver(topic.path, [message(2, wire(wind_speed=1), at(4))], TOPIC_MESSAGES)
+        assert reaches(4)
+    finally:
+        job.stop()
+    assert values_of(tables.read(), "broker_timestamp", "event") == [*EVENTS, (at(4), "cleared")]
 
 
 @pytest.mark.parametrize("files_per_batch", [1, None])
