@@ -18,6 +18,7 @@ _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).i
 _WORD = f"[^{_SEPARATORS}]+"
 
 _ENTRY_BYTES = 64
+_MASK_BITS = 64
 
 
 def mark_contamination(
@@ -99,7 +100,7 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _hits(documents: DataFrame, wanted: DataFrame, set_bytes: int) -> DataFrame:
-    """Each occurrence of a ``wanted`` window in a distinct text, as ``key``, ``start``, ``end`` and ``item_ids``."""
+    """Where the ``wanted`` windows occur in each distinct text, as ``key``, ``start``, ``end`` and ``item_ids``."""
     entry_bytes = _ENTRY_BYTES + F.octet_length("phrase") + F.octet_length(F.to_json("item_ids"))
     total_bytes, lengths = wanted.agg(F.sum(entry_bytes), F.collect_set("length")).first()
     parts = math.ceil((total_bytes or 1) / set_bytes)
@@ -110,13 +111,29 @@ def _hits(documents: DataFrame, wanted: DataFrame, set_bytes: int) -> DataFrame:
 
     def hits_in(part: int) -> DataFrame:
         hash_set = F.broadcast(wanted.where(F.pmod("hash", F.lit(parts)) == part).drop("length"))
-        matches = scanned.join(hash_set, "hash").where(verified)
-        end = (F.col("start") + F.col("length")).alias("end")
-        return materialize(matches.select("key", "start", end, "item_ids").distinct())
+        return materialize(_as_runs(scanned.join(hash_set, "hash").where(verified)))
 
     return reduce(DataFrame.union, map(hits_in, range(parts)))
 
 
+def _as_runs(matches: DataFrame) -> DataFrame:
+    """One span for matches at consecutive words. They cross the shuffle as bits, so a long passage is a few rows."""
+    offset = F.col("start") % _MASK_BITS
+    masks = matches.groupBy("key", "length", "item_ids", (F.col("start") - offset).alias("base")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), offset)).alias("mask")
+    )
+
+    def without(neighbours: Column) -> Column:
+        edges = F.col("mask").bitwiseAND(F.bitwise_not(neighbours))
+        return F.filter(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda bit: F.bit_get(edges, bit) == 1)
+
+    def span(first: Column, last: Column) -> Column:
+        return F.struct((F.col("base") + first).alias("start"), (F.col("base") + last + F.col("length")).alias("end"))
+
+    runs = F.zip_with(without(F.shiftleft("mask", 1)), without(F.shiftrightunsigned("mask", 1)), span)
+    return masks.select("key", F.inline(runs), "item_ids")
+
+
 def _without_words(text: Column, spans: Column) -> Column:
     def kept(pieces: Column) -> Column:
         return gaps(spans["start"], spans["end"], F.size(pieces), lambda at, size: F.slice(pieces, at, size))

@@ -42,7 +42,7 @@ def test_hits_equal_brute_force_however_the_set_is_cut(either_spark, set_bytes):
         return "".join(draw.choice(["a", "A", "b", "É", "é", "7"]) + draw.choice(" _\n,") for _ in range(words))
 
     items = [*enumerate(text(words) for words in (2, 3, 4, 9, 14, 14)), (None, "z z"), (7, None), (8, " ,"), (9, "q")]
-    texts = [*(text(draw.randrange(40)) for _ in range(60)), None, "", "z z", "Q", "Q"]
+    texts = [*(text(draw.randrange(40)) for _ in range(60)), None, "", "z z", "Q", "Q", "z " * 200, text(900)]
     marked = mark_contamination(documents(either_spark, texts), table(either_spark, BENCHMARK, items * 2), 4, set_bytes)
     found = {row["doc_id"]: (row["n_words"], row["n_hit"], row["item_ids"]) for row in rows_of(marked)}
     assert found == {number: brute_force(text, items, 4) for number, text in enumerate(texts)}
