@@ -102,8 +102,12 @@ def _target(sources: DataFrame, budget: float, max_copies: int) -> Column:
 
 
 def _entry(lot: Column, words: Column, document: Column) -> Column:
-    """A document in the rounding: a random ``lot`` that orders it, and the ``words`` of its fraction of a copy."""
-    return F.struct(lot.alias("lot"), words.alias("words"), document.alias("document"))
+    """A document in the rounding, with a random ``lot`` and the ``words`` of its fraction of a copy.
+
+    Long documents sort first, so that the one left open at the end tends to be short.
+    """
+    turn = (-document["size"]).alias("turn")
+    return F.struct(turn, lot.alias("lot"), words.alias("words"), document.alias("document"))
 
 
 def _settle_in_tree(entries: DataFrame, nodes: int) -> DataFrame:
