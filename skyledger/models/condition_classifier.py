@@ -31,7 +31,7 @@ _PROFILE_SLOTS = 4096
 # The largest table comes first, so that rows are still narrow if they have to be shuffled.
 _LOOKUP_KEYS = {"hours": ["city", "clock"], "cities": ["city"], "cells": ["cell"]}
 
-_PROPOSALS = ("before.label", "after.label", "of_city.commonest", "of_cell.commonest", "commonest")
+_PROPOSALS = ("before.label", "after.label", "city_proposal", "cell_proposal", "commonest")
 
 
 def _with_keys(rows: DataFrame) -> DataFrame:
@@ -57,14 +57,27 @@ def _slot(label: Column) -> Column:
     return F.pmod(F.hash(label), F.lit(_PROFILE_SLOTS))
 
 
-def _profiles(sightings: DataFrame, key: str, name: str) -> DataFrame:
+def _slot_shares(sightings: DataFrame, *keys: str) -> DataFrame:
     sums = [F.sum(column).alias(column) for column in ("count", "sightings")]
-    slots = _label_counts(sightings, key).groupBy(key, _slot(F.col("weather_main")).alias("slot"))
-    shares = share_of_group(slots.agg(_commonest().alias("weather_main"), *sums), "count", [key])
-    entries = F.collect_list(F.struct("slot", F.col("percentage") / 100))
+    slots = _label_counts(sightings, *keys).groupBy(*keys, _slot(F.col("weather_main")).alias("slot"))
+    counted = slots.agg(_commonest().alias("weather_main"), *sums)
+    return share_of_group(counted, "count", keys).withColumn("share", F.col("percentage") / 100)
+
+
+def _shares_by_slot() -> Column:
+    return F.map_from_entries(F.collect_list(F.struct("slot", "share"))).alias("shares")
+
+
+def _profiles(sightings: DataFrame, key: str, name: str) -> DataFrame:
     trust = F.sum("sightings") ** 2 / (F.sum("sightings") ** 2 + _HALF_TRUST_SIGHTINGS**2)
-    profile = F.struct(_commonest(), F.map_from_entries(entries).alias("shares"), trust.alias("trust"))
-    return shares.groupBy(key).agg(profile.alias(name))
+    profile = F.struct(_commonest(), _shares_by_slot(), trust.alias("trust"))
+    return _slot_shares(sightings, key).groupBy(key).agg(profile.alias(name))
+
+
+def _shrunk_share(profile: str, label: Column) -> Column:
+    """A condition's share in a profile, drawn towards its share of all readings as far as trust is lacking."""
+    own, overall = (F.zeroifnull(F.try_element_at(shares, _slot(label))) for shares in (f"{profile}.shares", "shares"))
+    return overall + F.zeroifnull(f"{profile}.trust") * (own - overall)
 
 
 def _neighbours(sightings: DataFrame) -> DataFrame:
@@ -88,7 +101,15 @@ def _neighbours(sightings: DataFrame) -> DataFrame:
 def _with_proposals(keyed: DataFrame, folder: str) -> DataFrame:
     read = keyed.sparkSession.read.parquet
     joined = join_lookups(keyed, *((read(f"{folder}/{table}"), keys) for table, keys in _LOOKUP_KEYS.items()))
-    return joined.withColumn("commonest", F.lit(read(f"{folder}/overall").first().commonest).cast("string"))
+    commonest, shares = read(f"{folder}/overall").select("commonest", F.to_json(F.map_entries("shares"))).first()
+    entries = F.from_json(F.lit(shares), "array<struct<key: int, value: double>>")
+    informed = joined.withColumns({"commonest": F.lit(commonest).cast("string"), "shares": F.map_from_entries(entries)})
+
+    def proposal(profile: str) -> Column:
+        own = F.col(profile)["commonest"]
+        return F.when(_shrunk_share(profile, own) > _shrunk_share(profile, F.col("commonest")), own)
+
+    return informed.withColumns({"city_proposal": proposal("of_city"), "cell_proposal": proposal("of_cell")})
 
 
 def _evidence(proposal: Column) -> dict[str, Column]:
@@ -100,8 +121,7 @@ def _evidence(proposal: Column) -> dict[str, Column]:
         return F.zeroifnull(F.when(F.col(side)["label"] == proposal, closeness).otherwise(-closeness))
 
     def log_share(profile: str) -> Column:
-        shrunk = F.try_element_at(F.col(profile)["shares"], _slot(proposal)) * F.col(profile)["trust"]
-        return F.rint(4 * F.log(_LEAST_SHARE + F.zeroifnull(shrunk))) / 4
+        return F.rint(4 * F.log(_LEAST_SHARE + _shrunk_share(profile, proposal))) / 4
 
     return {
         "agrees_with_before": agreement("before"),
@@ -119,7 +139,7 @@ def train(rows: DataFrame, folder: str) -> None:
         .agg(F.count("*").alias("count"), F.min("api_timestamp").alias("first"), F.max("api_timestamp").alias("last"))
     )
     sources = {
-        "overall": _label_counts(sightings).agg(_commonest()),
+        "overall": _slot_shares(sightings).agg(_commonest(), _shares_by_slot()),
         "cells": _profiles(sightings, "cell", "of_cell"),
         "cities": _profiles(sightings.dropna(subset="city"), "city", "of_city"),
         "hours": _neighbours(sightings),
