@@ -41,7 +41,7 @@ OPTIONS = {
     "--load-id": {"help": "name of the load; one that is already stored is skipped"},
     "--max-rows": {"type": int, "help": "row cap for each export"},
     "--day": {"type": date.fromisoformat, "help": "a UTC day, like 2025-10-26"},
-    "--table": {"default": "raw_weather", "help": "name in the catalog; where --zone is optional, it goes first"},
+    "--table": {"default": "raw_weather", "help": "name in the catalog; export and sql read it if no --zone is given"},
     "--archive": {"help": "folder of the expired rows and their summary"},
     "--before": {"type": datetime.fromisoformat, "help": "a time with its offset, like 2025-10-26T00:00Z"},
     "--field": {"help": "key of the messages, and name of the new column"},
