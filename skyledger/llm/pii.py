@@ -157,18 +157,15 @@ def _kind_number() -> Column:
 def _train_classifier(candidates: DataFrame, strata: DataFrame, labels: LabelModel, max_examples: int) -> np.ndarray:
     """Each stratum gives about as many examples, so a rare one is learned however common the others are.
 
-    Within its kind, an example weighs by the number of candidates that it stands for.
+    An example weighs by the number of candidates that it stands for.
     """
     stands_for = F.greatest(F.col("count") * strata.count() / max_examples, F.lit(1.0))
-    weighted = strata.withColumn("stands_for", stands_for)
-    of_kind = Window.partitionBy("kind")
-    importance = F.col("stands_for") * F.sum(F.col("count") / stands_for).over(of_kind) / F.sum("count").over(of_kind)
     lot = F.xxhash64("key", "kind", "start")
     examples = (
-        candidates.join(F.broadcast(weighted.withColumn("importance", importance)), ["kind", "votes"])
+        candidates.join(F.broadcast(strata.withColumn("stands_for", stands_for)), ["kind", "votes"])
         .where(is_drawn(lot, 1 / F.col("stands_for")))
         .orderBy(lot)
-        .select("features", "votes", "importance")
+        .select("features", "votes", "stands_for")
         .head(max_examples)
     )
     if not examples:
