@@ -61,10 +61,10 @@ def consumer_lag_history(messages: DataFrame, commits: DataFrame) -> DataFrame:
     last message that had arrived, and ``lag`` counts the offsets up to it that were held but not yet committed.
     A group that has not committed to a partition has all of it before it.
     """
-    arrivals = messages.groupBy("topic_partition", hour_bucket(F.col("broker_timestamp")).alias("hour")).agg(
-        F.min("topic_offset").alias("first_offset"), (F.max("topic_offset") + 1).alias("end_offset")
+    by_hour = messages.groupBy("topic_partition", hour_bucket(F.col("broker_timestamp")).alias("hour"))
+    arrivals = materialize(
+        by_hour.agg(F.min("topic_offset").alias("first_offset"), (F.max("topic_offset") + 1).alias("end_offset"))
     )
-    arrivals = materialize(arrivals)
     positions = commits.groupBy(*_READER, hour_bucket(F.col("committed_at")).alias("hour")).agg(_latest_position())
     so_far = Window.partitionBy(*_READER).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     standing = {
