@@ -15,15 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import expand_ranges, map_portions
+from skyledger.llm.batches import map_portions
 from skyledger.llm.frames import is_drawn
+from skyledger.llm.reranking import MATCHES, as_matrix, best_matches
 from skyledger.llm.stable_hashing import StableHash
 from skyledger.operators.scaling.joins import join_lookup
 from skyledger.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-_MATCHES = "query_id long, vec_id long, score double"
 _MOST_HASHES = 32
 _WIDTH_PER_DISTANCE = 2.5
 _LEAST_DISTANCE = 1e-3
@@ -59,7 +59,7 @@ def nearest_neighbours(
     total, dimension, longest = rows.agg(F.count("*"), F.max(F.size("embedding")), F.max("norm")).first()
     query_count, query_dimension = asking.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not total or not query_count:
-        return _ranked(rows.sparkSession.createDataFrame([], _MATCHES), k)
+        return _ranked(rows.sparkSession.createDataFrame([], MATCHES), k)
     unfitted = StableHash(max(dimension, query_dimension), longest, 1.0, 1, tables, probes)
     lot = F.xxhash64("vec_id")
     sample = asking.where(is_drawn(lot, 2 * sample_queries / query_count)).orderBy(lot).limit(sample_queries)
@@ -95,20 +95,19 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
 
 def _fit(index: StableHash, rows: DataFrame, sample: DataFrame, k: int, recall: float) -> StableHash:
     asked = sample.toArrow().sort_by("vec_id")
-    query_ids, query_vectors = asked["vec_id"].to_numpy(), _matrix(asked, index.dimension)
+    query_ids, query_vectors = asked["vec_id"].to_numpy(), as_matrix(asked, index.dimension)
 
     def brute_force(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, matrix = batch["vec_id"].to_numpy(), _matrix(pa.table(batch), query_vectors.shape[1])
-            leading = (np.argsort(-(matrix @ query))[: k + 1] for query in query_vectors)
-            yield _best(query_ids, query_vectors, ids, matrix, leading, k)
+            everyone = [(np.arange(len(asked)), slice(0, len(batch)))]
+            yield best_matches(asked, pa.table(batch), query_vectors.shape[1], everyone, k)
 
     # There are at most k matches for each sampled query.
-    matches = F.broadcast(_ranked(rows.mapInArrow(brute_force, _MATCHES), k))
+    matches = F.broadcast(_ranked(rows.mapInArrow(brute_force, MATCHES), k))
     truth = rows.join(matches, "vec_id").toArrow()
     if not truth.num_rows:
         return index
-    asker, neighbours = np.searchsorted(query_ids, truth["query_id"].to_numpy()), _matrix(truth, index.dimension)
+    asker, neighbours = np.searchsorted(query_ids, truth["query_id"].to_numpy()), as_matrix(truth, index.dimension)
     cosines = truth["score"].to_numpy() / np.linalg.norm(query_vectors, axis=1)[asker] / index.longest
     distance = math.sqrt(max(2 - 2 * np.quantile(cosines, 1 - recall), _LEAST_DISTANCE**2))
 
@@ -139,7 +138,7 @@ def _search(index: StableHash, rows: DataFrame, queries: DataFrame, k: int, cell
     own = F.pmod(F.hash("vec_id"), own_blocks)
     tile = F.when(F.col("is_query"), F.xxhash64("cell", "other", own)).otherwise(F.xxhash64("cell", own, "other"))
     tiles = dealt.select(tile.alias("tile"), "is_query", "vec_id", "embedding", "buckets")
-    return map_portions(tiles, "tile", 1, partial(_search_tile, dimension=index.dimension, k=k), _MATCHES)
+    return map_portions(tiles, "tile", 1, partial(_search_tile, dimension=index.dimension, k=k), MATCHES)
 
 
 def _visits(index: StableHash, rows: DataFrame, is_query: bool, cells: int) -> DataFrame:
@@ -147,7 +146,7 @@ def _visits(index: StableHash, rows: DataFrame, is_query: bool, cells: int) -> D
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in pa.table(batch).to_batches(_ROWS_AT_ONCE)):
-            matrix = _matrix(pa.table(part), index.dimension)
+            matrix = as_matrix(pa.table(part), index.dimension)
             for table in range(index.tables):
                 buckets = index.probed_buckets(matrix, table) if is_query else index.buckets(matrix, table)[:, None]
                 visit = (np.arange(len(matrix))[:, None] * cells + (buckets >> 32) % cells).ravel()
@@ -165,43 +164,19 @@ def _visits(index: StableHash, rows: DataFrame, is_query: bool, cells: int) -> D
 def _search_tile(tile: pa.Table, dimension: int, k: int) -> pa.RecordBatch:
     is_query = tile["is_query"].to_numpy()
     rows, queries = tile.filter(~is_query), tile.filter(is_query)
-    homes = rows["buckets"].combine_chunks().flatten().to_numpy()
-    order = np.argsort(homes)
-    rows, homes = rows.take(order), homes[order]
-
-    def candidates(probed: pa.ListScalar) -> np.ndarray:
-        first, stop = (np.searchsorted(homes, probed.values.to_numpy(), side) for side in ("left", "right"))
-        return expand_ranges(first, stop - first)[1]
-
-    asked = queries["vec_id"].to_numpy(), _matrix(queries, dimension)
-    return _best(*asked, rows["vec_id"].to_numpy(), _matrix(rows, dimension), map(candidates, queries["buckets"]), k)
-
-
-def _best(
-    query_ids: np.ndarray,
-    queries: np.ndarray,
-    ids: np.ndarray,
-    rows: np.ndarray,
-    candidates: Iterable[np.ndarray],
-    k: int,
-) -> pa.RecordBatch:
-    """Rerank each query's ``candidates``, which are positions in ``rows``, and keep its best ``k``."""
-    # The fast product sums in an order of its own. Whatever its rounding could have kept from the top is rescored.
-    rounding = 4 * rows.shape[1] * np.finfo(float).eps * np.linalg.norm(rows, axis=1).max(initial=0)
-    found = [(query_ids[:0], ids[:0], np.empty(0))]
-    for query_id, query, met in zip(query_ids, queries, candidates):
-        met = met[ids[met] != query_id]
-        if len(met) > k:
-            rough = rows[met] @ query
-            met = met[rough >= np.partition(rough, -k)[-k] - rounding * np.linalg.norm(query)]
-        scores = np.cumsum(rows[met] * query, axis=1)[:, -1] + 0.0
-        top = np.lexsort((ids[met], -scores))[:k]
-        found.append((np.full(len(top), query_id), ids[met[top]], scores[top]))
-    return pa.record_batch([np.concatenate(column) for column in zip(*found)], names=["query_id", "vec_id", "score"])
-
-
-def _matrix(rows: pa.Table, dimension: int) -> np.ndarray:
-    vectors = rows["embedding"].combine_chunks()
-    matrix = np.zeros((len(vectors), dimension))
-    matrix[np.arange(dimension) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+    (homes, residents), (probed, visitors) = _by_bucket(rows), _by_bucket(queries)
+    shared = np.intersect1d(homes, probed)
+
+    def slices(buckets: np.ndarray) -> Iterator[slice]:
+        return map(slice, np.searchsorted(buckets, shared, "left"), np.searchsorted(buckets, shared, "right"))
+
+    meetings = ((visitors[probing], held) for probing, held in zip(slices(probed), slices(homes)))
+    return best_matches(queries, rows.take(residents), dimension, meetings, k)
+
+
+def _by_bucket(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All ``buckets`` that the rows list, in order, and the position of the row that lists each."""
+    listed = rows["buckets"].combine_chunks()
+    buckets = listed.flatten().to_numpy()
+    order = np.argsort(buckets)
+    return buckets[order], listed.value_parent_indices().to_numpy()[order]

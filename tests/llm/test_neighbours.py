@@ -3,9 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.llm import reranking
 from skyledger.llm.neighbours import nearest_neighbours
 from skyledger.llm.queries import embedding_neighbours
 from skyledger.llm.stable_hashing import StableHash, perturbations
@@ -60,6 +62,15 @@ def test_recall_with_uneven_norms_and_a_third_of_the_rows_alike(request, session
     assert checked_recall(search(request.getfixturevalue(session), rows, cell_rows=cell_rows), rows) >= 0.9
 
 
+def test_reranking_in_small_steps_breaks_many_ties_by_id(monkeypatch):
+    monkeypatch.setattr(reranking, "_PAIRS_AT_ONCE", 50)
+    rows = pa.table({"vec_id": range(300, 0, -1), "embedding": [[1.0, n] for n in range(300)]})
+    queries = pa.table({"vec_id": [2, 1000], "embedding": [[2.0], [-1.0]]})
+    meetings = [(np.arange(2), slice(start, start + 60)) for start in range(0, 300, 60)]
+    found = reranking.best_matches(queries, rows, 2, meetings, k=2).to_pydict()
+    assert found == {"query_id": [2, 2, 1000, 1000], "vec_id": [1, 3, 1, 2], "score": [2.0, 2.0, -1.0, -1.0]}
+
+
 def test_a_query_that_finds_too_few_searches_again(spark):
     rows = list(enumerate(np.random.default_rng(2).standard_normal((60, 8)).tolist()))
     assert checked_recall(search(spark, rows, recall=0.01, tables=1, probes=1), rows) > 0
