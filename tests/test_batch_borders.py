@@ -1,6 +1,7 @@
 """The jobs that depend on order give the same answers however a backlog is cut into batches, and lose no row."""
 
 from dataclasses import replace
+from time import sleep
 
 import pytest
 
@@ -31,6 +32,8 @@ def progress(tmp_path):
 def topic(spark, tmp_path):
     for row in INTERLEAVED:
         deliver(tmp_path / "topic", [row], TOPIC_MESSAGES)
+        # Files that land within one tick of the clock are read in any order.
+        sleep(0.05)
     return FolderTopic(spark, str(tmp_path / "topic"), messages_per_file=1)
 
 
