@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from skyledger.operators.scaling.key_filter import screen
 from skyledger.operators.scaling.thresholds import max_broadcast_bytes, max_group_rows
 from skyledger.workspace import materialize
 
@@ -46,11 +47,23 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     The lookup is measured first, so it should be stored or materialized. A small one is broadcast
     and ``rows`` don't move. Otherwise both are shuffled, and a busy key's rows are salted over as
-    many tasks as their number calls for.
+    many tasks as their number calls for. An inner or semi join first drops the rows that a Bloom
+    filter of the lookup's keys rules out.
     """
     return _join_lookup(rows, lookup, keys, how, rows)
 
 
+def join_sparse_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left ``join_lookup`` for wide rows of which many find nothing.
+
+    If the lookup is large, those that a Bloom filter rules out are read a second time instead of being shuffled.
+    """
+    if _is_small(lookup):
+        return join_null_safe(rows, F.broadcast(lookup), keys, "left")
+    possible, absent = _screened(rows, lookup, keys)
+    return _salted_join(possible, lookup, keys, "left", possible).unionByName(absent, allowMissingColumns=True)
+
+
 def join_lookups(rows: DataFrame, *lookups: tuple[DataFrame, Sequence[str]]) -> DataFrame:
     """A left ``join_lookup`` with each table on its keys, in which finding busy keys repeats no earlier join."""
     joined = rows
@@ -62,7 +75,23 @@ def join_lookups(rows: DataFrame, *lookups: tuple[DataFrame, Sequence[str]]) ->
 def _join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, counted: DataFrame) -> DataFrame:
     if _is_small(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    bucket = F.pmod(F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)), F.lit(_BUCKETS))
+    if how in ("inner", "semi"):
+        rows, _ = _screened(rows, lookup, keys)
+        counted = rows
+    return _salted_join(rows, lookup, keys, how, counted)
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys that is the same on both sides of a join, even if their types differ."""
+    return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+
+
+def _screened(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    return screen(rows, lookup, _key_hash(rows, keys), max_broadcast_bytes(rows.sparkSession))
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, counted: DataFrame) -> DataFrame:
+    bucket = F.pmod(_key_hash(rows, keys), F.lit(_BUCKETS))
     busy = F.broadcast(_busy_buckets(counted.select(bucket.alias("_bucket"))))
     salts = F.coalesce("_salts", F.lit(1))
 

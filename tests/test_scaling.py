@@ -10,7 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.scaling.components import connected_components
-from skyledger.operators.scaling.joins import join_lookup, rows_matching
+from skyledger.operators.scaling.joins import join_lookup, join_sparse_lookup, rows_matching
+from skyledger.operators.scaling.key_filter import screen
 from skyledger.operators.scaling.limits import cap_rows
 from skyledger.operators.scaling.order_statistics import exact_percentiles, rank_descending
 from skyledger.operators.scaling.partitioning import with_even_slices
@@ -55,6 +56,22 @@ def test_a_large_lookup_is_not_broadcast_and_its_busy_key_is_split(crowded_spark
     assert len(set(values_of(joined, F.spark_partition_id()))) > 2
 
 
+@pytest.mark.parametrize("labels", [{}, {"a": "A"}, {"busy": "B", None: "N", "": "E", "unused": "U"}])
+def test_a_sparse_lookup_keeps_the_rows_that_find_nothing(either_spark, items, labels):
+    lookup = frame(either_spark, [{"key": key, "label": label} for key, label in labels.items()], LOOKUP)
+    joined = join_sparse_lookup(frame(either_spark, items, ITEMS), lookup, ["key"])
+    assert joined.columns == [*ITEMS.names, "label"]
+    assert values_of(joined, "id", "label") == [(row["id"], labels.get(row["key"])) for row in items]
+
+
+def test_the_key_filter_passes_every_known_key_and_few_others(spark):
+    known = 2**20
+    possible, absent = screen(spark.range(2 * known), spark.range(known), F.xxhash64("id"), filter_bytes=2 * known)
+    passed, known_passed = possible.agg(F.count("*"), F.count_if(F.col("id") < known)).first()
+    assert known_passed == known < passed < 1.04 * known
+    assert absent.count() == 2 * known - passed
+
+
 def test_matching_keeps_each_row_once(either_spark, items):
     probe = frame(either_spark, [{"key": key} for key in ("busy", "busy", None, "unused")], LOOKUP)
     matching = rows_matching(frame(either_spark, items, ITEMS), probe, ["key"])
