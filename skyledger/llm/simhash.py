@@ -1,12 +1,10 @@
 """Near-duplicate classes by SimHash (Charikar, 2002), with exact search for fingerprints within a bit distance.
 
-Fingerprints are cut into more bands than the distance, so two close ones agree in all but that many bands
-(Manku, Jain and Das Sarma, 2007). Each choice of agreeing bands makes buckets, which are compared bit-sliced.
+Fingerprints that may be close are brought together in tiles, which are compared bit-sliced.
 """
 
-import math
 from functools import partial
-from itertools import combinations, islice, repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +16,7 @@ from pyspark.sql.types import LongType
 from skyledger.llm.batches import map_portions
 from skyledger.llm.bit_planes import BITS, bits_of, close_pairs, words_of
 from skyledger.llm.frames import document_key, take_copies
+from skyledger.llm.pigeonholes import comparison_tiles
 from skyledger.llm.text import or_empty
 from skyledger.operators.scaling.components import connected_components
 from skyledger.operators.scaling.joins import join_lookup
@@ -27,10 +26,6 @@ _SEED = 42
 _SHINGLES_AT_ONCE = 2**16 - 1
 _PORTION_ROWS = 2**16
 
-# More bands are used once chance alone would put this many fingerprints into a bucket.
-_CHANCE_BUCKET_ROWS = 2**10
-_MOST_TABLES = 256
-
 
 def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
     """The 64 bits that are set in over half of the XXH64 hashes of a text's shingles, as a signed long.
@@ -53,8 +48,8 @@ def near_duplicate_classes(
     """For each row, ``doc_id``, ``fingerprint`` and ``component_id``: the least id that a chain of links reaches.
 
     Fingerprints link if they differ in at most ``max_distance`` bits; no link is missed. Equal fingerprints are
-    merged first, a bucket of more than ``tile_rows`` is compared tile against tile in separate tasks, and a task
-    emits at most one link per fingerprint.
+    merged first, a bucket of more than ``tile_rows`` is parted over separate tasks, and a tile emits at most one
+    link per fingerprint.
 
     Null and empty texts have the fingerprint zero and link like any other. Texts of any length are read whole.
     Repeated rows each get their row. Null ids count as greatest, so a class has a null id only if all its ids are
@@ -90,7 +85,7 @@ def _classes(documents: DataFrame, shingle_words: int, max_distance: int, tile_r
     rows = materialize(documents.select(document_key().alias("key"), hashed))
     precedence = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(precedence).alias("leader")))
-    tiles = _tiles(_buckets(distinct, max_distance), tile_rows)
+    tiles = comparison_tiles(distinct, max_distance, tile_rows)
     links = map_portions(tiles, "tile", _PORTION_ROWS, partial(_spanning_links, radius=max_distance), "a long, b long")
     components = connected_components(materialize(links.distinct())).toDF("fingerprint", "component")
     labelled = materialize(
@@ -101,39 +96,6 @@ def _classes(documents: DataFrame, shingle_words: int, max_distance: int, tile_r
     return join_lookup(rows, led, ["fingerprint"])
 
 
-def band_masks(fingerprints: int, max_distance: int) -> list[int]:
-    """Bit masks, as signed longs, such that two fingerprints within the distance are equal under one of them."""
-
-    def is_enough(agreeing: int) -> bool:
-        bands = max_distance + agreeing
-        buckets = 2 ** (BITS * agreeing / bands)
-        return fingerprints <= buckets * _CHANCE_BUCKET_ROWS or math.comb(bands + 1, max_distance) > _MOST_TABLES
-
-    agreeing = next(filter(is_enough, range(1, BITS)))
-    count = max_distance + agreeing
-    bands = [sum(1 << bit for bit in range(band, BITS, count)) for band in range(count)]
-    return np.array([sum(chosen) for chosen in combinations(bands, agreeing)], np.uint64).view(np.int64).tolist()
-
-
-def _buckets(distinct: DataFrame, max_distance: int) -> DataFrame:
-    masks = F.lit(band_masks(distinct.count(), max_distance))
-    masked = distinct.select("fingerprint", F.explode(masks).alias("mask"))
-    bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    return masked.select("fingerprint", bucket.alias("bucket"))
-
-
-def _tiles(buckets: DataFrame, tile_rows: int) -> DataFrame:
-    """Deal a crowded bucket into parts, and make a ``tile`` of each two parts. Any other bucket is one tile."""
-    sizes = buckets.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
-    crowded = materialize(sizes.where(F.col("parts") > 1))
-    parts = F.coalesce("parts", F.lit(1))
-    own = F.pmod(F.xxhash64("fingerprint"), parts)
-    others = F.array_remove(F.sequence(F.lit(0), F.greatest(parts - 1, F.lit(1))), own)
-    paired = join_lookup(buckets, crowded, ["bucket"]).withColumn("other", F.explode(others))
-    tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
-    return paired.select(tile.alias("tile"), "fingerprint")
-
-
 def _spanning_links(portion: pa.Table, radius: int) -> pa.RecordBatch:
     """Link each fingerprint to the least one that it reaches within its tile."""
     portion = portion.sort_by([("tile", "ascending"), ("fingerprint", "ascending")])

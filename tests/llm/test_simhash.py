@@ -8,10 +8,11 @@ import pytest
 import xxhash
 
 from skyledger.llm.bit_planes import close_pairs
+from skyledger.llm.pigeonholes import band_masks, comparison_tiles
 from skyledger.llm.queries import simhash_classes
-from skyledger.llm.simhash import band_masks, drop_near_duplicates, near_duplicate_classes
+from skyledger.llm.simhash import drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpus import DOCUMENTS, assert_clashing_columns_kept, documents, prose, table, with_clashing_columns
-from tests.support import rows_of, stored_rows, values_of
+from tests.support import grouped, rows_of, stored_rows, values_of
 
 
 def plain_fingerprint(text):
@@ -59,6 +60,31 @@ def test_some_mask_hides_any_four_bits(fingerprints):
         assert any(mask & flipped == 0 for mask in masks)
 
 
+def tiles_of_near_copies(spark, varying_bits, count, tile_rows):
+    """The tiles of fingerprints that vary in a few bits only, after checking that each close pair shares one."""
+    draw = random.Random(varying_bits)
+    base, places = draw.getrandbits(64), [63, *draw.sample([bit for bit in range(63) if bit % 5], varying_bits - 1)]
+    choices = draw.sample(range(2**varying_bits), count)
+    prints = [base ^ sum((choice >> n & 1) << place for n, place in enumerate(places)) for choice in choices]
+    given = table(spark, "fingerprint long", [(bits,) for bits in np.array(prints, np.uint64).view(np.int64).tolist()])
+    members = rows_of(comparison_tiles(given, 4, tile_rows))
+    by_print = grouped(members, lambda row: row["fingerprint"] % 2**64)
+    homes = {bits: {row["tile"] for row in rows} for bits, rows in by_print.items()}
+    close = [(one, other) for one, other in combinations(prints, 2) if (one ^ other).bit_count() <= 4]
+    assert len(close) > 100 and all(homes[one] & homes[other] for one, other in close)
+    return list(grouped(members, lambda row: row["tile"]).values())
+
+
+def test_a_crowded_bucket_is_parted_by_its_varying_bits(spark):
+    tiles = tiles_of_near_copies(spark, varying_bits=26, count=3000, tile_rows=50)
+    assert max(map(len, tiles)) <= 50
+    assert sum(len(tile) ** 2 for tile in tiles) < 3000**2 / 5
+
+
+def test_a_bucket_that_no_bands_can_part_is_compared_part_against_part(spark):
+    assert max(map(len, tiles_of_near_copies(spark, varying_bits=9, count=500, tile_rows=50))) < 150
+
+
 @pytest.mark.parametrize("session, tile_rows", [("spark", 2**15), ("crowded_spark", 3)])
 def test_classes_equal_brute_force(request, session, tile_rows):
     odd = [None, "", " \t\n", "One", "one", "É a", "é a", "a\u00a0b c", "a b c d", "a  b\x0bc\rD", prose(9, 70_000)]
