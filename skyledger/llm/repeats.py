@@ -20,7 +20,7 @@ from skyledger.llm.burrows_wheeler import repeated_starts
 from skyledger.llm.frames import carry, restore, store
 from skyledger.llm.spans import byte_gaps, merge_spans
 from skyledger.llm.text import or_empty, text_key
-from skyledger.operators.scaling.joins import join_lookup
+from skyledger.operators.scaling.joins import join_lookup, join_sparse_lookup
 from skyledger.workspace import cached, materialize
 
 # Strings of this length seldom meet by chance, even in a very large corpus.
@@ -46,7 +46,7 @@ def remove_repeats(documents: DataFrame, min_length: int = 400, block_segments:
         raise ValueError("min_length and block_segments must be at least 1")
     rows = carry(documents, key=text_key("text"), content=or_empty("text").cast("binary"))
     found = _repeats(rows.select("key", F.lit(0).alias("origin"), "content"), min_length, block_segments)
-    marked = join_lookup(rows, materialize(merge_spans(reduce(DataFrame.union, found))), ["key"])
+    marked = join_sparse_lookup(rows, materialize(merge_spans(reduce(DataFrame.union, found))), ["key"])
     spans = F.coalesce("spans", F.array())
     kept = F.array_join(byte_gaps(F.col("content"), spans["start"], spans["end"]), "")
     return restore(
