@@ -15,7 +15,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from skyledger.operators.scaling.key_filter import screen
+from skyledger.operators.scaling.key_filter import is_selective, screen
 from skyledger.operators.scaling.thresholds import max_broadcast_bytes, max_group_rows
 from skyledger.workspace import materialize
 
@@ -48,7 +48,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     The lookup is measured first, so it should be stored or materialized. A small one is broadcast
     and ``rows`` don't move. Otherwise both are shuffled, and a busy key's rows are salted over as
     many tasks as their number calls for. An inner or semi join first drops the rows that a Bloom
-    filter of the lookup's keys rules out.
+    filter of the lookup's keys rules out, unless there are too many keys for one.
     """
     return _join_lookup(rows, lookup, keys, how, rows)
 
@@ -60,6 +60,8 @@ def join_sparse_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str])
     """
     if _is_small(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, "left")
+    if not _fits_filter(lookup):
+        return _salted_join(rows, lookup, keys, "left", rows)
     possible, absent = _screened(rows, lookup, keys)
     return _salted_join(possible, lookup, keys, "left", possible).unionByName(absent, allowMissingColumns=True)
 
@@ -75,7 +77,7 @@ def join_lookups(rows: DataFrame, *lookups: tuple[DataFrame, Sequence[str]]) ->
 def _join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, counted: DataFrame) -> DataFrame:
     if _is_small(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    if how in ("inner", "semi"):
+    if how in ("inner", "semi") and _fits_filter(lookup):
         rows, _ = _screened(rows, lookup, keys)
         counted = rows
     return _salted_join(rows, lookup, keys, how, counted)
@@ -86,6 +88,10 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
 
 
+def _fits_filter(lookup: DataFrame) -> bool:
+    return is_selective(lookup.count(), max_broadcast_bytes(lookup.sparkSession))
+
+
 def _screened(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     return screen(rows, lookup, _key_hash(rows, keys), max_broadcast_bytes(rows.sparkSession))
 

@@ -16,6 +16,14 @@ _BITS_PER_CHOICE = 6
 _BLOCK_BYTES = 72
 _FEWEST_BLOCKS = 2**14
 
+# At this load about half of the absent keys pass.
+_MOST_KEYS_PER_BLOCK = 120
+
+
+def is_selective(keys: int, filter_bytes: int) -> bool:
+    """Whether a filter of so many keys still rules out enough rows to be worth building."""
+    return keys <= _blocks(filter_bytes) * _MOST_KEYS_PER_BLOCK
+
 
 def screen(rows: DataFrame, known: DataFrame, key_hash: Column, filter_bytes: int) -> tuple[DataFrame, DataFrame]:
     """Part ``rows``, without moving them, into those whose 64-bit ``key_hash`` may occur in ``known`` and the rest.
@@ -23,9 +31,8 @@ def screen(rows: DataFrame, known: DataFrame, key_hash: Column, filter_bytes: in
     The broadcast takes at most ``filter_bytes``, or about a megabyte if that is more, however many keys there are.
     With a key for every two of those bytes, about 3% of the absent keys pass. A fuller filter only passes more.
     """
-    blocks = max(filter_bytes // _BLOCK_BYTES, _FEWEST_BLOCKS)
     # Unlike a remainder, this is never null. Spark would hash each key once more in order to test that.
-    block = F.shiftrightunsigned(F.shiftrightunsigned("_hash", 32) * blocks, 32)
+    block = F.shiftrightunsigned(F.shiftrightunsigned("_hash", 32) * _blocks(filter_bytes), 32)
     bits = {word: _chosen_bit(number) for number, word in enumerate(_WORDS)}
 
     def placed(side: DataFrame) -> DataFrame:
@@ -37,6 +44,10 @@ def screen(rows: DataFrame, known: DataFrame, key_hash: Column, filter_bytes: in
     return tuple(probed.where(side).drop("_hash", "_block", *_WORDS) for side in (passes, ~passes))
 
 
+def _blocks(filter_bytes: int) -> int:
+    return max(filter_bytes // _BLOCK_BYTES, _FEWEST_BLOCKS)
+
+
 def _chosen_bit(word: int) -> Column:
     place = F.shiftrightunsigned("_hash", word * _BITS_PER_CHOICE).bitwiseAND(2**_BITS_PER_CHOICE - 1)
     return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))

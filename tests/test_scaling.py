@@ -64,6 +64,14 @@ def test_a_sparse_lookup_keeps_the_rows_that_find_nothing(either_spark, items, l
     assert values_of(joined, "id", "label") == [(row["id"], labels.get(row["key"])) for row in items]
 
 
+@pytest.mark.parametrize("keys, is_screened", [(1000, True), (2**21, False)])
+def test_rows_are_read_twice_only_if_the_filter_can_hold_the_keys(crowded_spark, keys, is_screened):
+    lookup = crowded_spark.range(keys).withColumn("found", F.lit(True))
+    joined = join_sparse_lookup(crowded_spark.range(-2, 2), lookup, ["id"])
+    assert ("Union" in plan_of(joined)) == is_screened
+    assert values_of(joined, "id", "found") == [(-2, None), (-1, None), (0, True), (1, True)]
+
+
 def test_the_key_filter_passes_every_known_key_and_few_others(spark):
     known = 2**20
     possible, absent = screen(spark.range(2 * known), spark.range(known), F.xxhash64("id"), filter_bytes=2 * known)
