@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.frames import carry, restore
 from skyledger.llm.spans import covered, gaps, merge_spans
 from skyledger.llm.text import computed_once, lower_ascii, or_empty, text_key
-from skyledger.operators.scaling.joins import join_lookup
+from skyledger.operators.scaling.joins import join_lookup, join_sparse_lookup
 from skyledger.workspace import materialize
 
 # Everything in ASCII but letters and digits parts words. Java looks listed characters up in one table, whereas it
@@ -17,12 +17,13 @@ from skyledger.workspace import materialize
 _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
+_SET_BYTES = 64 * 2**20
 _ENTRY_BYTES = 64
 _MASK_BITS = 64
 
 
 def mark_contamination(
-    documents: DataFrame, benchmark: DataFrame, window: int = 10, set_bytes: int = 64 * 2**20
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, set_bytes: int = _SET_BYTES
 ) -> DataFrame:
     """Mark where the ``text`` of documents repeats ``window`` words of a ``benchmark`` item (``item_id``, ``text``).
 
@@ -37,9 +38,7 @@ def mark_contamination(
     are read whole. Equal texts get equal results. An item with a null id hits, but is not listed in ``item_ids``.
     With an empty benchmark every document is clean.
     """
-    if window < 1:
-        raise ValueError("window must be at least 1")
-    hits = _hits(documents, materialize(_benchmark_windows(benchmark, window)), set_bytes)
+    hits = _hits(documents, _benchmark_windows(benchmark, window), set_bytes)
     items = (
         hits.select("key", F.explode_outer("item_ids").alias("item_id"))
         .groupBy("key")
@@ -49,7 +48,7 @@ def mark_contamination(
     # Words are counted before the join, so that a caller who wants only figures never shuffles a text.
     n_words = F.regexp_count(or_empty("text"), F.lit(_WORD)).cast("long")
     rows = join_lookup(carry(documents, text=F.col("text"), key=text_key("text"), n_words=n_words), found, ["key"])
-    spans, contaminated = F.coalesce("spans", F.array()), F.col("spans").isNotNull()
+    spans = F.coalesce("spans", F.array())
     return restore(
         rows,
         documents,
@@ -57,22 +56,23 @@ def mark_contamination(
         hit_spans=spans,
         n_hit=covered(spans),
         item_ids=F.coalesce("item_ids", F.array()),
-        contaminated=contaminated,
-        clean_text=F.when(contaminated, _without_words(F.col("text"), F.col("spans"))).otherwise(F.col("text")),
+        contaminated=F.col("spans").isNotNull(),
+        clean_text=_without_words(F.col("text"), F.col("spans")),
     )
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, remove: str = "documents", window: int = 10) -> DataFrame:
     """Remove the contaminated ``"documents"``, or only the hit ``"spans"`` of their texts. The columns stay the same.
 
-    Odd rows are judged as by ``mark_contamination``.
+    Odd rows are judged as by ``mark_contamination``. Only texts that may have been hit are ever shuffled.
     """
     if remove not in ("documents", "spans"):
         raise ValueError("remove must be 'documents' or 'spans'")
-    marked = mark_contamination(carry(documents, text=F.col("text")), benchmark, window)
+    found = materialize(merge_spans(_hits(documents, _benchmark_windows(benchmark, window), _SET_BYTES)))
+    marked = join_sparse_lookup(carry(documents, text=F.col("text"), key=text_key("text")), found, ["key"])
     if remove == "documents":
-        return restore(marked.where(~F.col("contaminated")), documents)
-    return restore(marked, documents, text=F.col("clean_text"))
+        return restore(marked.where(F.col("spans").isNull()), documents)
+    return restore(marked, documents, text=_without_words(F.col("text"), F.col("spans")))
 
 
 def _words(text: str) -> Column:
@@ -91,8 +91,10 @@ def _window_words() -> Column:
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    if window < 1:
+        raise ValueError("window must be at least 1")
     items = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") > 0)
-    return (
+    return materialize(
         _windows(items.withColumn("length", F.least(F.size("words"), F.lit(window))))
         .groupBy("hash", "length", F.array_join(_window_words(), " ").alias("phrase"))
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
@@ -140,4 +142,5 @@ def _without_words(text: Column, spans: Column) -> Column:
 
     pieces = F.regexp_extract_all(text, F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
     lead = F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0)
-    return F.concat(lead, F.array_join(F.flatten(computed_once(pieces, kept)), ""))
+    shortened = F.concat(lead, F.array_join(F.flatten(computed_once(pieces, kept)), ""))
+    return F.when(spans.isNull(), text).otherwise(shortened)

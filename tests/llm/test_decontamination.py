@@ -48,10 +48,10 @@ def test_hits_equal_brute_force_however_the_set_is_cut(either_spark, set_bytes):
     assert found == {number: brute_force(text, items, 4) for number, text in enumerate(texts)}
 
 
-def test_spans_or_documents_are_removed(spark):
-    benchmark = table(spark, BENCHMARK, [(1, "one two three four")])
+def test_spans_or_documents_are_removed(either_spark):
+    benchmark = table(either_spark, BENCHMARK, [(1, "one two three four")])
     rows = [(1, "  Zero, ONE two; three. Five! two three four"), (None, "one two"), (None, "one two"), (3, None)]
-    given = table(spark, DOCUMENTS, rows)
+    given = table(either_spark, DOCUMENTS, rows)
     cut, dropped = (decontaminate(given, benchmark, remove, window=3) for remove in ("spans", "documents"))
     assert cut.columns == dropped.columns == given.columns
     assert values_of(cut, "text") == [None, "  Zero, Five! ", "one two", "one two"]
