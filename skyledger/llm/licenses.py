@@ -1,6 +1,8 @@
 """Naming the licence of each file: by TF-IDF cosine to templates, or from the nearest licence file above it."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,22 +11,28 @@ from skyledger.llm.frames import carry, restore, store
 from skyledger.llm.license_templates import RESERVED, TEMPLATES
 from skyledger.llm.text import any_of, computed_once, or_empty, text_key
 from skyledger.operators.scaling.joins import join_lookup, join_lookups
+from skyledger.operators.scaling.reuse import evaluate_once
 from skyledger.workspace import materialize
 
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(?:^|/)(?:licen[cs]e|copying|unlicense)(?:[-_][\w-]+(?:\.[0-9]+)?)?(?:\.(?:lesser|md|rst|txt))?$"
 
-# A text without any of these words has no notice. A sentence or line with one of the further words can continue one.
-_NOTICE_WORDS = any_of(("licen[cs]", "copyright", "rights reserved", "public domain", "permission", "redistribut"))
-_FURTHER_WORDS = any_of(
-    "conditions contributors copies disclaimer distribut implied liab merchantab modif notice permit restriction "
-    "software version warrant"
+# A sentence or line with one of these words can continue a notice even where it departs from the templates.
+_LEGAL_WORDS = (
+    *"conditions contributors copies copyright disclaimer distribut implied liab licenc licens merchantab".split(),
+    *"modif notice permission permit restriction software version warrant".split(),
+    "public domain",
+    "rights reserved",
 )
 _GRANTING_WORDS = any_of("available distributed provided published released")
 _SENTENCE_END = r"\n|[.!?](?<!\bv\.)\s"
 
+# Words that most prose has. Knowing them saves scoring, and has no bearing on any result.
+_EVERYDAY_WORDS = any_of("a an and are as at be by for from in is it not of on or that the this to was with")
+
 _MOST_TEMPLATE_CHARACTERS = 2**22
+_DECIMALS = 6
 
 
 def scan_licenses(
@@ -37,6 +45,9 @@ def scan_licenses(
     ``notice`` or ``license file``. Any other file has ``inherited`` the licence of the nearest folder above it that
     holds a licence file, or has nulls. A licence file that matches nothing passes on ``NOASSERTION``.
 
+    A notice is a sentence or line, or a run of them in legal wording or in that of the templates. One is left unscored
+    only if its terms show that it can't reach ``min_similarity``.
+
     ``templates`` gives the wordings of each licence, in at most 4 Mi characters, which bounds their broadcast.
 
     A null or empty text has no notice, and a file with a null path neither inherits nor passes on. Texts of any
@@ -53,7 +64,8 @@ def scan_licenses(
         text=or_empty("text"),
     )
     content = ["key", "is_license_file"]
-    passages = store(rows.select(*content, F.explode(_passages()).alias("passage")).distinct(), "notices")
+    candidates = _passages(rows, postings, *content).where(_can_reach(postings, min_similarity))
+    passages = store(candidates.select(*content, "passage").distinct(), "notices")
     numbered = passages.withColumn("passage_id", text_key("passage"))
     scores = _similarities(numbered.select("passage_id", "passage").distinct(), postings)
     best = materialize(_best(scores.where(F.col("similarity") >= min_similarity), ["passage_id"]))
@@ -78,32 +90,69 @@ def scan_licenses(
     )
 
 
-def _passages() -> Column:
-    """The sentences that could name a licence, their runs with other legal wording, and a whole licence file."""
+def _passages(files: DataFrame, postings: DataFrame, *keys: str) -> DataFrame:
+    """Each ``passage`` with its ``terms``: all sentences, their runs that could be one notice, a whole licence file."""
+
+    def runs(belonging: Column) -> Column:
+        marked = F.zip_with("sentences", belonging, lambda one, belongs: F.when(belongs, one.passage).otherwise("\n"))
+        return F.split(F.array_join(marked, " "), r"\n\s*")
+
+    def with_words(passage: Column) -> Column:
+        return F.struct(passage.alias("passage"), _words(passage).alias("words"))
 
-    def notices(sentences: Column) -> Column:
-        legal = f"{_NOTICE_WORDS}|{_FURTHER_WORDS}|^[^a-z]*$"
-        marked = F.transform(sentences, lambda sentence: F.when(sentence.rlike(legal), sentence).otherwise("\n"))
-        runs = F.split(F.array_join(marked, " "), r"\n\s*")
-        return F.filter(F.concat(sentences, runs), lambda passage: passage.rlike(_NOTICE_WORDS))
+    def is_legal(sentence: Column) -> Column:
+        return reduce(or_, map(sentence.contains, _LEGAL_WORDS), ~sentence.rlike("[a-z]"))
 
     text = F.lower("text")
-    found = F.when(text.rlike(_NOTICE_WORDS), computed_once(F.split(text, _SENTENCE_END), notices)).otherwise(F.array())
-    return F.when(F.col("is_license_file"), F.array_append(found, text)).otherwise(found)
+    split = evaluate_once(files, sentences=F.transform(F.split(text, _SENTENCE_END), with_words))
+    is_known = _is_among(postings.where(~F.col("term").contains(" ")))
+    like_templates = F.expr(f"transform(sentences.words, words -> 2 * size(filter(words, {is_known})) >= size(words))")
+    joined = F.array_union(runs(F.transform("sentences.passage", is_legal)), runs(like_templates))
+    longer = F.when(F.col("is_license_file"), F.array_append(joined, text)).otherwise(joined)
+    passages = split.select(*keys, F.inline(F.concat("sentences", F.transform(longer, with_words))))
+    return passages.select(*keys, "passage", _with_pairs(F.col("words")).alias("terms"))
 
 
-def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
-    """The damped ``frequency`` of each word and pair of words, with spellings like 'licence' and '2.0' made uniform."""
-    uniform = F.regexp_replace(F.lower("passage"), "licenc", "licens")
-    uniform = F.regexp_replace(uniform, rf"\b{_GRANTING_WORDS} under\b", "licensed under")
-    words = F.regexp_extract_all(F.regexp_replace(uniform, r"\.0\b", ""), F.lit(r"\p{L}+|[0-9]+(?:\.[0-9]+)?"), 0)
+def _can_reach(postings: DataFrame, min_similarity: float) -> Column:
+    """False only for ``terms`` whose cosine to every template is below ``min_similarity``.
+
+    By the Cauchy-Schwarz inequality, a cosine is at most the length of the template's unit vector over the shared
+    terms. Each template sets aside its commonest terms while their length stays too short; a match needs another one.
+    """
+    is_everyday = F.col("term").rlike(f"^{_EVERYDAY_WORDS}(?: {_EVERYDAY_WORDS})?$")
+    commonest_first = Window.partitionBy("template").orderBy(~is_everyday, F.length("term"), "term")
+    length = F.sqrt(F.sum(F.col("weight") ** 2).over(commonest_first))
+    terms = postings.select("term", F.inline("postings")).withColumn("length", length)
+    # Similarities are rounded, which can lift one to the threshold.
+    needed = terms.where(F.col("length") >= min_similarity - 10**-_DECIMALS)
+    return F.expr(f"exists(terms, {_is_among(needed)})")
 
-    def with_pairs(single: Column) -> Column:
-        following = F.slice(single, 2, F.size(single))
-        pairs = F.zip_with(single, following, lambda one, other: F.concat(one, F.lit(" "), other))
-        return F.concat(single, F.array_compact(pairs))
 
-    terms = passages.select(*keys, F.explode(computed_once(words, with_pairs)).alias("term"))
+def _is_among(template_terms: DataFrame) -> str:
+    """An SQL lambda that tests for any ``term`` of the table. Unlike ``isin``, it needs no call to the JVM per term."""
+    # Terms are never empty, and hold nothing that would have to be escaped.
+    listed = "', '".join(sorted(term for (term,) in template_terms.select("term").distinct().collect()))
+    return f"term -> term IN ('{listed}')"
+
+
+def _words(passage: Column) -> Column:
+    """The words and numbers of a passage, with spellings like 'licence' and '2.0' made uniform."""
+    uniform = F.replace(F.lower(passage), F.lit("licenc"), F.lit("licens"))
+    granted = F.regexp_replace(uniform, rf"\b{_GRANTING_WORDS} under\b", "licensed under")
+    # The plain search is many times faster than the pattern, and spares most passages from it.
+    uniform = F.when(F.lower(passage).contains(" under"), granted).otherwise(uniform)
+    return F.regexp_extract_all(F.regexp_replace(uniform, r"\.0\b", ""), F.lit(r"\p{L}+|[0-9]+(?:\.[0-9]+)?"), 0)
+
+
+def _with_pairs(words: Column) -> Column:
+    following = F.slice(words, 2, F.size(words))
+    pairs = F.zip_with(words, following, lambda one, other: F.concat(one, F.lit(" "), other))
+    return F.concat(words, F.array_compact(pairs))
+
+
+def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
+    """The damped ``frequency`` of each word and pair of words."""
+    terms = passages.select(*keys, F.explode(computed_once(_words(F.col("passage")), _with_pairs)).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("frequency"))
 
 
@@ -138,7 +187,7 @@ def _similarities(passages: DataFrame, postings: DataFrame) -> DataFrame:
     products = terms.select("passage_id", "own_weight", "norm", F.inline("postings"))
     extent = F.sum(F.col("own_weight") * F.col("weight"))
     return products.groupBy("passage_id", "template", "license").agg(
-        F.round(extent / F.max("norm"), 6).alias("similarity"), F.round(extent, 6).alias("extent")
+        F.round(extent / F.max("norm"), _DECIMALS).alias("similarity"), F.round(extent, _DECIMALS).alias("extent")
     )
 
 

@@ -4,6 +4,7 @@ import textwrap
 
 import pytest
 
+from skyledger.llm import licenses
 from skyledger.llm.license_templates import RESERVED, TEMPLATES
 from skyledger.llm.licenses import UNRECOGNISED, scan_licenses
 from tests.llm.corpus import assert_clashing_columns_kept, prose, table, with_clashing_columns
@@ -63,6 +64,39 @@ def test_the_nearest_licence_file_is_inherited(either_spark):
     assert {row[0]: row[1:] for row in found} == files
 
 
+def test_a_notice_that_never_says_licence_overrides_its_folder(spark):
+    files = {
+        "a/LICENSE": (TEMPLATES["MIT"][0], "MIT", 1.0, "license file"),
+        "a/essay.txt": ("Released under CC BY-NC 4.0.", "CC-BY-NC-4.0", 1.0, "notice"),
+        "a/poem.txt": (f"{prose(4, 30)}. Available under CC BY-SA 4.0", "CC-BY-SA-4.0", 1.0, "notice"),
+        "a/wrapped.txt": ("Released under CC BY\nNC-ND 4.0", "CC-BY-NC-ND-4.0", 1.0, "notice"),
+        "a/story.txt": ("The dove was released under a grey sky.", "MIT", 1.0, "inherited"),
+    }
+    result = scan_licenses(table(spark, FILES, [(path, text) for path, (text, *_) in files.items()]))
+    found = values_of(result, "path", "text", "license", "similarity", "evidence")
+    assert {row[0]: row[1:] for row in found} == files
+
+
+def test_own_templates_are_found_in_any_wording_and_across_lines(spark):
+    wording = "Share this tale with friends. Never sell it. Name its teller aloud. Keep every ending as it was told."
+    templates = {"Tale": [wording], "Skazka": ["Делитесь этой сказкой свободно"]}
+    wrapped = "\n".join([prose(5, 30), *textwrap.wrap(wording, 20), prose(6, 30)])
+    files = table(spark, FILES, [("a", wrapped), ("b", "Жил старик у моря. Делитесь этой\nсказкой свободно.")])
+    result = scan_licenses(files, templates, min_similarity=0.95)
+    assert values_of(result, "path", "license", "similarity") == [("a", "Tale", 1.0), ("b", "Skazka", 1.0)]
+
+
+@pytest.mark.parametrize("min_similarity", [0.1, 0.55, 1.0])
+def test_no_passage_that_reaches_the_similarity_goes_unscored(spark, min_similarity):
+    wordings = [text.replace(". ", " ").split() for texts in TEMPLATES.values() for text in texts]
+    pieces = {" ".join(words[at : at + size]) for words in wordings for at in range(len(words)) for size in (1, 3, 30)}
+    files = table(spark, FILES, [(str(number), piece) for number, piece in enumerate(sorted(pieces))])
+    scores = licenses._similarities(files.toDF("passage_id", "passage"), licenses._postings(spark, TEMPLATES))
+    expected = set(values_of(scores.where(scores.similarity >= min_similarity), "passage_id"))
+    found = scan_licenses(files, min_similarity=min_similarity).where("license IS NOT NULL")
+    assert expected and set(values_of(found, "path")) == expected
+
+
 def test_similarity_is_the_cosine(spark):
     # With a single template every idf is 1. Five of the passage's seven terms are the template's five.
     files = table(spark, FILES, [("x", "All rights reserved here")])
