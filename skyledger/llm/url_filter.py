@@ -3,15 +3,18 @@
 The tree grows one path segment at a time. Numbers, dates and ids become wildcards by their shape. A branch stays
 literal only if its labels differ significantly from those of its siblings; all others merge into one wildcard
 branch and pool their subtrees. A template's purity is its share of bad labels, shrunk towards its parent's.
+There is no greatest depth: a node grows for as long as it has longer paths whose labels could set a branch apart.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.frames import carry, restore
+from skyledger.llm.frames import carry, restore, store
 from skyledger.llm.text import any_of, lower_ascii, or_empty
 from skyledger.operators.scaling.joins import join_lookup
 from skyledger.operators.scaling.reuse import evaluate_once
@@ -45,7 +48,7 @@ class Rule:
 class TreeShape:
     """How the tree of templates is grown."""
 
-    # The last level takes all that is left of a longer path as one segment.
+    # From this level on, a node below which no branch can stand out ends in one wildcard for the rest of its paths.
     levels: int = 3
     # A branch of fewer URLs is a variable value.
     min_support: int = 5
@@ -123,26 +126,39 @@ def _grow_tree(shapes: DataFrame, shape: TreeShape) -> DataFrame:
     """The ``template`` and ``purity`` of each ``host`` and path ``shape``."""
     overall = shapes.agg(F.try_divide(F.sum("bad"), F.sum("urls"))).first()[0] or 0.0
     # A path is empty or starts with a slash, so the piece at index 0 is always empty.
-    walking = shapes.withColumns(
-        {"segments": F.split("shape", "/", shape.levels + 1), "template": F.lit(""), "above": F.lit(overall)}
-    )
-    for level in range(1, shape.levels + 1):
-        arrived = walking.withColumn("segment", F.get("segments", level))
+    walking = shapes.withColumns({"segments": F.split("shape", "/"), "template": F.lit(""), "above": F.lit(overall)})
+    leaves = []
+    for level in count(1):
+        arrived = walking.withColumns({"segment": F.get("segments", level), "longer": F.size("segments") > level + 1})
         steps = materialize(_branches(arrived, shape))
         walking = materialize(
-            join_lookup(arrived.drop("above", "purity"), steps, ["host", "template", "segment"])
+            join_lookup(arrived.drop("above", "purity", "grows"), steps, ["host", "template", "segment"])
             .withColumn("template", F.concat_ws("/", "template", "branch"))
-            .drop("segment", "branch")
+            .drop("segment", "longer", "branch")
         )
-    return walking.select("host", "shape", "template", "purity")
+        if level >= shape.levels:
+            leaves.append(walking.where(~F.col("grows")).select("host", "shape", "template", "purity"))
+            growing = walking.where("grows")
+            if growing.isEmpty():
+                return reduce(DataFrame.union, leaves)
+            # A checkpoint keeps Spark's size estimate, whose digits multiply with each level until planning stalls.
+            walking = store(growing, "paths")
 
 
 def _branches(arrived: DataFrame, shape: TreeShape) -> DataFrame:
-    """For each ``segment`` below a node: the ``branch`` that it joins, its ``purity``, and the purity ``above``."""
+    """For each ``segment`` below a node: its ``branch``, whether that ``grows``, its ``purity`` and that ``above``."""
     node = ["host", "template"]
     sums = [F.sum(name).alias(name) for name in ("urls", "labelled", "bad")]
-    children = materialize(arrived.groupBy(*node, "segment").agg(*sums, F.max("above").alias("above")))
-    totals = children.groupBy(*node).agg(F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
+    share = F.try_divide("bad", "labelled")
+    spread = (F.min(share).alias("least"), F.max(share).alias("most"), F.max("longer").alias("longer"))
+    children = materialize(arrived.groupBy(*node, "segment").agg(*sums, *spread, F.max("above").alias("above")))
+    # A branch can stand out only among paths with different shares of bad labels, and n labels give z <= sqrt(n).
+    is_mixed = (F.min("least") < F.max("most")) & (F.sqrt(F.sum("labelled")) >= shape.significance)
+    totals = children.groupBy(*node).agg(
+        F.sum("labelled").alias("all_labelled"),
+        F.sum("bad").alias("all_bad"),
+        (F.max("longer") & is_mixed).eqNullSafe(True).alias("grows"),
+    )
     tested = join_lookup(children, totals, node).withColumn("literal", F.col("segment").isNull() | _stands_out(shape))
     pools = tested.where(~F.col("literal")).groupBy(*node)
     pooled = materialize(pools.agg(F.sum("labelled").alias("pool_labelled"), F.sum("bad").alias("pool_bad")))
@@ -161,6 +177,7 @@ def _branches(arrived: DataFrame, shape: TreeShape) -> DataFrame:
         .otherwise(shrunk("pool_", of_node))
         .alias("purity"),
         F.when(ended, F.col("above")).otherwise(of_node).alias("above"),
+        (F.col("grows") & ~ended).alias("grows"),
     )
 
 

@@ -53,6 +53,33 @@ def test_a_bad_branch_is_blocked_and_similar_branches_merge(either_spark):
     assert {url: (found[url]["template"], found[url]["verdict"]) for url in expected} == expected
 
 
+def forum_pages(stem):
+    slugs = [f"{one}-{other}" for one in "uvwxyz" for other in "uvwxyz"]
+    return [(f"{stem}/{part}/{slug}", part == "spam") for part in ("spam", "help") for slug in slugs]
+
+
+def test_a_bad_branch_with_variable_slugs_is_found_below_three_levels(either_spark):
+    expected = {
+        "http://a.net/en/forum/spam/unseen": ("/*/*/spam/*", "block"),
+        "http://a.net/en/forum/spam/unseen/and/longer": ("/*/*/spam/*", "block"),
+        "http://a.net/en/forum/help/unseen": ("/*/*/help/*", "allow"),
+        "http://a.net/en": ("/*", "allow"),
+    }
+    found = judged(either_spark, forum_pages("http://a.net/en/forum") + [(url, None) for url in expected])
+    assert {url: (found[url]["template"], found[url]["verdict"]) for url in expected} == expected
+
+
+def test_each_host_grows_as_deep_as_its_labels_differ(spark):
+    pages = [page for depth in (0, 3, 11) for page in forum_pages(f"http://h{depth}.net" + "/part" * depth)]
+    result = filter_urls(table(spark, PAGES, pages), is_bad=F.col("bad"))
+    assert values_of(result, "url", "verdict") == sorted((url, "block" if bad else "allow") for url, bad in pages)
+
+
+def test_mixed_labels_on_one_long_path_end_the_growth(spark):
+    long = "http://a.net" + "/deep9" * 50_000
+    assert judged(spark, [(long, True), (long, False)] * 5)[long]["template"] == "/*/*/*"
+
+
 def test_one_bad_label_does_not_condemn_a_template(spark):
     pages = [("http://a.net/x/1/2", True), *((f"http://b.net/{n}", False) for n in range(9))]
     assert judged(spark, pages)["http://a.net/x/1/2"]["verdict"] == "allow"
