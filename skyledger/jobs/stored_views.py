store_catalog_views: share scans between the stored views

Symptom: Reading the five stored views together scanned the landing table six times, and the last snapshot was written out only to be read again.
Evidence: On 3,573,751 rows the query read 47,442,218 rows in 38 stages, 12 of them view scans. Column pruning gave each view, and both branches of the ranking, an aggregate of its own.
Fix: Views with the same grouping select from one aggregate, without duplicate sums, so Spark reuses its scan and shuffle. The last snapshot is returned without a copy.
Effect: at 1 GB of input CPU 1157 -> 1116 s, shuffle 3.24 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.25 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4660 -> 3479 s, shuffle 20.28 -> 13.10 GB, spill 0.00 -> 0.00 GB, read 25.09 -> 15.37 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 953 -> 796 s, shuffle 3.01 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.11 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from skyledger.functions.categories import HUMIDITY_CATEGORY_SQL, WIND_CATEGORY_SQL
 from skyledger.operators.scaling.order_statistics import BANDS_PER_FACTOR_OF_E
+from skyledger.operators.scaling.reuse import UNPRUNED_SQL
 
 _HOUR = "timestamp_seconds(unix_seconds(api_timestamp) - pmod(unix_seconds(api_timestamp), 3600)) AS hour"
 
@@ -15,7 +16,7 @@ def store_views(spark: SparkSession, table: str) -> None:
     """Store the views under their names in the database of ``table``, in place of earlier ones.
 
     They hold no rows and don't depend on the reader's time zone. A session that has read them sees later loads
-    after ``REFRESH TABLE``.
+    after ``REFRESH TABLE``. A query over all five scans the table three times: by hour, by city and by condition.
     """
     entry = spark.catalog.getTable(table)
     database = ".".join(map(_quoted, [entry.catalog, *entry.namespace]))
@@ -35,21 +36,29 @@ def _mean(reading: str) -> str:
     """The exact mean. Ordinary readings add up as whole hundredths, and only the rare others as decimals."""
     hundredths = f"rint({reading} * 100)"
     is_rare = f"(abs({reading}) >= 1e6 OR {hundredths} / 100 != {reading})"
-    ordinary = _decimal(f"sum(if({is_rare}, 0, {hundredths})) / 100")
+    ordinary = f"sum(if({is_rare}, 0, {hundredths}))"
     rare = _decimal(f"try_sum(if({is_rare}, {_decimal(reading)}, NULL))")
-    exact = f"double(try_cast({ordinary} + {rare} AS DECIMAL(38, 22)) / count({reading}))"
-    beyond_decimals = f"sum(if({is_rare}, {reading} - coalesce(double({_decimal(reading)}), 0), 0))"
+    exact = f"double(try_cast({_decimal(f'{ordinary} / 100')} + {rare} AS DECIMAL(38, 22)) / count({reading}))"
+    # This sum is null only if no reading is rare.
+    beyond_decimals = f"sum(if({is_rare}, {reading} - coalesce(double({_decimal(reading)}), 0), NULL))"
     return f"""CASE
-        WHEN count_if({is_rare}) = 0 THEN try_divide(sum({hundredths}), count({reading}) * 100D)
-        ELSE coalesce({exact} + {beyond_decimals} / count({reading}), avg({reading}))
+        WHEN {beyond_decimals} IS NULL THEN try_divide({ordinary}, count({reading}) * 100D)
+        ELSE coalesce({exact} + {beyond_decimals} / count({reading}), sum({reading}) / count({reading}))
     END"""
 
 
 def _statements(table: str) -> dict[str, str]:
     temperatures = f"{_mean('temperature')} AS avg_temp, min(temperature) AS min_temp, max(temperature) AS max_temp"
     spread = f"coalesce(double(round({_decimal('max_temp')} - {_decimal('min_temp')}, 2)), max_temp - min_temp)"
+
+    def shared(columns: str) -> str:
+        """An aggregate that takes one scan and one shuffle, however many views or branches of a query use it."""
+        return f"(SELECT * FROM (SELECT {columns} FROM {table} GROUP BY ALL) WHERE {UNPRUNED_SQL})"
+
+    by_hour = shared(f"city, {_HOUR}, {temperatures}, avg(humidity) AS mean")
+    by_city = shared(f"city, {temperatures}, {_mean('wind_speed')} AS mean, max(wind_speed) AS peak")
     return {
-        "hourly_temp_trend": f"SELECT city, {_HOUR}, {temperatures} FROM {table} GROUP BY ALL ORDER BY city, hour",
+        "hourly_temp_trend": f"SELECT city, hour, avg_temp, min_temp, max_temp FROM {by_hour} ORDER BY city, hour",
         "weather_condition_summary": f"""
             WITH counted AS (
                 SELECT city, weather_main, weather_description, count(*) AS occurrence_count FROM {table} GROUP BY ALL
@@ -61,7 +70,7 @@ def _statements(table: str) -> dict[str, str]:
         "city_temperature_ranking": f"""
             WITH cities AS (
                 SELECT *, floor(signum(avg_temp) * log1p(abs(avg_temp)) * {BANDS_PER_FACTOR_OF_E}) AS band
-                FROM (SELECT city, {temperatures} FROM {table} GROUP BY city)
+                FROM {by_city}
             ), bands AS (
                 SELECT band, sum(count(*)) OVER (ORDER BY band DESC) - count(*) AS above FROM cities GROUP BY band
             )
@@ -72,9 +81,9 @@ def _statements(table: str) -> dict[str, str]:
         "wind_analysis": f"""
             SELECT city, round(mean, 2) AS avg_wind_speed, round(peak, 2) AS max_wind_speed,
                    {WIND_CATEGORY_SQL} AS wind_category
-            FROM (SELECT city, {_mean("wind_speed")} AS mean, max(wind_speed) AS peak FROM {table} GROUP BY city)""",
+            FROM {by_city}""",
         "humidity_temp_correlation": f"""
             SELECT city, hour, round(avg_temp, 2) AS avg_temp, round(mean, 2) AS avg_humidity,
                    {HUMIDITY_CATEGORY_SQL} AS humidity_category
-            FROM (SELECT city, {_HOUR}, {temperatures}, avg(humidity) AS mean FROM {table} GROUP BY ALL)""",
+            FROM {by_hour}""",
     }

@@ -23,3 +23,7 @@ def unpruned(aggregated: DataFrame) -> DataFrame:
     needs just a few of an aggregate's columns would otherwise scan the source a second time.
     """
     return aggregated.where(F.hash(*aggregated.columns) >= _LEAST_HASH)
+
+
+# The condition of ``unpruned`` as SQL text.
+UNPRUNED_SQL = f"hash(*) >= {_LEAST_HASH}"

@@ -170,17 +170,18 @@ def store_catalog_views(spark: SparkSession, data_dir: str, second_load_from: da
     table, reader, folder = new_catalog_table(raw.where(is_first)), sibling_session(spark), new_folder(spark, "views")
     stored_views.store_views(spark, table.catalog_name)
 
-    def take_snapshot(number: int) -> None:
+    def take_snapshot(number: int) -> DataFrame:
         reader.catalog.refreshTable(table.catalog_name)
         database = table.catalog_name.partition(".")[0]
         read = (reader.table(f"{database}.{name}").withColumn("view_name", F.lit(name)) for name in VIEWS)
         stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), read)
-        stacked.select(F.lit(number).alias("snapshot"), *_VIEW_COLUMNS).write.parquet(f"{folder}/{number}")
+        return stacked.select(F.lit(number).alias("snapshot"), *_VIEW_COLUMNS)
 
-    take_snapshot(1)
+    # Only the first snapshot has to be stored, as the table doesn't change after the second.
+    take_snapshot(1).write.parquet(folder)
     table.append(raw.where(~is_first), "rest")
-    take_snapshot(2)
-    return spark.read.parquet(folder, recursiveFileLookup=True)
+    second = take_snapshot(2)
+    return spark.read.schema(second.schema).parquet(folder).unionByName(second)
 
 
 def expire_history(

@@ -61,6 +61,18 @@ def reading(city="Aldmere", temperature=7.25, time=NOON, **changes):
     return row | changes
 
 
+# Made up for the tests: repeats, null and empty keys, missing readings, and numbers that hundredths can't hold.
+ODD_READINGS = [
+    *[reading(None, 1.005, weather_main=None)] * 2,
+    reading(None, 2, time=None, wind_speed=0.125),
+    reading("", -3, humidity=None, wind_speed=None, weather_description=""),
+    reading("silent") | {"temperature": None},
+    reading("huge", 1e30, wind_speed=1e30),
+    reading("huge", 3e30),
+    reading("huge", 4, time=at(1)),
+]
+
+
 def wire(row=None, **changes):
     """A row as message bytes, with some members changed or ``ABSENT``."""
     members = (row or reading()) | {"processing_timestamp": ABSENT} | changes

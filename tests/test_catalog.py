@@ -18,6 +18,7 @@ from skyledger.schemas import TOPIC_MESSAGES
 from skyledger.sources.folders import Folder
 from skyledger.sources.landing import LandingZone, scan_raw
 from tests.support import (
+    ODD_READINGS,
     assert_matches_sql,
     assert_same_rows,
     at,
@@ -31,6 +32,7 @@ from tests.support import (
     topic_frame,
     values_of,
     wire,
+    write_data_folder,
 )
 
 
@@ -45,6 +47,17 @@ def test_both_snapshots_of_the_stored_views_equal_the_views_of_the_session(spark
         assert_matches_sql(second, data_dir, check_statements()[name])
 
 
+def test_snapshots_of_an_empty_load_and_then_odd_rows(spark, tmp_path):
+    folder = write_data_folder(tmp_path, {"raw_weather": ODD_READINGS})
+    snapshots = store_catalog_views(spark, folder, second_load_from=at(-1))
+    rows = rows_of(snapshots)
+    assert snapshots.sparkSession is spark and {row["snapshot"] for row in rows} == {2}
+    for name, view in VIEWS.items():
+        expected = view(frame(spark, ODD_READINGS))
+        found = [{column: row[column] for column in expected.columns} for row in rows if row["view_name"] == name]
+        assert_same_rows(found, rows_of(expected))
+
+
 def test_another_session_exports_a_stored_view_with_later_loads(spark, tmp_path):
     table, path = new_catalog_table(frame(spark, [reading("a", 1e15), reading("a", 0.03)])), str(tmp_path / "export")
     store_views(spark, table.catalog_name)

@@ -1,12 +1,16 @@
 """The properties of physical plans that decide what a query costs on a large table."""
 
 import re
+from functools import partial, reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
+from skyledger.jobs.stored_views import store_views
 from skyledger.operators.messages import accepted_messages, decode_messages
 from skyledger.operators.views import VIEWS
 from skyledger.plans.catalog import named_queries
+from skyledger.plans.sandbox import new_catalog_table
 from skyledger.schemas import OBSERVATION
 from skyledger.sources.dataset import read_table
 from tests.support import plan_of
@@ -53,6 +57,15 @@ def test_branches_of_a_plan_share_their_scan(spark, awkward_dir, name, scans):
     assert executed_plan(QUERIES[name](spark, awkward_dir)).count("Scan parquet") == scans
 
 
+@pytest.mark.parametrize("names, scans", [(["city_temperature_ranking"], 1), (list(VIEWS), 3)])
+def test_stored_views_with_the_same_grouping_share_their_scan(spark, awkward_dir, names, scans):
+    table, reader = new_catalog_table(read_table(spark, awkward_dir, "raw_weather")).catalog_name, spark.newSession()
+    store_views(spark, table)
+    views = (reader.table(table.replace("raw_weather", name)) for name in names)
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), views)
+    assert executed_plan(stacked).count("Scan parquet") == scans
+
+
 @pytest.mark.parametrize(
     "name, column",
     [
