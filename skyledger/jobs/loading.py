@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,20 +43,21 @@ def append_raw(
     load; without one, every call appends. The ledger comes last, and so lists finished loads only.
     ``by_day`` files the load under the day of ``clock``, which must then be one time, the same in every attempt.
     """
-    load_id = load_id or f"dump-{uuid.uuid4().hex}"
+    spark, load_id = messages.sparkSession, load_id or f"dump-{uuid.uuid4().hex}"
     origin = {"group_id": F.lit(group_id), "load_id": F.lit(load_id), "committed_at": F.current_timestamp()}
     adopted = [name for name in zone.raw.schema.names if name not in WORKING_COLUMNS]
     with cached(_checked(spread(messages), clock, naive_tz, adopted)) as checked:
-        is_incomplete, day = F.size("missing") > 0, utc_day(F.max("processing_timestamp"))
-        rejected, incomplete, processed_on = checked.agg(F.count("reason"), F.count_if(is_incomplete), day).first()
+        accounts = _accounts(checked).toArrow()
+        rejected, incomplete = (pc.sum(accounts[name]).as_py() for name in ("rejected", "incomplete"))
+        processed_on = pc.max(accounts["processed_on"]).as_py()
         target = zone.of_day(processed_on) if by_day and processed_on else zone
         writes = [(target.raw, accepted_messages(checked))]
         if rejected:
             writes.append((target.dead_letters, rejected_messages(checked).hint("rebalance")))
         if incomplete:
             writes.append((target.incomplete, missing_fields(checked).hint("rebalance")))
-        side_by_side(messages.sparkSession, lambda write: write[0].append(write[1], load_id), writes)
-        target.ledger.append(_accounts(checked).withColumns(origin), load_id)
+        side_by_side(spark, lambda write: write[0].append(write[1], load_id), writes)
+        target.ledger.append(spark.createDataFrame(accounts).coalesce(1).withColumns(origin), load_id)
 
 
 def _checked(messages: DataFrame, clock: Column | None, naive_tz: str, adopted: Sequence[str]) -> DataFrame:
@@ -66,11 +68,14 @@ def _checked(messages: DataFrame, clock: Column | None, naive_tz: str, adopted:
 
 
 def _accounts(checked: DataFrame) -> DataFrame:
+    """One row per topic partition: the ledger's figures, and those that decide where the load is written."""
     return checked.groupBy("topic_partition").agg(
         F.count("*").alias("messages"),
         F.count_if(F.col("reason").isNull()).alias("rows_written"),
         F.count("reason").alias("rejected"),
         (F.max("topic_offset") + 1).alias("next_offset"),
+        F.count_if(F.size("missing") > 0).alias("incomplete"),
+        utc_day(F.max("processing_timestamp")).alias("processed_on"),
     )
 
 

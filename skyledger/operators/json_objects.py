@@ -33,7 +33,7 @@ def with_json_object(rows: DataFrame, text: str, fields: StructType, name: str)
     is_only_mistyped = _parse_to_end(source, record()) == F.struct(F.lit(True), F.lit(None).cast(TEXT))
     is_empty = F.translate(source, _WHITE_SPACE, "") == "{}"
     is_object = F.when(parsed["_error"].isNull(), parsed[_END_MARKER]).otherwise(is_empty | is_only_mistyped)
-    attempts = evaluate_once(rows, _parsed=_parse_to_end(source, fields))
+    attempts = rows.withColumn("_parsed", _parse_to_end(source, fields))
     return evaluate_once(attempts, **{name: F.when(is_object, parsed)}).drop("_parsed")
 
 

@@ -13,7 +13,7 @@ from skyledger.functions.times import format_iso, parse_iso
 from skyledger.functions.values import PLAIN_INTEGER, parse_integer, parse_number, utf8_text, with_default
 from skyledger.operators.json_objects import number_as_written, with_json_object
 from skyledger.operators.scaling.reuse import evaluate_once
-from skyledger.schemas import DEAD_LETTERS, DOUBLE, INCOMPLETE_MESSAGES, LONG, OBSERVATION, TEXT, TIMESTAMP, record
+from skyledger.schemas import DEAD_LETTERS, DOUBLE, INCOMPLETE_MESSAGES, OBSERVATION, TEXT, TIMESTAMP, record
 
 MALFORMED_JSON = "malformed_json"
 MISSING_TEMPERATURE = "missing_temperature"
@@ -51,7 +51,7 @@ def decode_messages(messages: DataFrame, naive_tz: str = "UTC") -> DataFrame:
     ``reason``: why the message is refused, or null if it is accepted. Times without an offset are
     local to ``naive_tz``.
     """
-    texts = evaluate_once(messages, raw_text=utf8_text(F.col("value")))
+    texts = messages.withColumn("raw_text", utf8_text(F.col("value")))
     typed = enforce_types(with_json_object(texts, "raw_text", _AS_WRITTEN, "written"), naive_tz)
     is_object = F.col("written").isNotNull()
     has_temperature = F.col("written.temperature").isNotNull()
@@ -75,18 +75,20 @@ def enforce_types(records: DataFrame, naive_tz: str = "UTC") -> DataFrame:
     A field that doesn't convert is null and is named in ``failed_fields``. Absent and null fields
     don't fail, and ranges are not checked.
     """
-    parsers = {DOUBLE: parse_number, LONG: parse_integer, TIMESTAMP: lambda text: parse_iso(text, naive_tz)}
+    parsers = {DOUBLE: parse_number, TIMESTAMP: lambda text: parse_iso(text, naive_tz)}
     written = {name: F.col("written")[name] for name in OBSERVATION.names}
     # The parser passes any other number through a double, which can make a fraction look whole.
     is_exact = F.coalesce(written["humidity"].rlike(PLAIN_INTEGER), F.lit(True))
     literal = F.when(is_exact, written["humidity"]).otherwise(number_as_written(F.col("raw_text"), "humidity"))
-    texts = written | {"humidity": F.col("_humidity")}
+    texts = {field.name: written[field.name] for field in OBSERVATION if field.dataType == TEXT}
     converted = {
-        field.name: parsers[field.dataType](texts[field.name]) for field in OBSERVATION if field.dataType != TEXT
+        field.name: parsers[field.dataType](written[field.name]) for field in OBSERVATION if field.dataType in parsers
     }
-    failed = _names_where({name: written[name].isNotNull() & F.col(name).isNull() for name in converted})
-    typed = evaluate_once(records.withColumn("_humidity", literal), **(written | converted))
-    return typed.withColumn("failed_fields", failed).drop("_humidity")
+    # In a single step, the conversions would make one generated method that is too long for the JVM to compile.
+    others = evaluate_once(records, **texts, **converted).withColumn("_humidity", literal)
+    typed = evaluate_once(others, humidity=parse_integer(F.col("_humidity")))
+    failed = {name: text.isNotNull() & F.col(name).isNull() for name, text in written.items() if name not in texts}
+    return typed.select(*records.columns, *OBSERVATION.names, _names_where(failed).alias("failed_fields"))
 
 
 def optional_number(key: str) -> Column:

@@ -160,10 +160,10 @@ def hour_of(time):
     return time and time.replace(minute=0, second=0, microsecond=0)
 
 
-def plan_of(result):
+def plan_of(result, mode="formatted"):
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
+        result.explain(mode)
     return text.getvalue()
 
 

@@ -19,6 +19,7 @@ from skyledger.schemas import API_RESPONSES, OFFSET_COMMITS, RAW_WEATHER, TOPIC_
 from skyledger.sources.folders import Folder
 from skyledger.sources.landing import LandingZone
 from skyledger.sources.response_files import land_responses, scan_responses
+from skyledger.sources.tables import AppendTable
 from skyledger.sources.topics import FolderTopic
 from skyledger.streaming import ingest
 from skyledger.streaming.publish import failure_table
@@ -31,6 +32,7 @@ from tests.support import (
     deliver,
     frame,
     message,
+    plan_of,
     response,
     rows_of,
     stored_rows,
@@ -76,6 +78,30 @@ def test_a_dump_is_stored_once_per_load_id(spark, zone):
     assert_holds_mixed_once(zone)
 
 
+def test_the_ledger_takes_no_further_pass_over_the_messages(spark, zone, monkeypatch):
+    plans = {}
+    monkeypatch.setattr(AppendTable, "append", lambda table, rows, _: plans.update({table.path: plan_of(rows)}))
+    # Plans are captured from standard output, so the writes must take turns.
+    monkeypatch.setattr("skyledger.jobs.loading.side_by_side", lambda _, write, writes: list(map(write, writes)))
+    append_raw(topic_frame(spark, MIXED), zone)
+    assert "InMemoryTableScan" in plans[zone.raw.path] and "InMemoryTableScan" not in plans[zone.ledger.path]
+
+
+def test_the_ledger_counts_null_and_repeated_messages_in_one_file(spark, zone):
+    sent = [message(0, wire())] * 2 + [message(None, None, partition=None), message(7, MIXED[2], partition=1)]
+    append_raw(frame(spark, sent, TOPIC_MESSAGES), zone)
+    accounts = values_of(zone.ledger.read(), "topic_partition", "messages", "rows_written", "rejected", "next_offset")
+    assert accounts == [(None, 1, 0, 1, None), (0, 2, 2, 0, 1), (1, 1, 1, 0, 8)]
+    assert [table.read().count() for table in (zone.raw, zone.dead_letters, zone.incomplete)] == [3, 1, 1]
+    assert len(zone.ledger.read().inputFiles()) == 1
+
+
+def test_an_empty_load_is_finished_under_no_day(spark, zone):
+    append_raw(topic_frame(spark, []), zone, "nothing", by_day=True)
+    assert zone.raw.loads() == zone.ledger.loads() == ["nothing"] and zone.ledger.read().isEmpty()
+    assert zone.incomplete.loads() == zone.dead_letters.received.loads() == []
+
+
 def test_the_last_partial_batch_is_written_before_stopping(topic, zone, progress):
     for first_offset, size in ((0, 10), (10, 10), (20, 3)):
         send(topic, [wire()] * size, first_offset)

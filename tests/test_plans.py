@@ -17,6 +17,9 @@ from tests.support import plan_of
 
 QUERIES = named_queries()
 
+# The JVM interprets longer methods, however often they run.
+MOST_BYTES_COMPILED = 8000
+
 COLUMNS_READ = {
     "hourly_temp_trend": {"city", "temperature", "api_timestamp"},
     "weather_condition_summary": {"city", "weather_main", "weather_description"},
@@ -85,5 +88,12 @@ def test_validation_is_one_pass_inside_the_jvm(spark, awkward_dir):
     assert not re.search("Exchange|Python|json_object_keys|jsonObjectKeys", plan)
 
 
+def test_validation_generates_methods_that_the_jvm_compiles(spark, awkward_dir):
+    decoded = decode_messages(read_table(spark, awkward_dir, "topic_messages"))
+    for result in (decoded, accepted_messages(decoded).select(*OBSERVATION.names)):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen"))
+        assert max(map(int, sizes)) <= MOST_BYTES_COMPILED
+
+
 def test_the_sample_is_cut_before_its_shuffle(spark, awkward_dir):
     assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan_of(QUERIES["scatter_sample"](spark, awkward_dir)))
