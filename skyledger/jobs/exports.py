@@ -1,14 +1,14 @@
 """Exporting the landing table and its views as CSV, and checking what was written."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextlib import ExitStack
-from itertools import chain
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.subtotals import city_views, hour_subtotals, hourly_views
+from skyledger.operators.subtotals import city_subtotals, city_views, hour_subtotals, hourly_views
 from skyledger.operators.views import RAW_VIEW, VIEWS
 from skyledger.sources.csv_files import MICROSECONDS, WHOLE_SECONDS, export_csv, read_csv, read_header, write_csv
 from skyledger.sources.folders import replacing
@@ -29,34 +29,47 @@ def export_all(raw: DataFrame, root: str, max_rows: int | None = None) -> DataFr
 
     def from_subtotals() -> dict[str, DataFrame]:
         hours = materialize(hour_subtotals(raw))
-        return hourly_views(hours) | city_views(hours)
+        return hourly_views(hours) | city_views(materialize(city_subtotals(hours)))
 
     scans = (lambda: {RAW_VIEW: raw}, lambda: {_SUMMARY: VIEWS[_SUMMARY](raw)}, from_subtotals)
     with ExitStack() as replacements:
         staged = {name: replacements.enter_context(replacing(spark, f"{root}/{name}")) for name in (RAW_VIEW, *VIEWS)}
 
-        def export(scan: Callable[[], dict[str, DataFrame]]) -> list[dict]:
+        def export(scan: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
             relations = scan()
-            return side_by_side(spark, lambda name: _export(name, relations[name], staged[name], max_rows), relations)
+            side_by_side(spark, lambda name: _export(name, relations[name], staged[name], max_rows), relations)
+            return relations
 
-        manifest = list(chain.from_iterable(side_by_side(spark, export, scans)))
+        exported = {name: rows for relations in side_by_side(spark, export, scans) for name, rows in relations.items()}
+        manifest = _manifest(spark, exported, staged, max_rows)
     return spark.createDataFrame(pa.Table.from_pylist(manifest))
 
 
-def _export(name: str, rows: DataFrame, path: str, max_rows: int | None) -> dict:
-    """Write one relation, and describe its files by reading them back."""
+def _export(name: str, rows: DataFrame, path: str, max_rows: int | None) -> None:
     write_csv(rows, path, max_rows, WHOLE_SECONDS if name in VIEWS else MICROSECONDS)
-    written = read_csv(rows.sparkSession, path, rows.schema)
-    entry = {
-        "relation": name,
-        "header": read_header(rows.sparkSession, path),
-        "row_count": written.count(),
-        "file_count": len(written.inputFiles()),
-    }
-    if max_rows is None:
-        return entry
-    source_rows = rows.count()
-    return entry | {"source_rows": source_rows, "truncated": source_rows > entry["row_count"]}
+
+
+def _manifest(
+    spark: SparkSession, relations: Mapping[str, DataFrame], paths: Mapping[str, str], max_rows: int | None
+) -> list[dict]:
+    """Describe the files of each relation by reading them back. One query counts the records of all."""
+    written = {name: read_csv(spark, paths[name], rows.schema) for name, rows in relations.items()}
+    counted = (rows.agg(F.lit(name), F.count("*")) for name, rows in written.items())
+    row_counts = dict(reduce(DataFrame.union, counted).collect())
+
+    def describe(name: str) -> dict:
+        entry = {
+            "relation": name,
+            "header": read_header(spark, paths[name]),
+            "row_count": row_counts[name],
+            "file_count": len(written[name].inputFiles()),
+        }
+        if max_rows is None:
+            return entry
+        source_rows = relations[name].count()
+        return entry | {"source_rows": source_rows, "truncated": source_rows > entry["row_count"]}
+
+    return side_by_side(spark, describe, relations)
 
 
 def export_named(spark: SparkSession, name: str, path: str) -> DataFrame:

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators import views
-from skyledger.operators.subtotals import HOUR_SUBTOTALS, city_views, hour_subtotals, hourly_views, merged_subtotals
+from skyledger.operators.subtotals import (
+    HOUR_SUBTOTALS,
+    city_subtotals,
+    city_views,
+    hour_subtotals,
+    hourly_views,
+    merged_subtotals,
+)
 from skyledger.schemas import LONG, TEXT, record
 from skyledger.sources.tables import AppendTable
 from skyledger.streaming.runner import Progress, write_loads
@@ -45,7 +52,7 @@ class Rollups:
         summary = {"weather_condition_summary": views.condition_shares_from(conditions)}
         subtotals = self.hours.read()
         hours = subtotals.groupBy("city", "hour").agg(*merged_subtotals())
-        return hourly_views(hours) | city_views(subtotals) | summary
+        return hourly_views(hours) | city_views(city_subtotals(subtotals)) | summary
 
     def register_views(self) -> None:
         """Make these views queryable by name in SQL, in place of the session's views over the table."""

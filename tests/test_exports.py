@@ -13,7 +13,7 @@ from skyledger.plans.exports import queries
 from skyledger.schemas import EXPORT_LINES, OBSERVATION, RAW_WEATHER
 from skyledger.sources.csv_files import export_csv, read_csv, write_csv
 from skyledger.sources.tables import AppendTable
-from tests.support import at, frame, reading, rows_of, run_sql, values_of
+from tests.support import ODD_READINGS, assert_same_rows, at, frame, plan_of, reading, rows_of, run_sql, values_of
 
 HEADER = ",".join(RAW_WEATHER.names)
 TIMES = "2025-10-24 12:00:00.250000 UTC,2025-10-24 12:01:00.250000 UTC,2025-10-24 12:01:01.250000 UTC"
@@ -60,6 +60,16 @@ def test_the_manifest_lists_the_table_and_its_views(spark, data_dir):
     assert len(manifest) == 6 and all(row["file_count"] >= 1 for row in manifest)
 
 
+@pytest.mark.parametrize("rows", [ODD_READINGS, []], ids=["odd", "empty"])
+def test_the_exports_hold_the_rows_of_the_table_and_its_views(spark, tmp_path, rows):
+    raw = frame(spark, rows)
+    row_counts = dict(values_of(export_all(raw, str(tmp_path)), "relation", "row_count"))
+    for name, relation in {"raw_weather": raw, **{name: view(raw) for name, view in VIEWS.items()}}.items():
+        expected = rows_of(relation)
+        assert_same_rows(rows_of(read_csv(spark, str(tmp_path / name), relation.schema)), expected)
+        assert row_counts[name] == len(expected)
+
+
 def test_all_exports_show_one_state_of_the_table(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path / "table"), RAW_WEATHER)
     table.append(frame(spark, [reading("early")]))
@@ -117,3 +127,16 @@ def test_six_exports_take_three_scans(spark, tmp_path):
 
     export_all(frame(spark, [reading()]).mapInArrow(counting, RAW_WEATHER), str(tmp_path)).collect()
     assert rows_read.value == 3
+
+
+def test_the_city_views_are_written_from_finished_totals(spark, tmp_path, monkeypatch):
+    by_city = []
+
+    def write_and_note(rows, *options):
+        if {"rank_hottest", "wind_category"} & set(rows.columns):
+            by_city.append(rows)
+        write_csv(rows, *options)
+
+    monkeypatch.setattr("skyledger.jobs.exports.write_csv", write_and_note)
+    export_all(frame(spark, [reading(), reading(time=at(1))]), str(tmp_path))
+    assert ["hashpartitioning(city" in plan_of(view) for view in by_city] == [False, False]
